@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantline.analytics.measures import in_euros, level, n_actors, n_projects, n_rows, totals
+from grantline.analytics.measures import in_euros, level, n_actors, n_projects, n_rows, totals, with_blank_row
 from grantline.functions.aggregates import heaviest
 from grantline.functions.markers import without_markers
 from grantline.functions.money import plain_sum, ratio
@@ -24,11 +24,16 @@ def geo_spread(stored: DataFrame) -> DataFrame:
     """Funding per department, per region and overall, with each one's share of all that was authorised."""
     places = ("libelle_region", "libelle_departement")
     rows = without_markers(stored, *places, "code_projet", *_MONEY)
-    spread = rows.rollup(*places).agg(
-        level({0: "department", 1: "region", 3: "total"}),
-        n_rows(),
-        n_projects(),
-        *totals("authorised", "contracted", "undue", add=plain_sum),
+    spread = (
+        with_blank_row(rows.withColumn("is_row", F.lit(True)))
+        .rollup(*places)
+        .agg(
+            level({0: "department", 1: "region", 3: "total"}),
+            F.count("is_row").alias("n_rows"),
+            n_projects(),
+            *totals("authorised", "contracted", "undue", add=plain_sum),
+        )
+        .where("n_rows > 0 OR level = 'total'")
     )
     share = ratio("authorised", rows.agg(plain_sum("total_autorise")).scalar())
     return spread.select("level", *places, "n_rows", "n_projects", "authorised", "contracted", "undue", share.alias("share"))

@@ -52,6 +52,11 @@ def notification_year() -> Column:
     return F.year(valid_date(NOTIFIED)).alias("year")
 
 
+def with_blank_row(rows: DataFrame) -> DataFrame:
+    """Add one row of nulls. Spark's rollups give no grand total for an empty input, but do for this one."""
+    return rows.unionByName(rows.sparkSession.range(1, numPartitions=1).drop("id"), allowMissingColumns=True)
+
+
 def level(names: dict[int, str]) -> Column:
     """The name of a grouping set by its grouping id, which tells a subtotal from a null label."""
     cases = " ".join(f"WHEN {number} THEN '{name}'" for number, name in names.items())

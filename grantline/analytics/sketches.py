@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantline.analytics.measures import level, n_rows, notification_year
+from grantline.analytics.measures import level, n_rows, notification_year, with_blank_row
 from grantline.functions.markers import without_markers
 from grantline.schema import NOTIFIED
 
@@ -30,12 +30,13 @@ def territory_sketches(stored: DataFrame) -> DataFrame:
 
 def distinct_estimates(sketches: DataFrame) -> DataFrame:
     """Distinct actors and projects per region and year, per region, per year and in all, from the sketches."""
-    estimates = sketches.cube("libelle_region", "year").agg(
+    estimates = with_blank_row(sketches).cube("libelle_region", "year").agg(
         level({0: "region_year", 1: "region", 2: "year", 3: "total"}),
-        F.sum("n_rows").alias("n_rows"),
+        F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),
         *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}") for name in ("actors", "projects")],
     )
-    return estimates.select("level", "libelle_region", "year", "n_rows", "approx_actors", "approx_projects")
+    columns = ("level", "libelle_region", "year", "n_rows", "approx_actors", "approx_projects")
+    return estimates.where("n_rows > 0 OR level = 'total'").select(*columns)
 
 
 def amount_quantiles(stored: DataFrame, percents: tuple[int, ...] = (10, 25, 50, 75, 90, 99)) -> DataFrame:
