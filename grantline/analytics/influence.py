@@ -12,7 +12,7 @@ from grantline.sources.folders import materialise
 # The links of an actor or project with more than this many are spread over several tasks.
 SHARD_LINKS = 100_000
 
-_STEPS_PER_TABLE = 5
+_STEPS_PER_TABLE = 4
 
 
 class _Hop:

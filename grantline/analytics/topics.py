@@ -1,17 +1,20 @@
-"""Subjects in the project descriptions, found without looking at the official themes."""
+"""Subjects in the project descriptions that the official themes do not show."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
+import numpy as np
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from grantline.analytics.measures import in_euros, n_rows, totals
 from grantline.functions.aggregates import heaviest
 from grantline.functions.markers import without_markers
 from grantline.functions.money import ratio
 from grantline.functions.text import words
-from grantline.schema import INT, TEXT, layout
+from grantline.operators.evaluation import spread
+from grantline.schema import DOUBLE, INT, TEXT, layout
 from grantline.sources.folders import materialise
 from grantline.sources.tables import small_table
 
@@ -21,56 +24,116 @@ _TOP_WORDS = 8
 # A word in more than this share of the descriptions says nothing about their subject.
 _COMMON_WORD_SHARE = 0.25
 
+_LABELS = layout(topic=INT, top_words=ArrayType(TEXT), chance_pairs=DOUBLE)
 
-def description_topics(stored: DataFrame, n_topics: int = 16, seed: int = 1) -> DataFrame:
+
+def description_topics(
+    stored: DataFrame, n_topics: int = 12, max_theme_bias: float = 0.4, seed: int = 1
+) -> DataFrame:
     """One row per subject: its words, its projects and their money, and how it lies across the themes.
 
     Subjects come from latent Dirichlet allocation over the whole description of every project, and a
-    project counts for its strongest one. ``theme_spread`` is the effective number of themes among a
-    subject's projects: 1 where it only restates a theme, more the further it cuts across them. Projects
-    without a telling word form the null topic, so the rows add up to all projects.
+    project counts for its strongest one. Left alone the model would rediscover the themes, so it is not
+    shown the words that belong to one theme. Projects without any other telling word form the null
+    topic, so the rows add up to all projects.
+
+    ``theme_spread`` is the effective number of themes among a subject's projects. ``cohesion`` is how many
+    times more often than by chance its words meet: near 1, the descriptions hold no such subject.
     """
     rows = without_markers(stored, "uuid", "code_projet", "description_courte", "thematique", "total_autorise")
-    first_known = [
-        F.expr(f"min_by({name}, if({name} != '', uuid, NULL)) AS {name}") for name in ("description_courte", "thematique")
-    ]
-    projects = rows.dropna(subset=["code_projet"]).groupBy("code_projet").agg(*first_known, n_rows(), *totals("authorised"))
-    texts = projects.withColumn("all_words", words(F.coalesce("description_courte", F.lit(""))))
-    stop_words = StopWordsRemover.loadDefaultStopWords("french")
-    remover = StopWordsRemover(inputCol="all_words", outputCol="words", stopWords=stop_words, caseSensitive=True)
-    assigned = _with_topics(materialise(remover.transform(texts).drop("all_words", "description_courte")), n_topics, seed)
-
-    by_theme = assigned.groupBy("topic", "top_words", "thematique").agg(
-        F.count("*").alias("count"), F.sum("n_rows").alias("n_rows"), F.sum("authorised").alias("authorised")
+    description, theme = (
+        F.expr(f"min_by({name}, if({name} != '', uuid, NULL))") for name in ("description_courte", "thematique")
     )
-    labelled = F.when(F.col("thematique").isNotNull(), F.col("count").cast("double"))
-    return in_euros(
-        by_theme.groupBy("topic", "top_words").agg(
-            F.sum("count").alias("n_projects"),
-            F.sum("n_rows").alias("n_rows"),
-            F.sum("authorised").alias("authorised"),
-            heaviest("thematique").alias("main_theme"),
-            ratio(F.max(labelled), F.sum(labelled)).alias("main_theme_share"),
-            ratio(F.sum(labelled) ** 2, F.sum(labelled**2)).alias("theme_spread"),
+    stop_words = F.lit(StopWordsRemover.loadDefaultStopWords("french"))
+    projects = materialise(
+        rows.dropna(subset=["code_projet"])
+        .groupBy("code_projet")
+        .agg(
+            F.array_except(words(F.coalesce(description, F.lit(""))), stop_words).alias("words"),
+            theme.alias("thematique"),
+            n_rows(),
+            *totals("authorised"),
         )
     )
+    assigned, labels = _find_topics(projects, _shared_words(projects, max_theme_bias), n_topics, seed)
+
+    by_theme = assigned.groupBy("topic", "thematique").agg(
+        F.count("*").alias("count"), F.sum("n_rows").alias("n_rows"), F.sum("authorised").alias("authorised")
+    )
+    themed = F.when(F.col("thematique").isNotNull(), F.col("count").cast("double"))
+    subjects = by_theme.groupBy("topic").agg(
+        F.sum("count").alias("n_projects"),
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("authorised").alias("authorised"),
+        heaviest("thematique").alias("main_theme"),
+        ratio(F.max(themed), F.sum(themed)).alias("main_theme_share"),
+        ratio(F.sum(themed) ** 2, F.sum(themed**2)).alias("theme_spread"),
+    )
+    return in_euros(_with_cohesion(labels, projects).join(subjects, "topic", "right"))
 
 
-def _with_topics(projects: DataFrame, n_topics: int, seed: int) -> DataFrame:
-    """Add to projects with ``words`` their strongest ``topic`` and its ``top_words``."""
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY, binary=True)
-    vocabulary = counter.setMinDF(0.0).setMaxDF(_COMMON_WORD_SHARE).fit(projects)
-    terms = vocabulary.vocabulary
-    if not terms:
-        return projects.withColumns({"topic": F.lit(None).cast("int"), "top_words": F.lit(None).cast("string")})
+def _shared_words(projects: DataFrame, max_theme_bias: float) -> dict[str, float]:
+    """The model's vocabulary, with the share of projects that use each word.
 
-    vectors = vocabulary.transform(projects)
+    A word's bias is 0 if its projects are spread over the themes like all projects, and 1 if they are all
+    of one theme among several.
+    """
+    themes = projects.groupBy("thematique").agg(F.count("*").alias("in_theme"))
+    n_projects, n_themed = projects.agg(F.count("*"), F.count("thematique")).first()
+    uses = projects.select("thematique", F.explode("words").alias("word")).groupBy("word", "thematique").count()
+    themed = F.when(F.col("thematique").isNotNull(), F.col("count"))
+    favourite = F.max(F.struct(themed.alias("uses"), "in_theme"))
+    found, usual = ratio(favourite["uses"], F.sum(themed)), ratio(favourite["in_theme"], F.lit(n_themed))
+    vocabulary = (
+        uses.join(themes, "thematique", "left")
+        .groupBy("word")
+        .agg((F.sum("count") / n_projects).alias("share"), ratio(found - usual, 1 - usual).alias("bias"))
+        .where((F.col("share") <= _COMMON_WORD_SHARE) & (F.coalesce("bias", F.lit(0)) <= max_theme_bias))
+    )
+    return dict(vocabulary.select("word", "share").orderBy(F.desc("share"), "word").take(_VOCABULARY))
+
+
+def _find_topics(
+    projects: DataFrame, shares: dict[str, float], n_topics: int, seed: int
+) -> tuple[DataFrame, DataFrame]:
+    """The projects with their strongest ``topic``, and one row of ``_LABELS`` per topic."""
+    if not shares:
+        return projects.withColumn("topic", F.lit(None).cast("int")), small_table(projects.sparkSession, [], _LABELS)
+    counter = CountVectorizerModel.from_vocabulary(list(shares), inputCol="words", outputCol="features")
+    vectors = counter.transform(spread(projects))
     model = LDA(k=n_topics, seed=seed, maxIter=20, subsamplingRate=0.25, learningOffset=1.0).fit(vectors)
-    labels = [
-        {"topic": topic.topic, "top_words": " ".join(terms[index] for index in topic.termIndices)}
-        for topic in model.describeTopics(_TOP_WORDS).collect()
-    ]
     mixed = model.transform(vectors).withColumn("mix", vector_to_array(F.col("topicDistribution")))
     strongest = F.expr("if(array_max(mix) > 0, int(array_position(mix, array_max(mix)) - 1), NULL)")
-    named = small_table(projects.sparkSession, labels, layout(topic=INT, top_words=TEXT))
-    return mixed.withColumn("topic", strongest).join(F.broadcast(named), "topic", "left")
+    return mixed.withColumn("topic", strongest), small_table(projects.sparkSession, _labels(model, shares), _LABELS)
+
+
+def _labels(model: LDAModel, shares: dict[str, float]) -> list[dict]:
+    """For each topic the words that most set it apart, and how many pairs of them chance puts in a text."""
+    terms, share = np.array(list(shares), dtype=object), np.array(list(shares.values()))
+    labels = []
+    for topic, weights in enumerate(model.topicsMatrix().toArray().T):
+        likelihood = weights / weights.sum()
+        top = np.argsort(-likelihood * np.log(likelihood * share.sum() / share))[:_TOP_WORDS]
+        chance_pairs = share[top].sum() ** 2 - (share[top] ** 2).sum()
+        labels.append({"topic": topic, "top_words": terms[top].tolist(), "chance_pairs": chance_pairs})
+    return labels
+
+
+def _with_cohesion(labels: DataFrame, projects: DataFrame) -> DataFrame:
+    """Each topic's words as text, and how often they meet in a description relative to chance."""
+    few_words_per_topic = F.broadcast(labels.withColumn("word", F.explode("top_words")))
+    meetings = (
+        projects.select("code_projet", F.explode("words").alias("word"))
+        .join(few_words_per_topic, "word")
+        .groupBy("topic", "code_projet")
+        .count()
+        .groupBy("topic")
+        .agg(F.expr("sum(count * (count - 1)) AS n_pairs"))
+    )
+    # Any two words meet more often in a long text, so texts weigh by the number of pairs they have room for.
+    length = F.size("words").cast("double")
+    room = projects.agg(ratio(F.sum(length * (length - 1)), F.avg(length) ** 2)).scalar()
+    cohesion = ratio("n_pairs", F.col("chance_pairs") * room)
+    return labels.join(meetings, "topic").select(
+        "topic", F.array_join("top_words", " ").alias("top_words"), cohesion.alias("cohesion")
+    )

@@ -1,49 +1,72 @@
 """Connected components of a graph of any size and shape."""
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantline.sources.folders import materialise
 
-# Keeping one random order for a few passes lets a hub swallow all its leaves. Changing it now and then
-# bounds the passes that a long chain needs.
-_PASSES_PER_ORDER = 3
+# A task holds this many Arrow batches of edges at a time, of 10,000 each by default.
+_BATCHES_AT_A_TIME = 200
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """From undirected edges ``(node, neighbour)``, one row ``(node, component)`` per node with a neighbour.
 
-    ``component`` is one node of the component. Each pass renames every node to the first of its
-    neighbourhood in a random order, which contracts the graph by a constant factor on average, until no
-    edge is left: O(log n) passes over ever less data (Bögeholz, Brand and Todor, "In-database connected
-    component analysis", 2020). No neighbourhood is ever gathered in one place.
+    ``component`` is one node of the component. Each pass renames every node to the first, in a random
+    order, of the nodes that its own task can reach from it. Its neighbours are among those, so the graph
+    contracts by a constant factor on average: O(log n) passes over ever less data (Bögeholz, Brand and
+    Todor, "In-database connected component analysis", 2020). A hub's edges are split over many tasks.
     """
-    remaining = materialise(_simplified(edges))
+    # A node has one row for each share of the edges that it occurs in, however many neighbours it has.
+    home_first = Window.partitionBy("node").orderBy(F.desc("is_home"), "root")
     renamings = []
-    for step in itertools.count():
-        renaming = materialise(_first_neighbours(remaining, seed=step // _PASSES_PER_ORDER))
-        renamings.append(renaming)
-        remaining = materialise(_simplified(renamed_edges(remaining, renaming)))
-        if remaining.isEmpty():
+    for seed in itertools.count():
+        roots = materialise(
+            _local_roots(edges, seed).withColumns(
+                {"component": F.first("root").over(home_first), "place": F.row_number().over(home_first)}
+            )
+        )
+        renamings.append(roots.where("place = 1").select("node", "component"))
+        bridges = roots.where("root != component").selectExpr("root AS node", "component AS neighbour")
+        if bridges.isEmpty():
             return final_names(renamings)
-
-
-def _simplified(edges: DataFrame) -> DataFrame:
-    ends = ("node", "neighbour")
-    ordered = edges.select(F.least(*ends).alias("node"), F.greatest(*ends).alias("neighbour"))
-    return ordered.where("node != neighbour").distinct()
-
-
-def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(end: str):
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("name"))
-
-    first_end = F.least(ranked("node"), ranked("neighbour")).alias("first_end")
-    offers = edges.select(first_end, F.explode(F.array("node", "neighbour")).alias("end"))
-    return offers.groupBy(F.col("end").alias("node")).agg(F.min("first_end")["name"].alias("component"))
+        edges = bridges.distinct()
+
+
+def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
+    """Share the edges out by node, and give each node of a share the first ``root`` it can reach in there."""
+
+    # Defined here, the function travels to the executors by value, and they need not have this package.
+    def find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while share := list(itertools.islice(batches, _BATCHES_AT_A_TIME)):
+            ends = pa.concat_arrays([batch[end] for end in ("node", "neighbour") for batch in share])
+            by_rank = np.argsort(ends.field("rank").to_numpy(), kind="stable")
+            names = ends.field("name").take(by_rank).dictionary_encode()
+            numbers = np.empty(len(ends), np.int64)
+            numbers[by_rank] = names.indices.to_numpy()
+            pairs, root = numbers.reshape(2, -1), np.arange(len(names.dictionary))
+            while not np.array_equal(*(reached := root[pairs])):
+                np.minimum.at(root, reached.max(axis=0), reached.min(axis=0))
+                while not np.array_equal(root, root[root]):
+                    root = root[root]
+            is_home = np.bincount(pairs[0], minlength=len(root)) > 0
+            yield pa.record_batch({"node": names.dictionary, "root": names.dictionary.take(root), "is_home": is_home})
+
+    one, other = (f"named_struct('rank', xxhash64({seed}, {end}), 'name', {end})" for end in ("node", "neighbour"))
+    name_type = edges.schema["node"].dataType.simpleString()
+    return (
+        edges.where("node != neighbour")
+        .selectExpr(f"stack(2, {one}, {other}, {other}, {one}) AS (node, neighbour)")
+        .hint("rebalance", "node")
+        # In a fixed order, a task that is run again cuts the same shares and finds the same roots.
+        .sortWithinPartitions("node", "neighbour")
+        .mapInArrow(find_roots, f"node {name_type}, root {name_type}, is_home boolean")
+    )
 
 
 def renamed_edges(edges: DataFrame, renaming: DataFrame) -> DataFrame:

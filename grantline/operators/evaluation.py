@@ -1,4 +1,4 @@
-"""Keeping Spark from doing costly work twice."""
+"""Keeping Spark from doing costly work twice, or on too few cores."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -6,6 +6,17 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_TASKS_PER_SPLIT = 8
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal out the rows of a scan or micro-batch that would leave most cores idle; a wide one is not shuffled.
+
+    Raw text compresses tenfold and is slow to parse, so a split that is small on disk is long work.
+    """
+    splits, cores = scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(min(cores, splits * _TASKS_PER_SPLIT)) if 0 < 2 * splits <= cores else scan
+
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column, such as a parse or a digest, that is evaluated once per row.

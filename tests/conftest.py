@@ -55,3 +55,18 @@ def data(request, tmp_path_factory):
 @pytest.fixture
 def folder(spark, tmp_path):
     return Folder(spark, tmp_path / "out")
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings until the test ends."""
+    before = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)

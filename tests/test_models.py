@@ -130,6 +130,30 @@ def test_planted_subjects_that_cut_across_themes_are_found(spark, tmp_path):
     assert all(topic.theme_spread > 3 for topic in topics if topic.n_projects > 50)
 
 
+def test_subjects_are_found_beneath_a_stronger_theme_vocabulary_and_told_from_noise(spark, tmp_path):
+    rng = random.Random(0)
+
+    def words(stem, n):
+        return [stem + ending for ending in rng.sample("abcdefghijklmnopqrst", n)]
+
+    def topics_of(name, subject_words):
+        themes = rng.choices(["heat", "soil", "seas", "town", "fuel", "grid"], k=900)
+        rows = [
+            {"uuid": str(n), "code_projet": str(n), "thematique": theme}
+            | {"description_courte": " ".join(words(theme, 12) + subject_words(n))}
+            for n, theme in enumerate(themes)
+        ]
+        stored = read_table(spark, Tables.write(tmp_path / name, fundings=rows).dir, "fundings")
+        return [topic for topic in description_topics(stored, n_topics=6).collect() if topic.n_projects > 50]
+
+    stems = ("vent", "bois", "rail")
+    planted = topics_of("planted", lambda n: words(stems[n % 3], 6))
+    assert {tuple({word[:4] for word in topic.top_words.split()}) for topic in planted} == {(stem,) for stem in stems}
+    assert all(topic.theme_spread > 5 and topic.cohesion > 2.5 for topic in planted)
+    noise = topics_of("noise", lambda n: [word for stem in stems for word in words(stem, 2)])
+    assert all(topic.cohesion < 1.5 for topic in noise)
+
+
 def test_distinct_counts_are_estimated_closely_at_every_level(spark, data):
     groups = {}
     for row in by_hand.unmarked(data["fundings"]):

@@ -42,6 +42,16 @@ def test_a_long_chain_and_a_large_star_are_each_one_component(spark):
     assert sorted(row["count"] for row in sizes.collect()) == [3_001, 4_000]
 
 
+def test_components_are_whole_when_every_task_sees_only_a_few_edges(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
+    rng = random.Random(0)
+    edges = [(rng.randrange(2_000), rng.randrange(2_000)) for _ in range(1_200)]
+    edges += [(n, n + 1) for n in range(3_000, 3_600)] + [(4_000, n) for n in range(4_001, 4_900)]
+    found = rows_of(connected_components(spark.createDataFrame(edges, "node long, neighbour long")))
+    groups = [sorted(row["node"] for row in rows) for rows in by_hand.grouped(found, "component").values()]
+    assert sorted(groups) == sorted(map(sorted, by_hand.components(edge for edge in edges if edge[0] != edge[1])))
+
+
 def test_rows_that_share_a_chain_of_clues_are_one_organisation(spark, data):
     edges = []
     for row in by_hand.unmarked(data["fundings"]):
