@@ -9,8 +9,8 @@ from grantline.analytics.measures import in_euros, level, n_actors, n_projects,
 from grantline.functions.aggregates import heaviest
 from grantline.functions.markers import without_markers
 from grantline.functions.money import plain_sum, ratio
-from grantline.operators.joins import complete_grid, lookup
-from grantline.operators.ordered import value_ranks
+from grantline.operators.joins import lookup
+from grantline.operators.ordered import report_axis, value_ranks
 from grantline.schema import COMMUNE, COMMUNE_NAME, LATITUDE, LONGITUDE
 from grantline.sources.folders import materialise
 
@@ -59,11 +59,18 @@ def territory_impact(stored: DataFrame) -> DataFrame:
 
 def region_specialisation(stored: DataFrame) -> DataFrame:
     """For every region and theme, the theme's share there against its national share (location quotient)."""
-    rows = without_markers(stored, "libelle_region", "thematique", "total_autorise").dropna().where("total_autorise > 0")
-    cells = materialise(rows.groupBy("libelle_region", "thematique").agg(*totals("authorised", add=plain_sum)))
+    pair = ["libelle_region", "thematique"]
+    rows = without_markers(stored, *pair, "total_autorise").dropna().where("total_autorise > 0")
+    cells = materialise(rows.groupBy(*pair).agg(*totals("authorised", add=plain_sum)))
     regions = cells.groupBy("libelle_region").agg(F.sum("authorised").alias("in_region"))
-    themes = cells.groupBy("thematique").agg(F.sum("authorised").alias("in_theme"))
-    grid = complete_grid(regions, themes).join(cells, ["libelle_region", "thematique"], "left").fillna({"authorised": 0.0})
+    themes = report_axis(cells.groupBy("thematique").agg(F.sum("authorised").alias("in_theme")), "thematique")
+    every_place = F.explode(F.sequence(F.lit(1), F.lit(themes.count())))
+    grid = (
+        regions.withColumn("place", every_place)
+        .join(themes, "place")
+        .join(cells, pair, "left")
+        .fillna({"authorised": 0.0})
+    )
     return grid.select(
         "libelle_region",
         "thematique",

@@ -6,6 +6,7 @@ its own rule, so lines are cut with regular expressions and matched to their hea
 quantifier is possessive: matching takes linear time and no stack, however long a cell is.
 """
 
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import Column
@@ -20,7 +21,8 @@ MISSING_TOKENS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-_QUOTED_CELL = r'"(?:[^"]++|"")*+"'
+_OPEN_CELL = r'"(?:[^"]++|"")*+'
+_QUOTED_CELL = _OPEN_CELL + '"'
 
 
 def drop_byte_order_mark(text: Column) -> Column:
@@ -33,25 +35,53 @@ def is_blank(line: Column) -> Column:
     return line.isNull() | (F.ltrim(line) == "")
 
 
+def _line_pattern(separator: str) -> str:
+    """Matches a line, as group 1, and its end. A broken line has no end that can be told and takes the rest."""
+    cell = rf'(?:{_QUOTED_CELL}|(?!")(?:[^{separator}\r\n]++|\r(?!\n))*+)'
+    line_end = r"(?:\r?\n|\z)"
+    return rf"({cell}(?:{separator}{cell})*+(?={line_end})|(?s:.++)){line_end}"
+
+
+def _cell_pattern(separator: str) -> str:
+    return rf'(?:{_QUOTED_CELL}|(?!")[^{separator}]*+)'
+
+
 def split_lines(text: Column, separator: str) -> Column:
     """The non-blank lines of a file; LF or CRLF ends one unless it lies in a quoted cell.
 
-    Line ends cannot be told after bad quoting, so all text from a broken line on is the last element.
+    All text from a broken line on is the last element.
     """
-    cell = rf'(?:{_QUOTED_CELL}|(?!")(?:[^{separator}\r\n]++|\r(?!\n))*+)'
-    line_end = r"(?:\r?\n|\z)"
-    line = rf"\G({cell}(?:{separator}{cell})*+(?={line_end})|(?s:.++)){line_end}"
-    return F.filter(F.regexp_extract_all(text, F.lit(line), 1), lambda found: ~is_blank(found))
+    lines = F.regexp_extract_all(text, F.lit(rf"\G{_line_pattern(separator)}"), 1)
+    return F.filter(lines, lambda line: ~is_blank(line))
+
+
+def first_line(text: Column, separator: str) -> Column:
+    """The first non-blank line of a file, or a blank if it has none."""
+    return F.regexp_extract(text, rf"^(?: *+\r?\n)*+{_line_pattern(separator)}", 1)
+
+
+def ends_in_quotes(start_of_line: Column, separator: str) -> Column:
+    """Whether the text stops inside a quoted cell, so that a line break after it would not end the line."""
+    return start_of_line.rlike(rf"^(?:{_cell_pattern(separator)}{separator})*+{_OPEN_CELL}\z")
 
 
 def split_cells(line: Column, separator: str) -> Column:
     """The unquoted cells of a line, or null if its quoting is broken."""
-    cell = rf'(?:{_QUOTED_CELL}|(?!")[^{separator}]*+)'
-    cells = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(rf"\G({cell}){separator}"), 1)
-    return F.when(~line.contains('"'), F.split(line, separator)).when(
-        line.rlike(rf"^{cell}(?:{separator}{cell})*+\z"), F.transform(cells, _unquote)
+    cells = F.regexp_extract_all(
+        F.concat(line, F.lit(separator)), F.lit(rf"\G({_cell_pattern(separator)}){separator}"), 1
     )
 
+    # Matching stops at bad quoting, and the cells found then do not add up to the line.
+    def unquoted_if_whole(found: Column) -> Column:
+        return F.when(F.concat_ws(separator, found) == line, F.transform(found, _unquote))
+
+    return F.when(line.contains('"'), _using(cells, unquoted_if_whole)).otherwise(F.split(line, separator))
+
+
+def _using(value: Column, result: Callable[[Column], Column]) -> Column:
+    """``result(value)``, with the value evaluated once however often the result mentions it."""
+    return F.transform(F.array(value), result)[0]
+
 
 def _unquote(cell: Column) -> Column:
     inner = cell.substr(F.lit(2), F.length(cell) - 2)
@@ -70,8 +100,7 @@ def last_positions(wanted: Column, headings: Column) -> Column:
         end = F.size(backwards) + 1
         return F.transform(wanted, lambda name: F.nullif(end - F.array_position(backwards, name), end).cast("int"))
 
-    # Passing the headings through a one-element array evaluates them once, not once per name.
-    return F.transform(F.array(F.reverse(headings)), search)[0]
+    return _using(F.reverse(headings), search)
 
 
 @cache

@@ -34,3 +34,8 @@ def month_start(number: Column) -> Column:
 def micros_between(earlier: Column, later: Column) -> Column:
     """Microseconds between two zone-less timestamps, whatever the session's time zone."""
     return ((later - earlier).cast("decimal(20,6)") * 1_000_000).cast("bigint")
+
+
+def in_utc(instant: Column) -> Column:
+    """An instant as the zone-less UTC timestamp that the tables hold, whatever the session's time zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("timestamp_ntz"))

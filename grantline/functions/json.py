@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, VariantType
 
-from grantline.functions.numbers import is_finite, parse_as
+from grantline.functions.numbers import parse_as, parse_double
 from grantline.schema import FIELD_TYPES, FIELDS, INT, TEXT, layout
 
 _END_KEY = "_end_of_message"
@@ -32,9 +32,14 @@ def parse_fields(value: Column, fields: Iterable[str]) -> Column:
     return _only_object(value, layout(**kinds, **{_END_KEY: TEXT}))
 
 
+def parse_texts(value: Column) -> Column:
+    """All top-level keys of a message, repeated ones too, with their values as text; null if it is unreadable."""
+    return _only_object(value, MapType(TEXT, TEXT))
+
+
 def parse_keys(value: Column) -> Column:
     """The distinct top-level keys of a message, or null if it is unreadable."""
-    return F.array_distinct(F.map_keys(_only_object(value, MapType(TEXT, TEXT))))
+    return F.array_distinct(F.map_keys(parse_texts(value)))
 
 
 def _only_object(value: Column, shape: DataType) -> Column:
@@ -53,11 +58,9 @@ def _only_object(value: Column, shape: DataType) -> Column:
 
 def strict_number(sent: Column, kind: DataType) -> Column:
     """A variant as an int if it is a 32-bit JSON integer, as a double if it is a finite JSON number."""
-    sent_as = F.schema_of_variant(sent)
     if kind == INT:
-        return F.when(sent_as == "BIGINT", sent.try_cast("int"))
-    number = sent.try_cast("double")
-    return F.when(sent_as.rlike("^(?:BIGINT|DECIMAL|DOUBLE)") & is_finite(number), number)
+        return F.when(F.schema_of_variant(sent) == "BIGINT", sent.try_cast("int"))
+    return parse_double(F.to_json(sent))
 
 
 def lenient_number(sent: Column, kind: DataType) -> Column:

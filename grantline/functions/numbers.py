@@ -19,8 +19,8 @@ def is_finite(number: Column) -> Column:
 
 def parse_double(text: Column) -> Column:
     """The finite number that a text spells in decimal or scientific notation."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & is_finite(number), number)
+    # Modulo infinity keeps a finite number and makes an overflow NaN, so the text is converted only once.
+    return F.when(text.rlike(_NUMBER), F.nanvl(text.try_cast("double") % math.inf, F.lit(None)))
 
 
 def parse_int(text: Column) -> Column:

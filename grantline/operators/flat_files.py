@@ -1,11 +1,17 @@
 """Reading delivered flat files: semicolon CSV, each with a header of its own."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantline.functions.csv import cells_at, drop_byte_order_mark, last_positions, split_cells, split_lines
+from grantline.functions.csv import (
+    cells_at,
+    drop_byte_order_mark,
+    first_line,
+    is_blank,
+    last_positions,
+    split_cells,
+    split_lines,
+)
 from grantline.operators.csv_records import field_positions, typed_records
 from grantline.operators.evaluation import computed_once
 from grantline.schema import FIELD_TYPES, LONG, TEXT, layout
@@ -19,14 +25,13 @@ FILE_DEFECTS = layout(file_id=LONG, file_name=TEXT, record_no=LONG, defect=TEXT,
 _LINES_PER_BLOCK = 2_000
 
 
-@cache
-def _file_lines() -> Column:
-    return split_lines(drop_byte_order_mark(F.col("file_text")), SEPARATOR)
+def _file_text() -> Column:
+    return drop_byte_order_mark(F.col("file_text"))
 
 
 def file_headers(files: DataFrame) -> DataFrame:
-    """file_id and the ``headings`` of its first non-blank line; null if there is none or it is broken."""
-    headed = computed_once(files, "header", F.get(_file_lines(), 0))
+    """file_id and the ``headings`` of each file that has a non-blank line; null if that line is broken."""
+    headed = computed_once(files, "header", first_line(_file_text(), SEPARATOR)).where(~is_blank(F.col("header")))
     return headed.select("file_id", split_cells(F.col("header"), SEPARATOR).alias("headings"))
 
 
@@ -37,7 +42,7 @@ def judge_lines(files: DataFrame) -> DataFrame:
     single row, whose defect is "absent", "no_header" or "broken". One task finds the line ends of a file;
     the lines are then dealt out in blocks, so that a huge file is parsed by many.
     """
-    split = computed_once(files, "lines", _file_lines())
+    split = computed_once(files, "lines", split_lines(_file_text(), SEPARATOR))
     last_line = F.try_element_at("lines", F.lit(-1))
     file_defect = (
         F.when(F.col("lines").isNull(), "absent")

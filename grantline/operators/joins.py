@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 # Only tables of short keys and numbers are passed here, so this is a few tens of megabytes at most.
 BROADCAST_ROWS = 200_000
 
-_GRID_STRIPES = 16
-
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table that has one row per key. Null keys match each other.
@@ -29,10 +27,3 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a table for broadcast if counting shows it to be small; a larger one is left to be shuffled."""
     return F.broadcast(table) if table.count() <= max_rows else table
-
-
-def complete_grid(across: DataFrame, down: DataFrame) -> DataFrame:
-    """One row for every cell of a report with these two axes, spread over tasks in stripes."""
-    stripes = across.withColumn("_stripe", F.pmod(F.hash(*across.columns), F.lit(_GRID_STRIPES)))
-    every_stripe = F.explode(F.sequence(F.lit(0), F.lit(_GRID_STRIPES - 1)))
-    return stripes.join(down.withColumn("_stripe", every_stripe), "_stripe").drop("_stripe")

@@ -18,6 +18,7 @@ REALTIME = "realtime_from_api"
 BATCH = "batch"
 
 POSITION = ("msg_partition", "msg_offset")
+MESSAGE_ORDER = ("msg_time", *POSITION)
 ORIGIN_TYPES = {"msg_partition": INT, "msg_offset": LONG, "msg_time": TIME, "source_type": TEXT}
 QUARANTINE = layout(**ORIGIN_TYPES, reason=TEXT, raw_hex=TEXT)
 

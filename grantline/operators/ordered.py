@@ -20,6 +20,11 @@ _MAX_CUTS = 4_096
 _BANDS_PER_E_FOLD = 256
 
 
+def report_axis(labels: DataFrame, label: str) -> DataFrame:
+    """Number the distinct labels of a report by ``place``, from 1, so that gaps can be filled as in a calendar."""
+    return labels.withColumn("place", F.row_number().over(Window.orderBy(label)))
+
+
 def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The exact place of each distinct number within its group.
 

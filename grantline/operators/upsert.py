@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from grantline.functions.identity import UUID_PATTERN
 from grantline.functions.markers import without_markers
-from grantline.functions.money import cents, exact_sum
+from grantline.functions.money import cents
 from grantline.functions.text import names_where
-from grantline.operators.joins import complete_grid, lookup
-from grantline.operators.ordered import with_preceding
+from grantline.operators.joins import broadcast_if_small, lookup
+from grantline.operators.ordered import report_axis, with_preceding
 from grantline.schema import FIELD_TYPES, FIELDS, LONG, TEXT, TIME, layout
 from grantline.sources.folders import materialise
 
@@ -22,6 +22,8 @@ CELLS = layout(
     uuid=TEXT, **{name: layout(written_at=TIME, write_id=LONG, value=kind) for name, kind in FIELD_TYPES.items()}
 )
 
+_TOTALLED = ("libelle_region", "total_autorise")
+
 
 def keyless(writes: DataFrame) -> DataFrame:
     """The writes that name no row and so cannot be applied."""
@@ -102,37 +104,38 @@ def region_totals_by_batch(stored: DataFrame, writes: DataFrame) -> DataFrame:
     The table is totalled once. After that a batch only takes the old state of each row it touches out
     of the totals and puts the new one in.
     """
-    fields = ("libelle_region", "total_autorise")
-    touched = latest_cells(to_cells(writes, ["uuid", "batch_id"], fields), ["uuid", "batch_id"])
+    batches = materialise(report_axis(writes.select("batch_id").distinct(), "batch_id"))
+    opening = stored.selectExpr("1 AS place", "1 AS sign", *_TOTALLED)
+    moves = _moves(stored, writes).join(broadcast_if_small(batches), "batch_id").drop("batch_id")
+    amount = F.when(F.col("sign") > 0, cents("total_autorise")).otherwise(-cents("total_autorise"))
+    changes = (
+        without_markers(opening.unionByName(moves))
+        .groupBy("libelle_region", "place")
+        .agg(F.sum("sign").alias("n_rows"), F.sum(amount).alias("authorised"))
+    )
+    so_far = Window.partitionBy("libelle_region").orderBy("place")
+    totals = changes.select(
+        "libelle_region",
+        F.sum("n_rows").over(so_far).alias("n_rows"),
+        F.coalesce(F.sum("authorised").over(so_far), F.lit(0)).cast("double").alias("authorised"),
+        F.sequence("place", F.lead("place", default=batches.count() + 1).over(so_far) - 1).alias("holds_for"),
+    )
+    standing = totals.where("n_rows > 0").withColumn("place", F.explode("holds_for")).join(batches, "place")
+    return standing.select("batch_id", "libelle_region", "n_rows", "authorised")
+
+
+def _moves(stored: DataFrame, writes: DataFrame) -> DataFrame:
+    """For each batch and row it touches: the row's region and amount before (``sign`` -1) and after (1)."""
+    touched = latest_cells(to_cells(writes, ["uuid", "batch_id"], _TOTALLED), ["uuid", "batch_id"])
     batches_of_row = Window.partitionBy("uuid").orderBy("batch_id")
 
     def state(sign: int, last_batch: int) -> Column:
         so_far = batches_of_row.rowsBetween(Window.unboundedPreceding, last_batch)
-        values = [F.coalesce(F.max(name).over(so_far)["value"], f"stored.{name}").alias(name) for name in fields]
+        values = [F.coalesce(F.max(name).over(so_far)["value"], f"stored.{name}").alias(name) for name in _TOTALLED]
         return F.struct(F.lit(sign).alias("sign"), *values)
 
     existed = F.col("stored").isNotNull() | (F.row_number().over(batches_of_row) > 1)
-    states = touched.join(_as_stored(stored, fields), "uuid", "left").select(
+    states = touched.join(_as_stored(stored, _TOTALLED), "uuid", "left").select(
         "batch_id", F.array(F.when(existed, state(-1, -1)), state(1, Window.currentRow)).alias("moves")
     )
-    moves = without_markers(states.select("batch_id", F.inline("moves")).where("sign IS NOT NULL"))
-    amount = cents("total_autorise")
-    changes = moves.groupBy("batch_id", "libelle_region").agg(
-        F.sum("sign").alias("n_rows"), F.sum(F.when(F.col("sign") > 0, amount).otherwise(-amount)).alias("authorised")
-    )
-    opening = (
-        without_markers(stored, *fields)
-        .groupBy("libelle_region")
-        .agg(F.count("*").alias("n_rows"), exact_sum("total_autorise").alias("authorised"))
-    )
-    ledger = materialise(changes.unionByName(opening, allowMissingColumns=True))
-
-    grid = complete_grid(writes.select("batch_id").distinct(), ledger.select("libelle_region").distinct())
-    up_to_batch = Window.partitionBy("libelle_region").orderBy(F.col("batch_id").asc_nulls_first())
-    totals = ledger.unionByName(grid.withColumn("shown", F.lit(True)), allowMissingColumns=True).withColumns(
-        {
-            "n_rows": F.sum("n_rows").over(up_to_batch),
-            "authorised": F.coalesce(F.sum("authorised").over(up_to_batch), F.lit(0)).cast("double"),
-        }
-    )
-    return totals.where("shown AND n_rows > 0").drop("shown")
+    return states.select("batch_id", F.inline("moves")).where("sign IS NOT NULL")

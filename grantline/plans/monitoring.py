@@ -2,27 +2,31 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantline.operators import log_audit, messages
+from grantline.operators import log_audit, log_recovery, messages
+from grantline.operators.evaluation import spread
 from grantline.sources.folders import Folder, output_folder
 from grantline.sources.tables import read_table, stream_table
 from grantline.streaming import live_tables
 from grantline.streaming.frequent_actors import frequent_actors
 
 
+def _log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "topic_messages"))
+
+
 def log_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the messages that hold no record, with position, reason and raw value, for inspection."""
-    useless = messages.messages_without_record(read_table(spark, data_dir, "topic_messages"))
-    return output_folder(spark, output_dir).publish(useless)
+    return output_folder(spark, output_dir).publish(messages.messages_without_record(_log(spark, data_dir)))
 
 
 def log_type_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per number field how many values strict typing drops, and how many are recoverable."""
-    return log_audit.type_losses(read_table(spark, data_dir, "topic_messages"))
+    return log_audit.type_losses(_log(spark, data_dir))
 
 
 def log_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the JSON keys that producers really send, and those that the fixed schema ignores."""
-    return log_audit.key_drift(read_table(spark, data_dir, "topic_messages"))
+    return log_audit.key_drift(_log(spark, data_dir))
 
 
 def log_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +36,18 @@ def log_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_table_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the log with the stored table to find lost batches, unstored revisions and doubled loads."""
-    return log_audit.reconcile(read_table(spark, data_dir, "topic_messages"), read_table(spark, data_dir, "fundings"))
+    return log_audit.reconcile(_log(spark, data_dir), read_table(spark, data_dir, "fundings"))
+
+
+def log_field_recovery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the full records of the messages whose values the consumer ignores for their misspelled keys."""
+    return output_folder(spark, output_dir).publish(log_recovery.recover_misnamed_fields(_log(spark, data_dir)))
+
+
+def table_backfill_from_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the rows that the stored table lacks after lost batches, ready to be appended."""
+    missing = log_recovery.unstored_records(_log(spark, data_dir), read_table(spark, data_dir, "fundings"))
+    return output_folder(spark, output_dir).publish(missing)
 
 
 def _log_into(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[DataFrame, Folder]:

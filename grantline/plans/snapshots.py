@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from grantline.operators import csv_records, flat_files, history, snapshot_diffs, snapshots
+from grantline.operators.evaluation import spread
 from grantline.schema import FIELDS
 from grantline.sources.folders import output_folder
 from grantline.sources.tables import read_table
 
 
 def _polled(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "polls"), read_table(spark, data_dir, "snapshot_lines")
+    return read_table(spark, data_dir, "polls"), spread(read_table(spark, data_dir, "snapshot_lines"))
 
 
 def csv_snapshot_read(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

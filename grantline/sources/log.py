@@ -1,5 +1,6 @@
 """The message log between producers and consumers: a Kafka topic, or Parquet files shaped like one."""
 
+import time
 from typing import Protocol
 from urllib.parse import urlsplit
 
@@ -8,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantline.functions.dates import in_utc
 from grantline.schema import MESSAGES
 from grantline.sources.counting import write_counted
 from grantline.sources.folders import Folder
@@ -26,6 +28,13 @@ KAFKA_COLUMNS = {
     "value": "msg_value",
 }
 
+# Retried sends are not doubled, and a message may be as large as the longest descriptions need.
+_KAFKA_PRODUCER = {"kafka.enable.idempotence": True, "kafka.max.request.size": 10_495_760}
+
+# A topic has few partitions, so their offset ranges are cut into tasks; a backlog comes in bounded batches.
+_KAFKA_CONSUMER = {"startingOffsets": "earliest", "includeHeaders": True, "maxRecordsPerPartition": 100_000}
+_KAFKA_MESSAGES_PER_BATCH = 500_000_000
+
 
 class LogUnreachable(ConnectionError):
     """The log cannot be written to at the moment."""
@@ -109,20 +118,22 @@ class KafkaLog:
             raise LogUnreachable(f"cannot reach topic {self.topic} at {self.servers}") from error
 
     def append(self, name: str, messages: DataFrame) -> int:
-        return write_counted(to_kafka(messages), lambda rows: self._connect(rows.write).save(topic=self.topic))
+        def send(rows: DataFrame) -> None:
+            self._connect(rows.write).save(topic=self.topic, **_KAFKA_PRODUCER)
+
+        return write_counted(to_kafka(messages), send)
 
     def read(self) -> DataFrame:
         return self._load(self.spark.read)
 
     def stream(self) -> DataFrame:
-        return self._load(self.spark.readStream)
+        return self._load(self.spark.readStream.option("maxOffsetsPerTrigger", _KAFKA_MESSAGES_PER_BATCH))
 
     def _connect(self, endpoint):
         return endpoint.format("kafka").option("kafka.bootstrap.servers", self.servers)
 
     def _load(self, reader) -> DataFrame:
-        options = {"subscribe": self.topic, "startingOffsets": "earliest", "includeHeaders": True}
-        return from_kafka(self._connect(reader).load(**options))
+        return from_kafka(self._connect(reader).load(subscribe=self.topic, **_KAFKA_CONSUMER))
 
 
 def to_kafka(messages: DataFrame) -> DataFrame:
@@ -135,8 +146,8 @@ def to_kafka(messages: DataFrame) -> DataFrame:
 
 def from_kafka(records: DataFrame) -> DataFrame:
     """Rows of the Kafka source as messages, their times in UTC."""
-    utc = F.convert_timezone(None, F.lit("UTC"), F.col("timestamp").cast("timestamp_ntz"))
-    return records.withColumn("timestamp", utc).withColumnsRenamed(KAFKA_COLUMNS).select(*MESSAGES.names)
+    timed = records.withColumn("timestamp", in_utc(F.col("timestamp")))
+    return timed.withColumnsRenamed(KAFKA_COLUMNS).select(*MESSAGES.names)
 
 
 def open_log(spark: SparkSession, location: str) -> MessageLog:
@@ -145,3 +156,15 @@ def open_log(spark: SparkSession, location: str) -> MessageLog:
     if address.scheme == "kafka":
         return KafkaLog(spark, address.netloc, address.path.strip("/"))
     return FileLog(Folder(spark, location))
+
+
+def wait_until_reachable(log: MessageLog, seconds: float, pause_seconds: float = 5.0) -> None:
+    """Give a log that is still starting this long to come up; after that, raise ``LogUnreachable``."""
+    deadline = time.monotonic() + seconds
+    while True:
+        try:
+            return log.check_reachable()
+        except LogUnreachable:
+            if time.monotonic() + pause_seconds > deadline:
+                raise
+            time.sleep(pause_seconds)

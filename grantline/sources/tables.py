@@ -1,4 +1,7 @@
-"""The input tables: ``<data_dir>/<name>.parquet``, each a Parquet file or a folder of them."""
+"""The input tables: ``<data_dir>/<name>.parquet``, each a Parquet file or a folder of them at any depth.
+
+A file log can therefore serve as ``topic_messages``, and the consumer's table as ``fundings``.
+"""
 
 import re
 
@@ -29,7 +32,8 @@ def table_folder(spark: SparkSession, data_dir: str, name: str) -> Folder:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A whole input table under its fixed schema."""
-    return table_folder(spark, data_dir, name).read(TABLE_SCHEMAS[name])
+    table = table_folder(spark, data_dir, name)
+    return spark.read.schema(TABLE_SCHEMAS[name]).options(**_listing(table)).parquet(table.path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -37,7 +41,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     table = table_folder(spark, data_dir, name)
     # The file source takes a single file only when a pattern names it.
     path = re.sub(r"(\w)$", r"[\1]", table.path) if table.is_file() else table.path
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(path)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    return reader.options(**_listing(table), maxBytesPerTrigger=MAX_BATCH_BYTES).parquet(path)
+
+
+def _listing(table: Folder) -> dict[str, bool]:
+    """Look into all subfolders, unless they are partitions, whose names Spark has to read as a column."""
+    return {"recursiveFileLookup": not table.names("*=")}
 
 
 def small_table(spark: SparkSession, rows: list[dict], layout: StructType) -> DataFrame:

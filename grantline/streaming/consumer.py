@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from grantline.functions.identity import derived_uuid, random_uuid
 from grantline.operators import flat_files, messages, upsert
-from grantline.operators.evaluation import persisted
+from grantline.operators.evaluation import persisted, spread
 from grantline.schema import FIELD_TYPES, TEXT, WRITES, layout
 from grantline.sources.batch_tables import BatchTable, MergingTable
 from grantline.sources.folders import Folder
@@ -35,7 +35,7 @@ def consume_log(
     table.create()
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        table.append(decode(batch).withColumn("uuid", row_key()).selectExpr(*CONSUMED.names), batch_id)
+        table.append(decode(spread(batch)).withColumn("uuid", row_key()).selectExpr(*CONSUMED.names), batch_id)
 
     return LiveTable(delivery.start(log, unless_empty(store), table.checkpoint), table.read)
 
@@ -48,7 +48,7 @@ def consume_validated(log: DataFrame, folder: Folder, delivery: Delivery = CATCH
     quarantine.create()
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        decoded = messages.with_restored_codes(messages.decode_leniently(batch)).selectExpr(
+        decoded = messages.with_restored_codes(messages.decode_leniently(spread(batch))).selectExpr(
             *VALIDATED.names, "sent IS NOT NULL AS readable", "if(sent IS NULL, msg_value, NULL) AS msg_value"
         )
         with persisted(decoded):

@@ -14,7 +14,14 @@ from grantline.functions.money import plain_sum
 from grantline.operators.evaluation import persisted
 from grantline.operators.joins import broadcast_if_small, lookup
 from grantline.operators.log_audit import value_bytes
-from grantline.operators.messages import POSITION, decode_leniently, parse, readable_records, with_source_type
+from grantline.operators.messages import (
+    MESSAGE_ORDER,
+    POSITION,
+    decode_leniently,
+    parse,
+    readable_records,
+    with_source_type,
+)
 from grantline.operators.ordered import with_preceding
 from grantline.schema import DURATION, NOTIFIED, PARTICIPATION
 from grantline.sources.batch_tables import BatchTable, MergingTable
@@ -24,7 +31,6 @@ from grantline.streaming.delivery import CATCH_UP, Delivery, LiveTable, unless_e
 # The producer's pause between two polls.
 POLL_PAUSE = "10 seconds"
 
-_MESSAGE_ORDER = ("msg_time", *POSITION)
 _CURRENT_FIELDS = (
     "thematique", "libelle_region", NOTIFIED, DURATION, "total_autorise", "total_contractualise", "total_indus",
 )
@@ -119,7 +125,7 @@ def first_sightings(log: DataFrame, folder: Folder, delivery: Delivery = CATCH_U
 def latest_records(log: DataFrame, folder: Folder, delivery: Delivery = CATCH_UP) -> LiveTable:
     """The current state of each participation: its last message by time and position, nulls included."""
     records = readable_records(log, *PARTICIPATION, *_CURRENT_FIELDS).dropna(subset=list(PARTICIPATION))
-    rows = records.select(*PARTICIPATION, F.struct(*_MESSAGE_ORDER, *_CURRENT_FIELDS).alias("last"), _one())
+    rows = records.select(*PARTICIPATION, F.struct(*MESSAGE_ORDER, *_CURRENT_FIELDS).alias("last"), _one())
     current = _maintain(rows, _merged_by(*PARTICIPATION, last=F.max, n_messages=F.sum), folder, delivery)
     return LiveTable(current.query, lambda: current.read().select(*PARTICIPATION, "last.*", "n_messages"))
 
@@ -135,11 +141,11 @@ def amount_revisions(log: DataFrame, folder: Folder, delivery: Delivery = CATCH_
     table = BatchTable(folder, amounts.schema)
 
     def revisions() -> DataFrame:
-        ordered = with_preceding(table.read(), PARTICIPATION, _MESSAGE_ORDER, latest=["total_autorise"])
+        ordered = with_preceding(table.read(), PARTICIPATION, MESSAGE_ORDER, latest=["total_autorise"])
         renamed = ordered.withColumnsRenamed({"previous_total_autorise": "old_total", "total_autorise": "new_total"})
         columns = (*POSITION, "msg_time", *PARTICIPATION, "old_total", "new_total")
         changes = materialise(renamed.where("old_total != new_total").select(*columns))
-        return with_preceding(changes, PARTICIPATION, _MESSAGE_ORDER).selectExpr(*columns, "n_before + 1 AS revision_no")
+        return with_preceding(changes, PARTICIPATION, MESSAGE_ORDER).selectExpr(*columns, "n_before + 1 AS revision_no")
 
     return LiveTable(delivery.start(amounts, unless_empty(table.append), table.checkpoint), revisions)
 

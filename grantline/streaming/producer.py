@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from grantline.functions.dates import in_utc
 from grantline.functions.identity import derived_uuid
 from grantline.functions.json import record_json
 from grantline.functions.markers import without_markers
 from grantline.operators import flat_files
-from grantline.operators.evaluation import persisted
+from grantline.operators.evaluation import persisted, spread
 from grantline.operators.joins import lookup
 from grantline.operators.messages import BATCH, REALTIME, encode
 from grantline.operators.snapshot_diffs import POLLS_PER_STEP, PollOutcome, decide_polls, new_lines, poll_steps
@@ -86,7 +87,7 @@ class SnapshotProducer:
 
     def _publish_step(self, polls: DataFrame, step: Sequence[Row], saved_id: int | None) -> list[PollOutcome]:
         lines = read_table(polls.sparkSession, self.data_dir, "snapshot_lines")
-        lines = of_polls(lines, [poll.poll_id for poll in step if poll.good])
+        lines = spread(of_polls(lines, [poll.poll_id for poll in step if poll.good]))
         with persisted(fingerprinted_records(polls, lines).select(*LINE_KEY, "fingerprint")) as prints:
             if saved_id is not None:
                 prints = prints.unionByName(self.saved.read(saved_id), allowMissingColumns=True)
@@ -134,7 +135,7 @@ def publish_files(files: DataFrame, log: MessageLog, report: Folder) -> FileRepo
 def republish_table(stored: DataFrame, log: MessageLog) -> int:
     """Send every stored row as strict JSON under its uuid, and return how many."""
     log.check_reachable()
-    now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+    now = in_utc(F.current_timestamp())
     messages = encode(without_markers(stored), value=record_json(), key=F.col("uuid"), time=now, source_type=BATCH)
     n_sent = 0 if stored.isEmpty() else log.append(f"table-{uuid.uuid4().hex}", messages)
     logger.info("stored table: %d rows sent", n_sent)
