@@ -30,7 +30,8 @@ def top_actors_per_region(stored: DataFrame, places: int = 10) -> DataFrame:
     funded = rows.groupBy(*pair).agg(*totals("authorised"))
     regions = funded.groupBy("libelle_region").agg(F.sum("authorised").alias("in_region"))
     place = F.row_number().over(Window.partitionBy("libelle_region").orderBy(F.desc("authorised"), "siren"))
-    winners = materialise(funded.withColumn("place", place).where(F.col("place") <= places).join(regions, "libelle_region"))
+    ranked = funded.withColumn("place", place).where(F.col("place") <= places)
+    winners = materialise(ranked.join(regions, "libelle_region"))
 
     theirs = lookup(rows, winners.select(*pair), pair, "left_semi")
     names = theirs.groupBy(*pair, "acteur").count().groupBy(*pair).agg(heaviest("acteur").alias("actor_name"))

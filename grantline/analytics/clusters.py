@@ -39,4 +39,5 @@ def cluster_communes(stored: DataFrame, n_clusters: int = 6, seed: int = 1) -> D
     centre = vector_to_array(Summarizer.mean(F.col("features"))).alias("centre")
     one_row_per_cluster = F.broadcast(members.groupBy("cluster").agg(centre))
     distance = F.expr("sqrt(aggregate(zip_with(profile, centre, (a, b) -> (a - b) * (a - b)), 0D, (a, b) -> a + b))")
-    return members.join(one_row_per_cluster, "cluster").select(COMMUNE, "authorised", "cluster", distance.alias("distance"))
+    centred = members.join(one_row_per_cluster, "cluster")
+    return centred.select(COMMUNE, "authorised", "cluster", distance.alias("distance"))

@@ -35,8 +35,8 @@ def geo_spread(stored: DataFrame) -> DataFrame:
         )
         .where("n_rows > 0 OR level = 'total'")
     )
-    share = ratio("authorised", rows.agg(plain_sum("total_autorise")).scalar())
-    return spread.select("level", *places, "n_rows", "n_projects", "authorised", "contracted", "undue", share.alias("share"))
+    share = ratio("authorised", rows.agg(plain_sum("total_autorise")).scalar()).alias("share")
+    return spread.select("level", *places, "n_rows", "n_projects", "authorised", "contracted", "undue", share)
 
 
 def territory_impact(stored: DataFrame) -> DataFrame:
@@ -92,7 +92,8 @@ def interregional_links(stored: DataFrame) -> DataFrame:
         .groupBy("code_projet", F.col("libelle_region").alias("region"))
         .agg(*totals("authorised", add=plain_sum))
     )
-    projects = parts.groupBy("code_projet").agg(F.sort_array(F.collect_list(F.struct("region", "authorised"))).alias("parts"))
+    one_part_per_region = F.sort_array(F.collect_list(F.struct("region", "authorised")))
+    projects = parts.groupBy("code_projet").agg(one_part_per_region.alias("parts"))
     spans = materialise(
         projects.select(F.col("parts.region").alias("span"), F.inline("parts"))
         .groupBy("span", "region")

@@ -21,7 +21,8 @@ def name_matches(stored: DataFrame) -> DataFrame:
     key therefore has no more names than the alphabet has letters, plus one. Only hashes are shuffled,
     and the pairs found are confirmed on the names themselves.
     """
-    spellings = without_markers(stored, "code_departement", "acteur").dropna().groupBy("code_departement", "acteur").count()
+    rows = without_markers(stored, "code_departement", "acteur").dropna()
+    spellings = rows.groupBy("code_departement", "acteur").count()
     names = materialise(
         computed_once(spellings, "name", comparable_name(F.col("acteur")))
         .where("name IS NOT NULL")

@@ -42,7 +42,9 @@ class _Hop:
         )
 
 
-def actor_influence(stored: DataFrame, steps: int = 20, damping: float = 0.85, shard_links: int = SHARD_LINKS) -> DataFrame:
+def actor_influence(
+    stored: DataFrame, steps: int = 20, damping: float = 0.85, shard_links: int = SHARD_LINKS
+) -> DataFrame:
     """Each actor's score after ``steps`` steps; scores add up to 1.
 
     In a step every actor divides its score among its projects, and every project among its actors.

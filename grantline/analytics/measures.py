@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantline.functions.dates import valid_date
-from grantline.functions.money import exact_sum
-from grantline.schema import DURATION, NOTIFIED
+from grantline.functions.money import cents, exact_sum
+from grantline.schema import AMOUNT_FIELDS, DURATION, NOTIFIED
 
 _AMOUNTS = {
     "authorised": "total_autorise",
@@ -25,6 +25,11 @@ def totals(*names: str, add: Callable[[str], Column] = exact_sum) -> list[Column
     return [add(_AMOUNTS[name]).alias(name) for name in names]
 
 
+def in_cents(rows: DataFrame) -> DataFrame:
+    """The rows with their amounts as exact decimals, converted once before subtotals multiply the rows."""
+    return rows.withColumns({name: cents(name) for name in rows.columns if name in AMOUNT_FIELDS})
+
+
 def in_euros(report: DataFrame) -> DataFrame:
     """The report with its exact decimals as doubles, once all comparing and dividing is done."""
     exact = [name for name, kind in report.dtypes if kind.startswith("decimal")]

@@ -53,11 +53,13 @@ def classify_themes(stored: DataFrame, first_scored_year: int = FIRST_SCORED_YEA
     if projects.where("trains").isEmpty():
         return projects.selectExpr("code_projet", "thematique", "thematique AS predicted_theme").where("false")
 
-    vectors = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_SLOTS, binary=True).transform(projects)
+    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_SLOTS, binary=True)
+    vectors = hasher.transform(projects)
     themes = StringIndexer(inputCol="thematique", outputCol="label").fit(projects.where("trains"))
     model = NaiveBayes(smoothing=0.1, modelType="complement").fit(themes.transform(vectors.where("trains")))
     named = IndexToString(inputCol="prediction", outputCol="predicted_theme", labels=themes.labels)
-    return named.transform(model.transform(vectors.where("NOT trains"))).select("code_projet", "thematique", "predicted_theme")
+    predicted = named.transform(model.transform(vectors.where("NOT trains")))
+    return predicted.select("code_projet", "thematique", "predicted_theme")
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
@@ -89,7 +91,9 @@ def predict_amounts(stored: DataFrame, first_scored_year: int = FIRST_SCORED_YEA
     rows = without_markers(stored, "uuid", "total_autorise", FILED, *_INPUTS)
     trains = F.expr("coalesce(total_autorise > 0, false)") & _filed_before(first_scored_year)
     examples = materialise(
-        rows.where(trains).groupBy(*_INPUTS).agg(F.avg(F.log("total_autorise")).alias("label"), F.count("*").alias("weight"))
+        rows.where(trains)
+        .groupBy(*_INPUTS)
+        .agg(F.avg(F.log("total_autorise")).alias("label"), F.count("*").alias("weight"))
     )
     if examples.isEmpty():
         return rows.selectExpr("uuid", "total_autorise", "0D AS predicted_amount").where("false")
@@ -105,9 +109,11 @@ def score_undue_risk(stored: DataFrame, first_scored_year: int = FIRST_SCORED_YE
     Amounts are no input, since they already reflect what was found undue. Equal examples are learned
     from once, with their count as weight.
     """
-    rows = without_markers(stored, "uuid", "total_indus", FILED, *_INPUTS).withColumn("has_undue", F.col("total_indus") > 0)
+    rows = without_markers(stored, "uuid", "total_indus", FILED, *_INPUTS)
+    rows = rows.withColumn("has_undue", F.col("total_indus") > 0)
     trains = F.col("has_undue").isNotNull() & _filed_before(first_scored_year)
-    examples = materialise(rows.where(trains).groupBy(*_INPUTS, F.col("has_undue").cast("double").alias("label")).count())
+    label = F.col("has_undue").cast("double").alias("label")
+    examples = materialise(rows.where(trains).groupBy(*_INPUTS, label).count())
     if examples.isEmpty():
         return rows.selectExpr("uuid", "has_undue", "0D AS risk").where("false")
 

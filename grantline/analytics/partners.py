@@ -54,11 +54,15 @@ def partner_communities(stored: DataFrame, resolution: float = 1.0) -> DataFrame
     Projects are assigned to communities along with the actors. ``inside_share`` is the part of the actor's
     projects that lie in its own community: near 1 for a core member, low for a bridge between several.
     """
-    edges = materialise(actor_links(stored).selectExpr("'actor:' || siren AS node", "'project:' || code_projet AS neighbour"))
+    edges = materialise(
+        actor_links(stored).selectExpr("'actor:' || siren AS node", "'project:' || code_projet AS neighbour")
+    )
     members = materialise(communities(edges, resolution))
     siren = F.when(F.col("node").startswith("actor:"), F.substr("node", F.lit(len("actor:") + 1)))
     sizes = members.groupBy("component").agg(
-        F.min(siren).alias("community"), F.count(siren).alias("n_actors"), F.count_if(siren.isNull()).alias("n_projects")
+        F.min(siren).alias("community"),
+        F.count(siren).alias("n_actors"),
+        F.count_if(siren.isNull()).alias("n_projects"),
     )
     actors = (
         edges.join(members.toDF("neighbour", "of_project"), "neighbour")
@@ -113,7 +117,8 @@ def _pairs_of_common_actors(paths: DataFrame, tile_actors: int) -> DataFrame:
     """From paths between projects, ``(one, other, project)``. Every such pair of actors is a result."""
     both = ["top", "far"]
     n_tiles = F.ceil(F.col("count") / tile_actors).alias("n_tiles")
-    common = materialise(lookup(paths, paths.groupBy(*both).count().where("count > 1").select(*both, n_tiles), both, "inner"))
+    tilings = paths.groupBy(*both).count().where("count > 1").select(*both, n_tiles)
+    common = materialise(lookup(paths, tilings, both, "inner"))
     ones = common.selectExpr(*both, "via AS one", "pmod(xxhash64(via.name), n_tiles) AS tile")
     others = common.selectExpr(*both, "via AS other", "explode(sequence(0, n_tiles - 1)) AS tile")
     pairs = ones.join(others, [*both, "tile"]).where("one < other")

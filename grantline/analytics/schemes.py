@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantline.analytics.measures import in_euros, mean_months, n_actors, n_projects, n_rows, notification_year, totals
+from grantline.analytics.measures import (
+    in_cents,
+    in_euros,
+    mean_months,
+    n_actors,
+    n_projects,
+    n_rows,
+    notification_year,
+    totals,
+)
 from grantline.functions.markers import without_markers
 from grantline.functions.money import exact_sum, ratio
 from grantline.schema import DURATION, NOTIFIED
@@ -39,7 +48,7 @@ def programme_subtotals(stored: DataFrame) -> DataFrame:
     amounts = ("montants_autorises_subventions", "montants_autorises_ar", "total_autorise")
     depth = (len(_HIERARCHY) - F.bit_count(F.grouping_id())).alias("depth")
     subtotals = (
-        without_markers(stored, *_HIERARCHY, "code_projet", *amounts)
+        in_cents(without_markers(stored, *_HIERARCHY, "code_projet", *amounts))
         .rollup(*_HIERARCHY)
         .agg(depth, n_projects(), *totals("grants", "advances", "authorised"))
     )
@@ -66,7 +75,7 @@ def performance_crosstab(stored: DataFrame) -> DataFrame:
     ``summed_over`` adds 4, 2 and 1 for those of the three that a row does not distinguish.
     """
     cube = (
-        without_markers(stored, *_FILTERS, "code_projet", DURATION, *_MONEY)
+        in_cents(without_markers(stored, *_FILTERS, "code_projet", DURATION, *_MONEY))
         .cube(*_FILTERS)
         .agg(
             F.grouping_id().cast("int").alias("summed_over"),
@@ -93,7 +102,7 @@ def performance_crosstab(stored: DataFrame) -> DataFrame:
 def dashboard_reports(stored: DataFrame) -> DataFrame:
     """All five reports of the dashboard from one pass over the rows, told apart by ``report``."""
     fields = ("libelle_region", "thematique", NOTIFIED, "programme", "code_epci", "code_projet", *_MONEY)
-    rows = without_markers(stored, *fields).withColumn("year", notification_year().cast("string"))
+    rows = in_cents(without_markers(stored, *fields)).withColumn("year", notification_year().cast("string"))
     labels = [F.col(label).alias(report) for report, label in DASHBOARD_LABELS.items()]
     reports = (
         rows.unpivot(["code_projet", *_MONEY], labels, "report", "label")

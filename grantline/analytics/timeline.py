@@ -104,9 +104,10 @@ def pending_backlog(stored: DataFrame) -> DataFrame:
     dated = without_markers(stored, "programme", DECIDED, NOTIFIED, "total_autorise").withColumns(
         {"decided": valid_date(DECIDED), "notified": valid_date(NOTIFIED)}
     )
+    first, end = month_number(F.col("decided")), month_number(F.col("notified"))
     waits = materialise(
         dated.where(f"decided IS NOT NULL AND ({NOTIFIED} IS NULL OR notified >= decided)")
-        .groupBy("programme", month_number(F.col("decided")).alias("first"), month_number(F.col("notified")).alias("end"))
+        .groupBy("programme", first.alias("first"), end.alias("end"))
         .agg(n_rows(), *totals("authorised"), F.min("decided").alias("oldest"))
     )
     calendar = waits.selectExpr("struct(min(first) AS first, max(greatest(first, end)) + 1 AS end)").scalar()

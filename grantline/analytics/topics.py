@@ -14,6 +14,7 @@ from grantline.functions.markers import without_markers
 from grantline.functions.money import ratio
 from grantline.functions.text import words
 from grantline.operators.evaluation import spread
+from grantline.operators.joins import lookup
 from grantline.schema import DOUBLE, INT, TEXT, layout
 from grantline.sources.folders import materialise
 from grantline.sources.tables import small_table
@@ -27,9 +28,7 @@ _COMMON_WORD_SHARE = 0.25
 _LABELS = layout(topic=INT, top_words=ArrayType(TEXT), chance_pairs=DOUBLE)
 
 
-def description_topics(
-    stored: DataFrame, n_topics: int = 12, max_theme_bias: float = 0.4, seed: int = 1
-) -> DataFrame:
+def description_topics(stored: DataFrame, n_topics: int = 12, max_theme_bias: float = 0.4, seed: int = 1) -> DataFrame:
     """One row per subject: its words, its projects and their money, and how it lies across the themes.
 
     Subjects come from latent Dirichlet allocation over the whole description of every project, and a
@@ -85,7 +84,7 @@ def _shared_words(projects: DataFrame, max_theme_bias: float) -> dict[str, float
     favourite = F.max(F.struct(themed.alias("uses"), "in_theme"))
     found, usual = ratio(favourite["uses"], F.sum(themed)), ratio(favourite["in_theme"], F.lit(n_themed))
     vocabulary = (
-        uses.join(themes, "thematique", "left")
+        lookup(uses, themes, ["thematique"])
         .groupBy("word")
         .agg((F.sum("count") / n_projects).alias("share"), ratio(found - usual, 1 - usual).alias("bias"))
         .where((F.col("share") <= _COMMON_WORD_SHARE) & (F.coalesce("bias", F.lit(0)) <= max_theme_bias))

@@ -6,13 +6,13 @@ its own rule, so lines are cut with regular expressions and matched to their hea
 quantifier is possessive: matching takes linear time and no stack, however long a cell is.
 """
 
-from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from grantline.functions.numbers import parse_as
+from grantline.functions.reuse import using
 from grantline.schema import FIELD_TYPES
 
 # Cell texts that mean "no value": the defaults of pandas, which publishers' tools follow.
@@ -75,12 +75,7 @@ def split_cells(line: Column, separator: str) -> Column:
     def unquoted_if_whole(found: Column) -> Column:
         return F.when(F.concat_ws(separator, found) == line, F.transform(found, _unquote))
 
-    return F.when(line.contains('"'), _using(cells, unquoted_if_whole)).otherwise(F.split(line, separator))
-
-
-def _using(value: Column, result: Callable[[Column], Column]) -> Column:
-    """``result(value)``, with the value evaluated once however often the result mentions it."""
-    return F.transform(F.array(value), result)[0]
+    return F.when(line.contains('"'), using(cells, unquoted_if_whole)).otherwise(F.split(line, separator))
 
 
 def _unquote(cell: Column) -> Column:
@@ -100,7 +95,7 @@ def last_positions(wanted: Column, headings: Column) -> Column:
         end = F.size(backwards) + 1
         return F.transform(wanted, lambda name: F.nullif(end - F.array_position(backwards, name), end).cast("int"))
 
-    return _using(F.reverse(headings), search)
+    return using(F.reverse(headings), search)
 
 
 @cache

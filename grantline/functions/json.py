@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, VariantType
 
 from grantline.functions.numbers import parse_as, parse_double
+from grantline.functions.reuse import using
 from grantline.schema import FIELD_TYPES, FIELDS, INT, TEXT, layout
 
-_END_KEY = "_end_of_message"
-
 # Matches unless +INF, -INF or +Infinity, which only Spark's parser knows, stands outside a string.
 _USUAL_CONSTANTS = r'(?s)^(?:[^"+I]++|"(?:[^"\\]++|\\.)*+"|Infinity|\+(?!I))*+\z'
 
@@ -22,14 +21,14 @@ def record_json() -> Column:
     return F.to_json(F.struct(*sorted(FIELDS)), {"ignoreNullFields": "false"})
 
 
-def parse_fields(value: Column, fields: Iterable[str]) -> Column:
+def parse_fields(value: Column, fields: Iterable[str], *, typed: bool = False) -> Column:
     """These fields of a message as a struct, or null if the message is unreadable.
 
-    Number fields come as variants, which remember whether they were sent as ``84``, ``84.0`` or
-    ``"84"``. One parse therefore serves any typing rule, and a wrong type costs only its own field.
+    Fields come as text, so a wrong type costs only its own field. If ``typed``, number fields come as
+    variants, which remember whether they were sent as ``84``, ``84.0`` or ``"84"``.
     """
-    kinds = {name: TEXT if FIELD_TYPES[name] == TEXT else VariantType() for name in fields}
-    return _only_object(value, layout(**kinds, **{_END_KEY: TEXT}))
+    kinds = {name: VariantType() if typed and FIELD_TYPES[name] != TEXT else TEXT for name in fields}
+    return _only_object(value, layout(**kinds))
 
 
 def parse_texts(value: Column) -> Column:
@@ -45,15 +44,20 @@ def parse_keys(value: Column) -> Column:
 def _only_object(value: Column, shape: DataType) -> Column:
     """Parse bytes that are the UTF-8 text of exactly one JSON object; anything else gives null.
 
-    ``from_json`` ignores whatever follows the first value. The text is therefore parsed as the first
-    element of an array, and must be followed directly by a closing element of our own.
+    ``from_json`` ignores whatever follows the first value, and reads on past some syntax errors. The text
+    is therefore parsed inside a frame, which must hold one value, reach its end and report no damage.
     """
     text = value.cast("string")
     usual = ~(text.contains("INF") | text.contains("+Inf")) | text.rlike(_USUAL_CONSTANTS)
-    framed = F.when(F.is_valid_utf8(text) & usual, F.concat(F.lit("["), text, F.lit(f',{{"{_END_KEY}":""}}]')))
-    elements = F.from_json(framed, ArrayType(shape), {"allowSingleQuotes": "false"})
-    whole = F.filter(F.array(elements), lambda found: (F.size(found) == 2) & F.get(found, 1)[_END_KEY].isNotNull())
-    return F.get(F.get(whole, 0), 0)
+    framed = F.when(F.is_valid_utf8(text) & usual, F.concat(F.lit('{"_framed":['), text, F.lit('],"_end":""}')))
+    frame = layout(_framed=ArrayType(shape), _end=TEXT, _damage=TEXT)
+
+    def content(found: Column) -> Column:
+        whole = (F.size(found["_framed"]) == 1) & found["_end"].isNotNull() & found["_damage"].isNull()
+        return F.when(whole, found["_framed"][0])
+
+    options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_damage"}
+    return using(F.from_json(framed, frame, options), content)
 
 
 def strict_number(sent: Column, kind: DataType) -> Column:

@@ -51,13 +51,16 @@ def _gathered(choices: DataFrame) -> DataFrame:
     """Rename each node after the mutual pair that its chain of choices leads to."""
     walks = choices.selectExpr("node", "node AS behind", "choice AS here")
     for _ in range(_REACH):
-        walks = walks.join(choices.toDF("here", "ahead"), "here").selectExpr("node", "here AS behind", "ahead AS here", "ahead = behind AS arrived")
+        walks = walks.join(choices.toDF("here", "ahead"), "here").selectExpr(
+            "node", "here AS behind", "ahead AS here", "ahead = behind AS arrived"
+        )
     return walks.selectExpr("node", "if(arrived, least(behind, here), node) AS component")
 
 
 def _modularity(graph: DataFrame, total: int, resolution: float) -> float:
     """Newman's modularity of a contracted graph, each of whose nodes is one community."""
     shares = graph.groupBy("node").agg(
-        (F.expr("sum(if(node = neighbour, weight, 0))") / total).alias("inside"), (F.sum("weight") / total).alias("volume")
+        (F.expr("sum(if(node = neighbour, weight, 0))") / total).alias("inside"),
+        (F.sum("weight") / total).alias("volume"),
     )
     return shares.agg(F.sum(F.col("inside") - resolution * F.col("volume") ** 2)).first()[0]

@@ -22,7 +22,7 @@ def value_bytes() -> Column:
 
 def type_losses(messages: DataFrame) -> DataFrame:
     """Per origin and number field: how many values strict typing keeps, and how many more could be read."""
-    readable = parse(messages, NUMBER_FIELDS).where("sent IS NOT NULL")
+    readable = parse(messages, NUMBER_FIELDS, typed=True).where("sent IS NOT NULL")
     values = readable.select("source_type", "sent.*").unpivot("source_type", list(NUMBER_FIELDS), "field", "value")
     value = F.col("value")
     is_int = F.col("field").isin([name for name in NUMBER_FIELDS if FIELD_TYPES[name] == INT])

@@ -22,8 +22,8 @@ def recover_misnamed_fields(messages: DataFrame) -> DataFrame:
     whose normalised form is its name. ``recovered_fields`` lists the fields that got a value this way.
     """
     entries = computed_once(messages, "entries", parse_texts(F.col("msg_value")))
-    suspects = entries.select(*POSITION, F.map_keys("entries").alias("headings"), F.map_values("entries").alias("cells"))
-    suspects = suspects.where(F.size(F.array_except("headings", field_names())) > 0)
+    lines = entries.selectExpr(*POSITION, "map_keys(entries) AS headings", "map_values(entries) AS cells")
+    suspects = lines.where(F.size(F.array_except("headings", field_names())) > 0)
     placed = computed_once(suspects, "exact", last_positions(field_names(), F.col("headings")))
     texts = F.zip_with("exact", field_positions(), lambda exact, likely: F.get("cells", F.coalesce(exact, likely) - 1))
     records = computed_once(placed, "texts", texts).select(

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from grantline.functions.json import header, lenient_number, make_headers, parse_fields, parse_keys, strict_number
+from grantline.functions.json import header, make_headers, parse_fields, parse_keys, strict_number
 from grantline.functions.markers import NAN_TEXT
-from grantline.functions.numbers import restore_code
+from grantline.functions.numbers import parse_as, restore_code
 from grantline.operators.csv_records import field_names
 from grantline.operators.evaluation import computed_once
 from grantline.schema import CODE_WIDTHS, FIELD_TYPES, FIELDS, INT, LONG, RECORD, TEXT, TIME, layout
@@ -26,7 +26,9 @@ QUARANTINE = layout(**ORIGIN_TYPES, reason=TEXT, raw_hex=TEXT)
 _NUMERIC_CODES = ("siret", "siren", "code_epci")
 
 
-def encode(rows: DataFrame, *, value: Column, key: Column, time: Column, source_type: str, trace: Sequence[str] = ()):
+def encode(
+    rows: DataFrame, *, value: Column, key: Column, time: Column, source_type: str, trace: Sequence[str] = ()
+) -> DataFrame:
     """One outgoing message per row. The ``trace`` columns, which say where it came from, become headers."""
     return rows.select(
         time.alias("msg_time"),
@@ -40,9 +42,9 @@ def with_source_type(messages: DataFrame) -> DataFrame:
     return messages.withColumn("source_type", header("source_type"))
 
 
-def parse(messages: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
+def parse(messages: DataFrame, fields: Sequence[str] = FIELDS, *, typed: bool = False) -> DataFrame:
     """Add ``source_type`` and ``sent``: these fields as they were sent, null for an unreadable message."""
-    return with_source_type(computed_once(messages, "sent", parse_fields(F.col("msg_value"), fields)))
+    return with_source_type(computed_once(messages, "sent", parse_fields(F.col("msg_value"), fields, typed=typed)))
 
 
 def with_keys(messages: DataFrame) -> DataFrame:
@@ -58,12 +60,12 @@ def _field(name: str, read_number: Callable[[Column, DataType], Column]) -> Colu
 
 def decode_strictly(messages: DataFrame) -> DataFrame:
     """Every message with its record. A number must have its field's JSON type; unreadable gives all nulls."""
-    return parse(messages).select("*", *[_field(name, strict_number) for name in FIELDS])
+    return parse(messages, typed=True).select("*", *[_field(name, strict_number) for name in FIELDS])
 
 
 def decode_leniently(messages: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """Every message with its record. Numbers count in any spelling; unreadable gives all nulls."""
-    return parse(messages, fields).select("*", *[_field(name, lenient_number) for name in fields])
+    return parse(messages, fields).select("*", *[_field(name, parse_as) for name in fields])
 
 
 def decode_verbatim(messages: DataFrame) -> DataFrame:

@@ -13,9 +13,12 @@ from pyspark.sql.types import ArrayType
 
 from grantline.operators.joins import lookup
 
-SLICE_ROWS = 50_000
+SLICE_ROWS = 5_000
 _MAX_CUTS = 4_096
 
+# A table of up to this many slices is not worth sampling.
+_MIN_SLICES = 5
+
 # Values within a factor of e of each other fall into this many bands.
 _BANDS_PER_E_FOLD = 256
 
@@ -103,7 +106,7 @@ def with_preceding(
 def _slice_number(placed: DataFrame, slice_rows: int) -> Column | None:
     """A row's slice by its ``_place``: null outside the hot groups, and None if no group is hot."""
     n_rows = placed.count()
-    if n_rows <= slice_rows:
+    if n_rows <= _MIN_SLICES * slice_rows:
         return None
     sample = placed.select("_place").sample(min(1 / slice_rows, _MAX_CUTS / n_rows), seed=0)
     hot = sample.withColumn("_hits", F.count("*").over(Window.partitionBy("_place._group"))).where("_hits > 1")

@@ -61,7 +61,8 @@ def _broken_rules() -> dict[str, Column]:
         "negative": F.least(*AMOUNT_FIELDS) < 0,
         "aid_sum": aid != F.col("total_autorise"),
         "undue_sum": _any(
-            F.col(total) + undue != F.col(f"{total}_avant_indus") for total in ("total_autorise", "total_contractualise")
+            F.col(total) + undue != F.col(f"{total}_avant_indus")
+            for total in ("total_autorise", "total_contractualise")
         ),
         "point": (F.abs(longitude) > 180) | (F.abs(latitude) > 90) | ((longitude == 0) & (latitude == 0)),
     }

@@ -4,7 +4,6 @@ A record is new if the snapshot it is compared with holds no equal one. All copi
 count and one old copy hides them all, so this is an anti join: neither EXCEPT nor EXCEPT ALL.
 """
 
-import itertools
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 
@@ -94,19 +93,22 @@ def _tally_new_records(prints: DataFrame, poll_ids: Sequence[int]) -> dict[int,
 
 
 def new_lines(lines: DataFrame, prints: DataFrame, outcomes: Sequence[PollOutcome]) -> DataFrame:
-    """The lines whose records these polls send. Only fingerprints are shuffled to find them."""
-    baselines = {outcome.poll_id: outcome.compared_with for outcome in outcomes if outcome.n_sent}
+    """The lines whose records these polls send, found by their fingerprints. A first poll sends all it has."""
+    sending = [outcome for outcome in outcomes if outcome.n_sent]
+    first = of_polls(lines, [outcome.poll_id for outcome in sending if outcome.compared_with is None])
+    later = [outcome for outcome in sending if outcome.compared_with is not None]
+    if not later:
+        return first
+
     # A snapshot is replaced by the poll that differs from it, so it is the baseline of one at most.
-    successors = {old: new for new, old in baselines.items() if old is not None}
-    fresh = of_polls(prints, list(baselines))
-    if successors:
-        successor = F.create_map(*map(F.lit, itertools.chain(*successors.items()))).cast("map<bigint,bigint>")
-        known = of_polls(prints, list(successors)).select(successor[F.col("poll_id")].alias("poll_id"), "fingerprint")
-        fresh = lookup(fresh, known.distinct(), ["poll_id", "fingerprint"], "left_anti")
+    baselines, poll_ids = [outcome.compared_with for outcome in later], [outcome.poll_id for outcome in later]
+    successor = F.map_from_arrays(F.lit(baselines), F.lit(poll_ids)).cast("map<bigint,bigint>")
+    known = of_polls(prints, baselines).select(successor[F.col("poll_id")].alias("poll_id"), "fingerprint")
+    fresh = lookup(of_polls(prints, poll_ids), known.distinct(), ["poll_id", "fingerprint"], "left_anti")
     wanted = fresh.select(*LINE_KEY)
-    if sum(outcome.n_sent for outcome in outcomes) <= BROADCAST_ROWS:
+    if sum(outcome.n_sent for outcome in later) <= BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
-    return of_polls(lines, list(baselines)).join(wanted, list(LINE_KEY), "left_semi")
+    return first.unionByName(of_polls(lines, poll_ids).join(wanted, list(LINE_KEY), "left_semi"))
 
 
 def poll_accounts(polls: DataFrame, lines: DataFrame, polls_per_step: int = POLLS_PER_STEP) -> DataFrame:

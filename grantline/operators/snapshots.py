@@ -83,8 +83,8 @@ def read_records(polls: DataFrame, lines: DataFrame, keep: Sequence[str] = LINE_
 
 
 def fingerprinted_records(polls: DataFrame, lines: DataFrame) -> DataFrame:
-    """The records with a ``fingerprint`` of their typed fields, which no layout or spelling affects."""
-    return computed_once(read_records(polls, lines), "fingerprint", fingerprint())
+    """The records with a binary ``fingerprint`` of their typed fields, which no layout or spelling affects."""
+    return computed_once(read_records(polls, lines), "fingerprint", F.unhex(fingerprint()))
 
 
 def bad_lines(polls: DataFrame, lines: DataFrame) -> DataFrame:
@@ -114,8 +114,8 @@ def record_keys(polls: DataFrame, lines: DataFrame) -> DataFrame:
     first_polls = prints.groupBy("fingerprint").agg(F.min("poll_id").alias("first_poll_id"))
     numbered = with_preceding(prints, ["poll_id", "fingerprint"], ["line_no"])
     copies = numbered.select(*LINE_KEY, "fingerprint", (F.col("n_before") + 1).alias("copy_no"))
-    record_key = derived_uuid("poll_id", "fingerprint", "copy_no")
-    return lookup(copies, first_polls, ["fingerprint"]).withColumn("record_key", record_key)
+    dated = lookup(copies, first_polls, ["fingerprint"]).withColumn("fingerprint", F.lower(F.hex("fingerprint")))
+    return dated.withColumn("record_key", derived_uuid("poll_id", "fingerprint", "copy_no"))
 
 
 def infer_column_types(polls: DataFrame, lines: DataFrame) -> DataFrame:

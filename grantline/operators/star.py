@@ -59,5 +59,7 @@ def split_into_star(stored: DataFrame) -> Star:
     """Keys are digests of the members' content, so facts get them without a join and keep them across builds."""
     rows = without_markers(stored)
     # The narrow dimensions come first, so that the long project texts pass through only the last join.
-    dimensions = {name: rows.select(*DIMENSIONS[name]).distinct().select(_key(name), "*") for name in reversed(DIMENSIONS)}
+    dimensions = {
+        name: rows.select(*DIMENSIONS[name]).distinct().select(_key(name), "*") for name in reversed(DIMENSIONS)
+    }
     return Star(rows.select("uuid", *map(_key, DIMENSIONS), *MEASURES), dimensions)

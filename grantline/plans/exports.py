@@ -8,6 +8,7 @@ from grantline.analytics.schemes import dashboard_reports
 from grantline.functions.markers import without_markers
 from grantline.functions.money import plain_sum
 from grantline.functions.text import folder_name
+from grantline.operators.evaluation import spread
 from grantline.operators.star import Star, split_into_star
 from grantline.schema import FIELD_TYPES, INT, TEXT, layout
 from grantline.sources.csv_export import export_table, read_csv, read_export, write_csv
@@ -17,19 +18,23 @@ from grantline.sources.tables import read_table
 _BY_REGION_AND_YEAR = layout(uuid=TEXT, **FIELD_TYPES, region=TEXT, year=INT)
 
 
+def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "fundings"))
+
+
 def table_export_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, single_file: bool = False
 ) -> DataFrame:
     """Export the stored table as CSV; the rows as read back, each with the number that was exported."""
     folder = output_folder(spark, output_dir)
-    n_exported = export_table(read_table(spark, data_dir, "fundings"), folder, single_file=single_file)
+    n_exported = export_table(_stored(spark, data_dir), folder, single_file=single_file)
     return read_export(folder).withColumn("exported_rows", F.lit(n_exported).cast("bigint"))
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the stored table and replace the dashboard's five report tables, all at once, from the export."""
     home = output_folder(spark, output_dir)
-    export_table(read_table(spark, data_dir, "fundings"), home / "export")
+    export_table(_stored(spark, data_dir), home / "export")
     return (home / "reports").publish(dashboard_reports(read_export(home / "export")), "report")
 
 

@@ -9,6 +9,7 @@ from grantline.analytics.measures import n_projects, n_rows, totals
 from grantline.functions.json import header
 from grantline.functions.money import plain_sum
 from grantline.operators import flat_files, messages, snapshots
+from grantline.operators.evaluation import spread
 from grantline.schema import FIELDS
 from grantline.sources.catalog import CatalogTable
 from grantline.sources.csv_export import export_table, read_export
@@ -89,6 +90,6 @@ def snapshots_to_export(spark: SparkSession, data_dir: str, output_dir: str | No
 def table_republish_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refill a log from the stored table; one row per message, with its text and the record it holds."""
     log = FileLog(output_folder(spark, output_dir) / "log")
-    republish_table(read_table(spark, data_dir, "fundings"), log)
+    republish_table(spread(read_table(spark, data_dir, "fundings")), log)
     sent = messages.decode_verbatim(log.read())
     return sent.selectExpr("string(msg_key) AS uuid", "string(msg_value) AS message", *FIELDS)

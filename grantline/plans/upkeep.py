@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from grantline.operators import quality, upsert
+from grantline.operators.evaluation import spread
 from grantline.schema import STORED
 from grantline.sources.catalog import CatalogTable
 from grantline.sources.folders import output_folder
@@ -49,7 +50,7 @@ def table_drop_replays(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def table_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the stored table with true nulls, typed dates and restored codes."""
-    return output_folder(spark, output_dir).publish(quality.repair(read_table(spark, data_dir, "fundings")))
+    return output_folder(spark, output_dir).publish(quality.repair(spread(read_table(spark, data_dir, "fundings"))))
 
 
 def table_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

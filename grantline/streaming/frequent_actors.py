@@ -27,7 +27,8 @@ def summarise(counts: DataFrame, counters: int) -> DataFrame:
     floor = heaviest[counters].n if len(heaviest) > counters else 0
     kept = {name: n - floor for name, n in heaviest if n > floor}
     kept[None] = total - sum(kept.values())
-    return small_table(counts.sparkSession, [{"acteur": name, "approx_messages": n} for name, n in kept.items()], _SUMMARY)
+    summary = [{"acteur": name, "approx_messages": n} for name, n in kept.items()]
+    return small_table(counts.sparkSession, summary, _SUMMARY)
 
 
 def frequent_actors(

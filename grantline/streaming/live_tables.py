@@ -46,7 +46,9 @@ def _one() -> Column:
     return F.lit(1).cast("bigint").alias("n_messages")
 
 
-def _maintain(rows: DataFrame, merge: Callable[[DataFrame], DataFrame], folder: Folder, delivery: Delivery) -> LiveTable:
+def _maintain(
+    rows: DataFrame, merge: Callable[[DataFrame], DataFrame], folder: Folder, delivery: Delivery
+) -> LiveTable:
     table = MergingTable(folder, rows.schema, merge)
     return LiveTable(delivery.start(rows, unless_empty(table.append), table.checkpoint), table.read)
 

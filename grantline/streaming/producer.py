@@ -19,7 +19,7 @@ from grantline.operators.joins import lookup
 from grantline.operators.messages import BATCH, REALTIME, encode
 from grantline.operators.snapshot_diffs import POLLS_PER_STEP, PollOutcome, decide_polls, new_lines, poll_steps
 from grantline.operators.snapshots import LINE_KEY, fingerprinted_records, of_polls, read_records
-from grantline.schema import LONG, TEXT, layout
+from grantline.schema import BYTES, LONG, layout
 from grantline.sources.folders import Folder
 from grantline.sources.log import MessageLog, open_log
 from grantline.sources.tables import read_table, stream_table
@@ -34,7 +34,7 @@ class SavedSnapshot:
     """The producer's memory: the distinct fingerprints of the last poll that had anything new."""
 
     _PREFIX = "snapshot-"
-    _SCHEMA = layout(poll_id=LONG, fingerprint=TEXT)
+    _SCHEMA = layout(poll_id=LONG, fingerprint=BYTES)
 
     def __init__(self, folder: Folder):
         self.folder = folder

@@ -132,7 +132,8 @@ def good_headings(polls: list[dict]) -> dict[int, list[str]]:
     found = {}
     for poll in sorted(polls, key=lambda poll: poll["poll_id"]):
         header = (poll["header_line"] or "").removeprefix("\N{BYTE ORDER MARK}")
-        if poll["http_status"] is not None and poll["http_status"] < 400 and not is_blank(header) and line_cells(header):
+        answered = poll["http_status"] is not None and poll["http_status"] < 400
+        if answered and not is_blank(header) and line_cells(header):
             found[poll["poll_id"]] = line_cells(header)
     return found
 
@@ -145,7 +146,9 @@ def snapshots(data) -> dict[int, list[dict]]:
         poll_id, text = line["poll_id"], line["line_text"]
         cells = None if is_blank(text) else line_cells(text)
         if poll_id in headings and cells and len(cells) <= len(headings[poll_id]):
-            records[poll_id].append({"poll_id": poll_id, "line_no": line["line_no"], **csv_record(headings[poll_id], cells)})
+            records[poll_id].append(
+                {"poll_id": poll_id, "line_no": line["line_no"], **csv_record(headings[poll_id], cells)}
+            )
     return records
 
 
@@ -213,10 +216,11 @@ def decoded(messages: list[dict], strict: bool = False) -> list[dict]:
     rows = []
     for message in messages:
         sent = json_object(message["msg_value"])
-        tag = [None, *(entry["value"] for entry in message["headers"] or () if entry and entry["key"] == "source_type")][-1]
+        tags = [entry["value"] for entry in message["headers"] or () if entry and entry["key"] == "source_type"]
+        source_type = tags[-1].decode() if tags and tags[-1] is not None else None
         record = {field: json_field(field, (sent or {}).get(field), strict) for field in FIELDS}
         size = len(message["msg_value"] or b"")
-        rows.append({**message, "source_type": None if tag is None else tag.decode(), "size": size, "sent": sent, **record})
+        rows.append({**message, "source_type": source_type, "size": size, "sent": sent, **record})
     return rows
 
 

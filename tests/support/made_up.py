@@ -18,15 +18,20 @@ TEXTS = [
 ]
 DAYS = [
     "2019-01-31", "2019-02-01", "2020-02-29", "2020-12-31", "2021-06-15", "2021-06-15", "2024-03-01", "2024-07-10",
-    "2021-02-29", "1899-12-31", "2100-01-01", "15/06/2021", "31/04/2021", "2021-06-15T10:00\n", "2021-6-5", "2021-06-15\n", "",
+    "2021-02-29", "1899-12-31", "2100-01-01", "15/06/2021", "31/04/2021",
+    "2021-06-15T10:00\n", "2021-6-5", "2021-06-15\n", "",
 ]
 POINTS = [
-    (2.0, 48.0), (2.0, 48.0), (2.1, 48.1), (2.3, 48.0), (2.34, 48.0), (-0.01, -0.01), (-0.0, 0.1), (0.0, 0.1), (0.0, 0.0),
-    (179.95, 10.0), (-179.95, 10.0), (10.0, 89.95), (-170.0, 89.95), (180.0, 90.0), (200.0, 10.0), (2.0, None), (math.nan, 1.0),
+    (2.0, 48.0), (2.0, 48.0), (2.1, 48.1), (2.3, 48.0), (2.34, 48.0),
+    (-0.01, -0.01), (-0.0, 0.1), (0.0, 0.1), (0.0, 0.0),
+    (179.95, 10.0), (-179.95, 10.0), (10.0, 89.95), (-170.0, 89.95),
+    (180.0, 90.0), (200.0, 10.0), (2.0, None), (math.nan, 1.0),
 ]
 CHOICES = {
     "code_projet": [f"P{number}" for number in range(45)] + ["P0"] * 12 + ["", "111111111"],
-    "acteur": ["Œuvre Ærø", "OEUVRE  aer", "Straße S.A.", "strasse sa", "Strase SA", " Abc ", "abd", "ab", "ba", "b", "..", ""],
+    "acteur": [
+        "Œuvre Ærø", "OEUVRE  aer", "Straße S.A.", "strasse sa", "Strase SA", " Abc ", "abd", "ab", "ba", "b", "..", ""
+    ],
     "siren": [str(number) * 9 for number in range(10)] + [f"1234567{number}" for number in range(40, 80)]
     + ["111111111"] * 20 + ["1.2345678E7", "12345678", "-0", "1 2", "123456789\n", ""],
     "siret": [f"111111111000{number}" for number in range(10, 70)] + ["1.1111111100011E13", "1e14", "unknown", " 12 "],
@@ -42,7 +47,9 @@ CHOICES = {
     "description_courte": TEXTS,
     "libelle_projet": TEXTS,
     **dict.fromkeys(DATE_FIELDS, DAYS + DAYS[:8] * 2),
-    **dict.fromkeys(AMOUNT_FIELDS, [0.0, -0.0, 0.1, 0.2, 0.125, -0.375, 0.004, 100.0, 100.0, 250.75, -100.0, 1e9, math.inf]),
+    **dict.fromkeys(
+        AMOUNT_FIELDS, [0.0, -0.0, 0.1, 0.2, 0.125, -0.375, 0.004, 100.0, 100.0, 250.75, -100.0, 1e9, math.inf]
+    ),
 }
 LONG_TEXT = 'a "long" one, ;\r\n' * 4_000
 
@@ -66,7 +73,9 @@ def fundings(rng: random.Random) -> list[dict]:
     records = [_with_markers(_record(rng), rng) for _ in range(240)]
     records += records[:12] + [dict.fromkeys(FIELDS), {"acteur": '"NaN"', "total_indus": math.nan}]
     records.append(records[0] | {"description_courte": LONG_TEXT})
-    records += [{"siren": "900000001", "code_projet": "alone", "code_epci": "1"}, {"siren": "900000002", "code_epci": "2"}]
+    records += [
+        {"siren": "900000001", "code_projet": "alone", "code_epci": "1"}, {"siren": "900000002", "code_epci": "2"}
+    ]
     return [{"uuid": _uuid(rng), **record} for record in records]
 
 
@@ -76,16 +85,23 @@ def funding_writes(rng: random.Random, stored: list[dict]) -> list[dict]:
     writes = []
     for write_id in rng.sample(range(1_000), 150):
         record = _with_markers(_record(rng), rng)
-        filled = rng.sample(FIELDS, rng.choice([0, 2, 30])) + rng.sample(["libelle_region", "total_autorise"], rng.randrange(3))
-        stamp = {"batch_id": rng.choice([0, 1, 4, 9]), "written_at": START + datetime.timedelta(minutes=rng.randrange(12))}
-        writes.append({"write_id": write_id, **stamp, "uuid": rng.choice(targets), **{field: record[field] for field in filled}})
+        filled = rng.sample(FIELDS, rng.choice([0, 2, 30]))
+        filled += rng.sample(["libelle_region", "total_autorise"], rng.randrange(3))
+        stamp = {
+            "batch_id": rng.choice([0, 1, 4, 9]), "written_at": START + datetime.timedelta(minutes=rng.randrange(12))
+        }
+        writes.append(
+            {"write_id": write_id, **stamp, "uuid": rng.choice(targets), **{field: record[field] for field in filled}}
+        )
     return writes + writes[:10] + [{"write_id": 1_000, "batch_id": 6, "written_at": START}]
 
 
 def csv_line(cells, separator: str = ",", quote_all: bool = False) -> str:
     texts = ["" if cell is None else str(cell) for cell in cells]
     special = {separator, '"', "\r", "\n"}
-    return separator.join('"' + text.replace('"', '""') + '"' if quote_all or special & set(text) else text for text in texts)
+    return separator.join(
+        '"' + text.replace('"', '""') + '"' if quote_all or special & set(text) else text for text in texts
+    )
 
 
 def poll(poll_id: int, header: str | None, status: int | None = 200) -> dict:
@@ -99,7 +115,8 @@ def lines_of(poll_id: int, texts: list[str | None]) -> list[dict]:
 
 ODD_HEADER = 'Code projet,"Acteur",TOTAL AUTORISE*,Total\xa0autorisé,Durée du projet (mois),,Siren ,code_region'
 ODD_LINES = [
-    None, "", "   ", "\t", "P1", "P1,A", "P1,A", "P1,A,1,2,3,4,5,6,", 'P1,A,1,2,3,4,5,6,""', '"P1"x,A', 'P1,"A', 'P1,"A""',
+    None, "", "   ", "\t", "P1", "P1,A", "P1,A", "P1,A,1,2,3,4,5,6,",
+    'P1,A,1,2,3,4,5,6,""', '"P1"x,A', 'P1,"A', 'P1,"A""',
     'P2,a"b""c,1,-0,84.0,x,y,07', 'P2,"a""b""""c",7, 0.0 ,+84,x,z,7e0', 'P3,"NA",1,"1,5",84.5,,,2147483648', '"",""',
     'P4,"""NaN""",1,1e400,1d,,,-2147483648', 'P5,"l1\nl2, x",1,.5,5.,,,0x10', "P6,A,1,Infinity,NaN,,,\t1", " ,A", ",P6",
     "P7,x\ry,1,1_0," + "9" * 30, csv_line(["P8", LONG_TEXT]),
@@ -143,7 +160,8 @@ def flat_files(rng: random.Random) -> list[dict]:
     again = "code_projet;total_autorise\nP1;5\nP1;5\n"
     texts = [
         whole("\n"), whole("\r\n") + "\r\n", again, again, None, "", " \n\r\n", BOM, "code_projet;acteur",
-        BOM + "\n  \r\nCode projet;Total autorisé;;\n\nP1;1,5\n \nP2;2.5;x;y\n", "acteur;acteur;ACTEUR\na;b;c\na\na;NA;\n",
+        BOM + "\n  \r\nCode projet;Total autorisé;;\n\nP1;1,5\n \nP2;2.5;x;y\n",
+        "acteur;acteur;ACTEUR\na;b;c\na\na;NA;\n",
         "code_projet;acteur\nP1;A\nP2;B;\nP3;C\n", 'code_projet;acteur\nP1;A\nP2;"cut', 'code_projet\n"P1"x\nP2\n',
         '"code_projet\nP1\n', 'code_projet;"act\neur"\nP1;a"b\nP2;x\ry\n"";""\n"P3";z\r', 'code_projet\n"P1"\r',
         "description_courte\n" + csv_line([LONG_TEXT], ";"), 'code_projet\n""\n" "\nP1\r\r\n', 'code_projet;"acteur',
@@ -156,17 +174,24 @@ def flat_files(rng: random.Random) -> list[dict]:
 
 ODD_VALUES = [
     None, b"", b" \t\r\n", b"null", b"42", b'"text"', b"[]", b'[{"acteur":"A"}]', b"{}", b" {}\n", b'{"acteur":"A"',
-    b'{"acteur":"A"} x', b'{"acteur":"A"}{}', b'{"acteur":"A"},{}', b'{"acteur":"A"},{}]', b'{"acteur":"A"}]', b"{'acteur':'A'}",
-    b'{"acteur":"\xff"}', b'{"acteur":"a\nb"}', b'{"acteur":"A",}', b'{"other":"\\x"}', b'{"other":"a\tb"}', b"\xef\xbb\xbf{}",
-    b'{"total_autorise":+INF}', b'{"total_autorise":01}', b'{"acteur":"-INF +Infinity","total_autorise":-Infinity,"x":1e+2}',
+    b'{"acteur":"A"} x', b'{"acteur":"A"}{}', b'{"acteur":"A"},{}',
+    b'{"acteur":"A"},{}]', b'{"acteur":"A"}]', b"{'acteur':'A'}",
+    b'{"acteur":"\xff"}', b'{"acteur":"a\nb"}', b'{"acteur":"A",}',
+    b'{"other":"\\x"}', b'{"other":"a\tb"}', b"\xef\xbb\xbf{}",
+    b'{"total_autorise":+INF}',
+    b'{"total_autorise":01}',
+    b'{"acteur":"-INF +Infinity","total_autorise":-Infinity,"x":1e+2}',
     b'{"Acteur":"A","Code projet":"P1"}', b'{"\\u0061cteur":"A","uuid":"mine","":1}', b'{"suivi":{"acteur":"inner"}}',
     b'{"acteur":"first","acteur":"last","code_region":1,"code_region":"x","total_indus":"x","total_indus":2}',
     b'{"acteur":"gone","acteur":null,"code_region":1,"code_region":null}',
     b'{"acteur":NaN,"volet":"NaN","action":"\\"NaN\\"","code_region":NaN,"total_indus":"NaN"}',
-    b'{"acteur":true,"volet":[1,"a"],"action":{"k":null},"code_region":true,"total_indus":[1],"total_autorise":{"a":{"k":1}}}',
+    b'{"acteur":true,"volet":[1,"a"],"action":{"k":null},'
+    b'"code_region":true,"total_indus":[1],"total_autorise":{"a":{"k":1}}}',
     b'{"code_region":84.0,"duree_du_projet_mois":"84","total_autorise":" 2.5 ","total_indus":1e400}',
-    b'{"code_region":2147483648,"duree_du_projet_mois":1E1,"total_autorise":123456789012345678901234567890,"total_indus":""}',
-    b'{"siret":1234567890123.0,"siren":12345678,"code_epci":"1.2E3"}', b'{"siret":-1,"siren":1234567890,"code_epci":1.5}',
+    b'{"code_region":2147483648,"duree_du_projet_mois":1E1,'
+    b'"total_autorise":123456789012345678901234567890,"total_indus":""}',
+    b'{"siret":1234567890123.0,"siren":12345678,"code_epci":"1.2E3"}',
+    b'{"siret":-1,"siren":1234567890,"code_epci":1.5}',
 ]
 
 
@@ -188,7 +213,9 @@ def topic_messages(rng: random.Random, stored: list[dict]) -> list[dict]:
 
     records = [{field: row.get(field) for field in FIELDS} for row in stored[:30]]
     for _ in range(120):
-        pair = {"code_projet": rng.choice(["P0", "P0", "P1", "new", "newer"]), "acteur": rng.choice(["ab", "ab", "b", None])}
+        pair = {
+            "code_projet": rng.choice(["P0", "P0", "P1", "new", "newer"]), "acteur": rng.choice(["ab", "ab", "b", None])
+        }
         records.append(_with_markers(_record(rng) | pair, rng))
     values = records + records[:10] + ODD_VALUES + ODD_VALUES[:5]
     origins = [tags(b"batch")] * 4 + [tags(b"batch", b"realtime_from_api"), tags(b"batch", None), tags(b""), [], None]

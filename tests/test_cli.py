@@ -49,7 +49,11 @@ def test_every_job_is_listed_with_what_it_does(grantline):
 
 @pytest.mark.parametrize(
     "command",
-    ["run no_such_job --data in", "run geo_spread --data in --output out", "produce --data a --log b --state c --mode d"],
+    [
+        "run no_such_job --data in",
+        "run geo_spread --data in --output out",
+        "produce --data a --log b --state c --mode d",
+    ],
 )
 def test_wrong_use_is_refused(grantline, command):
     with pytest.raises(SystemExit):

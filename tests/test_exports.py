@@ -1,4 +1,5 @@
 import csv
+import itertools
 import math
 from pathlib import Path
 
@@ -24,10 +25,20 @@ def test_export_reads_back_unchanged_but_for_nan_and_empty_texts(spark, data):
         return None if value == "" or (isinstance(value, float) and math.isnan(value)) else value
 
     stored = data["fundings"]
-    expected = [{name: exported(value) for name, value in row.items()} | {"exported_rows": len(stored)} for row in stored]
+    expected = [
+        {name: exported(value) for name, value in row.items()} | {"exported_rows": len(stored)} for row in stored
+    ]
     assert_same_rows(jobs.table_export_csv(spark, data.dir), expected)
 
 
+def test_any_short_run_of_special_characters_survives_the_export(spark, tmp_path):
+    specials = ['"', ",", "\\", "\r", "\n", " ", "#", "\0", "\N{BYTE ORDER MARK}", "a"]
+    texts = ["".join(run) for length in (1, 2, 3) for run in itertools.product(specials, repeat=length)]
+    rows = [{"uuid": text, "acteur": text, "code_epci": text} for text in texts]
+    exported = jobs.table_export_csv(spark, Tables.write(tmp_path, fundings=rows).dir)
+    assert_same_rows(exported.select(*rows[0]), rows)
+
+
 def test_a_single_file_on_request_is_plain_csv_for_other_tools(spark, odd, folder, tmp_path):
     stored = odd["fundings"]
     tables = Tables.write(tmp_path / "in", fundings=stored[:100])
@@ -47,7 +58,8 @@ def test_each_region_and_year_has_its_own_folder_even_where_case_is_ignored(spar
         for row in read_with_python(file)
     ]
     assert len(placed) == len(odd["fundings"])
-    assert len(set(placed)) == len({place[0] for place in placed}) == len({place[1:] for place in placed}) == manifest.count()
+    folders, groups = {place[0] for place in placed}, {place[1:] for place in placed}
+    assert len(set(placed)) == len(folders) == len(groups) == manifest.count()
 
 
 @pytest.mark.parametrize("job", [jobs.table_export_csv, jobs.dashboard_refresh, jobs.export_by_region_year])

@@ -8,9 +8,11 @@ from grantline.functions.dates import valid_date
 from grantline.functions.identity import fingerprint
 from grantline.functions.numbers import parse_double, parse_int, restore_code
 from grantline.functions.text import normalise
-from grantline.schema import TEXT, layout
+from grantline.operators.messages import decode_leniently, decode_strictly
+from grantline.schema import MESSAGES, TEXT, layout
 from grantline.sources.tables import small_table
 from tests.support import by_hand, made_up
+from tests.support.tables import assert_same_rows, pick
 
 
 @pytest.fixture
@@ -63,3 +65,20 @@ def test_fingerprints_keep_a_place_for_each_null_and_ignore_column_order(spark):
     rows = spark.createDataFrame(pairs, "x string, y string")
     prints = rows.select(fingerprint(("x", "y")), fingerprint(("y", "x"))).collect()
     assert len(set(prints)) == len(pairs) and all(one == other for one, other in prints)
+
+
+@pytest.mark.parametrize("strict", [True, False])
+def test_damaged_messages_are_read_exactly_where_a_json_parser_reads_them(spark, strict):
+    # Made-up messages, each damaged by one insertion, replacement or cut.
+    sound = '{"acteur":"a\\"é","code_region":-12,"skipped":[{"k":1.5e3},"x",NaN],"total_indus":20.25}'
+    damage = [*'"\\{}[],:+-.0e \t\0\f/#\'\xa0', "", "null", "NaN", "-Infinity", "INF", "}{", "//"]
+    texts = {
+        sound[:at] + new + sound[at + n :] for at in range(len(sound) + 1) for n in (0, 1, 3, 99) for new in damage
+    }
+    messages = [made_up.message(offset, text.encode()) for offset, text in enumerate(sorted(texts))]
+    decoded = (decode_strictly if strict else decode_leniently)(small_table(spark, messages, MESSAGES))
+    columns = ("msg_value", "acteur", "code_region", "total_indus")
+    expected = [
+        pick(row, *columns) | {"readable": row["sent"] is not None} for row in by_hand.decoded(messages, strict)
+    ]
+    assert_same_rows(decoded.selectExpr(*columns, "sent IS NOT NULL AS readable"), expected)

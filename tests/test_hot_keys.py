@@ -60,7 +60,9 @@ def test_looking_back_in_slices_equals_one_window_per_group(spark, slice_rows):
 
 def test_ranks_are_exact_across_signs_magnitudes_and_ties(spark):
     rng = random.Random(0)
-    values = [rng.choice([-1, 0, 1, 1]) * rng.choice([5.0, 1e6 + rng.random(), 10 ** rng.uniform(-3, 15)]) for _ in range(400)]
+    values = [
+        rng.choice([-1, 0, 1, 1]) * rng.choice([5.0, 1e6 + rng.random(), 10 ** rng.uniform(-3, 15)]) for _ in range(400)
+    ]
     expected = [
         {"value": value, "n_equal": values.count(value), "n_below": sum(v < value for v in values), "n_group": 400}
         for value in set(values)

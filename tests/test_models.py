@@ -56,7 +56,8 @@ def test_amounts_of_held_out_rows_are_predicted_well(spark, data):
     assert all(0 < amount < math.inf for amount in predicted.values())
     assert_equal_inputs_score_equally(others, predicted, INPUTS)
     if len(training) >= 1_000:
-        truth, guess = np.log([(row["total_autorise"], predicted[row["uuid"]]) for row in others if (row["total_autorise"] or 0) > 0]).T
+        known = [row for row in others if (row["total_autorise"] or 0) > 0]
+        truth, guess = np.log([(row["total_autorise"], predicted[row["uuid"]]) for row in known]).T
         usual = np.log([row["total_autorise"] for row in training]).mean()
         assert np.linalg.norm(truth - guess) <= 0.7 * np.linalg.norm(truth - usual)
 
@@ -72,7 +73,9 @@ def test_risk_ranks_held_out_rows_with_undue_amounts_higher(spark, data):
     assert all(0 <= risk <= 1 for risk in risks.values())
     assert_equal_inputs_score_equally(others, risks, INPUTS)
     if min(sum(row["has_undue"] is label for row in training) for label in (True, False)) >= 150:
-        bad, good = (np.array([risks[row["uuid"]] for row in others if row["has_undue"] is label]) for label in (True, False))
+        bad, good = (
+            np.array([risks[row["uuid"]] for row in others if row["has_undue"] is label]) for label in (True, False)
+        )
         assert (np.sign(bad[:, None] - good).mean() + 1) / 2 >= 0.67
 
 
@@ -114,19 +117,27 @@ def test_topics_account_for_every_project_and_euro(spark, data):
     topics = rows_of(jobs.description_topics(spark, data.dir))
     assert sum(topic["n_projects"] for topic in topics) == len({row["code_projet"] for row in rows})
     assert sum(topic["n_rows"] for topic in topics) == len(rows)
-    assert sum(topic["authorised"] for topic in topics) == pytest.approx(sum(row["total_autorise"] or 0 for row in rows))
+    assert sum(topic["authorised"] for topic in topics) == pytest.approx(
+        sum(row["total_autorise"] or 0 for row in rows)
+    )
 
 
 def test_planted_subjects_that_cut_across_themes_are_found(spark, tmp_path):
     rng = random.Random(0)
     subjects = [[stem + ending for ending in "abcdefghijkl"] for stem in ("vent", "bois", "rail")]
     rows = [
-        {"uuid": str(n), "code_projet": str(n), "thematique": rng.choice("wxyz"), "description_courte": " et ".join(rng.sample(words, 6))}
+        {
+            "uuid": str(n),
+            "code_projet": str(n),
+            "thematique": rng.choice("wxyz"),
+            "description_courte": " et ".join(rng.sample(words, 6)),
+        }
         for n, words in enumerate(subjects * 200)
     ]
     stored = read_table(spark, Tables.write(tmp_path, fundings=rows).dir, "fundings")
     topics = description_topics(stored, n_topics=6).collect()
-    assert {tuple({word[:4] for word in topic.top_words.split()}) for topic in topics} == {("vent",), ("bois",), ("rail",)}
+    stems = {tuple({word[:4] for word in topic.top_words.split()}) for topic in topics}
+    assert stems == {("vent",), ("bois",), ("rail",)}
     assert all(topic.theme_spread > 3 for topic in topics if topic.n_projects > 50)
 
 
@@ -158,7 +169,9 @@ def test_distinct_counts_are_estimated_closely_at_every_level(spark, data):
     groups = {}
     for row in by_hand.unmarked(data["fundings"]):
         region, year = row["libelle_region"], getattr(by_hand.valid_day(row[NOTIFIED]), "year", None)
-        for key in (("region_year", region, year), ("region", region, None), ("year", None, year), ("total", None, None)):
+        for key in (
+            ("region_year", region, year), ("region", region, None), ("year", None, year), ("total", None, None)
+        ):
             groups.setdefault(key, []).append(row)
     result = reports.approx_distinct_by_territory(spark, data.dir).collect()
     assert Counter(estimate[:3] for estimate in result) == Counter(groups.keys() | {("total", None, None)})

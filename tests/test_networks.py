@@ -22,7 +22,9 @@ def links_of(data):
 
 
 def tables_of(folder, links):
-    rows = [{"uuid": str(n), "siren": str(actor), "code_projet": str(project)} for n, (actor, project) in enumerate(links)]
+    rows = [
+        {"uuid": str(n), "siren": str(actor), "code_projet": str(project)} for n, (actor, project) in enumerate(links)
+    ]
     return Tables.write(folder, fundings=rows)
 
 
@@ -43,7 +45,9 @@ def test_a_long_chain_and_a_large_star_are_each_one_component(spark):
 
 
 def test_components_are_whole_when_every_task_sees_only_a_few_edges(spark, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
+    configure(
+        {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "1"}
+    )
     rng = random.Random(0)
     edges = [(rng.randrange(2_000), rng.randrange(2_000)) for _ in range(1_200)]
     edges += [(n, n + 1) for n in range(3_000, 3_600)] + [(4_000, n) for n in range(4_001, 4_900)]
@@ -55,7 +59,9 @@ def test_components_are_whole_when_every_task_sees_only_a_few_edges(spark, confi
 def test_rows_that_share_a_chain_of_clues_are_one_organisation(spark, data):
     edges = []
     for row in by_hand.unmarked(data["fundings"]):
-        clues = [(code, row[code]) for code, n in (("siren", 9), ("siret", 14)) if re.fullmatch("[0-9]" * n, row[code] or "")]
+        clues = [
+            (code, row[code]) for code, n in (("siren", 9), ("siret", 14)) if re.fullmatch("[0-9]" * n, row[code] or "")
+        ]
         name = by_hand.normalised(row["acteur"] or "").strip("_")
         if name and row[COMMUNE_NAME] is not None:
             clues.append(("name", (name, row[COMMUNE_NAME])))
@@ -99,8 +105,8 @@ def test_repeat_partners_among_hubs_of_both_kinds_in_small_tiles(spark, tmp_path
 
 
 def test_a_huge_project_and_a_huge_actor_are_never_spelled_out_into_pairs(spark):
-    links = "stack(4, 'a' || id, 'huge', 'a' || id, 'own' || id, 'hub', 'own' || id, 'hub', 'huge') AS (siren, code_projet)"
-    found = repeat_partners(spark.range(200_000).selectExpr(links))
+    links = "stack(4, 'a' || id, 'huge', 'a' || id, 'own' || id, 'hub', 'own' || id, 'hub', 'huge')"
+    found = repeat_partners(spark.range(200_000).selectExpr(f"{links} AS (siren, code_projet)"))
     assert [tuple(row) for row in found.groupBy("siren_b", "n_shared").count().collect()] == [("hub", 2, 200_000)]
 
 
@@ -110,7 +116,9 @@ def test_planted_communities_are_found_despite_a_hub_and_bridges(spark, tmp_path
         links += [(f"{group}{member}", f"{group}{project}") for member in rng.sample(range(10), 4)]
         links += [("hub", f"{group}{project}")] if project < 8 else []
     links += [("a0", "b0"), ("c0", "d0")]
-    rows = [row for row in rows_of(jobs.partner_communities(spark, tables_of(tmp_path, links).dir)) if row["siren"] != "hub"]
+    rows = [
+        row for row in rows_of(jobs.partner_communities(spark, tables_of(tmp_path, links).dir)) if row["siren"] != "hub"
+    ]
     assert len(rows) == 50
     assert all(row["community"] == row["siren"][0] + "0" for row in rows)
 
@@ -122,6 +130,7 @@ def test_communities_divide_the_networks_and_keep_most_links_inside(spark, data)
     network_of = {node: number for number, nodes in enumerate(networks) for node in nodes}
     for (community,), members in by_hand.grouped(rows, "community").items():
         assert community == min(member["siren"] for member in members)
-        assert {(member["n_actors"], network_of[member["siren"]]) for member in members} == {(len(members), network_of[community])}
+        assert {member["n_actors"] for member in members} == {len(members)}
+        assert {network_of[member["siren"]] for member in members} == {network_of[community]}
         assert len(members) < len(rows) / 2
     assert sum(row["inside_share"] for row in rows) >= 0.6 * len(rows)

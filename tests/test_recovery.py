@@ -111,7 +111,9 @@ def test_keyed_writes_survive_retries_and_a_batch_that_stops_the_stream(spark, o
             (super().append if next(outcomes) == "works" else refuse)(rows, batch_id)
 
     def upsert():
-        return upsert_writes(stream_table(spark, tables.dir, "funding_writes"), table, Delivery(pause_seconds=0)).final()
+        return upsert_writes(
+            stream_table(spark, tables.dir, "funding_writes"), table, Delivery(pause_seconds=0)
+        ).final()
 
     writes, table = odd["funding_writes"], FlakyTable(folder)
     tables = Tables.write(tmp_path / "in", funding_writes=writes[:70])

@@ -56,7 +56,9 @@ def test_headings_become_column_names(spark, data):
         names = list(map(by_hand.normalised, headings))
         for position, (heading, name) in enumerate(zip(headings, names), 1):
             flags = {"is_field": name in FIELDS, "collides": names.count(name) > 1}
-            expected.append(dict(source=source, source_id=source_id, position=position, heading=heading, name=name, **flags))
+            expected.append(
+                dict(source=source, source_id=source_id, position=position, heading=heading, name=name, **flags)
+            )
     assert_same_rows(jobs.heading_normalise(spark, data.dir), expected)
 
 
@@ -68,8 +70,12 @@ def test_column_types_are_inferred_from_the_kinds_of_cell(spark, data):
 
     lines, expected = by_hand.grouped(data["snapshot_lines"], "poll_id"), []
     for poll_id, headings in by_hand.good_headings(data["polls"]).items():
-        split = [by_hand.line_cells(line["line_text"]) for line in lines[poll_id,] if not by_hand.is_blank(line["line_text"])]
-        kept = [by_hand.by_heading(range(len(headings)), cells) for cells in split if cells and len(cells) <= len(headings)]
+        split = [
+            by_hand.line_cells(line["line_text"]) for line in lines[poll_id,] if not by_hand.is_blank(line["line_text"])
+        ]
+        kept = [
+            by_hand.by_heading(range(len(headings)), cells) for cells in split if cells and len(cells) <= len(headings)
+        ]
         for index, heading in enumerate(headings):
             n = Counter(kind(cells[index]) for cells in kept)
             inferred = "text" if n["text"] else "integer" if n["integer"] == len(kept) else "float"
@@ -89,7 +95,9 @@ def test_drift_compares_each_poll_with_the_good_one_before(spark, data):
             if drift == "moved" and None in (now, before["position"]):
                 drift = "appeared" if now else "vanished"
             n_records, n_filled = len(records[poll_id]), sum(record[field] is not None for record in records[poll_id])
-            last[field] = dict(poll_id=poll_id, field=field, position=now, drift=drift, n_records=n_records, n_filled=n_filled)
+            last[field] = dict(
+                poll_id=poll_id, field=field, position=now, drift=drift, n_records=n_records, n_filled=n_filled
+            )
             last[field]["fill_rate"] = n_filled / n_records if n_records else None
             expected.append(last[field] | {"previous_fill_rate": before and before["fill_rate"]})
     assert_same_rows(jobs.snapshot_schema_drift(spark, data.dir), expected)
@@ -98,7 +106,9 @@ def test_drift_compares_each_poll_with_the_good_one_before(spark, data):
 def test_diff_keeps_every_copy_of_a_new_record(spark, data):
     *_, previous, current = [], [], *by_hand.snapshots(data).values()
     known = set(map(content, previous))
-    assert_same_rows(jobs.snapshot_diff(spark, data.dir), [record for record in current if content(record) not in known])
+    assert_same_rows(
+        jobs.snapshot_diff(spark, data.dir), [record for record in current if content(record) not in known]
+    )
 
 
 def expected_accounts(data):

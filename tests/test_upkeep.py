@@ -14,7 +14,9 @@ def test_nulls_never_overwrite_and_keyless_writes_are_set_aside(spark, data, fol
     stored, writes = data["fundings"], data["funding_writes"]
     old, written = {row["uuid"] for row in stored}, {write["uuid"] for write in writes}
     expected = [
-        row | {"outcome": "inserted" if row["uuid"] not in old else "written" if row["uuid"] in written else "untouched"}
+        row | {
+            "outcome": "inserted" if row["uuid"] not in old else "written" if row["uuid"] in written else "untouched"
+        }
         for row in by_hand.after_writes(stored, writes)
     ]
     assert_same_rows(jobs.upsert_ignore_nulls(spark, data.dir, folder.path), expected)
@@ -39,7 +41,14 @@ def test_audit_names_the_fields_that_each_write_changed(spark, data):
         changed = sorted(field for field in FIELDS if differs(write[field], row[field]))
         row.update({field: write[field] for field in changed})
         effect = "insert" if is_new else "update" if changed else "no_change"
-        expected.append({"write_id": write["write_id"], "uuid": write["uuid"], "changed_fields": ",".join(changed), "effect": effect})
+        expected.append(
+            {
+                "write_id": write["write_id"],
+                "uuid": write["uuid"],
+                "changed_fields": ",".join(changed),
+                "effect": effect,
+            }
+        )
     assert_same_rows(jobs.write_change_audit(spark, data.dir), expected)
 
 
@@ -48,8 +57,12 @@ def test_maintained_totals_equal_a_recount_after_every_batch(spark, data):
     for batch_id in {write["batch_id"] for write in writes}:
         table = by_hand.after_writes(stored, [write for write in writes if write["batch_id"] <= batch_id])
         for (region,), rows in by_hand.grouped(by_hand.unmarked(table), "libelle_region").items():
-            total = sum(Decimal(str(row["total_autorise"] or 0)).quantize(Decimal("0.01"), ROUND_HALF_UP) for row in rows)
-            expected.append({"batch_id": batch_id, "libelle_region": region, "n_rows": len(rows), "authorised": float(total)})
+            total = sum(
+                Decimal(str(row["total_autorise"] or 0)).quantize(Decimal("0.01"), ROUND_HALF_UP) for row in rows
+            )
+            expected.append(
+                {"batch_id": batch_id, "libelle_region": region, "n_rows": len(rows), "authorised": float(total)}
+            )
     assert_same_rows(jobs.region_totals_maintenance(spark, data.dir), expected)
 
 
