@@ -1,8 +1,6 @@
 """Where the money goes: by administrative territory, on the map and between regions."""
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantline.analytics.measures import in_euros, level, n_actors, n_projects, n_rows, totals, with_blank_row
@@ -11,13 +9,11 @@ from grantline.functions.markers import without_markers
 from grantline.functions.money import plain_sum, ratio
 from grantline.operators.joins import lookup
 from grantline.operators.ordered import report_axis, value_ranks
+from grantline.operators.proximity import totals_within
 from grantline.schema import COMMUNE, COMMUNE_NAME, LATITUDE, LONGITUDE
 from grantline.sources.folders import materialise
 
-EARTH_RADIUS_KM = 6371.0
-
 _MONEY = ("total_autorise", "total_contractualise", "total_indus")
-_AXES = ("x", "y", "z")
 
 
 def geo_spread(stored: DataFrame) -> DataFrame:
@@ -138,34 +134,13 @@ def map_grid(stored: DataFrame, cells_per_degree: tuple[int, ...] = (1, 4, 16))
     return funding.join(labels, cell)
 
 
-def _on_unit_sphere() -> dict[str, Column]:
-    longitude, latitude = F.radians("longitude"), F.radians("latitude")
-    return {"x": F.cos(latitude) * F.cos(longitude), "y": F.cos(latitude) * F.sin(longitude), "z": F.sin(latitude)}
-
-
 def funding_within_radius(stored: DataFrame, radius_km: float = 25.0) -> DataFrame:
-    """Per commune, placed at its commonest point: its own funding and all that lies within the radius.
-
-    Rows are totalled per point first. Points are binned into cubes in space, which have no seam at the
-    poles or the date line, and a commune is compared only with the cubes that its circle can touch.
-    """
-    chord = 2 * math.sin(radius_km / EARTH_RADIUS_KM / 2)
+    """Per commune, placed at its commonest point: its own funding and all that lies within the radius."""
     sites = materialise(
         _located(stored, COMMUNE, "total_autorise")
         .groupBy(COMMUNE, "longitude", "latitude")
         .agg(n_rows(), *totals("authorised", add=plain_sum))
     )
-    points = (
-        sites.groupBy("longitude", "latitude")
-        .agg(F.sum("n_rows").alias("n_rows"), F.sum("authorised").alias("authorised"))
-        .withColumns(_on_unit_sphere())
-        .select(
-            "n_rows",
-            "authorised",
-            F.struct(*_AXES).alias("point"),
-            *[F.floor(F.col(axis) / chord).alias(f"cube_{axis}") for axis in _AXES],
-        )
-    )
     communes = (
         sites.dropna(subset=[COMMUNE])
         .withColumn("site", F.struct("longitude", "latitude"))
@@ -173,19 +148,5 @@ def funding_within_radius(stored: DataFrame, radius_km: float = 25.0) -> DataFra
         .agg(heaviest("site", "n_rows").alias("site"), F.sum("authorised").alias("own_authorised"))
         .select(COMMUNE, "site.*", "own_authorised")
     )
-    probes = communes.withColumns(_on_unit_sphere())
-    for axis in _AXES:
-        own_cube = F.floor(F.col(axis) / chord)
-        probes = probes.withColumn(f"cube_{axis}", F.explode(F.sequence(own_cube - 1, own_cube + 1)))
-
-    squared_chord = sum((F.col(axis) - F.col(f"point.{axis}")) ** 2 for axis in _AXES)
-    return (
-        probes.join(points, [f"cube_{axis}" for axis in _AXES])
-        .where(squared_chord <= chord**2)
-        .groupBy(COMMUNE, "longitude", "latitude")
-        .agg(
-            F.max("own_authorised").alias("own_authorised"),
-            F.sum("n_rows").alias("nearby_rows"),
-            F.sum("authorised").alias("nearby_authorised"),
-        )
-    )
+    nearby = totals_within(communes, sites, ["n_rows", "authorised"], radius_km)
+    return nearby.withColumnsRenamed({"n_rows": "nearby_rows", "authorised": "nearby_authorised"})

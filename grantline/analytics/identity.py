@@ -7,7 +7,7 @@ from grantline.analytics.measures import n_rows
 from grantline.functions.markers import without_markers
 from grantline.functions.text import comparable_name
 from grantline.operators.components import connected_components
-from grantline.operators.evaluation import computed_once
+from grantline.operators.evaluation import computed_once, spread
 from grantline.operators.joins import lookup
 from grantline.schema import COMMUNE_NAME
 from grantline.sources.folders import materialise
@@ -30,12 +30,17 @@ def name_matches(stored: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("n_rows"))
         .withColumn("id", F.xxhash64("code_departement", "name"))
     )
-    gaps = names.withColumn("kept", F.explode(F.sequence(F.lit(0), F.length("name"))))
+    # Normalised names are ASCII, and as bytes they can be cut without counting characters first.
+    gaps = spread(names).selectExpr(
+        "id", "code_departement", "binary(name) AS name", "explode(sequence(0, length(name))) AS kept"
+    )
     wildcards = gaps.withColumn("covered", F.explode(F.lit([0, 1]))).where("kept + covered <= length(name)")
     keys = wildcards.selectExpr(
-        "xxhash64(code_departement, left(name, kept), substr(name, kept + covered + 1)) AS key", "id"
+        "xxhash64(code_departement, substr(name, 1, kept), substr(name, kept + covered + 1)) AS key", "id"
     )
-    pairs = keys.toDF("key", "id_a").join(keys.toDF("key", "id_b"), "key").where("id_a != id_b").drop("key").distinct()
+    # The planner sizes the keys like the names, of which they are a multiple, and must not broadcast them.
+    sharing = keys.toDF("key", "id_a").join(keys.toDF("key", "id_b").hint("merge"), "key")
+    pairs = sharing.where("id_a != id_b").drop("key").distinct()
 
     def side(letter: str) -> DataFrame:
         return names.toDF("code_departement", f"name_{letter}", f"n_rows_{letter}", f"id_{letter}")

@@ -11,7 +11,7 @@ from grantline.operators import messages
 from grantline.plans.registry import all_jobs
 from grantline.session import build_session
 from grantline.sources import landing
-from grantline.sources.batch_tables import BatchTable
+from grantline.sources.batch_tables import BatchTable, StreamTable
 from grantline.sources.cassandra import CassandraTable
 from grantline.sources.csv_export import export_table
 from grantline.sources.folders import Folder
@@ -64,7 +64,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
-def _stored_table(spark: SparkSession, args: argparse.Namespace) -> BatchTable | CassandraTable:
+def _stored_table(spark: SparkSession, args: argparse.Namespace) -> StreamTable:
     folder = Folder(spark, args.table)
     return CassandraTable(folder, *args.cassandra) if args.cassandra else BatchTable(folder, consumer.CONSUMED)
 

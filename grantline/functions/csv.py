@@ -37,9 +37,11 @@ def is_blank(line: Column) -> Column:
 
 def _line_pattern(separator: str) -> str:
     """Matches a line, as group 1, and its end. A broken line has no end that can be told and takes the rest."""
-    cell = rf'(?:{_QUOTED_CELL}|(?!")(?:[^{separator}\r\n]++|\r(?!\n))*+)'
     line_end = r"(?:\r?\n|\z)"
-    return rf"({cell}(?:{separator}{cell})*+(?={line_end})|(?s:.++)){line_end}"
+    plain_text = r'[^"\r\n]++|\r(?!\n)'
+    quoted_cell = rf"(?<![^{separator}\n]){_QUOTED_CELL}(?={separator}|{line_end})"
+    quote_within_cell = rf'(?<=[^{separator}\n])"'
+    return rf"((?:{plain_text}|{quoted_cell}|{quote_within_cell})*+(?={line_end})|(?s:.++)){line_end}"
 
 
 def _cell_pattern(separator: str) -> str:

@@ -17,6 +17,7 @@ from grantline.operators.evaluation import computed_once
 from grantline.schema import FIELD_TYPES, LONG, TEXT, layout
 
 SEPARATOR = ";"
+DELIVERY = ("file_id", "file_name", "received_at")
 RECORD_KEY = ("file_id", "record_no")
 
 FILE_RECORDS = layout(file_id=LONG, record_no=LONG, **FIELD_TYPES)
@@ -35,56 +36,73 @@ def file_headers(files: DataFrame) -> DataFrame:
     return headed.select("file_id", split_cells(F.col("header"), SEPARATOR).alias("headings"))
 
 
-def judge_lines(files: DataFrame) -> DataFrame:
-    """One row per data line, with its ``record_no``, its ``cells`` and its file's ``headings``.
+def judge_files(files: DataFrame) -> DataFrame:
+    """Each file with its ``headings``, the data lines of its ``body``, and what is wrong with it.
 
-    ``defect`` is "over_long" for a line with too many cells. A file that cannot be read at all has a
-    single row, whose defect is "absent", "no_header" or "broken". One task finds the line ends of a file;
-    the lines are then dealt out in blocks, so that a huge file is parsed by many.
+    ``defect`` is "absent", "no_header" or "broken" for a file that cannot be read at all. ``over_long``
+    lists the record numbers of the lines with more cells than headings.
     """
-    split = computed_once(files, "lines", split_lines(_file_text(), SEPARATOR))
     last_line = F.try_element_at("lines", F.lit(-1))
-    file_defect = (
+    defect = (
         F.when(F.col("lines").isNull(), "absent")
         .when(last_line.isNull(), "no_header")
         .when(split_cells(last_line, SEPARATOR).isNull(), "broken")
     )
-    judged = split.withColumns({"defect": file_defect, "headings": split_cells(F.get("lines", 0), SEPARATOR)})
-    laid_out = computed_once(judged, "positions", field_positions())
-    readable = F.col("defect").isNull()
-    body = F.when(readable, F.slice("lines", 2, F.size("lines"))).otherwise(F.array(last_line))
-    lines = laid_out.select(
+
+    def number_if_over_long(line: Column, index: Column) -> Column:
+        # Counting all separators, quoted or not, clears most lines without cutting them into cells.
+        separators = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(SEPARATOR)))
+        width = F.size("headings")
+        return F.when((separators >= width) & (F.size(split_cells(line, SEPARATOR)) > width), index)
+
+    split = computed_once(files, "lines", split_lines(_file_text(), SEPARATOR))
+    return computed_once(split, "headings", split_cells(F.get("lines", 0), SEPARATOR)).select(
+        *DELIVERY,
+        "headings",
+        F.slice("lines", 2, F.size("lines")).alias("body"),
+        last_line.alias("last_line"),
+        defect.alias("defect"),
+        F.array_compact(F.transform("lines", number_if_over_long)).alias("over_long"),
+    )
+
+
+def defects(judged: DataFrame) -> DataFrame:
+    """Of judged files, the unreadable ones and the over-long lines of the others, with the offending text."""
+    record_no = F.explode(F.expr("if(defect IS NULL, over_long, array(NULL))"))
+    return judged.withColumn("record_no", record_no).selectExpr(
         "file_id",
         "file_name",
-        "received_at",
-        "defect",
-        "headings",
-        "positions",
-        F.posexplode(body).alias("index", "line_text"),
-    ).repartition("file_id", F.floor(F.col("index") / _LINES_PER_BLOCK))
+        "bigint(record_no) AS record_no",
+        "coalesce(defect, 'over_long') AS defect",
+        "if(defect IS NULL, body[record_no - 1], last_line) AS line_text",
+    )
+
 
-    parsed = computed_once(lines, "cells", split_cells(F.col("line_text"), SEPARATOR))
-    defect = F.coalesce("defect", F.when(F.size("cells") > F.size("headings"), "over_long"))
-    return parsed.withColumns(
-        {
-            "record_no": F.when(readable, F.col("index") + 1).cast("bigint"),
-            "defect": defect,
-            "line_text": F.when(defect.isNotNull(), F.col("line_text")),
-        }
-    ).drop("index")
+def clean_records(judged: DataFrame) -> DataFrame:
+    """Of judged files, the typed records: headings normalised, short lines padded, over-long ones skipped."""
+    lines = _data_lines(computed_once(_blocks(judged.where("defect IS NULL")), "positions", field_positions()))
+    return typed_records(lines.where("size(cells) <= size(headings)"), RECORD_KEY)
 
 
-def defects(lines: DataFrame) -> DataFrame:
-    """Of judged lines, the unreadable files and over-long lines, with the offending text."""
-    return lines.where("defect IS NOT NULL").select(*FILE_DEFECTS.names)
+def lines_as_json(judged: DataFrame) -> DataFrame:
+    """Each line of the faultless files as a ``json`` object of texts, by the headings as written; the last wins."""
+    blocks = _blocks(judged.where("defect IS NULL AND size(over_long) = 0"))
+    keyed = blocks.withColumn("keys", F.array_distinct("headings"))
+    lines = _data_lines(computed_once(keyed, "positions", last_positions(F.col("keys"), F.col("headings"))))
+    cells = F.map_from_arrays("keys", cells_at(F.col("cells"), F.col("positions")))
+    return lines.select(*DELIVERY, "record_no", F.to_json(cells).alias("json"))
 
 
-def clean_records(lines: DataFrame) -> DataFrame:
-    """Of judged lines, the typed records: headings normalised, short lines padded."""
-    return typed_records(lines.where("defect IS NULL"), RECORD_KEY)
+def _blocks(judged: DataFrame) -> DataFrame:
+    """Deal the files' lines out in blocks, so that a huge file is parsed by many tasks."""
+    starts = F.sequence(F.lit(0), F.size("body"), F.lit(_LINES_PER_BLOCK))
+    blocks = F.transform(starts, lambda start: F.slice("body", start + 1, _LINES_PER_BLOCK))
+    cut = judged.select(*DELIVERY, "headings", F.posexplode(blocks).alias("block_no", "block"))
+    return cut.repartition("file_id", "block_no")
 
 
-def line_json() -> Column:
-    """A judged line as a JSON object of cell texts, keyed by the headings as written; the last wins."""
-    keys = F.array_distinct("headings")
-    return F.to_json(F.map_from_arrays(keys, cells_at(F.col("cells"), last_positions(keys, F.col("headings")))))
+def _data_lines(blocks: DataFrame) -> DataFrame:
+    """One row per line of the blocks, with its ``record_no`` and its ``cells``."""
+    lines = blocks.select("*", F.posexplode("block").alias("index", "line_text")).drop("block")
+    numbered = lines.withColumn("record_no", F.col("block_no").cast("bigint") * _LINES_PER_BLOCK + F.col("index") + 1)
+    return computed_once(numbered, "cells", split_cells(F.col("line_text"), SEPARATOR))

@@ -7,7 +7,7 @@ count and one old copy hides them all, so this is an anti join: neither EXCEPT n
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from grantline.operators.joins import BROADCAST_ROWS, lookup
@@ -17,7 +17,7 @@ from grantline.sources.tables import small_table
 
 POLLS_PER_STEP = 32
 
-_OUTCOMES = layout(poll_id=LONG, outcome=TEXT, n_records=LONG, n_sent=LONG, saved_poll_id=LONG, n_saved=LONG)
+OUTCOMES = layout(poll_id=LONG, outcome=TEXT, n_records=LONG, n_sent=LONG, saved_poll_id=LONG, n_saved=LONG)
 
 
 @dataclass(frozen=True)
@@ -33,6 +33,11 @@ class PollOutcome:
     n_saved: int
 
 
+def outcome_table(spark: SparkSession, outcomes: Sequence[PollOutcome]) -> DataFrame:
+    """The outcomes as rows of ``OUTCOMES``."""
+    return small_table(spark, list(map(asdict, outcomes)), OUTCOMES)
+
+
 def newest_diff(polls: DataFrame, lines: DataFrame) -> DataFrame:
     """The records of the newest good poll that the good poll before it does not hold."""
     poll_ids = newest_poll_ids(polls, 2)
@@ -120,7 +125,7 @@ def poll_accounts(polls: DataFrame, lines: DataFrame, polls_per_step: int = POLL
         involved = [poll.poll_id for poll in step] + ([] if saved_poll_id is None else [saved_poll_id])
         outcomes += decide_polls(of_polls(prints, involved), step, saved_poll_id)
 
-    decided = small_table(polls.sparkSession, list(map(asdict, outcomes)), _OUTCOMES)
+    decided = outcome_table(polls.sparkSession, outcomes)
     accounts = decided.join(lines.groupBy("poll_id").count(), "poll_id", "left")
     n_lines = F.coalesce("count", F.lit(0)).alias("n_lines")
     return accounts.select("poll_id", "outcome", n_lines, "n_records", "n_sent", "saved_poll_id", "n_saved")

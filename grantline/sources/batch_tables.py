@@ -1,6 +1,7 @@
 """Parquet tables that streams fill, one folder per micro-batch."""
 
 from collections.abc import Callable
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -10,6 +11,21 @@ from grantline.sources.folders import Folder
 _PART = "batches-"
 
 
+class StreamTable(Protocol):
+    """What a stream needs of the table that it fills."""
+
+    checkpoint: Folder
+
+    def create(self) -> None:
+        """Create the table, empty, if it is missing."""
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a micro-batch. Getting the same one again must not double its rows."""
+
+    def read(self) -> DataFrame:
+        """The table as it stands."""
+
+
 class BatchTable:
     """An append-only table that takes each micro-batch once, however often it is delivered.
 
@@ -23,7 +39,6 @@ class BatchTable:
         self.checkpoint = folder / "_checkpoint"
 
     def create(self) -> None:
-        """Create the table, empty, if it is missing."""
         self.folder.create()
 
     def append(self, rows: DataFrame, batch_id: int) -> None:

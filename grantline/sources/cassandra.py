@@ -8,7 +8,7 @@ from grantline.sources.folders import Folder
 
 
 class CassandraTable:
-    """The stored table in Cassandra, with the methods of a ``BatchTable``.
+    """The stored table in Cassandra, as a ``StreamTable``.
 
     ``catalog`` names a Spark catalog that is set to the connector's ``CassandraCatalog``. Writes are
     upserts by uuid, so a repeated micro-batch is absorbed as long as its keys are derived, not random.

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -88,7 +88,7 @@ class Folder:
             files.delete(source, True)
             raise
 
-    def new_version(self):
+    def new_version(self) -> AbstractContextManager[Folder]:
         """Like ``commit``, for content that replaces what ``current_version`` gave so far."""
         return self.commit(f"{_VERSION}{(self.highest(_VERSION) or 0) + 1}")
 
@@ -119,7 +119,7 @@ def scratch_folder(spark: SparkSession) -> Folder:
     """An unused path in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
     shared = spark.conf.get(_SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not spark.sparkContext.master.startswith("local"):
             raise ValueError(f"set {_SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="grantline-"))
         shared = spark.sparkContext.getCheckpointDir()

@@ -3,7 +3,7 @@
 import datetime
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from grantline.functions.dates import in_utc
@@ -33,19 +33,21 @@ def land_snapshot(spark: SparkSession, path: str, data_dir: str, http_status: in
     except (FileNotFoundError, CutOffFile) as error:
         logger.warning("poll %d failed: %s", poll["poll_id"], error)
     else:
-        poll |= {"http_status": http_status, "header_line": _common_header(lines)}
         with all_lines.commit(f"poll_id={poll['poll_id']}") as staging:
-            staging.write(lines.where("NOT is_header").drop("is_header"))
+            poll |= {"http_status": http_status, "header_line": _write_body(lines, staging)}
     with polls.commit(f"poll-{poll['poll_id']}") as staging:
         staging.write(small_table(spark, [poll], POLLS))
     return poll["poll_id"]
 
 
-def _common_header(lines: DataFrame) -> str | None:
-    headers = [row.line_text for row in lines.where("is_header").select("line_text").distinct().take(2)]
-    if len(headers) > 1:
-        raise ValueError(f"the parts of a snapshot must have the same header, not {headers}")
-    return headers[0] if headers else None
+def _write_body(lines: DataFrame, folder: Folder) -> str | None:
+    """Write the data lines, and return the header that all parts share; None if they are empty."""
+    header, seen = F.when(F.col("is_header"), F.col("line_text")), Observation()
+    watched = lines.observe(seen, F.min(header).alias("one"), F.max(header).alias("other"))
+    folder.write(watched.where("NOT is_header").drop("is_header"))
+    if seen.get["one"] != seen.get["other"]:
+        raise ValueError(f"the parts of a snapshot must have the same header, not {seen.get}")
+    return seen.get["one"]
 
 
 def land_flat_files(spark: SparkSession, path: str, data_dir: str) -> int:

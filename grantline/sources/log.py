@@ -41,6 +41,8 @@ class LogUnreachable(ConnectionError):
 
 
 class MessageLog(Protocol):
+    """What producers and consumers need of a log. Its messages have the columns of ``MESSAGES``."""
+
     def check_reachable(self) -> None:
         """Raise ``LogUnreachable`` unless the log can take messages."""
 

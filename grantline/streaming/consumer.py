@@ -9,7 +9,7 @@ from grantline.functions.identity import derived_uuid, random_uuid
 from grantline.operators import flat_files, messages, upsert
 from grantline.operators.evaluation import persisted, spread
 from grantline.schema import FIELD_TYPES, TEXT, WRITES, layout
-from grantline.sources.batch_tables import BatchTable, MergingTable
+from grantline.sources.batch_tables import BatchTable, MergingTable, StreamTable
 from grantline.sources.folders import Folder
 from grantline.streaming.delivery import CATCH_UP, Delivery, LiveTable, unless_empty
 
@@ -25,7 +25,7 @@ def repeatable_uuid() -> Column:
 
 def consume_log(
     log: DataFrame,
-    table: BatchTable,
+    table: StreamTable,
     *,
     decode: Callable[[DataFrame], DataFrame] = messages.decode_strictly,
     row_key: Callable[[], Column] = random_uuid,
@@ -67,9 +67,9 @@ def load_flat_files(files: DataFrame, folder: Folder, delivery: Delivery = CATCH
     quarantine.create()
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with persisted(flat_files.judge_lines(batch).drop("headings")) as lines:
-            records.append(flat_files.clean_records(lines), batch_id)
-            quarantine.append(flat_files.defects(lines), batch_id)
+        with persisted(flat_files.judge_files(spread(batch))) as judged:
+            records.append(flat_files.clean_records(judged), batch_id)
+            quarantine.append(flat_files.defects(judged), batch_id)
 
     return LiveTable(delivery.start(files, unless_empty(store), records.checkpoint), records.read)
 

@@ -15,11 +15,19 @@ from grantline.functions.json import record_json
 from grantline.functions.markers import without_markers
 from grantline.operators import flat_files
 from grantline.operators.evaluation import persisted, spread
-from grantline.operators.joins import lookup
 from grantline.operators.messages import BATCH, REALTIME, encode
-from grantline.operators.snapshot_diffs import POLLS_PER_STEP, PollOutcome, decide_polls, new_lines, poll_steps
+from grantline.operators.snapshot_diffs import (
+    OUTCOMES,
+    POLLS_PER_STEP,
+    PollOutcome,
+    decide_polls,
+    new_lines,
+    outcome_table,
+    poll_steps,
+)
 from grantline.operators.snapshots import LINE_KEY, fingerprinted_records, of_polls, read_records
 from grantline.schema import BYTES, LONG, layout
+from grantline.sources.batch_tables import BatchTable
 from grantline.sources.folders import Folder
 from grantline.sources.log import MessageLog, open_log
 from grantline.sources.tables import read_table, stream_table
@@ -57,7 +65,8 @@ class SnapshotProducer:
 
     The ``polls`` table is read as a stream. A poll's row announces that its lines are complete, so it
     must be written after them. Messages are published before the snapshot is saved: a crash in between
-    repeats the same append under the same name instead of losing its records.
+    repeats the same append under the same name instead of losing its records. ``reports`` keeps one row
+    per poll with the number of records it sent.
     """
 
     def __init__(self, data_dir: str, log: MessageLog, saved: SavedSnapshot, polls_per_step: int = POLLS_PER_STEP):
@@ -65,10 +74,12 @@ class SnapshotProducer:
         self.data_dir = data_dir
         self.log = log
         self.saved = saved
+        self.reports = BatchTable(saved.folder / "reports", OUTCOMES)
         self.polls_per_step = polls_per_step
         self.n_sent = 0
 
     def start(self, polls: DataFrame, delivery: Delivery = CATCH_UP) -> StreamingQuery:
+        """Follow a stream of polls, once the log has shown to be reachable."""
         self.log.check_reachable()
         return delivery.start(polls, self._publish_batch, self.saved.checkpoint)
 
@@ -79,23 +90,25 @@ class SnapshotProducer:
 
     def _publish_batch(self, polls: DataFrame, batch_id: int) -> None:
         for step in poll_steps(polls, self.polls_per_step):
-            saved_id = self.saved.poll_id()
-            # A poll that is not newer than the saved one was published before a restart, or is outdated.
-            pending = [poll for poll in step if saved_id is None or poll.poll_id > saved_id]
-            for result in self._publish_step(polls, pending, saved_id):
+            for result in self._publish_step(polls, step):
                 logger.info("poll %d: %s, %d records sent", result.poll_id, result.outcome, result.n_sent)
 
-    def _publish_step(self, polls: DataFrame, step: Sequence[Row], saved_id: int | None) -> list[PollOutcome]:
-        lines = read_table(polls.sparkSession, self.data_dir, "snapshot_lines")
-        lines = spread(of_polls(lines, [poll.poll_id for poll in step if poll.good]))
+    def _publish_step(self, polls: DataFrame, step: Sequence[Row]) -> list[PollOutcome]:
+        saved_id = self.saved.poll_id()
+        # A poll that is not newer than the saved one was published before a restart, or is outdated.
+        pending = [poll for poll in step if saved_id is None or poll.poll_id > saved_id]
+        all_lines = read_table(polls.sparkSession, self.data_dir, "snapshot_lines")
+        lines = spread(of_polls(all_lines, [poll.poll_id for poll in pending if poll.good]))
         with persisted(fingerprinted_records(polls, lines).select(*LINE_KEY, "fingerprint")) as prints:
             if saved_id is not None:
                 prints = prints.unionByName(self.saved.read(saved_id), allowMissingColumns=True)
-            outcomes = decide_polls(prints, step, saved_id)
+            outcomes = decide_polls(prints, pending, saved_id)
             sending = [outcome.poll_id for outcome in outcomes if outcome.n_sent]
             if sending:
                 records = read_records(polls, new_lines(lines, prints, outcomes), keep=(*LINE_KEY, "fetched_at"))
                 self.n_sent += self.log.append(f"polls-{sending[0]}-{sending[-1]}", _poll_messages(records))
+            self.reports.append(outcome_table(self.spark, outcomes).coalesce(1), step[0].poll_id)
+            if sending:
                 self.saved.replace(sending[-1], prints)
         return outcomes
 
@@ -116,18 +129,17 @@ class FileReport:
 def publish_files(files: DataFrame, log: MessageLog, report: Folder) -> FileReport:
     """Send every line of the sound flat files as it is written; a file with any defect sends nothing."""
     log.check_reachable()
-    with persisted(flat_files.judge_lines(files).drop("positions")) as lines:
-        defects = report.publish(flat_files.defects(lines))
-        sound = lookup(lines, defects.select("file_id").distinct(), ["file_id"], "left_anti")
-        messages = encode(
-            sound,
-            value=flat_files.line_json(),
-            key=derived_uuid(*flat_files.RECORD_KEY, "file_name", "received_at"),
-            time=F.col("received_at"),
-            source_type=BATCH,
-            trace=flat_files.RECORD_KEY,
-        )
-        n_sent = 0 if sound.isEmpty() else log.append(f"files-{uuid.uuid4().hex}", messages)
+    judged = flat_files.judge_files(spread(files))
+    defects = report.publish(flat_files.defects(judged))
+    messages = encode(
+        flat_files.lines_as_json(judged),
+        value=F.col("json"),
+        key=derived_uuid(*flat_files.DELIVERY, "record_no"),
+        time=F.col("received_at"),
+        source_type=BATCH,
+        trace=flat_files.RECORD_KEY,
+    )
+    n_sent = log.append(f"files-{uuid.uuid4().hex}", messages)
     logger.info("flat files: %d lines sent; absent and rejected files are listed in %s", n_sent, report.path)
     return FileReport(n_sent, defects)
 

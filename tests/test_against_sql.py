@@ -1,10 +1,25 @@
+import random
+
 import pytest
 
 from grantline.plans.registry import all_jobs
 from grantline.plans.sql import stated_jobs, statement
-from tests.support.tables import assert_same_rows
+from grantline.schema import COMMUNE, LATITUDE, LONGITUDE
+from tests.support.tables import Tables, assert_same_rows
 
 
 @pytest.mark.parametrize("name", stated_jobs())
 def test_job_agrees_with_its_statement(spark, data, name):
     assert_same_rows(all_jobs()[name](spark, data.dir), data.query(statement(name)), tolerance=1e-9)
+
+
+def test_crowds_of_points_inside_outside_and_on_the_rim_of_a_circle(spark, tmp_path):
+    rng, rows = random.Random(0), []
+    for number in range(3_000):
+        longitude, latitude, scatter = rng.choice([(2.0, 48.0, 0.3), (2.0, 48.0, 0.002), (2.0, 48.2248, 0.004)])
+        point = {LONGITUDE: rng.gauss(longitude, scatter), LATITUDE: rng.gauss(latitude, scatter)}
+        rows.append(
+            {"uuid": str(number), COMMUNE: str(number) if number < 60 else None, "total_autorise": 1.5, **point}
+        )
+    tables, name = Tables.write(tmp_path, fundings=rows), "funding_within_radius"
+    assert_same_rows(all_jobs()[name](spark, tables.dir), tables.query(statement(name)), tolerance=1e-9)

@@ -1,5 +1,6 @@
 import logging
 import time
+from collections import Counter
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -80,15 +81,18 @@ def test_repeatable_keys_follow_the_message_key_or_else_the_position(spark, fold
 def test_a_producer_that_crashed_sends_each_new_line_once(odd, folder, monkeypatch, broken, method):
     log = FileLog(folder / "log")
 
-    def produce():
-        return SnapshotProducer(odd.dir, log, SavedSnapshot(folder / "state"), polls_per_step=6).run(ONE_ATTEMPT)
+    def producer():
+        return SnapshotProducer(odd.dir, log, SavedSnapshot(folder / "state"), polls_per_step=6)
 
     with monkeypatch.context() as outage, pytest.raises(StreamingQueryException, match="outage"):
         outage.setattr(broken, method, refuse)
-        produce()
-    assert produce() > 0 and produce() == 0
+        producer().run(ONE_ATTEMPT)
+    assert producer().run() > 0 and producer().run() == 0
     sent = log.read().select(*[header(name, "bigint") for name in LINE_KEY])
     assert_same_rows(sent, [pick(record, *LINE_KEY) for record in by_hand.published(odd)])
+    n_sent = Counter(record["poll_id"] for record in by_hand.published(odd))
+    expected = [{"poll_id": poll["poll_id"], "n_sent": n_sent[poll["poll_id"]]} for poll in odd["polls"]]
+    assert_same_rows(producer().reports.read().select("poll_id", "n_sent"), expected)
 
 
 def test_a_restored_record_is_sent_again_only_if_the_snapshot_moved_meanwhile(folder, tmp_path, caplog):
