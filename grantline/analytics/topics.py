@@ -1,9 +1,7 @@
-"""Subjects in the project descriptions that the official themes do not show."""
+"""Subjects in the project descriptions that reach across the official themes."""
 
 import numpy as np
-from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -13,9 +11,9 @@ from grantline.functions.aggregates import heaviest
 from grantline.functions.markers import without_markers
 from grantline.functions.money import ratio
 from grantline.functions.text import words
-from grantline.operators.evaluation import spread
 from grantline.operators.joins import lookup
-from grantline.schema import DOUBLE, INT, TEXT, layout
+from grantline.operators.word_mixture import fit_word_mixture
+from grantline.schema import INT, TEXT, layout
 from grantline.sources.folders import materialise
 from grantline.sources.tables import small_table
 
@@ -25,19 +23,19 @@ _TOP_WORDS = 8
 # A word in more than this share of the descriptions says nothing about their subject.
 _COMMON_WORD_SHARE = 0.25
 
-_LABELS = layout(topic=INT, top_words=ArrayType(TEXT), chance_pairs=DOUBLE)
+_LABELS = layout(topic=INT, top_words=ArrayType(TEXT))
 
 
-def description_topics(stored: DataFrame, n_topics: int = 12, max_theme_bias: float = 0.4, seed: int = 1) -> DataFrame:
+def description_topics(stored: DataFrame, n_topics: int = 16, max_theme_bias: float = 0.9, seed: int = 1) -> DataFrame:
     """One row per subject: its words, its projects and their money, and how it lies across the themes.
 
-    Subjects come from latent Dirichlet allocation over the whole description of every project, and a
-    project counts for its strongest one. Left alone the model would rediscover the themes, so it is not
-    shown the words that belong to one theme. Projects without any other telling word form the null
-    topic, so the rows add up to all projects.
+    Subjects are learned from the whole description of every project, leaving out the words that hardly
+    occur outside one theme, and a project counts for its likeliest one. Projects without a telling word
+    form the null topic, so the rows add up to all projects.
 
-    ``theme_spread`` is the effective number of themes among a subject's projects. ``cohesion`` is how many
-    times more often than by chance its words meet: near 1, the descriptions hold no such subject.
+    ``theme_spread`` is the effective number of themes among a subject's projects, and
+    ``authorised_elsewhere`` the money that a report on its main theme would miss. ``cohesion`` is how many
+    times more often than by chance its words meet: a subject near 1 only gathers leftovers.
     """
     rows = without_markers(stored, "uuid", "code_projet", "description_courte", "thematique", "total_autorise")
     description, theme = (
@@ -60,6 +58,7 @@ def description_topics(stored: DataFrame, n_topics: int = 12, max_theme_bias: fl
         F.count("*").alias("count"), F.sum("n_rows").alias("n_rows"), F.sum("authorised").alias("authorised")
     )
     themed = F.when(F.col("thematique").isNotNull(), F.col("count").cast("double"))
+    in_main_theme = F.min_by("authorised", F.when(themed.isNotNull(), F.struct(-themed, "thematique")))
     subjects = by_theme.groupBy("topic").agg(
         F.sum("count").alias("n_projects"),
         F.sum("n_rows").alias("n_rows"),
@@ -67,6 +66,7 @@ def description_topics(stored: DataFrame, n_topics: int = 12, max_theme_bias: fl
         heaviest("thematique").alias("main_theme"),
         ratio(F.max(themed), F.sum(themed)).alias("main_theme_share"),
         ratio(F.sum(themed) ** 2, F.sum(themed**2)).alias("theme_spread"),
+        (F.sum("authorised") - F.coalesce(in_main_theme, F.lit(0))).alias("authorised_elsewhere"),
     )
     return in_euros(_with_cohesion(labels, projects).join(subjects, "topic", "right"))
 
@@ -95,44 +95,44 @@ def _shared_words(projects: DataFrame, max_theme_bias: float) -> dict[str, float
 def _find_topics(
     projects: DataFrame, shares: dict[str, float], n_topics: int, seed: int
 ) -> tuple[DataFrame, DataFrame]:
-    """The projects with their strongest ``topic``, and one row of ``_LABELS`` per topic."""
-    if not shares:
-        return projects.withColumn("topic", F.lit(None).cast("int")), small_table(projects.sparkSession, [], _LABELS)
-    counter = CountVectorizerModel.from_vocabulary(list(shares), inputCol="words", outputCol="features")
-    vectors = counter.transform(spread(projects))
-    model = LDA(k=n_topics, seed=seed, maxIter=20, subsamplingRate=0.25, learningOffset=1.0).fit(vectors)
-    mixed = model.transform(vectors).withColumn("mix", vector_to_array(F.col("topicDistribution")))
-    strongest = F.expr("if(array_max(mix) > 0, int(array_position(mix, array_max(mix)) - 1), NULL)")
-    return mixed.withColumn("topic", strongest), small_table(projects.sparkSession, _labels(model, shares), _LABELS)
-
-
-def _labels(model: LDAModel, shares: dict[str, float]) -> list[dict]:
-    """For each topic the words that most set it apart, and how many pairs of them chance puts in a text."""
-    terms, share = np.array(list(shares), dtype=object), np.array(list(shares.values()))
-    labels = []
-    for topic, weights in enumerate(model.topicsMatrix().toArray().T):
-        likelihood = weights / weights.sum()
-        top = np.argsort(-likelihood * np.log(likelihood * share.sum() / share))[:_TOP_WORDS]
-        chance_pairs = share[top].sum() ** 2 - (share[top] ** 2).sum()
-        labels.append({"topic": topic, "top_words": terms[top].tolist(), "chance_pairs": chance_pairs})
-    return labels
+    """The projects with their likeliest ``topic``, and for each topic the ``top_words`` that most set it apart."""
+    spark, terms = projects.sparkSession, list(shares)
+    if not terms:
+        return projects.withColumn("topic", F.lit(None).cast("int")), small_table(spark, [], _LABELS)
+    counter = CountVectorizerModel.from_vocabulary(terms, inputCol="words", outputCol="features")
+    texts = counter.transform(projects).withColumn("word_numbers", F.unwrap_udt("features")["indices"])
+    usual = np.array(list(shares.values())) / sum(shares.values())
+    mixture = fit_word_mixture(texts, usual, n_topics, seed)
+
+    distinction = mixture.likelihoods * np.log(mixture.likelihoods / usual)
+    labels = [
+        {"topic": topic, "top_words": [terms[number] for number in ranking[:_TOP_WORDS]]}
+        for topic, ranking in enumerate(np.argsort(-distinction))
+    ]
+    assigned = texts.withColumn("topic", mixture.likeliest_topic(F.col("word_numbers")))
+    return assigned, small_table(spark, labels, _LABELS)
 
 
 def _with_cohesion(labels: DataFrame, projects: DataFrame) -> DataFrame:
-    """Each topic's words as text, and how often they meet in a description relative to chance."""
-    few_words_per_topic = F.broadcast(labels.withColumn("word", F.explode("top_words")))
-    meetings = (
-        projects.select("code_projet", F.explode("words").alias("word"))
-        .join(few_words_per_topic, "word")
-        .groupBy("topic", "code_projet")
+    """Each topic's words as text, and how much likelier two words of one description are both among them.
+
+    The comparison is with two words of different descriptions. Long and short descriptions weigh the same.
+    """
+    texts = projects.withColumn("length", F.size("words").cast("double")).where("length > 1")
+    few_words_per_topic = F.broadcast(labels.select("topic", F.explode("top_words").alias("word")))
+    hits = texts.select("code_projet", "length", F.explode("words").alias("word")).join(few_words_per_topic, "word")
+    together = (
+        hits.groupBy("topic", "code_projet", "length")
         .count()
         .groupBy("topic")
-        .agg(F.expr("sum(count * (count - 1)) AS n_pairs"))
+        .agg(F.expr("sum(count * (count - 1) / (length * (length - 1))) AS together"))
     )
-    # Any two words meet more often in a long text, so texts weigh by the number of pairs they have room for.
-    length = F.size("words").cast("double")
-    room = projects.agg(ratio(F.sum(length * (length - 1)), F.avg(length) ** 2)).scalar()
-    cohesion = ratio("n_pairs", F.col("chance_pairs") * room)
-    return labels.join(meetings, "topic").select(
-        "topic", F.array_join("top_words", " ").alias("top_words"), cohesion.alias("cohesion")
+    apart = (
+        hits.groupBy("topic", "word")
+        .agg(F.expr("sum(1 / length) AS weight"))
+        .groupBy("topic")
+        .agg(F.expr("pow(sum(weight), 2) - sum(weight * weight) AS apart"))
     )
+    cohesion = (ratio("together", "apart") * texts.count()).alias("cohesion")
+    described = labels.join(together, "topic").join(apart, "topic")
+    return described.select("topic", F.array_join("top_words", " ").alias("top_words"), cohesion)

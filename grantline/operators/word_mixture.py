@@ -1,0 +1,80 @@
+"""Grouping short texts by subject with a mixture of word distributions, fitted by expectation maximisation.
+
+A short text cannot show a blend of subjects, so each is taken to have one (Nigam et al., "Text
+classification from labeled and unlabeled documents using EM", 2000). Tasks weigh their own texts, and
+only sums of the model's size are exchanged.
+"""
+
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from grantline.operators.evaluation import persisted
+
+# Every topic is given this many ordinary words beforehand, so that a rare word cannot rule it out.
+_PRIOR_WORDS = 300
+
+
+@dataclass(frozen=True)
+class WordMixture:
+    """``sizes[topic]`` is a topic's share of the texts, ``likelihoods[topic, word]`` a word's share of a topic."""
+
+    sizes: np.ndarray
+    likelihoods: np.ndarray
+
+    def weigher(self) -> Callable[[pa.ListArray], np.ndarray]:
+        """A function from lists of word numbers to ``[topic, text]`` probabilities, fit to be sent to tasks."""
+        log_sizes, log_likelihoods = np.log(self.sizes)[:, None], np.log(self.likelihoods)
+
+        def weigh(texts: pa.ListArray) -> np.ndarray:
+            owners, words = texts.value_parent_indices().to_numpy(), texts.flatten().to_numpy()
+            scores = log_sizes + [np.bincount(owners, topic[words], len(texts)) for topic in log_likelihoods]
+            odds = np.exp(scores - scores.max(axis=0))
+            return odds / odds.sum(axis=0)
+
+        return weigh
+
+    def likeliest_topic(self, word_numbers: Column) -> Column:
+        """The topic of each text; null for one without words."""
+        weigh = self.weigher()
+
+        @F.arrow_udf("int")
+        def likeliest(texts: pa.Array) -> pa.Array:
+            return pa.array(weigh(texts).argmax(axis=0), pa.int32())
+
+        return F.when(F.size(word_numbers) > 0, likeliest(word_numbers))
+
+
+def fit_word_mixture(texts: DataFrame, usual: np.ndarray, n_topics: int, seed: int, steps: int = 15) -> WordMixture:
+    """Fit a mixture to a column ``word_numbers``; ``usual`` holds each word's share of all words."""
+    nudged = usual * np.random.default_rng(seed).uniform(0.8, 1.2, (n_topics, len(usual)))
+    mixture = WordMixture(_as_shares(np.ones(n_topics)), _as_shares(nudged))
+    with persisted(texts.select("word_numbers").where("size(word_numbers) > 0")) as examples:
+        for _ in range(steps):
+            counts = _expected_counts(examples, mixture)
+            mixture = WordMixture(_as_shares(counts[:, -1] + 1), _as_shares(counts[:, :-1] + _PRIOR_WORDS * usual))
+    return mixture
+
+
+def _as_shares(weights: np.ndarray) -> np.ndarray:
+    return weights / weights.sum(axis=-1, keepdims=True)
+
+
+def _expected_counts(texts: DataFrame, mixture: WordMixture) -> np.ndarray:
+    """Per topic, the uses of each word that fall to it and, in the last column, the texts that do."""
+    weigh, (n_topics, n_words) = mixture.weigher(), mixture.likelihoods.shape
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((n_topics, n_words + 1))
+        for batch in batches:
+            lists = batch["word_numbers"]
+            owners, words = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
+            counts += [np.append(np.bincount(words, topic[owners], n_words), topic.sum()) for topic in weigh(lists)]
+        yield pa.record_batch({"cell": np.arange(counts.size), "count": counts.ravel()})
+
+    sums = texts.mapInArrow(count, "cell long, count double").groupBy("cell").agg(F.sum("count").alias("count"))
+    return sums.toArrow().sort_by("cell")["count"].to_numpy().reshape(n_topics, -1)

@@ -122,6 +122,14 @@ def test_topics_account_for_every_project_and_euro(spark, data):
     )
 
 
+def test_most_sample_projects_fall_under_cohesive_subjects_that_span_themes(spark, sample):
+    topics = jobs.description_topics(spark, sample.dir).collect()
+    found = [topic for topic in topics if topic.topic is not None and topic.cohesion > 2 and topic.theme_spread > 1.2]
+    assert len(found) >= 8
+    assert sum(topic.n_projects for topic in found) > 0.6 * sum(topic.n_projects for topic in topics)
+    assert all(0 < topic.authorised_elsewhere < topic.authorised for topic in found)
+
+
 def test_planted_subjects_that_cut_across_themes_are_found(spark, tmp_path):
     rng = random.Random(0)
     subjects = [[stem + ending for ending in "abcdefghijkl"] for stem in ("vent", "bois", "rail")]
