@@ -39,16 +39,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
-    """Share the edges out by node, and give each node of a share the first ``root`` it can reach in there."""
+    """Share the edges out by node, and give each node of a share the first ``root`` it can reach in there.
+
+    ``is_home`` marks the share that has the node's own edges; other shares know it only as a neighbour.
+    """
 
     # Defined here, the function travels to the executors by value, and they need not have this package.
     def find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while share := list(itertools.islice(batches, _BATCHES_AT_A_TIME)):
+            # Number the nodes by rank, so that every task prefers the same ones as roots.
             ends = pa.concat_arrays([batch[end] for end in ("node", "neighbour") for batch in share])
             by_rank = np.argsort(ends.field("rank").to_numpy(), kind="stable")
             names = ends.field("name").take(by_rank).dictionary_encode()
             numbers = np.empty(len(ends), np.int64)
             numbers[by_rank] = names.indices.to_numpy()
+            # Hang the later root of each edge under the earlier one and flatten, until no edge joins two.
             pairs, root = numbers.reshape(2, -1), np.arange(len(names.dictionary))
             while not np.array_equal(*(reached := root[pairs])):
                 np.minimum.at(root, reached.max(axis=0), reached.min(axis=0))

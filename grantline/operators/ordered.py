@@ -60,7 +60,7 @@ def with_preceding(
     *,
     maxima: Sequence[str] = (),
     latest: Sequence[str] = (),
-    slice_rows: int = SLICE_ROWS,
+    slice_rows: int | None = None,
 ) -> DataFrame:
     """Add to each row what came before it in its group; ``order`` must tell a group's rows apart.
 
@@ -80,7 +80,7 @@ def with_preceding(
 
     place = F.struct(F.xxhash64(*keys).alias("_group"), *order)
     placed = rows.withColumns({"_place": place, "_n_rows": F.lit(1).cast("bigint")})
-    slice_number = _slice_number(placed, slice_rows)
+    slice_number = _slice_number(placed, slice_rows or SLICE_ROWS)
     if slice_number is None:
         return look_back(placed, Window.partitionBy(*keys).orderBy(*order)).drop("_place", "_n_rows")
 
@@ -115,6 +115,7 @@ def _slice_number(placed: DataFrame, slice_rows: int) -> Column | None:
     if not groups:
         return None
 
+    # The cuts, about _MAX_CUTS at most, become one constant, in which each row finds its slice by bisection.
     cuts = F.sort_array(F.from_json(F.lit(cuts_json), ArrayType(placed.schema["_place"].dataType)))
     strides = F.lit([2**power for power in reversed(range(len(groups).bit_length()))])
     cuts_passed = F.aggregate(

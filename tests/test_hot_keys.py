@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from grantline.operators import ordered
 from grantline.operators.evaluation import spread
 from grantline.operators.joins import broadcast_if_small, lookup
 from grantline.operators.ordered import value_ranks, with_preceding
+from grantline.plans.registry import all_jobs
 from tests.support.tables import assert_same_rows, rows_of
 
 # Settings under which small tables are planned like very large ones.
@@ -58,6 +60,15 @@ def test_looking_back_in_slices_equals_one_window_per_group(spark, slice_rows):
     assert_same_rows(found, rows_of(expected))
 
 
+@pytest.mark.parametrize(
+    "name", ["stable_record_keys", "log_offset_audit", "stream_amount_revisions", "write_change_audit"]
+)
+def test_slicing_does_not_change_what_a_job_returns(spark, odd, monkeypatch, name):
+    unsliced = rows_of(all_jobs()[name](spark, odd.dir))
+    monkeypatch.setattr(ordered, "SLICE_ROWS", 2)
+    assert_same_rows(all_jobs()[name](spark, odd.dir), unsliced)
+
+
 def test_ranks_are_exact_across_signs_magnitudes_and_ties(spark):
     rng = random.Random(0)
     values = [
