@@ -73,7 +73,7 @@ def resolve_organisations(stored: DataFrame) -> DataFrame:
             "uuid", F.coalesce(F.get("clues", 0), loner).alias("node"), F.slice("clues", 2, 2).alias("others")
         )
     )
-    components = connected_components(anchored.select("node", F.explode("others").alias("neighbour")))
+    components = connected_components(anchored.select("node", F.explode("others").alias("neighbour")).distinct())
     anchors = materialise(
         anchored.groupBy("node")
         .agg(F.min("uuid").alias("first_uuid"), n_rows())

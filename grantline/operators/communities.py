@@ -14,7 +14,7 @@ _REACH = 4
 def communities(edges: DataFrame, resolution: float = 1.0, min_gain: float = 0.005) -> DataFrame:
     """From undirected edges ``(node, neighbour)``, one row ``(node, component)`` that names its community.
 
-    In each pass every group chooses the neighbour it is most densely tied to, the choosers gather round
+    In each pass every group chooses the neighbour it is most densely tied to, the choosers gather around
     the pairs that chose each other, and the graph is contracted (as in Bateni et al., "Affinity
     clustering", 2017). Passes end when modularity rises by less than ``min_gain``; one that lowers it is
     undone. Communities are connected, and a higher ``resolution`` makes them smaller.

@@ -24,6 +24,22 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+def fits_broadcast(n_rows: int) -> bool:
+    """Whether a narrow table of this many rows may be sent to every executor."""
+    return n_rows <= BROADCAST_ROWS
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a table for broadcast if counting shows it to be small; a larger one is left to be shuffled."""
-    return F.broadcast(table) if table.count() <= max_rows else table
+    return F.broadcast(table) if fits_broadcast(table.count()) else table
+
+
+def split_off_unmatched(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that a join with these keys has to see, and those that are known not to match.
+
+    Few keys are broadcast, so that a huge table is not shuffled for their sake. With many, nothing is split off.
+    """
+    if not fits_broadcast(keys.count()):
+        return rows, rows.where("false")
+    wanted = F.broadcast(keys)
+    return rows.join(wanted, keys.columns, "left_semi"), rows.join(wanted, keys.columns, "left_anti")

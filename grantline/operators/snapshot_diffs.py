@@ -10,7 +10,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from grantline.operators.joins import BROADCAST_ROWS, lookup
+from grantline.operators.joins import fits_broadcast, lookup
 from grantline.operators.snapshots import LINE_KEY, fingerprinted_records, newest_poll_ids, of_polls, poll_headings
 from grantline.schema import LONG, TEXT, layout
 from grantline.sources.tables import small_table
@@ -111,7 +111,7 @@ def new_lines(lines: DataFrame, prints: DataFrame, outcomes: Sequence[PollOutcom
     known = of_polls(prints, baselines).select(successor[F.col("poll_id")].alias("poll_id"), "fingerprint")
     fresh = lookup(of_polls(prints, poll_ids), known.distinct(), ["poll_id", "fingerprint"], "left_anti")
     wanted = fresh.select(*LINE_KEY)
-    if sum(outcome.n_sent for outcome in later) <= BROADCAST_ROWS:
+    if fits_broadcast(sum(outcome.n_sent for outcome in later)):
         wanted = F.broadcast(wanted)
     return first.unionByName(of_polls(lines, poll_ids).join(wanted, list(LINE_KEY), "left_semi"))
 

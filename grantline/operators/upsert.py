@@ -13,7 +13,7 @@ from grantline.functions.identity import UUID_PATTERN
 from grantline.functions.markers import without_markers
 from grantline.functions.money import cents
 from grantline.functions.text import names_where
-from grantline.operators.joins import broadcast_if_small, lookup
+from grantline.operators.joins import broadcast_if_small, lookup, split_off_unmatched
 from grantline.operators.ordered import report_axis, with_preceding
 from grantline.schema import FIELD_TYPES, FIELDS, LONG, TEXT, TIME, layout
 from grantline.sources.folders import materialise
@@ -57,11 +57,13 @@ def _as_stored(stored: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
 def merge_writes(stored: DataFrame, writes: DataFrame) -> DataFrame:
     """The stored table after the writes; ``outcome`` says if a row was inserted, written or untouched."""
     written = cell_values(latest_cells(to_cells(writes))).withColumn("written", F.lit(True))
-    return written.join(_as_stored(stored), "uuid", "full").selectExpr(
+    targets, untouched = split_off_unmatched(stored, writes.select("uuid"))
+    merged = written.join(_as_stored(targets), "uuid", "full").selectExpr(
         "uuid",
         "CASE WHEN stored IS NULL THEN 'inserted' WHEN written THEN 'written' ELSE 'untouched' END AS outcome",
         *[f"coalesce({name}, stored.{name}) AS {name}" for name in FIELDS],
     )
+    return merged.unionByName(untouched.selectExpr("uuid", "'untouched' AS outcome", *FIELDS))
 
 
 def key_problems(stored: DataFrame, writes: DataFrame) -> DataFrame:
@@ -89,7 +91,8 @@ def change_audit(stored: DataFrame, writes: DataFrame) -> DataFrame:
         name: F.expr(f"{name} IS NOT NULL AND NOT ({name} <=> coalesce(previous_{name}, stored.{name}))")
         for name in FIELDS
     }
-    audited = lookup(ordered, _as_stored(stored), ["uuid"]).withColumn("changed_fields", names_where(changed))
+    targets, _ = split_off_unmatched(stored, distinct.select("uuid"))
+    audited = lookup(ordered, _as_stored(targets), ["uuid"]).withColumn("changed_fields", names_where(changed))
     effect = (
         F.when(F.col("stored").isNull() & (F.col("n_before") == 0), "insert")
         .when(F.col("changed_fields") != "", "update")
@@ -135,7 +138,8 @@ def _moves(stored: DataFrame, writes: DataFrame) -> DataFrame:
         return F.struct(F.lit(sign).alias("sign"), *values)
 
     existed = F.col("stored").isNotNull() | (F.row_number().over(batches_of_row) > 1)
-    states = touched.join(_as_stored(stored, _TOTALLED), "uuid", "left").select(
+    targets, _ = split_off_unmatched(stored, writes.select("uuid"))
+    states = touched.join(_as_stored(targets, _TOTALLED), "uuid", "left").select(
         "batch_id", F.array(F.when(existed, state(-1, -1)), state(1, Window.currentRow)).alias("moves")
     )
     return states.select("batch_id", F.inline("moves")).where("sign IS NOT NULL")

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from grantline.operators import ordered
+from grantline.operators import joins, ordered
 from grantline.operators.evaluation import spread
 from grantline.operators.joins import broadcast_if_small, lookup
 from grantline.operators.ordered import value_ranks, with_preceding
@@ -82,11 +82,29 @@ def test_ranks_are_exact_across_signs_magnitudes_and_ties(spark):
 
 
 @pytest.mark.parametrize("max_rows, broadcast", [(10, True), (9, False)])
-def test_only_a_table_within_the_bound_is_broadcast(spark, skewed, capsys, max_rows, broadcast):
-    skewed.join(broadcast_if_small(spark.range(10), max_rows), "id").explain()
+def test_only_a_table_within_the_bound_is_broadcast(spark, skewed, capsys, monkeypatch, max_rows, broadcast):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", max_rows)
+    skewed.join(broadcast_if_small(spark.range(10)), "id").explain()
     assert ("BroadcastHashJoin" in capsys.readouterr().out) == broadcast
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "snapshot_poll_publish",
+        "stream_new_projects",
+        "upsert_ignore_nulls",
+        "write_change_audit",
+        "region_totals_maintenance",
+    ],
+)
+def test_a_job_returns_the_same_when_nothing_is_small_enough_to_broadcast(spark, odd, configure, monkeypatch, name):
+    with_broadcasts = rows_of(all_jobs()[name](spark, odd.dir))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    assert_same_rows(all_jobs()[name](spark, odd.dir), with_broadcasts)
+
+
 def test_a_scan_that_fills_the_cores_is_not_shuffled(spark):
     wide = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism)
     assert spread(wide) is wide
