@@ -3,7 +3,9 @@
 import argparse
 import inspect
 import logging
+import signal
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -114,6 +116,25 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _stop_streams_on_signal(spark: SparkSession) -> None:
+    """Let Ctrl-C and SIGTERM end the running streams, so that the command returns as it normally does."""
+
+    def stop_streams() -> bool:
+        streams = spark.streams.active
+        for stream in streams:
+            stream.stop()
+        return bool(streams)
+
+    def interrupt(*_) -> None:
+        # The interrupted thread is in the middle of a call to Spark and cannot make another.
+        with ThreadPoolExecutor(1) as helper:
+            if not helper.submit(stop_streams).result():
+                raise KeyboardInterrupt
+
+    signal.signal(signal.SIGINT, interrupt)
+    signal.signal(signal.SIGTERM, interrupt)
+
+
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Carry out one command. Ctrl-C stops a stream cleanly, and the next start resumes it."""
     parser = _parser()
@@ -126,9 +147,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    spark = spark or build_session(f"grantline {args.command}")
-    try:
-        args.action(spark, args)
-    except KeyboardInterrupt:
-        for query in spark.streams.active:
-            query.stop()
+    if spark is None:
+        spark = build_session(f"grantline {args.command}")
+        _stop_streams_on_signal(spark)
+    args.action(spark, args)

@@ -7,6 +7,7 @@ import re
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable
+from functools import cache
 from typing import NamedTuple
 
 from pandas.io.parsers.readers import STR_NA_VALUES
@@ -23,6 +24,7 @@ def grouped(rows: Iterable[dict], *keys: str) -> dict[tuple, list[dict]]:
     return groups
 
 
+@cache
 def normalised(text: str) -> str:
     text = unicodedata.normalize("NFD", text)
     for letters, spelling in (("œŒ", "oe"), ("æÆ", "ae"), ("ßẞ", "ss"), ("\xa0", " ")):
@@ -102,6 +104,7 @@ def is_blank(line: str | None) -> bool:
     return not (line or "").strip(" ")
 
 
+@cache
 def line_cells(line: str, separator: str = ",") -> list[str] | None:
     return _read_line(line, 0, separator, ())[0]
 
