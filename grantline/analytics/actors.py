@@ -9,7 +9,7 @@ from grantline.functions.dates import valid_date
 from grantline.functions.markers import without_markers
 from grantline.functions.money import plain_sum, ratio
 from grantline.functions.text import normalise
-from grantline.operators.joins import lookup
+from grantline.operators.joins import broadcast_if_small, lookup
 from grantline.operators.ordered import value_ranks
 from grantline.schema import NOTIFIED
 from grantline.sources.folders import materialise
@@ -33,7 +33,7 @@ def top_actors_per_region(stored: DataFrame, places: int = 10) -> DataFrame:
     ranked = funded.withColumn("place", place).where(F.col("place") <= places)
     winners = materialise(ranked.join(regions, "libelle_region"))
 
-    theirs = lookup(rows, winners.select(*pair), pair, "left_semi")
+    theirs = lookup(rows, broadcast_if_small(winners.select(*pair)), pair, "left_semi")
     names = theirs.groupBy(*pair, "acteur").count().groupBy(*pair).agg(heaviest("acteur").alias("actor_name"))
     report = winners.join(names, pair).join(theirs.groupBy(*pair).agg(n_projects()), pair)
     share = ratio("authorised", "in_region").alias("region_share")

@@ -37,14 +37,17 @@ def in_euros(report: DataFrame) -> DataFrame:
 
 
 def n_rows() -> Column:
+    """The number of stored rows, repeats included."""
     return F.count("*").alias("n_rows")
 
 
 def n_projects() -> Column:
+    """The exact number of distinct project codes; it does not add up across groups."""
     return F.count_distinct("code_projet").alias("n_projects")
 
 
 def n_actors() -> Column:
+    """The exact number of distinct sirens; it does not add up across groups."""
     return F.count_distinct("siren").alias("n_actors")
 
 
@@ -54,6 +57,7 @@ def mean_months() -> Column:
 
 
 def notification_year() -> Column:
+    """The year in which the funding was notified; null unless that date is valid."""
     return F.year(valid_date(NOTIFIED)).alias("year")
 
 

@@ -7,7 +7,7 @@ from grantline.analytics.measures import in_euros, mean_months, n_actors, n_rows
 from grantline.functions.dates import valid_date
 from grantline.functions.markers import without_markers
 from grantline.functions.money import cents, ratio
-from grantline.operators.joins import lookup
+from grantline.operators.joins import broadcast_if_small, lookup
 from grantline.operators.ordered import value_ranks
 from grantline.schema import AMOUNT_FIELDS, DATE_FIELDS, DECIDED, DURATION, FILED, NOTIFIED
 from grantline.sources.folders import materialise
@@ -89,4 +89,4 @@ def amount_outliers(stored: DataFrame, fence: int = 3) -> DataFrame:
     ranks = value_ranks(amounts, _PEERS, "amount")
     peers = materialise(ranks.groupBy(*_PEERS).agg(F.max("n_group").alias("n_peers"), quartile(1), quartile(3)))
     beyond = F.col("amount") - F.col("q3") > (F.col("q3") - F.col("q1")) * fence
-    return in_euros(lookup(amounts, peers, _PEERS, "inner").where(beyond))
+    return in_euros(lookup(amounts, broadcast_if_small(peers), _PEERS, "inner").where(beyond))

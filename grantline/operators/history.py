@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from grantline.functions.identity import random_uuid
 from grantline.functions.markers import without_markers
 from grantline.functions.text import names_where
-from grantline.operators.joins import lookup
+from grantline.operators.joins import fits_broadcast, lookup
 from grantline.operators.snapshots import LINE_KEY, fingerprinted_records, newest_poll_ids, of_polls, read_records
 from grantline.schema import FIELDS, PARTICIPATION
 from grantline.sources.folders import materialise
@@ -36,6 +36,8 @@ def participation_versions(polls: DataFrame, lines: DataFrame) -> DataFrame:
         F.lead("poll_id").over(by_poll).alias("next_poll_id"),
         F.lead("fetched_at").over(by_poll).alias("next_fetched_at"),
     )
+    if fits_broadcast(polls.count()):
+        sequence = F.broadcast(sequence)
 
     life = Window.partitionBy(*PARTICIPATION).orderBy("poll_id")
     unbroken = F.lag("next_poll_id").over(life) == F.col("poll_id")

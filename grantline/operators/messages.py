@@ -39,6 +39,7 @@ def encode(
 
 
 def with_source_type(messages: DataFrame) -> DataFrame:
+    """Add ``source_type``, the header with which a producer says where a message came from."""
     return messages.withColumn("source_type", header("source_type"))
 
 

@@ -12,7 +12,7 @@ from grantline.functions.markers import NAN_TEXT, without_markers
 from grantline.functions.money import cents
 from grantline.functions.numbers import is_finite, restore_code
 from grantline.operators.csv_records import field_names
-from grantline.operators.joins import lookup
+from grantline.operators.joins import broadcast_if_small, lookup
 from grantline.schema import (
     AMOUNT_FIELDS,
     CODE_WIDTHS,
@@ -116,7 +116,7 @@ def backfill_territories(stored: DataFrame) -> DataFrame:
         .agg(*[heaviest(name).alias(f"usual_{name}") for name in TERRITORY_FIELDS])
     )
     filled = " + ".join(f"int({name} IS NULL AND usual_{name} IS NOT NULL)" for name in TERRITORY_FIELDS)
-    return lookup(rows, usual, [COMMUNE]).selectExpr(
+    return lookup(rows, broadcast_if_small(usual), [COMMUNE]).selectExpr(
         "uuid",
         COMMUNE,
         *[f"coalesce({name}, usual_{name}) AS {name}" for name in TERRITORY_FIELDS],

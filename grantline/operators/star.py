@@ -30,6 +30,8 @@ class BrokenStar(ValueError):
 
 @dataclass(frozen=True)
 class Star:
+    """The fact table, and by name the dimension tables that its ``<name>_key`` columns point into."""
+
     facts: DataFrame
     dimensions: dict[str, DataFrame]
 

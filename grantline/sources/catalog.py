@@ -15,6 +15,7 @@ def quoted(*parts: str) -> str:
 
 
 def column_list(schema: StructType) -> str:
+    """The columns of a schema as ``CREATE TABLE`` takes them."""
     return ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
 
 

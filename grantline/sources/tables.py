@@ -27,6 +27,7 @@ MAX_BATCH_BYTES = 64 * 2**30
 
 
 def table_folder(spark: SparkSession, data_dir: str, name: str) -> Folder:
+    """Where an input table lies."""
     return Folder(spark, data_dir) / f"{name}.parquet"
 
 

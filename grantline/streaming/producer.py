@@ -95,8 +95,9 @@ class SnapshotProducer:
 
     def _publish_step(self, polls: DataFrame, step: Sequence[Row]) -> list[PollOutcome]:
         saved_id = self.saved.poll_id()
-        # A poll that is not newer than the saved one was published before a restart, or is outdated.
         pending = [poll for poll in step if saved_id is None or poll.poll_id > saved_id]
+        if len(pending) < len(step):
+            logger.warning("polls up to %d are skipped: they were handled before, or came too late", saved_id)
         all_lines = read_table(polls.sparkSession, self.data_dir, "snapshot_lines")
         lines = spread(of_polls(all_lines, [poll.poll_id for poll in pending if poll.good]))
         with persisted(fingerprinted_records(polls, lines).select(*LINE_KEY, "fingerprint")) as prints:

@@ -96,6 +96,10 @@ def test_only_a_table_within_the_bound_is_broadcast(spark, skewed, capsys, monke
         "upsert_ignore_nulls",
         "write_change_audit",
         "region_totals_maintenance",
+        "snapshot_history",
+        "territory_backfill",
+        "amount_outliers",
+        "top_actors_per_region",
     ],
 )
 def test_a_job_returns_the_same_when_nothing_is_small_enough_to_broadcast(spark, odd, configure, monkeypatch, name):
