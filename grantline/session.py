@@ -1,5 +1,8 @@
 """A Spark session with the settings that suit these jobs."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 _STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
@@ -22,3 +25,16 @@ SETTINGS = {
 def build_session(name: str = "grantline", overrides: dict[str, str] | None = None) -> SparkSession:
     """The session for a job. Master, memory and ``spark.checkpoint.dir`` are left to the cluster."""
     return SparkSession.builder.appName(name).config(map=SETTINGS | (overrides or {})).getOrCreate()
+
+
+@contextmanager
+def setting(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change settings of any session for the work that starts inside the block."""
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

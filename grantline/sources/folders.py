@@ -15,7 +15,10 @@ from contextlib import AbstractContextManager, contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from grantline.session import setting
+
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _VERSION = "version-"
 
 
@@ -137,8 +140,38 @@ def materialise(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors. Later steps read only the columns
     they need, and the planner chooses joins by the table's real size instead of an estimate.
     """
-    folder = scratch_folder(rows.sparkSession)
-    folder.write(rows)
-    files, path = folder._resolve()
-    files.deleteOnExit(path)
-    return folder.read(rows.schema)
+    return Scratch().store(rows)
+
+
+class Scratch:
+    """Intermediate tables like those of ``materialise``, removed when the ``with`` block ends."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, Folder] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame, **options: str | int) -> DataFrame:
+        """Write the rows, with these Parquet options, and read them back. Their shuffle files are freed at once."""
+        folder = scratch_folder(rows.sparkSession)
+        files, path = folder._resolve()
+        try:
+            with setting(rows.sparkSession, {_SHUFFLE_CLEANUP_SETTING: "true"}):
+                rows.write.options(**options).parquet(folder.path)
+        finally:
+            files.deleteOnExit(path)
+        table = folder.read(rows.schema)
+        self._folders[table] = folder
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables early. A DataFrame that ``store`` did not return is left alone."""
+        for table in tables:
+            if folder := self._folders.pop(table, None):
+                files, path = folder._resolve()
+                files.delete(path, True)
+                files.cancelDeleteOnExit(path)
