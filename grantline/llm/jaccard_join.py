@@ -152,9 +152,9 @@ class _VerticalJoin:
 
     def _cut_into_segments(self, n_fragments: int) -> DataFrame:
         """One row for each set and fragment that it has n-grams in. Fragments have about equal numbers of those."""
-        one_each = self._contenders.selectExpr("CAST(shared[CAST(pmod(xxhash64(text_number), size(shared)) AS int)] AS double) AS x")
-        shares = [number / n_fragments for number in range(1, n_fragments)]
-        pivots = [int(pivot) for pivot in one_each.approxQuantile("x", shares, 0.01)]
+        one_of_each = self._contenders.selectExpr("shared[pmod(hash(text_number), size(shared))] AS ngram")
+        shares = [number / n_fragments for number in range(n_fragments)]
+        pivots = [int(pivot) for pivot in one_of_each.approxQuantile("ngram", shares, 0.01)[1:]]
         segments = [
             F.expr(f"filter(shared, ngram -> ngram >= {low} AND ngram <= {high - 1})")
             for low, high in zip([0, *pivots], [*pivots, 2**63])

@@ -40,7 +40,7 @@ ODD_TEXTS = [
     (None, None),
 ]
 ODD_ROWS = [
-    (doc_id, text, None if doc_id in (2, 4) else "xx", None, text and len(text), *EXTRA_COLUMNS)
+    (doc_id, text, None if doc_id in (2, 4) else "xx", None, None if text is None else len(text), *EXTRA_COLUMNS)
     for doc_id, text in ODD_TEXTS
 ]
 
