@@ -5,12 +5,13 @@ slices, work on the slices in parallel, and hand each one a summary of those bef
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from grantline.operators.evaluation import unused_name
 from grantline.operators.joins import lookup
 
 SLICE_ROWS = 5_000
@@ -22,20 +23,41 @@ _MIN_SLICES = 5
 # Values within a factor of e of each other fall into this many bands.
 _BANDS_PER_E_FOLD = 256
 
+# monotonically_increasing_id() holds the partition above this many bits, and the row within it below.
+_ROW_BITS = 33
+
 
 def report_axis(labels: DataFrame, label: str) -> DataFrame:
     """Number the distinct labels of a report by ``place``, from 1, so that gaps can be filled as in a calendar."""
     return labels.withColumn("place", F.row_number().over(Window.orderBy(label)))
 
 
-def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The exact place of each distinct number within its group.
+def numbered(rows: DataFrame, order: list[Column], name: str, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add each row's place in the given order, from 0 and without gaps. Rows that tie follow in any order.
+
+    Ranges of the order are sorted in parallel and stored; only their sizes are added up in one place. Rows
+    that tie are split by the partition they came from, so no number of them overloads a task.
+    """
+    ranged = rows.withColumn(name, F.spark_partition_id()).repartitionByRange(*order, name)
+    stored = store(ranged.sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id()))
+
+    part, shift = F.shiftright(name, _ROW_BITS), unused_name(stored)
+    sizes = stored.groupBy(part.alias("part")).count()
+    first_number = F.sum("count").over(Window.orderBy("part")) - F.col("count")
+    shifts = sizes.select(F.struct("part", (first_number - F.shiftleft("part", _ROW_BITS)).alias("by")).alias(shift))
+    # One row for each partition is broadcast.
+    shifted = stored.join(F.broadcast(shifts), part == F.col(shift)["part"])
+    return shifted.withColumn(name, F.col(name) + F.col(shift)["by"]).drop(shift)
+
+
+def value_ranks(rows: DataFrame, keys: Sequence[str], value: str, magnitude: str | None = None) -> DataFrame:
+    """The exact place of each distinct number, or value that rises with a ``magnitude``, within its group.
 
     One row per keys and value: ``n_equal`` rows have the value, ``n_below`` a smaller one, and the
     group has ``n_group`` in all. Ties are counted before the shuffle, and the distinct values are sliced
     into bands of magnitude, of which amounts of money span a few thousand.
     """
-    number = F.col(value).cast("double")
+    number = F.col(magnitude or value).cast("double")
     band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_E_FOLD)
     counts = rows.groupBy(*keys, value).agg(F.count("*").alias("n_equal")).withColumn("_band", band)
 
