@@ -18,6 +18,9 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "3g",
+        # Thousands of tiny queries never repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.checkpoint.dir": str(home / "shared"),
         "spark.sql.warehouse.dir": str(home / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
@@ -32,9 +35,15 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample():
+def sample_folders():
+    """The folder that holds the sample tables. Tests that need them are skipped unless it is named."""
+    return Path(os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set"))
+
+
+@pytest.fixture(scope="session")
+def sample(sample_folders):
     """Tables of a realistic mix, large enough to learn from."""
-    return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return Tables(sample_folders / "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -49,7 +58,7 @@ def data(request, tmp_path_factory):
         return request.getfixturevalue("odd")
     if request.param == "empty":
         return Tables.write(tmp_path_factory.mktemp("empty"))
-    return Tables(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+    return Tables(request.getfixturevalue("sample_folders") / request.param)
 
 
 @pytest.fixture
