@@ -57,8 +57,8 @@ class TextBlocks:
         self._table = scratch.store(packed.withColumn("block", number), maxRecordsPerFile=_BLOCKS_PER_FILE)
 
         n_bytes = self._table.agg(F.sum("n_bytes")).first()[0] or 0
-        cores = docs.sparkSession.sparkContext.defaultParallelism
-        self.n_buckets = max(4 * cores, math.ceil(n_bytes / block_bytes / _BLOCKS_PER_BUCKET))
+        n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self.n_buckets = max(2 * n_tasks, math.ceil(n_bytes / block_bytes / _BLOCKS_PER_BUCKET))
 
     def texts(self) -> DataFrame:
         """One row for each text: ``text_number``, the smallest ``doc_id`` that has it, and its ``digest``."""
