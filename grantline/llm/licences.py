@@ -16,12 +16,20 @@ from grantline.llm import licence_rules as known
 from grantline.llm.corpus import spread, with_fields
 
 UNKNOWN = "unknown"
-_ORDINARY = "ordinary"
+_OTHER = "other"
 
 # A sentence ends at a blank line, at a colon that ends a line, or at a stop that follows no usual abbreviation.
 _SENTENCE_END = r"(?i)[.!?](?<!\bv\.|\binc\.|\bltd\.|\bco\.)[\"')]*\s+|:[ \t\r]*\n|\n[ \t\r#*/;-]*\n"
 _LEGAL = "|".join(map(re.escape, known.LEGAL_STEMS))
 
+# A gap between words becomes a space or a line break. A negation stays on the line of what it negates.
+_GAPS = (
+    (r"[^\p{L}\p{N}\n]+", " "),
+    (r" ?\n[ \n]*", "\n"),
+    (r"\b(not|never|nor|neither|longer)\n", "$1 "),
+    (r"^\s|\s$", ""),
+)
+
 
 def scan_licences(docs: DataFrame) -> DataFrame:
     """Add what each whole text says about its licence.
@@ -31,8 +39,10 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     ``licence_sentences`` lists the identifiers of those sentences in order, with ``unknown`` for any that a person
     should read. A null or empty text gives two empty lists and ``none``. Only ``text`` is read, and every row is returned.
     """
-    sentences = F.when(_is_legal(F.col("text")), F.split("text", _SENTENCE_END)).otherwise(F.array())
-    identifiers = F.transform(sentences, lambda each: F.when(_is_legal(each), _identify(each)).otherwise(F.lit([_ORDINARY])))
+    pieces = F.when(_is_legal(F.col("text")), F.split("text", _SENTENCE_END)).otherwise(F.array())
+    # The numbers and letters that mark the items of a list are no sentences.
+    sentences = F.filter(pieces, lambda piece: piece.rlike(r"\p{L}{2}"))
+    identifiers = F.transform(sentences, lambda one: F.when(_is_legal(one), _identify(one)).otherwise(F.lit([_OTHER])))
     return with_fields(spread(docs), using(F.flatten(identifiers), _conclude))
 
 
@@ -42,7 +52,7 @@ def _is_legal(text: Column) -> Column:
 
 def _normalise(sentence: Column) -> Column:
     """Words in lower case and standard spelling, with one space or one line break between each two."""
-    steps = [*known.SPELLINGS, (r"[^\p{L}\p{N}\n]+", " "), (r" ?\n[ \n]*", "\n"), (r"^\s|\s$", "")]
+    steps = [*known.SPELLINGS, *_GAPS]
     return reduce(lambda text, step: F.regexp_replace(text, *step), steps, F.lower(sentence))
 
 
@@ -72,7 +82,7 @@ def _conclude(identifiers: Column) -> Column:
 
     sequence = F.concat(F.lit("<"), F.array_join(identifiers, "><"), F.lit(">"))
     concluded = reduce(lambda text, rule: F.regexp_replace(text, pattern(rule), f"[{rule.licence}]"), known.RULES, sequence)
-    legal = F.array_remove(identifiers, _ORDINARY)
+    legal = F.array_remove(identifiers, _OTHER)
     terms_of = {licence.identifier: licence.terms for licence in known.LICENCES} | {known.RESERVED: "reserved"}
 
     def result(licences: Column) -> Column:
