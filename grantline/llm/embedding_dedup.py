@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantline.llm.arrays import bounds_of, list_array, owners, ranges
-from grantline.llm.corpus import numbered, with_components, with_smallest_id
+from grantline.llm.corpus import with_components, with_smallest_id
+from grantline.operators.ordered import numbered
 from grantline.sources.folders import Scratch, materialise
 
 THRESHOLD = 0.9

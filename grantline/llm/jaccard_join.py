@@ -28,7 +28,8 @@ from grantline.llm.arrays import (
     word_spans,
 )
 from grantline.llm.blocks import BLOCK_BYTES, Block, TextBlocks, text_numbers
-from grantline.llm.corpus import text_digest, unused_name, with_components, with_findings, with_smallest_id
+from grantline.llm.corpus import text_digest, with_components, with_findings, with_smallest_id
+from grantline.operators.evaluation import unused_name
 from grantline.operators.joins import lookup
 from grantline.sources.folders import Scratch, materialise
 

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantline.llm.arrays import GOLDEN, mix
-from grantline.llm.corpus import numbered, unused_name
+from grantline.operators.evaluation import unused_name
+from grantline.operators.ordered import numbered
 from grantline.sources.folders import Folder, materialise
 
 N_SHARDS = 16

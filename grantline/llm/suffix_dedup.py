@@ -29,8 +29,9 @@ from grantline.llm.blocks import (
     parcels,
     text_numbers,
 )
-from grantline.llm.corpus import unused_name, with_findings
+from grantline.llm.corpus import with_findings
 from grantline.llm.prefix_free_parse import OCCURRENCE, REPEATS, PrefixFreeParser, single_suffixes
+from grantline.operators.evaluation import unused_name
 from grantline.sources.folders import Scratch, materialise
 
 MIN_BYTES = 50

@@ -1,13 +1,11 @@
-import os
-
 import pytest
 
 from tests.llm.made_up import ODD_ROWS, ODD_SCHEMA
 
 
 @pytest.fixture(scope="session")
-def corpus_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def corpus_dir(sample):
+    return sample.dir
 
 
 @pytest.fixture(scope="session")
