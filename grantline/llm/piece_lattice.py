@@ -6,6 +6,7 @@ so on. No piece spans a pair of bytes that the vocabulary never has side by side
 independent *words*. Each distinct word is filtered once, and all words advance together in whole-array steps.
 """
 
+import itertools
 from dataclasses import dataclass
 
 import numpy as np
@@ -143,20 +144,27 @@ def _filter_forward(trie: PieceTrie, log_weights: np.ndarray, data: np.ndarray,
     word, depth = owners(sizes), ranges(0, sizes)
     node_before, node_after = depths.take(depth) + word, depths.take(depth + 1) + word
 
-    matches = [(size, node_before.take(at), node_after.take(at + size - 1), ids) for size, at, ids in trie.matches(data, bounds)]
-    first_edge = bounds_of(np.bincount(np.concatenate([targets for _, _, targets, _ in matches]), minlength=depths[-1]))
+    matches = [
+        (size, node_before.take(starts), node_after.take(starts + size - 1), ids)
+        for size, starts, ids in trie.matches(data, bounds)
+    ]
+    n_edges = np.bincount(np.concatenate([targets for _, _, targets, _ in matches]), minlength=depths[-1])
+    first_edge = bounds_of(n_edges)
     source, piece, length = (np.empty(first_edge[-1], np.int32) for _ in range(3))
     free = first_edge.copy()
     for size, sources, targets, ids in matches:
         edges = free.take(targets)
         source[edges], piece[edges], length[edges], free[targets] = sources, ids, size, edges + 1
 
+    # No edge leads to a node inside a character that is a piece.
+    reached = np.flatnonzero(n_edges)
     log_total, through = np.zeros(depths[-1]), log_weights.take(piece)
-    for low, high in zip(depths[1:-1].tolist(), depths[2:].tolist()):
-        edges = slice(first_edge[low], first_edge[high])
+    for low, high in itertools.pairwise(np.unique(np.searchsorted(reached, depths)).tolist()):
+        nodes = reached[low:high]
+        edges = slice(first_edge[nodes[0]], first_edge[nodes[-1] + 1])
         through[edges] += log_total.take(source[edges])
-        log_total[low:high] = np.logaddexp.reduceat(through[edges], first_edge[low:high] - edges.start)
-    chance = np.exp(through - np.repeat(log_total, np.diff(first_edge)))
+        log_total[nodes] = np.logaddexp.reduceat(through[edges], first_edge.take(nodes) - edges.start)
+    chance = np.exp(through - np.repeat(log_total, n_edges))
     # A node's last edge takes whatever is left, so that rounding cannot carry a draw beyond it.
     chance[first_edge[len(sizes) + 1 :] - 1] = np.inf
     return _Lattice(node_after[bounds[1:] - 1], first_edge, source, piece, length, chance)

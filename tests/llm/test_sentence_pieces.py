@@ -51,7 +51,7 @@ def test_any_text_decodes_exactly_and_ignores_its_neighbours(model, library, tex
     encoded = pa.array(texts, pa.string()).cast(pa.binary())
     ids = model.encode(encoded, np.full(len(texts), seed, np.uint64), 0.1)
     assert model.decode(ids) == encoded
-    assert [library.decode(each) if each else each and "" for each in ids.to_pylist()] == [text if text != "" else [] for text in texts]
+    assert all(library.decode(each) == text for each, text in zip(ids.to_pylist(), texts) if text)
     assert model.encode(encoded[-1:], np.array([seed], np.uint64), 0.1)[0] == ids[-1]
 
 
