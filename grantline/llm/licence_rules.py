@@ -112,7 +112,7 @@ AFTER_NAME = (
 # The other known sentences, normalised. ``...`` stands for any words, and a space for any gap between words.
 SENTENCES = {
     "rights_reserved": (
-        "(?:copyright ... )?(?:all rights reserved|tous droits réservés|alle rechte vorbehalten"
+        "(?:copyright[^\\n]*)?(?:all rights reserved|tous droits réservés|alle rechte vorbehalten"
         "|todos los derechos reservados)"
     ),
     "copyright": "(?:copyright )+\\d{4}[^\\n]*",
