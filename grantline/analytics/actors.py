@@ -7,7 +7,7 @@ from grantline.analytics.measures import in_euros, level, n_projects, notificati
 from grantline.functions.aggregates import heaviest
 from grantline.functions.dates import valid_date
 from grantline.functions.markers import without_markers
-from grantline.functions.money import plain_sum, ratio
+from grantline.functions.money import add_up, exact_sum, plain_sum, ratio
 from grantline.functions.text import normalise
 from grantline.operators.joins import broadcast_if_small, lookup
 from grantline.operators.ordered import value_ranks
@@ -28,7 +28,7 @@ def top_actors_per_region(stored: DataFrame, places: int = 10) -> DataFrame:
     pair = ["libelle_region", "siren"]
     rows = _actor_rows(stored, "libelle_region", "acteur", "code_projet").dropna(subset=["libelle_region"])
     funded = rows.groupBy(*pair).agg(*totals("authorised"))
-    regions = funded.groupBy("libelle_region").agg(F.sum("authorised").alias("in_region"))
+    regions = funded.groupBy("libelle_region").agg(add_up("authorised").alias("in_region"))
     place = F.row_number().over(Window.partitionBy("libelle_region").orderBy(F.desc("authorised"), "siren"))
     ranked = funded.withColumn("place", place).where(F.col("place") <= places)
     winners = materialise(ranked.join(regions, "libelle_region"))
@@ -36,7 +36,7 @@ def top_actors_per_region(stored: DataFrame, places: int = 10) -> DataFrame:
     theirs = lookup(rows, broadcast_if_small(winners.select(*pair)), pair, "left_semi")
     names = theirs.groupBy(*pair, "acteur").count().groupBy(*pair).agg(heaviest("acteur").alias("actor_name"))
     report = winners.join(names, pair).join(theirs.groupBy(*pair).agg(n_projects()), pair)
-    share = ratio("authorised", "in_region").alias("region_share")
+    share = ratio("authorised.euros", "in_region.euros").alias("region_share")
     return in_euros(report.select("libelle_region", "place", "siren", "actor_name", "n_projects", "authorised", share))
 
 
@@ -50,12 +50,13 @@ def funding_concentration(stored: DataFrame) -> DataFrame:
         _actor_rows(stored, "thematique")
         .groupingSets([("thematique", "siren"), ("siren",)], "thematique", "siren")
         .agg(level({0: "theme", 2: "total"}), *totals("authorised"))
+        .transform(in_euros)
         .where("authorised > 0")
     )
-    amount = F.col("authorised").cast("double")
+    amount = F.col("authorised")
     n, below, equal = F.col("n_group"), F.col("n_below"), F.col("n_equal")
     in_top = F.least(equal, F.greatest(below + equal - n + F.ceil(n / 100), F.lit(0)))
-    total = F.sum(F.col("authorised") * equal).cast("double")
+    total = exact_sum(amount * equal)["euros"]
     return (
         value_ranks(actors, group, "authorised")
         .groupBy(*group)
@@ -105,9 +106,9 @@ def actor_portfolio(stored: DataFrame) -> DataFrame:
         .agg(*totals("authorised", "undue"), F.min("day").alias("first"), F.max("day").alias("last"))
         .groupBy("siren")
         .agg(
-            F.sum("authorised").alias("authorised"),
-            F.sum("undue").alias("undue"),
-            heaviest("thematique", "authorised").alias("main_theme"),
+            add_up("authorised").alias("authorised"),
+            add_up("undue").alias("undue"),
+            heaviest("thematique", "authorised.euros", "authorised.cents").alias("main_theme"),
             F.min("first").alias("first_notified"),
             F.max("last").alias("last_notified"),
         )

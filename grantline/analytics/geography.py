@@ -46,10 +46,10 @@ def territory_impact(stored: DataFrame) -> DataFrame:
             *totals("authorised", "contracted", "undue"),
         )
     )
-    ranks = value_ranks(territories, [], "contracted").selectExpr(
+    ranks = value_ranks(territories, [], "contracted", magnitude="contracted.euros").selectExpr(
         "contracted", "n_group - n_below - n_equal + 1 AS impact_rank"
     )
-    rated = territories.withColumn("contracted_per_actor", ratio("contracted", "n_actors"))
+    rated = territories.withColumn("contracted_per_actor", ratio("contracted.euros", "n_actors"))
     return in_euros(lookup(rated, ranks, ["contracted"]))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantline.functions.dates import valid_date
-from grantline.functions.money import cents, exact_sum
+from grantline.functions.money import exact_sum, in_parts
 from grantline.schema import AMOUNT_FIELDS, DURATION, NOTIFIED
 
 _AMOUNTS = {
@@ -21,19 +21,19 @@ _AMOUNTS = {
 
 
 def totals(*names: str, add: Callable[[str], Column] = exact_sum) -> list[Column]:
-    """The sums of these amounts; exact decimals unless ``add`` says otherwise."""
+    """The sums of these amounts; exact totals unless ``add`` says otherwise."""
     return [add(_AMOUNTS[name]).alias(name) for name in names]
 
 
 def in_cents(rows: DataFrame) -> DataFrame:
-    """The rows with their amounts as exact decimals, converted once before subtotals multiply the rows."""
-    return rows.withColumns({name: cents(name) for name in rows.columns if name in AMOUNT_FIELDS})
+    """The rows with their amounts ``in_parts``, converted once before subtotals multiply the rows."""
+    return rows.withColumns({name: in_parts(name) for name in rows.columns if name in AMOUNT_FIELDS})
 
 
 def in_euros(report: DataFrame) -> DataFrame:
-    """The report with its exact decimals as doubles, once all comparing and dividing is done."""
-    exact = [name for name, kind in report.dtypes if kind.startswith("decimal")]
-    return report.withColumns({name: F.col(name).cast("double") for name in exact})
+    """The report with its exact totals as doubles, once all adding and comparing is done."""
+    exact = [name for name, kind in report.dtypes if kind.startswith("struct<euros:")]
+    return report.withColumns({name: F.col(name)["euros"] for name in exact})
 
 
 def n_rows() -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from grantline.analytics.measures import in_euros, mean_months, n_actors, n_rows, totals
 from grantline.functions.dates import valid_date
 from grantline.functions.markers import without_markers
-from grantline.functions.money import cents, ratio
+from grantline.functions.money import in_parts, ratio, sign_of, to_the_cent
 from grantline.operators.joins import broadcast_if_small, lookup
 from grantline.operators.ordered import value_ranks
 from grantline.schema import AMOUNT_FIELDS, DATE_FIELDS, DECIDED, DURATION, FILED, NOTIFIED
@@ -39,10 +39,10 @@ def project_kpis(stored: DataFrame) -> DataFrame:
             "authorised",
             "contracted",
             "undue",
-            ratio("contracted", "authorised").alias("contract_rate"),
-            ratio("undue", "authorised").alias("undue_rate"),
-            ratio("authorised", "authorised_at_first").alias("authorised_kept"),
-            ratio("contracted", "contracted_at_first").alias("contracted_kept"),
+            ratio("contracted.euros", "authorised.euros").alias("contract_rate"),
+            ratio("undue.euros", "authorised.euros").alias("undue_rate"),
+            ratio("authorised.euros", "authorised_at_first.euros").alias("authorised_kept"),
+            ratio("contracted.euros", "contracted_at_first.euros").alias("contracted_kept"),
             "mean_months",
         )
     )
@@ -80,7 +80,7 @@ def amount_outliers(stored: DataFrame, fence: int = 3) -> DataFrame:
     Peers share the project type and the actor kind and have a positive amount. Quartiles are exact.
     """
     rows = without_markers(stored, "uuid", *_PEERS, "total_autorise")
-    amounts = rows.select("uuid", *_PEERS, cents("total_autorise").alias("amount")).where("amount > 0")
+    amounts = rows.select("uuid", *_PEERS, to_the_cent("total_autorise").alias("amount")).where("amount > 0")
 
     def quartile(number: int) -> Column:
         reached = 4 * (F.col("n_below") + F.col("n_equal")) >= number * F.col("n_group")
@@ -88,5 +88,6 @@ def amount_outliers(stored: DataFrame, fence: int = 3) -> DataFrame:
 
     ranks = value_ranks(amounts, _PEERS, "amount")
     peers = materialise(ranks.groupBy(*_PEERS).agg(F.max("n_group").alias("n_peers"), quartile(1), quartile(3)))
-    beyond = F.col("amount") - F.col("q3") > (F.col("q3") - F.col("q1")) * fence
-    return in_euros(lookup(amounts, broadcast_if_small(peers), _PEERS, "inner").where(beyond))
+    exactly = {f"exact_{name}": in_parts(name) for name in ("amount", "q1", "q3")}
+    high = lookup(amounts, broadcast_if_small(peers), _PEERS, "inner").where("amount > q3").withColumns(exactly)
+    return high.where(sign_of(exact_amount=1, exact_q3=-1 - fence, exact_q1=fence) > 0).drop(*exactly)

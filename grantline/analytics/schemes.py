@@ -14,7 +14,7 @@ from grantline.analytics.measures import (
     totals,
 )
 from grantline.functions.markers import without_markers
-from grantline.functions.money import exact_sum, ratio
+from grantline.functions.money import add_up, exact_sum, ratio
 from grantline.schema import DURATION, NOTIFIED
 
 _MONEY = ("total_autorise", "total_contractualise", "total_indus")
@@ -37,8 +37,8 @@ def sector_share(stored: DataFrame) -> DataFrame:
     sector = F.regexp_substr("code_naf", F.lit("^[0-9]{2}")).alias("sector")
     groups = rows.groupBy(sector, "type_de_projet").agg(n_rows(), n_actors(), *totals("authorised"))
     shares = {
-        "share_of_sector": ratio("authorised", F.sum("authorised").over(Window.partitionBy("sector"))),
-        "share_of_total": ratio("authorised", rows.agg(exact_sum("total_autorise")).scalar()),
+        "share_of_sector": ratio("authorised.euros", add_up("authorised", Window.partitionBy("sector"))["euros"]),
+        "share_of_total": ratio("authorised.euros", rows.agg(exact_sum("total_autorise")["euros"]).scalar()),
     }
     return in_euros(groups.withColumns(shares))
 
@@ -50,11 +50,12 @@ def programme_subtotals(stored: DataFrame) -> DataFrame:
     subtotals = (
         in_cents(without_markers(stored, *_HIERARCHY, "code_projet", *amounts))
         .rollup(*_HIERARCHY)
-        .agg(depth, n_projects(), *totals("grants", "advances", "authorised"))
+        .agg(depth, n_projects(), *totals("grants", "advances", "authorised", add=add_up))
     )
     # A parent's total is the sum over its children, which share their depth and all labels but the last.
     parent = [F.when(F.col("depth") > place, F.col(name)) for place, name in enumerate(_HIERARCHY[:-1], start=1)]
-    parent_total = F.sum("authorised").over(Window.partitionBy("depth", *parent))
+    parent_total = add_up("authorised", Window.partitionBy("depth", *parent))["euros"]
+    aid = F.expr("double(grants.cents + advances.cents) + (grants.vast + advances.vast)")
     return in_euros(
         subtotals.select(
             "depth",
@@ -63,8 +64,8 @@ def programme_subtotals(stored: DataFrame) -> DataFrame:
             "grants",
             "advances",
             "authorised",
-            ratio("advances", F.col("grants") + F.col("advances")).alias("advance_share"),
-            F.when(F.col("depth") > 0, ratio("authorised", parent_total)).alias("share_of_parent"),
+            ratio("advances.euros", aid).alias("advance_share"),
+            F.when(F.col("depth") > 0, ratio("authorised.euros", parent_total)).alias("share_of_parent"),
         )
     )
 
@@ -81,7 +82,7 @@ def performance_crosstab(stored: DataFrame) -> DataFrame:
             F.grouping_id().cast("int").alias("summed_over"),
             n_rows(),
             n_projects(),
-            *totals("authorised", "contracted", "undue"),
+            *totals("authorised", "contracted", "undue", add=add_up),
             mean_months(),
         )
     )
@@ -92,8 +93,8 @@ def performance_crosstab(stored: DataFrame) -> DataFrame:
             "n_rows",
             "n_projects",
             "authorised",
-            ratio("contracted", "authorised").alias("contract_rate"),
-            ratio("undue", "authorised").alias("undue_rate"),
+            ratio("contracted.euros", "authorised.euros").alias("contract_rate"),
+            ratio("undue.euros", "authorised.euros").alias("undue_rate"),
             "mean_months",
         )
     )
@@ -107,6 +108,6 @@ def dashboard_reports(stored: DataFrame) -> DataFrame:
     reports = (
         rows.unpivot(["code_projet", *_MONEY], labels, "report", "label")
         .groupBy("report", "label")
-        .agg(n_rows(), n_projects(), *totals("authorised", "contracted", "undue"))
+        .agg(n_rows(), n_projects(), *totals("authorised", "contracted", "undue", add=add_up))
     )
-    return in_euros(reports.withColumn("contract_rate", ratio("contracted", "authorised")))
+    return in_euros(reports.withColumn("contract_rate", ratio("contracted.euros", "authorised.euros")))

@@ -7,10 +7,10 @@ years, which bounds every window and every ``sequence`` here whatever the number
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantline.analytics.measures import in_euros, n_projects, n_rows, notification_year, totals
+from grantline.analytics.measures import n_projects, n_rows, notification_year, totals
 from grantline.functions.dates import month_number, month_start, valid_date
 from grantline.functions.markers import without_markers
-from grantline.functions.money import plain_sum, ratio
+from grantline.functions.money import add_up, plain_sum, ratio
 from grantline.schema import DATE_FIELDS, DECIDED, DURATION, FILED, LONGEST_DURATION, NOTIFIED
 from grantline.sources.folders import materialise
 
@@ -49,15 +49,17 @@ def region_yearly_growth(stored: DataFrame) -> DataFrame:
     every_year = (
         funded.withColumn("next_funded", F.coalesce(F.lead("year").over(years), F.col("year") + 1))
         .withColumn("each", _each_until("year", "next_funded"))
-        .selectExpr("libelle_region", "each AS year", "if(each = year, authorised, 0) AS authorised")
+        .selectExpr("libelle_region", "each AS year", "if(each = year, authorised, NULL) AS authorised")
     )
-    year_before = F.lag("authorised").over(years)
+    euros = F.coalesce("authorised.euros", F.lit(0.0))
+    year_before = F.lag(euros).over(years)
     last_three = years.rowsBetween(-2, Window.currentRow)
     trends = {
-        "growth_factor": F.when(year_before > 0, ratio("authorised", year_before)),
-        "mean_3y": ratio(F.sum("authorised").over(last_three), F.count("*").over(last_three)),
+        "authorised": euros,
+        "growth_factor": F.when(year_before > 0, ratio(euros, year_before)),
+        "mean_3y": ratio(add_up("authorised", last_three)["euros"], F.count("*").over(last_three)),
     }
-    return in_euros(every_year.withColumns(trends))
+    return every_year.withColumns(trends)
 
 
 def active_funding_by_month(stored: DataFrame) -> DataFrame:
@@ -121,7 +123,7 @@ def pending_backlog(stored: DataFrame) -> DataFrame:
         .agg(
             month_end.alias("month_end"),
             F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_pending"),
-            F.coalesce(F.sum("authorised"), F.lit(0)).cast("double").alias("pending_amount"),
+            add_up("authorised")["euros"].alias("pending_amount"),
             F.datediff(month_end, F.min("oldest")).alias("oldest_days"),
         )
         .drop("month")

@@ -4,10 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def heaviest(value: str, weight: str = "count") -> Column:
-    """The non-null value on the row of greatest weight; ties go to the smallest value.
+def heaviest(value: str, weight: str = "count", *finer_weights: str) -> Column:
+    """The non-null value on the row of greatest weight; ties in all weights go to the smallest value.
 
     Applied to counts per value it gives the commonest one, holding one candidate per group in memory
     where ``mode`` holds them all.
     """
-    return F.min_by(value, F.when(F.col(value).isNotNull(), F.struct(-F.col(weight), value)))
+    order = F.struct(*[-F.col(name) for name in (weight, *finer_weights)], value)
+    return F.min_by(value, F.when(F.col(value).isNotNull(), order))

@@ -1,20 +1,54 @@
-"""Sums and ratios of amounts in euros."""
+"""Sums and ratios of amounts in euros.
 
-from pyspark.sql import Column
+For exact work an amount has two parts, of which one is null: ``cents``, a decimal, or ``vast``, a double that is
+too large to have cents. The parts are added separately, so no amount is lost and no decimal sum can overflow.
+"""
+
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
+_VAST = 1e20
+
+
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
+def in_parts(amount: Column | str) -> Column:
+    """An amount as a struct of its two parts; halves of a cent go away from zero."""
+    amount = _column(amount)
+    cents = F.when(F.abs(amount) < _VAST, amount).cast("decimal(28,2)")
+    return F.struct(cents.alias("cents"), F.when(F.abs(amount) >= _VAST, amount).alias("vast"))
 
-def cents(field: str) -> Column:
-    """An amount as an exact decimal, halves of a cent going away from zero; null from 10^36 up."""
-    return F.col(field).try_cast("decimal(38,2)")
 
+def to_the_cent(amount: Column | str) -> Column:
+    """An amount of any size rounded to cents, as a double."""
+    return F.coalesce(in_parts(amount)["cents"].cast("double"), amount)
 
-def exact_sum(field: str) -> Column:
-    """The decimal sum to the cent, 0 without values.
 
-    It does not depend on the order of addition, so it is safe to rank by or to compare with zero.
+def add_up(parts: Column | str, over: WindowSpec | None = None) -> Column:
+    """The total of amounts ``in_parts``, or of totals; 0 without values.
+
+    A total has its value as ``euros`` ahead of its parts, so totals compare as their values do. Its cents do not
+    depend on the order of addition, which makes it safe to rank by or to compare with zero.
     """
-    return F.coalesce(F.sum(cents(field)), F.lit(0))
+    sums = [F.sum(_column(parts)[name]) for name in ("cents", "vast")]
+    cents, vast = (F.coalesce(each if over is None else each.over(over), F.lit(0)) for each in sums)
+    return F.struct((cents.cast("double") + vast).alias("euros"), cents.alias("cents"), vast.alias("vast"))
+
+
+def exact_sum(amount: Column | str) -> Column:
+    """The total of amounts that are each rounded to cents."""
+    return add_up(in_parts(amount))
+
+
+def sign_of(**weights: int) -> Column:
+    """The exact sign of a weighted sum of these columns of amounts ``in_parts``; null if any amount is."""
+    # Scaling by a power of two changes no digit, and keeps the largest doubles from overflowing.
+    scale = 2.0 ** -sum(map(abs, weights.values())).bit_length()
+    cents = sum(F.coalesce(f"{name}.cents", F.lit(0)) * weight for name, weight in weights.items())
+    vast = sum(F.nvl2(f"{name}.cents", F.lit(0.0), f"{name}.vast") * (weight * scale) for name, weight in weights.items())
+    return F.signum(vast + cents.cast("double") * scale)
 
 
 def plain_sum(amount: Column | str) -> Column:
@@ -24,5 +58,4 @@ def plain_sum(amount: Column | str) -> Column:
 
 def ratio(part: Column | str, whole: Column | str) -> Column:
     """``part / whole`` as a double, null where ``whole`` is 0."""
-    part, whole = (F.col(side) if isinstance(side, str) else side for side in (part, whole))
-    return F.try_divide(part.cast("double"), whole.cast("double"))
+    return F.try_divide(_column(part).cast("double"), _column(whole).cast("double"))

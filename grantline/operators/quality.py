@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from grantline.functions.aggregates import heaviest
 from grantline.functions.dates import recovered_date, valid_date
+from grantline.functions.identity import fingerprint
 from grantline.functions.markers import NAN_TEXT, without_markers
-from grantline.functions.money import cents
+from grantline.functions.money import add_up, exact_sum, in_parts, sign_of, to_the_cent
 from grantline.functions.numbers import is_finite, restore_code
+from grantline.functions.text import names_where
 from grantline.operators.csv_records import field_names
+from grantline.operators.evaluation import computed_once
 from grantline.operators.joins import broadcast_if_small, lookup
 from grantline.schema import (
     AMOUNT_FIELDS,
@@ -23,6 +26,7 @@ from grantline.schema import (
     LATITUDE,
     LONGITUDE,
     NUMBER_FIELDS,
+    PARTICIPATION,
     TEXT_FIELDS,
 )
 from grantline.sources.folders import materialise
@@ -31,9 +35,43 @@ TERRITORY_FIELDS = ("code_departement", "libelle_departement", "code_region", "l
 
 
 def drop_replays(stored: DataFrame) -> DataFrame:
-    """One row per distinct content, under the smallest of its uuids, with the number of copies."""
-    copies = without_markers(stored).groupBy(*FIELDS).agg(F.min("uuid").alias("uuid"), F.count("*").alias("n_copies"))
-    return copies.selectExpr("uuid", "n_copies", *FIELDS)
+    """One row per distinct content, under the smallest of its uuids, with the number of copies.
+
+    Only fingerprints are grouped. The rows themselves stay where they are, unless many contents are repeated.
+    """
+    rows = computed_once(without_markers(stored), "content", F.unhex(fingerprint()))
+    contents = rows.groupBy("content").agg(F.min("uuid").alias("kept"), F.count("*").alias("n_copies"))
+    repeated = broadcast_if_small(materialise(contents.where("n_copies > 1")))
+    kept = lookup(rows, repeated, ["content"]).where("kept IS NULL OR kept = uuid")
+    return kept.selectExpr("uuid", "nvl(n_copies, 1) AS n_copies", *FIELDS)
+
+
+def version_conflicts(stored: DataFrame) -> DataFrame:
+    """The participations that are stored in differing versions: what differs, and how much it inflates totals.
+
+    ``surplus`` is what the rows add up to beyond the largest of them. Fields are compared by 64-bit hashes, so that
+    no long text is shuffled.
+    """
+    compared = [name for name in FIELDS if name not in PARTICIPATION]
+    versions = (
+        without_markers(stored, *FIELDS)
+        .dropna(subset=list(PARTICIPATION))
+        .select(*PARTICIPATION, F.col("total_autorise").alias("amount"), *[F.xxhash64(n).alias(n) for n in compared])
+        .groupBy(*PARTICIPATION, "amount", *compared)
+        .agg(F.count("*").alias("n_rows"), exact_sum("amount").alias("total"))
+    )
+    conflicts = versions.groupBy(*PARTICIPATION).agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.count("*").alias("n_versions"),
+        names_where({name: F.min(name) != F.max(name) for name in compared}).alias("differing_fields"),
+        to_the_cent(F.min("amount")).alias("min_authorised"),
+        to_the_cent(F.max("amount")).alias("max_authorised"),
+        add_up("total").alias("total"),
+    )
+    total, largest = F.when(F.col("max_authorised").isNotNull(), F.col("total")), in_parts("max_authorised")
+    cents, vast = (total[part] - F.coalesce(largest[part], F.lit(0)) for part in ("cents", "vast"))
+    amounts = {"authorised": total["euros"], "surplus": cents.cast("double") + vast}
+    return conflicts.where("n_versions > 1").withColumns(amounts).drop("total")
 
 
 def repair(stored: DataFrame) -> DataFrame:
@@ -48,8 +86,7 @@ def _broken_rules() -> dict[str, Column]:
     siret, siren = F.col("siret"), F.col("siren")
     good_siret, good_siren = siret.rlike(r"^[0-9]{14}\z"), siren.rlike(r"^[0-9]{9}\z")
     filed, decided, notified = days = [F.col(f"{name}_day") for name in DATE_FIELDS]
-    longitude, latitude, undue = F.col(LONGITUDE), F.col(LATITUDE), F.col("total_indus")
-    aid = F.col("montants_autorises_subventions") + F.coalesce("montants_autorises_ar", F.lit(0))
+    longitude, latitude = F.col(LONGITUDE), F.col(LATITUDE)
     return {
         "no_identity": F.col("code_projet").isNull() | F.col("acteur").isNull(),
         "siret": ~good_siret,
@@ -58,10 +95,10 @@ def _broken_rules() -> dict[str, Column]:
         "date": _any(F.col(name).isNotNull() & day.isNull() for name, day in zip(DATE_FIELDS, days)),
         "date_order": (filed > decided) | (decided > notified),
         "duration": F.col(DURATION) < 1,
-        "negative": F.least(*AMOUNT_FIELDS) < 0,
-        "aid_sum": aid != F.col("total_autorise"),
+        "negative": _any((F.col(f"{name}.cents") < 0) | (F.col(f"{name}.vast") < 0) for name in AMOUNT_FIELDS),
+        "aid_sum": sign_of(montants_autorises_subventions=1, montants_autorises_ar=1, total_autorise=-1) != 0,
         "undue_sum": _any(
-            F.col(total) + undue != F.col(f"{total}_avant_indus")
+            sign_of(**{total: 1, "total_indus": 1, f"{total}_avant_indus": -1}) != 0
             for total in ("total_autorise", "total_contractualise")
         ),
         "point": (F.abs(longitude) > 180) | (F.abs(latitude) > 90) | ((longitude == 0) & (latitude == 0)),
@@ -74,10 +111,10 @@ def _any(tests) -> Column:
 
 def violations(stored: DataFrame) -> DataFrame:
     """One row per uuid and rule that it breaks, on identifiers, dates, amounts and coordinates."""
-    amounts = {name: cents(name) for name in AMOUNT_FIELDS}
+    amounts = {name: in_parts(name) for name in AMOUNT_FIELDS}
     days = {f"{name}_day": valid_date(name) for name in DATE_FIELDS}
     verdicts = F.array(*[F.when(broken, rule) for rule, broken in _broken_rules().items()])
-    typed = without_markers(stored).withColumns(amounts | days)
+    typed = without_markers(stored).fillna({"montants_autorises_ar": 0}).withColumns(amounts | days)
     return typed.select("uuid", F.explode(verdicts).alias("rule")).where("rule IS NOT NULL")
 
 

@@ -4,14 +4,15 @@ A cell is a value together with the time and id of its write. The greatest cell
 merged in any order, in any batches and any number of times with the same result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from grantline.functions.identity import UUID_PATTERN
 from grantline.functions.markers import without_markers
-from grantline.functions.money import cents
+from grantline.functions.money import add_up, exact_sum
 from grantline.functions.text import names_where
 from grantline.operators.joins import broadcast_if_small, lookup, split_off_unmatched
 from grantline.operators.ordered import report_axis, with_preceding
@@ -101,6 +102,19 @@ def change_audit(stored: DataFrame, writes: DataFrame) -> DataFrame:
     return audited.select("write_id", "uuid", "changed_fields", effect.alias("effect"))
 
 
+def changes_by_batch(stored: DataFrame, writes: DataFrame, shown: Callable[[Column, DataType], Column]) -> DataFrame:
+    """Each row as it stands after every batch that inserted it, or updated it to something else.
+
+    Values are compared and returned as ``shown``, which is applied after the writes are merged.
+    """
+    states = _states(stored, writes, FIELDS)
+    before, after = (
+        [shown(F.col(f"{state}.{name}"), FIELD_TYPES[name]).alias(name) for name in FIELDS] for state in ("before", "after")
+    )
+    changed = states.where(F.col("before").isNull() | ~F.struct(*before).eqNullSafe(F.struct(*after)))
+    return changed.select("batch_id", "uuid", F.expr("if(before IS NULL, 'inserted', 'updated') AS change"), *after)
+
+
 def region_totals_by_batch(stored: DataFrame, writes: DataFrame) -> DataFrame:
     """Rows and authorised money per region as they stand after each batch of writes.
 
@@ -110,17 +124,16 @@ def region_totals_by_batch(stored: DataFrame, writes: DataFrame) -> DataFrame:
     batches = materialise(report_axis(writes.select("batch_id").distinct(), "batch_id"))
     opening = stored.selectExpr("1 AS place", "1 AS sign", *_TOTALLED)
     moves = _moves(stored, writes).join(broadcast_if_small(batches), "batch_id").drop("batch_id")
-    amount = F.when(F.col("sign") > 0, cents("total_autorise")).otherwise(-cents("total_autorise"))
     changes = (
         without_markers(opening.unionByName(moves))
         .groupBy("libelle_region", "place")
-        .agg(F.sum("sign").alias("n_rows"), F.sum(amount).alias("authorised"))
+        .agg(F.sum("sign").alias("n_rows"), exact_sum(F.col("sign") * F.col("total_autorise")).alias("authorised"))
     )
     so_far = Window.partitionBy("libelle_region").orderBy("place")
     totals = changes.select(
         "libelle_region",
         F.sum("n_rows").over(so_far).alias("n_rows"),
-        F.coalesce(F.sum("authorised").over(so_far), F.lit(0)).cast("double").alias("authorised"),
+        add_up("authorised", so_far)["euros"].alias("authorised"),
         F.sequence("place", F.lead("place", default=batches.count() + 1).over(so_far) - 1).alias("holds_for"),
     )
     standing = totals.where("n_rows > 0").withColumn("place", F.explode("holds_for")).join(batches, "place")
@@ -129,17 +142,21 @@ def region_totals_by_batch(stored: DataFrame, writes: DataFrame) -> DataFrame:
 
 def _moves(stored: DataFrame, writes: DataFrame) -> DataFrame:
     """For each batch and row it touches: the row's region and amount before (``sign`` -1) and after (1)."""
-    touched = latest_cells(to_cells(writes, ["uuid", "batch_id"], _TOTALLED), ["uuid", "batch_id"])
-    batches_of_row = Window.partitionBy("uuid").orderBy("batch_id")
+    both = _states(stored, writes, _TOTALLED).selectExpr("batch_id", "stack(2, -1, before, 1, after) AS (sign, state)")
+    return both.where("state IS NOT NULL").select("batch_id", "sign", "state.*")
+
 
-    def state(sign: int, last_batch: int) -> Column:
-        so_far = batches_of_row.rowsBetween(Window.unboundedPreceding, last_batch)
-        values = [F.coalesce(F.max(name).over(so_far)["value"], f"stored.{name}").alias(name) for name in _TOTALLED]
-        return F.struct(F.lit(sign).alias("sign"), *values)
+def _states(stored: DataFrame, writes: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """For each batch and row it touches: these fields ``before`` it, null for a new row, and ``after`` it.
 
-    existed = F.col("stored").isNotNull() | (F.row_number().over(batches_of_row) > 1)
+    A row's writes are first reduced to one per batch, so a window holds no more rows than there are batches.
+    """
+    touched = latest_cells(to_cells(writes, ["uuid", "batch_id"], fields), ["uuid", "batch_id"])
+    so_far = "OVER (PARTITION BY uuid ORDER BY batch_id)"
+    values = ", ".join(f"coalesce((max({name}) {so_far}).value, stored.{name}) AS {name}" for name in fields)
     targets, _ = split_off_unmatched(stored, writes.select("uuid"))
-    states = touched.join(_as_stored(targets, _TOTALLED), "uuid", "left").select(
-        "batch_id", F.array(F.when(existed, state(-1, -1)), state(1, Window.currentRow)).alias("moves")
+    return (
+        touched.join(_as_stored(targets, fields), "uuid", "left")
+        .selectExpr("batch_id", "uuid", "stored", f"struct({values}) AS after")
+        .selectExpr("batch_id", "uuid", f"coalesce(lag(after) {so_far}, stored) AS before", "after")
     )
-    return states.select("batch_id", F.inline("moves")).where("sign IS NOT NULL")

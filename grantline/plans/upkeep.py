@@ -48,6 +48,11 @@ def table_drop_replays(spark: SparkSession, data_dir: str, output_dir: str | Non
     return output_folder(spark, output_dir).publish(quality.drop_replays(read_table(spark, data_dir, "fundings")))
 
 
+def table_version_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find participations stored in differing versions, what differs, and how much they inflate the totals."""
+    return quality.version_conflicts(read_table(spark, data_dir, "fundings"))
+
+
 def table_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the stored table with true nulls, typed dates and restored codes."""
     return output_folder(spark, output_dir).publish(quality.repair(spread(read_table(spark, data_dir, "fundings"))))
