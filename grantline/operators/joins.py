@@ -7,8 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Only tables of short keys and numbers are passed here, so this is a few tens of megabytes at most.
 BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 64 * 2**20
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -25,13 +25,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def fits_broadcast(n_rows: int) -> bool:
-    """Whether a narrow table of this many rows may be sent to every executor."""
+    """Whether a table of a few numbers and this many rows may be sent to every executor."""
     return n_rows <= BROADCAST_ROWS
 
 
+def _is_small(table: DataFrame) -> bool:
+    """Whether a table may be broadcast, by its rows and by its bytes: a key of free text can have any length."""
+    as_text = F.octet_length(F.struct("*").cast("string"))
+    n_rows, n_bytes = table.agg(F.count("*"), F.sum(as_text)).first()
+    return fits_broadcast(n_rows) and (n_bytes or 0) <= BROADCAST_BYTES
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a table for broadcast if counting shows it to be small; a larger one is left to be shuffled."""
-    return F.broadcast(table) if fits_broadcast(table.count()) else table
+    """Mark a table for broadcast if measuring shows it to be small; a larger one is left to be shuffled."""
+    return F.broadcast(table) if _is_small(table) else table
 
 
 def split_off_unmatched(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -39,7 +46,7 @@ def split_off_unmatched(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, Da
 
     Few keys are broadcast, so that a huge table is not shuffled for their sake. With many, nothing is split off.
     """
-    if not fits_broadcast(keys.count()):
+    if not _is_small(keys):
         return rows, rows.where("false")
     wanted = F.broadcast(keys)
     return rows.join(wanted, keys.columns, "left_semi"), rows.join(wanted, keys.columns, "left_anti")

@@ -88,9 +88,16 @@ def test_only_a_table_within_the_bound_is_broadcast(spark, skewed, capsys, monke
     assert ("BroadcastHashJoin" in capsys.readouterr().out) == broadcast
 
 
+def test_a_few_rows_of_long_texts_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
+    long_keys = spark.range(10).selectExpr("repeat('x', 1001) AS key")
+    assert broadcast_if_small(long_keys) is long_keys
+
+
 @pytest.mark.parametrize(
     "name",
     [
+        "table_drop_replays",
         "snapshot_poll_publish",
         "stream_new_projects",
         "upsert_ignore_nulls",
