@@ -5,9 +5,10 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantline.analytics.partners import actor_links, with_degrees
+from grantline.analytics.partners import actor_links
 from grantline.operators.evaluation import persisted
-from grantline.sources.folders import materialise
+from grantline.operators.joins import lookup
+from grantline.sources.folders import Scratch, materialise
 
 # The links of an actor or project with more than this many are spread over several tasks.
 SHARD_LINKS = 100_000
@@ -24,10 +25,10 @@ class _Hop:
     def __init__(self, links: DataFrame, giver: str, taker: str, *, sharded: bool, cleanup: ExitStack):
         self.keys = ["node", "shard"] if sharded else ["node"]
         routes = links.selectExpr(
-            f"{giver}.name AS node",
-            f"pmod(xxhash64({taker}.name), {giver}.n_shards) AS shard",
+            f"{giver}.number AS node",
+            f"pmod(xxhash64({taker}.number), {giver}.n_shards) AS shard",
             f"1D / {giver}.degree AS part",
-            f"{taker}.name AS taker",
+            f"{taker}.number AS taker",
             f"{taker}.n_shards AS n_shards",
         )
         self.routes = cleanup.enter_context(persisted(routes.repartition(*self.keys).sortWithinPartitions(*self.keys)))
@@ -50,25 +51,29 @@ def actor_influence(
     In a step every actor divides its score among its projects, and every project among its actors.
     Scores are carried as multiples of the even share and scaled once at the end.
     """
+    with ExitStack() as cleanup:
+        scratch = cleanup.enter_context(Scratch())
+        links = scratch.store(actor_links(stored))
 
-    def end(name: str, degree: str) -> str:
-        return f"struct({name} AS name, {degree} AS degree, ceil({degree} / {shard_links:d}) AS n_shards)"
-
-    ends = (f"{end('siren', 'n_projects')} AS actor", f"{end('code_projet', 'n_actors')} AS project")
-    links = materialise(with_degrees(actor_links(stored)).selectExpr(*ends))
-    actors = links.selectExpr("actor.name AS node", "actor.degree", "actor.n_shards").distinct()
-    hot_actor, hot_project = links.selectExpr("any(actor.n_shards > 1)", "any(project.n_shards > 1)").first()
+        def nodes(key: str, end: str) -> DataFrame:
+            shards = f"ceil(count / {shard_links:d}) AS n_shards"
+            node = f"struct(monotonically_increasing_id() AS number, count AS degree, {shards}) AS {end}"
+            return scratch.store(links.groupBy(key).count().selectExpr(key, node))
 
-    with ExitStack() as cleanup:
+        actors, projects = nodes("siren", "actor"), nodes("code_projet", "project")
+        links = scratch.store(lookup(lookup(links, actors, ["siren"]), projects, ["code_projet"]).select("actor", "project"))
+        hot_actor, hot_project = links.selectExpr("any(actor.n_shards > 1)", "any(project.n_shards > 1)").first()
         to_projects = _Hop(links, "actor", "project", sharded=hot_actor, cleanup=cleanup)
         to_actors = _Hop(links, "project", "actor", sharded=hot_project, cleanup=cleanup)
-        scores = actors.withColumn("score", F.lit(1.0))
-        for step in range(1, steps + 1):
-            scores = to_actors(to_projects(scores)).withColumn("score", F.col("score") * damping + (1 - damping))
-            if step % _STEPS_PER_TABLE == 0 or step == steps:
-                scores = materialise(scores)
-
-    score = F.col("score") / scores.agg(F.count("*")).scalar()
-    return actors.join(scores.select("node", "score"), "node").select(
-        F.col("node").alias("siren"), F.col("degree").alias("n_projects"), score.alias("score")
-    )
+
+        scores = actors.selectExpr("actor.number AS node", "actor.n_shards", "1D AS score")
+        for first_step in range(0, steps, _STEPS_PER_TABLE):
+            earlier = scores
+            for _ in range(min(_STEPS_PER_TABLE, steps - first_step)):
+                scores = to_actors(to_projects(scores)).withColumn("score", F.col("score") * damping + (1 - damping))
+            scores = scratch.store(scores)
+            scratch.release(earlier)
+
+        score = F.col("score") / scores.agg(F.count("*")).scalar()
+        scored = actors.join(scores, F.col("actor.number") == F.col("node"))
+        return materialise(scored.select("siren", F.col("actor.degree").alias("n_projects"), score.alias("score")))

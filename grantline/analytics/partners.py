@@ -57,7 +57,7 @@ def partner_communities(stored: DataFrame, resolution: float = 1.0) -> DataFrame
     edges = materialise(
         actor_links(stored).selectExpr("'actor:' || siren AS node", "'project:' || code_projet AS neighbour")
     )
-    members = materialise(communities(edges, resolution))
+    members = communities(edges, resolution)
     siren = F.when(F.col("node").startswith("actor:"), F.substr("node", F.lit(len("actor:") + 1)))
     sizes = members.groupBy("component").agg(
         F.min(siren).alias("community"),

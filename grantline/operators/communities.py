@@ -5,10 +5,8 @@ from pyspark.sql import functions as F
 
 from grantline.operators.components import final_names, renamed_edges
 from grantline.operators.joins import lookup
-from grantline.sources.folders import materialise
-
-# A node joins a group this many choices away at most; one that is farther waits for the next pass.
-_REACH = 4
+from grantline.operators.ordered import numbered
+from grantline.sources.folders import Scratch, materialise
 
 
 def communities(edges: DataFrame, resolution: float = 1.0, min_gain: float = 0.005) -> DataFrame:
@@ -19,21 +17,27 @@ def communities(edges: DataFrame, resolution: float = 1.0, min_gain: float = 0.0
     clustering", 2017). Passes end when modularity rises by less than ``min_gain``; one that lowers it is
     undone. Communities are connected, and a higher ``resolution`` makes them smaller.
     """
-    both_ways = edges.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)", "1L AS weight")
-    graph = materialise(both_ways)
-    renamings = [graph.select("node", F.col("node").alias("component")).distinct()]
-    total, quality = graph.count(), 0.0
-    while total:
-        renaming = materialise(_gathered(materialise(_choices(graph, total / resolution))))
-        merged = renamed_edges(graph, renaming).groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
-        graph = materialise(merged)
-        gain = _modularity(graph, total, resolution) - quality
-        if gain >= 0:
-            renamings.append(renaming)
-        if gain < min_gain:
-            break
-        quality += gain
-    return final_names(renamings)
+    total = 2 * edges.count()
+    if not total:
+        return edges.selectExpr("node", "node AS component")
+    with Scratch() as scratch:
+        names = edges.selectExpr("explode(array(node, neighbour)) AS node").distinct()
+        numbers = scratch.store(numbered(names, [F.col("node")], "component", scratch.store))
+        both_ways = "stack(2, node, neighbour, neighbour, node) AS (node, neighbour)"
+        graph = scratch.store(renamed_edges(edges, numbers).selectExpr(both_ways, "1L AS weight"))
+        renamings, quality, gain = [numbers], -resolution, min_gain
+        while gain >= min_gain:
+            choices = scratch.store(_choices(graph, total / resolution))
+            renaming = gathered(choices, scratch)
+            merged = renamed_edges(graph, renaming).groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
+            graph, larger_graph = scratch.store(merged), graph
+            scratch.release(choices, larger_graph)
+            gain = _modularity(graph, total, resolution) - quality
+            quality += gain
+            if gain >= 0:
+                renamings.append(renaming)
+        named = final_names(renamings).join(numbers.toDF("name", "component"), "component")
+        return materialise(named.selectExpr("node", "name AS component"))
 
 
 def _choices(graph: DataFrame, scale: float) -> DataFrame:
@@ -47,14 +51,20 @@ def _choices(graph: DataFrame, scale: float) -> DataFrame:
     return lookup(graph, volumes, ["neighbour"]).groupBy("node").agg(choice.alias("choice"))
 
 
-def _gathered(choices: DataFrame) -> DataFrame:
-    """Rename each node after the mutual pair that its chain of choices leads to."""
-    walks = choices.selectExpr("node", "node AS behind", "choice AS here")
-    for _ in range(_REACH):
-        walks = walks.join(choices.toDF("here", "ahead"), "here").selectExpr(
-            "node", "here AS behind", "ahead AS here", "ahead = behind AS arrived"
-        )
-    return walks.selectExpr("node", "if(arrived, least(behind, here), node) AS component")
+def gathered(choices: DataFrame, scratch: Scratch) -> DataFrame:
+    """Rename each node after the mutual pair that its chain of choices leads to, by pointer doubling."""
+    walks = choices.join(choices.toDF("choice", "onward"), "choice").selectExpr(
+        "node", "if(onward = node, least(node, choice), onward) AS here", "onward = node AS arrived"
+    )
+    n_walking = None
+    while True:
+        doubled = walks.drop("arrived").join(walks.toDF("here", "onward", "arrived"), "here")
+        walks, shorter_walks = scratch.store(doubled.selectExpr("node", "onward AS here", "arrived")), walks
+        scratch.release(shorter_walks)
+        n_walking, n_before = walks.where("NOT arrived").count(), n_walking
+        # If no walk has ended, the rest run in a circle, which rounding could cause. They stay as they are.
+        if n_walking in (0, n_before):
+            return walks.selectExpr("node", "if(arrived, here, node) AS component")
 
 
 def _modularity(graph: DataFrame, total: int, resolution: float) -> float:

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantline.sources.folders import materialise
+from grantline.sources.folders import Scratch, materialise
 
 # A task holds this many Arrow batches of edges at a time, of 10,000 each by default.
 _BATCHES_AT_A_TIME = 200
@@ -24,18 +24,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     # A node has one row for each share of the edges that it occurs in, however many neighbours it has.
     home_first = Window.partitionBy("node").orderBy(F.desc("is_home"), "root")
+    choice = {"component": F.first("root").over(home_first), "place": F.row_number().over(home_first)}
     renamings = []
-    for seed in itertools.count():
-        roots = materialise(
-            _local_roots(edges, seed).withColumns(
-                {"component": F.first("root").over(home_first), "place": F.row_number().over(home_first)}
-            )
-        )
-        renamings.append(roots.where("place = 1").select("node", "component"))
-        bridges = roots.where("root != component").selectExpr("root AS node", "component AS neighbour")
-        if bridges.isEmpty():
-            return final_names(renamings)
-        edges = bridges.distinct()
+    with Scratch() as scratch:
+        for seed in itertools.count():
+            roots = scratch.store(_local_roots(edges, seed).withColumns(choice))
+            renamings.append(roots.where("place = 1").select("node", "component"))
+            bridges = roots.where("root != component").selectExpr("root AS node", "component AS neighbour")
+            if bridges.isEmpty():
+                return materialise(final_names(renamings))
+            edges = bridges.distinct()
 
 
 def _local_roots(edges: DataFrame, seed: int) -> DataFrame:

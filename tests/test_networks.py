@@ -7,10 +7,12 @@ import pytest
 
 from grantline.analytics.influence import actor_influence
 from grantline.analytics.partners import repeat_partners
+from grantline.operators.communities import gathered
 from grantline.operators.components import connected_components
 from grantline.plans import discovery as jobs
 from grantline.plans.sql import statement
 from grantline.schema import COMMUNE_NAME
+from grantline.sources.folders import Scratch
 from grantline.sources.tables import read_table
 from tests.support import by_hand
 from tests.support.tables import Tables, assert_same_rows, rows_of
@@ -134,3 +136,11 @@ def test_communities_divide_the_networks_and_keep_most_links_inside(spark, data)
         assert {network_of[member["siren"]] for member in members} == {network_of[community]}
         assert len(members) < len(rows) / 2
     assert sum(row["inside_share"] for row in rows) >= 0.6 * len(rows)
+
+
+def test_a_long_chain_of_choices_is_followed_to_its_end(spark):
+    chain = [(node, node + 1) for node in range(40)] + [(40, 39)]
+    alone, circle = [(50, 50)], [(60, 61), (61, 62), (62, 60)]
+    with Scratch() as scratch:
+        found = dict(gathered(spark.createDataFrame(chain + alone + circle, "node long, choice long"), scratch).collect())
+    assert found == dict.fromkeys(range(41), 39) | {node: node for node in (50, 60, 61, 62)}
