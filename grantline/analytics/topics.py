@@ -1,138 +1,135 @@
-"""Subjects in the project descriptions that reach across the official themes."""
+"""Subjects in the project descriptions that reach across the official themes.
 
-import numpy as np
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.sql import DataFrame
+Every word of every description is one of three things. A *theme word* is used mostly within one official theme.
+A *subject word* is not, and yet occurs with certain other words far more often than chance allows; each community
+of such words is a subject that cuts across the themes. All other words are *background*, however common they are.
+"""
+
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from grantline.analytics.measures import in_euros, n_rows, totals
 from grantline.functions.aggregates import heaviest
 from grantline.functions.markers import without_markers
-from grantline.functions.money import ratio
+from grantline.functions.money import add_up, ratio
 from grantline.functions.text import words
+from grantline.operators.associations import associated_words
+from grantline.operators.communities import communities
+from grantline.operators.evaluation import computed_once
 from grantline.operators.joins import lookup
-from grantline.operators.word_mixture import fit_word_mixture
-from grantline.schema import INT, TEXT, layout
-from grantline.sources.folders import materialise
-from grantline.sources.tables import small_table
+from grantline.sources.folders import Scratch, materialise
 
-_VOCABULARY = 50_000
 _TOP_WORDS = 8
 
-# A word in more than this share of the descriptions says nothing about their subject.
-_COMMON_WORD_SHARE = 0.25
-
-_LABELS = layout(topic=INT, top_words=ArrayType(TEXT))
+# Words occur together if they share a passage of a description. A usual description is one passage.
+_PASSAGE_WORDS = 40
 
 
-def description_topics(stored: DataFrame, n_topics: int = 16, max_theme_bias: float = 0.9, seed: int = 1) -> DataFrame:
-    """One row per subject: its words, its projects and their money, and how it lies across the themes.
+def description_topics(
+    stored: DataFrame, min_projects: int = 5, min_lift: float = 1.3, max_theme_bias: float = 0.5
+) -> DataFrame:
+    """One row per subject: its ``top_words``, its projects and their money, and how it lies across the themes.
 
-    Subjects are learned from the whole description of every project, leaving out the words that hardly
-    occur outside one theme, and a project counts for its likeliest one. Projects without a telling word
-    form the null topic, so the rows add up to all projects.
+    A project counts for the subject that its words point to most, a rare word weighing more than a common one.
+    If that is none of the subjects marked ``cuts_across``, it counts for the theme vocabulary it is written in,
+    and else for the row without words. So the rows add up to the whole table, including its rows without a project
+    code, and if no row is marked, the descriptions hold no subject beyond the themes.
 
     ``theme_spread`` is the effective number of themes among a subject's projects, and
-    ``authorised_elsewhere`` the money that a report on its main theme would miss. ``cohesion`` is how many
-    times more often than by chance its words meet: a subject near 1 only gathers leftovers.
+    ``authorised_elsewhere`` the money that a report on its main theme would miss.
     """
     rows = without_markers(stored, "uuid", "code_projet", "description_courte", "thematique", "total_autorise")
-    description, theme = (
-        F.expr(f"min_by({name}, if({name} != '', uuid, NULL))") for name in ("description_courte", "thematique")
-    )
+    # Rows without a code are taken together where they have the same description and theme.
+    uncoded = F.when(F.col("code_projet").isNull(), F.sha2(F.to_json(F.struct("description_courte", "thematique")), 256))
+    project = F.struct("code_projet", uncoded.alias("uncoded"))
+    rows = rows.withColumns({"project": project, "thematique": F.nullif("thematique", F.lit(""))})
+
+    with Scratch() as scratch:
+        uses = scratch.store(_word_uses(rows))
+        vocabulary = scratch.store(_vocabulary(uses, min_projects, max_theme_bias))
+        free = vocabulary.where("theme IS NULL")
+        grouped = communities(scratch.store(associated_words(uses, free, min_projects, min_lift)), min_gain=1e-9)
+        subject_words = free.join(grouped.toDF("word", "name"), "word").withColumn("cuts_across", F.lit(True))
+        theme_words = vocabulary.where("theme IS NOT NULL").selectExpr("*", "theme AS name", "false AS cuts_across")
+        telling = subject_words.unionByName(theme_words).withColumn("subject", F.struct("cuts_across", "name"))
+
+        main_theme = F.expr("min_by(thematique, if(thematique IS NULL, NULL, uuid)) AS thematique")
+        projects = rows.groupBy("project").agg(main_theme, n_rows(), *totals("authorised"))
+        report = _across_themes(projects.join(_likeliest_subjects(uses, telling), "project", "left"))
+        cuts_across = F.coalesce(F.col("subject.cuts_across") & (F.col("theme_spread") > 1), F.lit(False))
+        report = _top_words(telling).join(report, "subject", "right").withColumn("cuts_across", cuts_across)
+        return materialise(in_euros(report.drop("subject")))
+
+
+def _word_uses(rows: DataFrame) -> DataFrame:
+    """One row for each distinct word of each distinct description of a project, with its passage."""
     stop_words = F.lit(StopWordsRemover.loadDefaultStopWords("french"))
-    projects = materialise(
-        rows.dropna(subset=["code_projet"])
-        .groupBy("code_projet")
-        .agg(
-            F.array_except(words(F.coalesce(description, F.lit(""))), stop_words).alias("words"),
-            theme.alias("thematique"),
-            n_rows(),
-            *totals("authorised"),
-        )
+    texts = rows.groupBy("project", "description_courte").agg(F.min("thematique").alias("thematique"))
+    texts = computed_once(texts, "words", F.array_except(words(F.col("description_courte")), stop_words))
+    texts = texts.selectExpr("project", "thematique", "words", "xxhash64(project, description_courte) AS text")
+    return (
+        texts.selectExpr("*", f"explode(sequence(0, size(words), {_PASSAGE_WORDS})) AS start")
+        .withColumns({"passage": F.xxhash64("text", "start"), "words": F.expr(f"slice(words, start + 1, {_PASSAGE_WORDS})")})
+        .selectExpr("project", "thematique", "passage", "size(words) AS length", "explode(words) AS word")
     )
-    assigned, labels = _find_topics(projects, _shared_words(projects, max_theme_bias), n_topics, seed)
 
-    by_theme = assigned.groupBy("topic", "thematique").agg(
-        F.count("*").alias("count"), F.sum("n_rows").alias("n_rows"), F.sum("authorised").alias("authorised")
-    )
-    themed = F.when(F.col("thematique").isNotNull(), F.col("count").cast("double"))
-    in_main_theme = F.min_by("authorised", F.when(themed.isNotNull(), F.struct(-themed, "thematique")))
-    subjects = by_theme.groupBy("topic").agg(
-        F.sum("count").alias("n_projects"),
-        F.sum("n_rows").alias("n_rows"),
-        F.sum("authorised").alias("authorised"),
-        heaviest("thematique").alias("main_theme"),
-        ratio(F.max(themed), F.sum(themed)).alias("main_theme_share"),
-        ratio(F.sum(themed) ** 2, F.sum(themed**2)).alias("theme_spread"),
-        (F.sum("authorised") - F.coalesce(in_main_theme, F.lit(0))).alias("authorised_elsewhere"),
-    )
-    return in_euros(_with_cohesion(labels, projects).join(subjects, "topic", "right"))
 
+def _vocabulary(uses: DataFrame, min_passages: int, max_theme_bias: float) -> DataFrame:
+    """The words that are used often enough to belong to a subject, and the ``theme`` of those that have one.
 
-def _shared_words(projects: DataFrame, max_theme_bias: float) -> dict[str, float]:
-    """The model's vocabulary, with the share of projects that use each word.
-
-    A word's bias is 0 if its projects are spread over the themes like all projects, and 1 if they are all
-    of one theme among several.
+    A word's bias is 0 if its uses are spread over the themes like all uses, and 1 if they are all in one of several.
     """
-    themes = projects.groupBy("thematique").agg(F.count("*").alias("in_theme"))
-    n_projects, n_themed = projects.agg(F.count("*"), F.count("thematique")).first()
-    uses = projects.select("thematique", F.explode("words").alias("word")).groupBy("word", "thematique").count()
+    counts = uses.groupBy("word", "thematique").count()
+    themes = uses.dropna(subset=["thematique"]).groupBy("thematique").count()
+    usual = F.col("count") / themes.agg(F.sum("count")).scalar()
     themed = F.when(F.col("thematique").isNotNull(), F.col("count"))
-    favourite = F.max(F.struct(themed.alias("uses"), "in_theme"))
-    found, usual = ratio(favourite["uses"], F.sum(themed)), ratio(favourite["in_theme"], F.lit(n_themed))
-    vocabulary = (
-        lookup(uses, themes, ["thematique"])
+    favourite = F.max(F.struct(themed.alias("count"), "thematique", "usual"))
+    bias = ratio(ratio(favourite["count"], F.sum(themed)) - favourite["usual"], 1 - favourite["usual"])
+    return (
+        lookup(counts, themes.select("thematique", usual.alias("usual")), ["thematique"])
         .groupBy("word")
-        .agg((F.sum("count") / n_projects).alias("share"), ratio(found - usual, 1 - usual).alias("bias"))
-        .where((F.col("share") <= _COMMON_WORD_SHARE) & (F.coalesce("bias", F.lit(0)) <= max_theme_bias))
+        .agg(F.sum("count").alias("n_passages"), F.when(bias > max_theme_bias, favourite["thematique"]).alias("theme"))
+        .where(F.col("n_passages") >= min_passages)
     )
-    return dict(vocabulary.select("word", "share").orderBy(F.desc("share"), "word").take(_VOCABULARY))
-
-
-def _find_topics(
-    projects: DataFrame, shares: dict[str, float], n_topics: int, seed: int
-) -> tuple[DataFrame, DataFrame]:
-    """The projects with their likeliest ``topic``, and for each topic the ``top_words`` that most set it apart."""
-    spark, terms = projects.sparkSession, list(shares)
-    if not terms:
-        return projects.withColumn("topic", F.lit(None).cast("int")), small_table(spark, [], _LABELS)
-    counter = CountVectorizerModel.from_vocabulary(terms, inputCol="words", outputCol="features")
-    texts = counter.transform(projects).withColumn("word_numbers", F.unwrap_udt("features")["indices"])
-    usual = np.array(list(shares.values())) / sum(shares.values())
-    mixture = fit_word_mixture(texts, usual, n_topics, seed)
-
-    distinction = mixture.likelihoods * np.log(mixture.likelihoods / usual)
-    labels = [
-        {"topic": topic, "top_words": [terms[number] for number in ranking[:_TOP_WORDS]]}
-        for topic, ranking in enumerate(np.argsort(-distinction))
-    ]
-    assigned = texts.withColumn("topic", mixture.likeliest_topic(F.col("word_numbers")))
-    return assigned, small_table(spark, labels, _LABELS)
-
-
-def _with_cohesion(labels: DataFrame, projects: DataFrame) -> DataFrame:
-    """Each topic's words as text, and how much likelier two words of one description are both among them.
-
-    The comparison is with two words of different descriptions. Long and short descriptions weigh the same.
-    """
-    texts = projects.withColumn("length", F.size("words").cast("double")).where("length > 1")
-    few_words_per_topic = F.broadcast(labels.select("topic", F.explode("top_words").alias("word")))
-    hits = texts.select("code_projet", "length", F.explode("words").alias("word")).join(few_words_per_topic, "word")
-    together = (
-        hits.groupBy("topic", "code_projet", "length")
-        .count()
-        .groupBy("topic")
-        .agg(F.expr("sum(count * (count - 1) / (length * (length - 1))) AS together"))
+
+
+def _likeliest_subjects(uses: DataFrame, telling: DataFrame) -> DataFrame:
+    """Each project's ``subject``. One that cuts across themes needs two words, and then goes before any theme."""
+    rarity = F.log(uses.agg(F.count("*")).scalar() / F.col("n_passages"))
+    evidence = (
+        uses.select("project", "word")
+        .distinct()
+        .join(telling.select("word", "subject", rarity.alias("rarity")), "word")
+        .groupBy("project", "subject")
+        .agg(F.count("*").alias("n_words"), F.sum("rarity").cast("decimal(20,6)").alias("weight"))
+        .where("n_words > 1 OR NOT subject.cuts_across")
+    )
+    return evidence.groupBy("project").agg(F.expr("max(struct(subject.cuts_across, weight, subject)).subject AS subject"))
+
+
+def _top_words(telling: DataFrame) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy("subject").orderBy(F.desc("n_passages"), "word"))
+    commonest = telling.withColumn("place", place).where(F.col("place") <= _TOP_WORDS)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return commonest.groupBy("subject").agg(F.array_join(in_order, " ").alias("top_words"))
+
+
+def _across_themes(projects: DataFrame) -> DataFrame:
+    by_theme = projects.groupBy("subject", "thematique").agg(
+        F.count("*").alias("count"),
+        F.count("project.code_projet").alias("n_projects"),
+        F.sum("n_rows").alias("n_rows"),
+        add_up("authorised").alias("authorised"),
     )
-    apart = (
-        hits.groupBy("topic", "word")
-        .agg(F.expr("sum(1 / length) AS weight"))
-        .groupBy("topic")
-        .agg(F.expr("pow(sum(weight), 2) - sum(weight * weight) AS apart"))
+    themed = F.when(F.col("thematique").isNotNull(), F.col("count").cast("double"))
+    in_main_theme = F.min_by("authorised.euros", F.when(themed.isNotNull(), F.struct(-themed, "thematique")))
+    return by_theme.groupBy("subject").agg(
+        F.sum("n_projects").alias("n_projects"),
+        F.sum("n_rows").alias("n_rows"),
+        add_up("authorised").alias("authorised"),
+        heaviest("thematique").alias("main_theme"),
+        ratio(F.max(themed), F.sum(themed)).alias("main_theme_share"),
+        ratio(F.sum(themed) ** 2, F.sum(themed**2)).alias("theme_spread"),
+        (add_up("authorised")["euros"] - F.coalesce(in_main_theme, F.lit(0))).alias("authorised_elsewhere"),
     )
-    cohesion = (ratio("together", "apart") * texts.count()).alias("cohesion")
-    described = labels.join(together, "topic").join(apart, "topic")
-    return described.select("topic", F.array_join("top_words", " ").alias("top_words"), cohesion)

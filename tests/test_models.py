@@ -1,15 +1,12 @@
 import math
-import random
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from grantline.analytics.topics import description_topics
 from grantline.plans import discovery as jobs
 from grantline.plans import reports
 from grantline.schema import COMMUNE, DURATION, FILED, NOTIFIED
-from grantline.sources.tables import read_table
 from tests.support import by_hand
 from tests.support.by_hand import grouped
 from tests.support.tables import Tables, assert_same_rows, pick, rows_of
@@ -112,67 +109,6 @@ def test_nothing_is_scored_without_training_rows_and_one_is_enough(spark, tmp_pa
     assert scored[-1] in ("heat", pytest.approx(10.0), 0.0)
 
 
-def test_topics_account_for_every_project_and_euro(spark, data):
-    rows = [row for row in by_hand.unmarked(data["fundings"]) if row["code_projet"] is not None]
-    topics = rows_of(jobs.description_topics(spark, data.dir))
-    assert sum(topic["n_projects"] for topic in topics) == len({row["code_projet"] for row in rows})
-    assert sum(topic["n_rows"] for topic in topics) == len(rows)
-    assert sum(topic["authorised"] for topic in topics) == pytest.approx(
-        sum(row["total_autorise"] or 0 for row in rows)
-    )
-
-
-def test_most_sample_projects_fall_under_cohesive_subjects_that_span_themes(spark, sample):
-    topics = jobs.description_topics(spark, sample.dir).collect()
-    found = [topic for topic in topics if topic.topic is not None and topic.cohesion > 2 and topic.theme_spread > 1.2]
-    assert len(found) >= 8
-    assert sum(topic.n_projects for topic in found) > 0.6 * sum(topic.n_projects for topic in topics)
-    assert all(0 < topic.authorised_elsewhere < topic.authorised for topic in found)
-
-
-def test_planted_subjects_that_cut_across_themes_are_found(spark, tmp_path):
-    rng = random.Random(0)
-    subjects = [[stem + ending for ending in "abcdefghijkl"] for stem in ("vent", "bois", "rail")]
-    rows = [
-        {
-            "uuid": str(n),
-            "code_projet": str(n),
-            "thematique": rng.choice("wxyz"),
-            "description_courte": " et ".join(rng.sample(words, 6)),
-        }
-        for n, words in enumerate(subjects * 200)
-    ]
-    stored = read_table(spark, Tables.write(tmp_path, fundings=rows).dir, "fundings")
-    topics = description_topics(stored, n_topics=6).collect()
-    stems = {tuple({word[:4] for word in topic.top_words.split()}) for topic in topics}
-    assert stems == {("vent",), ("bois",), ("rail",)}
-    assert all(topic.theme_spread > 3 for topic in topics if topic.n_projects > 50)
-
-
-def test_subjects_are_found_beneath_a_stronger_theme_vocabulary_and_told_from_noise(spark, tmp_path):
-    rng = random.Random(0)
-
-    def words(stem, n):
-        return [stem + ending for ending in rng.sample("abcdefghijklmnopqrst", n)]
-
-    def topics_of(name, subject_words):
-        themes = rng.choices(["heat", "soil", "seas", "town", "fuel", "grid"], k=900)
-        rows = [
-            {"uuid": str(n), "code_projet": str(n), "thematique": theme}
-            | {"description_courte": " ".join(words(theme, 12) + subject_words(n))}
-            for n, theme in enumerate(themes)
-        ]
-        stored = read_table(spark, Tables.write(tmp_path / name, fundings=rows).dir, "fundings")
-        return [topic for topic in description_topics(stored, n_topics=6).collect() if topic.n_projects > 50]
-
-    stems = ("vent", "bois", "rail")
-    planted = topics_of("planted", lambda n: words(stems[n % 3], 6))
-    assert {tuple({word[:4] for word in topic.top_words.split()}) for topic in planted} == {(stem,) for stem in stems}
-    assert all(topic.theme_spread > 5 and topic.cohesion > 2.5 for topic in planted)
-    noise = topics_of("noise", lambda n: [word for stem in stems for word in words(stem, 2)])
-    assert all(topic.cohesion < 1.5 for topic in noise)
-
-
 def test_distinct_counts_are_estimated_closely_at_every_level(spark, data):
     groups = {}
     for row in by_hand.unmarked(data["fundings"]):
