@@ -1,6 +1,7 @@
 """Message values and headers as column expressions."""
 
-from collections.abc import Iterable
+import secrets
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column
@@ -11,8 +12,14 @@ from grantline.functions.numbers import parse_as, parse_double
 from grantline.functions.reuse import using
 from grantline.schema import FIELD_TYPES, FIELDS, INT, TEXT, layout
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
 # Matches unless +INF, -INF or +Infinity, which only Spark's parser knows, stands outside a string.
-_USUAL_CONSTANTS = r'(?s)^(?:[^"+I]++|"(?:[^"\\]++|\\.)*+"|Infinity|\+(?!I))*+\z'
+_USUAL_CONSTANTS = rf'(?s)^(?:[^"+I]++|{_STRING}|Infinity|\+(?!I))*+\z'
+
+# Names the frame around a message and marks its end. No sender can know it, so no message can imitate the frame.
+_SEAL = f"_{secrets.token_hex(16)}"
+_READING = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_damage", "maxNumLen": str(2**31 - 1)}
 
 
 @cache
@@ -21,14 +28,27 @@ def record_json() -> Column:
     return F.to_json(F.struct(*sorted(FIELDS)), {"ignoreNullFields": "false"})
 
 
-def parse_fields(value: Column, fields: Iterable[str], *, typed: bool = False) -> Column:
-    """These fields of a message as a struct, or null if the message is unreadable.
+def parse_fields(value: Column, fields: Sequence[str], *, typed: bool = False) -> Column:
+    """These fields of a message in a struct, or null if the message is unreadable.
 
     Fields come as text, so a wrong type costs only its own field. If ``typed``, number fields come as
     variants, which remember whether they were sent as ``84``, ``84.0`` or ``"84"``.
     """
-    kinds = {name: VariantType() if typed and FIELD_TYPES[name] != TEXT else TEXT for name in fields}
-    return _only_object(value, layout(**kinds))
+    texts = dict.fromkeys(["_end", *fields], TEXT)
+    numbers = {name: VariantType() for name in fields if typed and FIELD_TYPES[name] != TEXT}
+    at_once = _only_object(value, layout(**texts | numbers))
+    if not numbers:
+        return at_once
+
+    # A variant cannot hold every nested value. Then the numbers are read apart, with nested values moved aside.
+    def with_numbers(as_texts: Column) -> Column:
+        def combined(as_numbers: Column) -> Column:
+            return F.struct(*[(as_numbers if name in numbers else as_texts)[name].alias(name) for name in texts])
+
+        flat = _replace_values(value.cast("string"), r"[{\[]", 'true,"":$2')
+        return F.when(as_texts.isNotNull(), using(F.from_json(flat, layout(**numbers), _READING), combined))
+
+    return F.coalesce(at_once, using(_only_object(value, layout(**texts)), with_numbers))
 
 
 def parse_texts(value: Column) -> Column:
@@ -41,23 +61,30 @@ def parse_keys(value: Column) -> Column:
     return F.array_distinct(F.map_keys(parse_texts(value)))
 
 
+def _replace_values(text: Column, start: str, replacement: str) -> Column:
+    """Replace the ``start`` of each value of a key, which the replacement can refer to as ``$2``."""
+    up_to_value = rf'(?:[^":]++|{_STRING}|:(?!\s*+{start}))*+:\s*+'
+    return F.regexp_replace(text, rf"(?s)\G({up_to_value})({start})", f"$1{replacement}")
+
+
 def _only_object(value: Column, shape: DataType) -> Column:
     """Parse bytes that are the UTF-8 text of exactly one JSON object; anything else gives null.
 
     ``from_json`` ignores whatever follows the first value, and reads on past some syntax errors. The text
-    is therefore parsed inside a frame, which must hold one value, reach its end and report no damage.
+    is therefore parsed inside a frame, which must hold one value, then the seal, and report no damage.
     """
     text = value.cast("string")
     usual = ~(text.contains("INF") | text.contains("+Inf")) | text.rlike(_USUAL_CONSTANTS)
-    framed = F.when(F.is_valid_utf8(text) & usual, F.concat(F.lit('{"_framed":['), text, F.lit('],"_end":""}')))
-    frame = layout(_framed=ArrayType(shape), _end=TEXT, _damage=TEXT)
+    # Read as text, a bare Infinity would have quotes added.
+    spelled = F.when(text.contains("Infinity"), _replace_values(text, "-?Infinity", '"$2"')).otherwise(text)
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), spelled, F.lit(f',{{"_end":"{_SEAL}"}}]}}'))
+    frame = layout(**{_SEAL: ArrayType(shape)}, _damage=TEXT)
 
     def content(found: Column) -> Column:
-        whole = (F.size(found["_framed"]) == 1) & found["_end"].isNotNull() & found["_damage"].isNull()
-        return F.when(whole, found["_framed"][0])
+        whole = (F.get(found[_SEAL], 1)["_end"] == _SEAL) & found["_damage"].isNull()
+        return F.when(whole, found[_SEAL][0])
 
-    options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_damage"}
-    return using(F.from_json(framed, frame, options), content)
+    return using(F.from_json(F.when(F.is_valid_utf8(text) & usual, framed), frame, _READING), content)
 
 
 def strict_number(sent: Column, kind: DataType) -> Column:

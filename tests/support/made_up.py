@@ -192,6 +192,11 @@ ODD_VALUES = [
     b'"total_autorise":123456789012345678901234567890,"total_indus":""}',
     b'{"siret":1234567890123.0,"siren":12345678,"code_epci":"1.2E3"}',
     b'{"siret":-1,"siren":1234567890,"code_epci":1.5}',
+    b'{"acteur":"x"}],"z":[1', b'{"acteur":"x"}],"_end":""} junk', b'{"acteur":"x"},{"_end":""}]}',
+    b'{"acteur":"x","total_autorise":{"a":1,"a":2}}',
+    b'{"volet":[1,"a"],"action":":{","total_indus" : [{"a":1,"a":2}],"code_region":7,"total_autorise":2.5,"_end":1}',
+    b'{"acteur":"x","total_autorise":1%s,"other":1%s}' % (b"0" * 1_100, b"0" * 1_100),
+    b'{"acteur":Infinity,"volet": -Infinity,"action":"\\"Infinity\\"","programme":"a:Infinity","total_indus":Infinity}',
 ]
 
 
