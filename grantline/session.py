@@ -7,15 +7,19 @@ from pyspark.sql import SparkSession
 
 _STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
 
+# The state of deduplication grows with the log, so it is kept on disk instead of in the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 partitions Spark reports shuffle blocks by their mean size, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # The state of deduplication grows with the log, so it is kept on disk instead of in the heap.
-    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_ON_DISK,
     # Noting the Python line behind each column expression triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

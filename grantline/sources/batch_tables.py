@@ -6,7 +6,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from grantline.sources.folders import Folder
+from grantline.sources.folders import Folder, Manifest
 
 _PART = "batches-"
 
@@ -42,17 +42,24 @@ class BatchTable:
         self.folder.create()
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        self._write_once(rows, batch_id, batch_id)
+        if not self._write_once(rows, batch_id, batch_id):
+            # A stateful stream saves its state only by computing the batch, so it must do that again.
+            rows.write.format("noop").mode("append").save()
 
     def read(self) -> DataFrame:
         reader = self.folder.spark.read.schema(self.schema)
         return reader.option("recursiveFileLookup", True).parquet(self.folder.path)
 
-    def _write_once(self, rows: DataFrame, first: int, last: int) -> None:
-        name = f"{_PART}{first}-{last}"
-        if not (self.folder / name).exists():
-            with self.folder.commit(name) as staging:
-                staging.write(rows)
+    def _part(self, first: int, last: int) -> Folder:
+        return self.folder / f"{_PART}{first}-{last}"
+
+    def _write_once(self, rows: DataFrame, first: int, last: int) -> bool:
+        """Write a part unless it is there, and say whether it was written."""
+        if self._part(first, last).exists():
+            return False
+        with self.folder.commit(f"{_PART}{first}-{last}") as staging:
+            staging.write(rows)
+        return True
 
 
 class MergingTable(BatchTable):
@@ -62,7 +69,8 @@ class MergingTable(BatchTable):
     whichever of the rows were merged before, as sums and maxima do.
 
     Every ``fan_in`` batches are merged into one part, every ``fan_in`` of those again, and so on: a
-    reader opens few parts, and a row is rewritten only a logarithmic number of times.
+    reader opens few parts, and a row is rewritten only a logarithmic number of times. A manifest names
+    those parts, so the folder is never listed.
     """
 
     def __init__(
@@ -71,29 +79,29 @@ class MergingTable(BatchTable):
         super().__init__(folder, schema)
         self.merge = merge
         self.fan_in = fan_in
+        self._manifest = Manifest(folder / "_manifest")
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         super().append(self.merge(rows), batch_id)
+        parts = self.live_parts()
+        if parts and parts[-1][1] >= batch_id:
+            return
         span = 1
         while (batch_id + 1) % (span * self.fan_in) == 0:
             span *= self.fan_in
+        first = batch_id + 1 - span
+        older = [part for part in parts if part[0] < first]
         if span > 1:
-            first = batch_id + 1 - span
-            self._write_once(self._merged_from(first), first, batch_id)
+            self._write_once(self._merged([*parts[len(older) :], (batch_id, batch_id)]), first, batch_id)
+        self._manifest.write([*older, (first, batch_id)])
 
     def read(self) -> DataFrame:
-        return self._merged_from(0)
+        return self._merged(self.live_parts())
 
     def live_parts(self) -> list[tuple[int, int]]:
         """First and last batch of each part that readers use. The other parts are contained in these."""
-        parts = (tuple(map(int, name.split("-"))) for name in self.folder.names(_PART))
-        live: list[tuple[int, int]] = []
-        for first, last in sorted(parts, key=lambda part: (part[0], -part[1])):
-            if not live or first > live[-1][1]:
-                live.append((first, last))
-        return live
-
-    def _merged_from(self, batch_id: int) -> DataFrame:
-        parts = [self.folder / f"{_PART}{first}-{last}" for first, last in self.live_parts() if first >= batch_id]
-        rows = self.folder.spark.read.schema(self.schema).parquet(*[part.path for part in parts])
+        return list(map(tuple, self._manifest.read([])))
+
+    def _merged(self, parts: list[tuple[int, int]]) -> DataFrame:
+        rows = self.folder.spark.read.schema(self.schema).parquet(*[self._part(*part).path for part in parts])
         return self.merge(rows) if len(parts) > 1 else rows

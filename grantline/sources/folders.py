@@ -7,10 +7,12 @@ Nothing that was committed is ever overwritten or removed.
 
 from __future__ import annotations
 
+import bisect
+import json
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -67,10 +69,18 @@ class Folder:
         """The greatest number among the entries named ``<prefix><number>``."""
         return max(map(int, self.names(prefix)), default=None)
 
+    def count_numbered(self, prefix: str) -> int:
+        """How many entries ``<prefix>0``, ``<prefix>1``, ... there are, found by a few probes instead of a listing."""
+
+        def is_missing(number: int) -> bool:
+            return not (self / f"{prefix}{number}").exists()
+
+        beyond = next(2**power - 1 for power in range(63) if is_missing(2**power - 1))
+        return bisect.bisect_left(range(beyond), True, (beyond + 1) // 2, key=is_missing)
+
     def claim_number(self) -> int:
         """A number from 0 up that no other caller gets, marked as taken by an empty file here."""
-        highest = self.highest("taken-")
-        number = 0 if highest is None else highest + 1
+        number = self.count_numbered("taken-")
         while True:
             files, marker = (self / f"taken-{number}")._resolve()
             if files.createNewFile(marker):
@@ -118,6 +128,28 @@ class Folder:
         return stored.select(*rows.columns) if partition_by else stored
 
 
+class Manifest:
+    """A small JSON value that is replaced atomically. Reading it costs next to nothing however often it changed."""
+
+    def __init__(self, folder: Folder):
+        self.folder = folder
+
+    def read(self, default=None):
+        """The value that was written last."""
+        n_versions = self.folder.count_numbered(_VERSION)
+        if not n_versions:
+            return default
+        files, path = (self.folder / f"{_VERSION}{n_versions - 1}")._resolve()
+        with closing(files.open(path)) as stream:
+            return json.loads(stream.readAllBytes())
+
+    def write(self, value) -> None:
+        with self.folder.commit(f"{_VERSION}{self.folder.count_numbered(_VERSION)}") as staging:
+            files, path = staging._resolve()
+            with closing(files.create(path)) as stream:
+                stream.write(json.dumps(value).encode())
+
+
 def scratch_folder(spark: SparkSession) -> Folder:
     """An unused path in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
     shared = spark.conf.get(_SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from grantline.operators.evaluation import persisted
 from grantline.operators.messages import readable_records
 from grantline.schema import LONG, TEXT, layout
-from grantline.sources.folders import Folder
+from grantline.sources.folders import Folder, Manifest
 from grantline.sources.tables import small_table
 from grantline.streaming.delivery import CATCH_UP, Delivery, LiveTable, unless_empty
 
@@ -40,17 +40,19 @@ def frequent_actors(
     """
     records = readable_records(log, "acteur").dropna(subset=["acteur"])
     names = records.selectExpr("acteur", "1L AS approx_messages")
+    last_batch = Manifest(folder / "_manifest")
 
     def summary() -> DataFrame:
-        batch_id = folder.highest(_PREFIX)
+        batch_id = last_batch.read()
         if batch_id is None:
             return small_table(folder.spark, [], _SUMMARY)
         return (folder / f"{_PREFIX}{batch_id}").read(_SUMMARY)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        if folder.highest(_PREFIX) != batch_id:
+        if not (folder / f"{_PREFIX}{batch_id}").exists():
             with folder.commit(f"{_PREFIX}{batch_id}") as staging:
                 staging.write(summarise(batch.unionByName(summary()), counters).coalesce(1))
+        last_batch.write(batch_id)
 
     def report() -> DataFrame:
         counts = summary()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from grantline.functions.money import plain_sum
 from grantline.operators.evaluation import persisted
-from grantline.operators.joins import broadcast_if_small, lookup
+from grantline.operators.joins import lookup
 from grantline.operators.log_audit import value_bytes
 from grantline.operators.messages import (
     MESSAGE_ORDER,
@@ -23,9 +23,11 @@ from grantline.operators.messages import (
     with_source_type,
 )
 from grantline.operators.ordered import with_preceding
-from grantline.schema import DURATION, NOTIFIED, PARTICIPATION
+from grantline.operators.slots import in_slot_order, rows_for, with_slot
+from grantline.schema import DOUBLE, DURATION, INT, LONG, NOTIFIED, PARTICIPATION, TEXT, TIME, layout
+from grantline.session import STATE_ON_DISK, setting
 from grantline.sources.batch_tables import BatchTable, MergingTable
-from grantline.sources.folders import Folder, materialise
+from grantline.sources.folders import Folder, Scratch
 from grantline.streaming.delivery import CATCH_UP, Delivery, LiveTable, unless_empty
 
 # The producer's pause between two polls.
@@ -35,6 +37,17 @@ _CURRENT_FIELDS = (
     "thematique", "libelle_region", NOTIFIED, DURATION, "total_autorise", "total_contractualise", "total_indus",
 )
 _RESEND_LANES = 256
+_REVISIONS = layout(
+    msg_partition=INT,
+    msg_offset=LONG,
+    msg_time=TIME,
+    code_projet=TEXT,
+    acteur=TEXT,
+    old_total=DOUBLE,
+    new_total=DOUBLE,
+    revision_no=LONG,
+    as_of_batch=LONG,
+)
 
 
 def _merged_by(*keys: str, **folds: Callable[[str], Column]) -> Callable[[DataFrame], DataFrame]:
@@ -109,7 +122,7 @@ def publish_bursts(log: DataFrame, folder: Folder, delivery: Delivery = CATCH_UP
 
 
 def first_sightings(log: DataFrame, folder: Folder, delivery: Delivery = CATCH_UP) -> LiveTable:
-    """Each distinct message value, appended when it is first seen. The state holds only digests.
+    """Each distinct message value, appended when it is first seen. The state holds only digests, on disk.
 
     Streaming deduplication does not combine before its shuffle. A first stage therefore thins the copies
     of a value out in many lanes, so that one that floods the log does not flood a task.
@@ -121,7 +134,8 @@ def first_sightings(log: DataFrame, folder: Folder, delivery: Delivery = CATCH_U
     in_lanes = rows.withColumn("lane", F.pmod(F.hash(*POSITION), F.lit(_RESEND_LANES)))
     firsts = in_lanes.dropDuplicates(["value_digest", "lane"]).drop("lane").dropDuplicates(["value_digest"])
     table = BatchTable(folder, firsts.schema)
-    return LiveTable(delivery.start(firsts, table.append, table.checkpoint), table.read)
+    with setting(log.sparkSession, STATE_ON_DISK):
+        return LiveTable(delivery.start(firsts, table.append, table.checkpoint), table.read)
 
 
 def latest_records(log: DataFrame, folder: Folder, delivery: Delivery = CATCH_UP) -> LiveTable:
@@ -135,25 +149,46 @@ def latest_records(log: DataFrame, folder: Folder, delivery: Delivery = CATCH_UP
 def amount_revisions(log: DataFrame, folder: Folder, delivery: Delivery = CATCH_UP) -> LiveTable:
     """Each change of a participation's authorised amount, numbered in the order of the messages.
 
-    A late message can add, alter or renumber any later revision. The stream therefore appends only what
-    cannot change, the amounts seen, and the revisions are derived from those on reading.
+    A late message can add, alter or renumber any later revision. The stream therefore keeps the amounts seen,
+    and a micro-batch replaces the stored revisions of just those participations that it has a message for.
     """
     needed = (*PARTICIPATION, "total_autorise")
     amounts = readable_records(log, *needed).dropna(subset=list(needed)).select(*POSITION, "msg_time", *needed)
-    table = BatchTable(folder, amounts.schema)
+    amounts = with_slot(amounts, PARTICIPATION)
+
+    def newest(rows: DataFrame) -> DataFrame:
+        last_batches = rows.groupBy(*PARTICIPATION).agg(F.max("as_of_batch").alias("as_of_batch"))
+        return lookup(rows, last_batches, last_batches.columns, "left_semi")
 
-    def revisions() -> DataFrame:
-        ordered = with_preceding(table.read(), PARTICIPATION, MESSAGE_ORDER, latest=["total_autorise"])
-        renamed = ordered.withColumnsRenamed({"previous_total_autorise": "old_total", "total_autorise": "new_total"})
-        columns = (*POSITION, "msg_time", *PARTICIPATION, "old_total", "new_total")
-        changes = materialise(renamed.where("old_total != new_total").select(*columns))
-        return with_preceding(changes, PARTICIPATION, MESSAGE_ORDER).selectExpr(*columns, "n_before + 1 AS revision_no")
+    history = MergingTable(folder / "amounts", amounts.schema, in_slot_order)
+    revisions = MergingTable(folder, _REVISIONS, newest)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with persisted(batch), Scratch() as scratch:
+            history.append(batch, batch_id)
+            touched = scratch.store(rows_for(history.read(), batch, PARTICIPATION))
+            ordered = with_preceding(touched, PARTICIPATION, MESSAGE_ORDER, latest=["total_autorise"])
+            renamed = ordered.withColumnsRenamed({"previous_total_autorise": "old_total", "total_autorise": "new_total"})
+            changes = scratch.store(renamed.where("old_total != new_total").drop("n_before"))
+            numbers = {"revision_no": F.col("n_before") + 1, "as_of_batch": F.lit(batch_id).cast("bigint")}
+            numbered = with_preceding(changes, PARTICIPATION, MESSAGE_ORDER).withColumns(numbers)
+            revisions.append(numbered.select(*_REVISIONS.names), batch_id)
 
-    return LiveTable(delivery.start(amounts, unless_empty(table.append), table.checkpoint), revisions)
+    query = delivery.start(amounts, unless_empty(store), revisions.checkpoint)
+    return LiveTable(query, lambda: revisions.read().drop("as_of_batch"))
 
 
 def new_projects(log: DataFrame, stored: DataFrame, folder: Folder, delivery: Delivery = CATCH_UP) -> LiveTable:
-    """The projects that the log names and the stored table lacks, with their actors and largest amount."""
+    """The projects that the log names and the stored table lacks, with their actors and largest amount.
+
+    The stored table is read once, when the folder is first used; later batches and restarts look its codes up.
+    """
+    codes = with_slot(stored.select("code_projet").distinct(), ["code_projet"])
+    if not (folder / "stored_codes").exists():
+        with folder.commit("stored_codes") as staging:
+            staging.write(in_slot_order(codes))
+    codes = (folder / "stored_codes").read(codes.schema)
+
     records = readable_records(log, *PARTICIPATION, "total_autorise").dropna(subset=["code_projet"])
     rows = records.select(
         *PARTICIPATION, F.col("msg_time").alias("first_time"), _one(), F.col("total_autorise").alias("max_authorised")
@@ -163,9 +198,7 @@ def new_projects(log: DataFrame, stored: DataFrame, folder: Folder, delivery: De
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with persisted(merge(batch)) as mentioned:
-            # A small batch filters the stored codes where they lie; they are not shuffled on every trigger.
-            codes = broadcast_if_small(mentioned.select("code_projet").distinct())
-            known = lookup(stored.select("code_projet"), codes, ["code_projet"], "left_semi").distinct()
+            known = rows_for(codes, with_slot(mentioned, ["code_projet"]), ["code_projet"])
             table.append(lookup(mentioned, known, ["code_projet"], "left_anti"), batch_id)
 
     def projects() -> DataFrame:

@@ -9,7 +9,7 @@ from grantline.schema import LONG, layout
 from grantline.sources import log as logs
 from grantline.sources.batch_tables import MergingTable
 from grantline.sources.catalog import CatalogTable
-from grantline.sources.folders import materialise
+from grantline.sources.folders import Folder, Manifest, Scratch, materialise
 from grantline.sources.tables import read_table
 from tests.support.tables import assert_same_rows
 
@@ -30,7 +30,25 @@ def test_lineage_is_cut_in_the_folder_that_the_cluster_names(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
-def test_merged_parts_stand_in_for_their_batches_and_repeats_change_nothing(spark, folder):
+def test_scratch_tables_go_when_they_are_released_and_no_others(spark, folder):
+    published = folder.publish(spark.range(3))
+    with Scratch() as scratch:
+        early, late = scratch.store(published), scratch.store(published)
+        files = [Folder(spark, table.inputFiles()[0]) for table in (published, early, late)]
+        scratch.release(early, published)
+        assert [file.exists() for file in files] == [True, False, True]
+    assert [file.exists() for file in files] == [True, False, False]
+
+
+def test_a_manifest_gives_its_last_value(folder):
+    assert Manifest(folder).read("nothing") == "nothing"
+    for number in range(20):
+        Manifest(folder).write([number, "é"])
+        assert Manifest(folder).read() == [number, "é"]
+
+
+def test_merged_parts_stand_in_for_their_batches_and_repeats_change_nothing(spark, folder, monkeypatch):
+    monkeypatch.setattr(Folder, "names", lambda *_: pytest.fail("the folder was listed"))
     table = MergingTable(folder, COUNTS, lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), fan_in=2)
     for batch_id in (0, 1, 1, 2, 3, 3, 4):
         table.append(spark.range(4).selectExpr("id % 2 AS key", "1L AS n"), batch_id)
