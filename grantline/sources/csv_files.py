@@ -1,14 +1,19 @@
 """Cutting CSV files of any size into lines, in parallel, although quoted cells may hold line breaks.
 
 Spark reads such a file in a single task, because the middle of a file does not show whether it lies
-inside quotes. Here every split is worked out for both cases. One row per split then settles which case
-holds for each.
+inside quotes. Here the task that reads a split works it out for both cases. One row per split then settles which
+case holds for each. Only those rows, and the pieces of lines that have breaks in them, are shuffled.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grantline.functions.csv import ends_in_quotes
+from grantline.operators.joins import broadcast_if_small
 from grantline.sources.folders import materialise
 
 _LINES_PER_FILE = 2**40
@@ -16,6 +21,10 @@ _SPLIT = ["file", "split"]
 
 # Whether a stretch of text ends inside quotes, if it starts outside of them and if it starts inside.
 _CASES = ("from_outside", "from_inside")
+_PIECES = (
+    "file string, split long, place long, piece binary, from_outside boolean, from_inside boolean, "
+    "ends_from_outside long, ends_from_inside long, follows_from_outside boolean, follows_from_inside boolean"
+)
 
 
 class CutOffFile(ValueError):
@@ -27,30 +36,13 @@ def read_lines(spark: SparkSession, path: str, separator: str = ",") -> DataFram
 
     Numbers rise through the files in the order of their names, with gaps between files.
     """
-    text = F.col("value")
-    pieces = materialise(
-        spark.read.text(path, lineSep="\n").select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("place"),
-            text.alias("line_text"),
-            ends_in_quotes(text, separator).alias("from_outside"),
-            ends_in_quotes(F.concat(F.lit('"'), text), separator).alias("from_inside"),
-        )
-    )
-    in_split = Window.partitionBy(*_SPLIT).orderBy("place")
-    chained = _chained(pieces, in_split)
-    numbered = (
-        chained.join(_split_starts(chained), _SPLIT)
-        .withColumn("goes_on", F.expr("if(starts_inside, from_inside, from_outside)"))
-        .withColumn("n_ends", F.count_if(~F.col("goes_on")).over(in_split))
-        .select(
-            "split",
-            "place",
-            "line_text",
-            F.expr("first_line_no + n_ends - int(NOT goes_on)").alias("line_no"),
-            (F.col("goes_on") | F.coalesce(F.lag("goes_on").over(in_split), "starts_inside")).alias("is_part"),
-        )
+    pieces = materialise(_pieces(spark, path, separator))
+    numbered = pieces.join(broadcast_if_small(_split_starts(pieces)), _SPLIT).selectExpr(
+        "split",
+        "place",
+        "string(piece) AS line_text",
+        "first_line_no + if(starts_inside, ends_from_inside, ends_from_outside) AS line_no",
+        "if(starts_inside, from_inside OR follows_from_inside, from_outside OR follows_from_outside) AS is_part",
     )
     parts = F.sort_array(F.collect_list(F.struct("split", "place", "line_text")))["line_text"]
     rejoined = numbered.where("is_part").groupBy("line_no").agg(F.array_join(parts, "\n").alias("line_text"))
@@ -61,35 +53,68 @@ def read_lines(spark: SparkSession, path: str, separator: str = ",") -> DataFram
     )
 
 
-def _chained(stretches: DataFrame, order: WindowSpec) -> DataFrame:
-    """Turn each stretch's ``_CASES`` into those of everything up to and including it.
+def _pieces(spark: SparkSession, path: str, separator: str) -> DataFrame:
+    """The text between each two line breaks, and its situation in both cases of how its split starts.
 
-    A stretch either ends the same way in both cases, which fixes the state, or keeps it, or flips it.
+    ``<case>`` says whether it ends inside quotes, ``follows_<case>`` whether the piece before it does, and
+    ``ends_<case>`` how many lines end in the split before it.
     """
-    outside, inside, flipped = map(F.col, (*_CASES, "flipped"))
-    counted = stretches.withColumn("flipped", F.count_if(outside & ~inside).over(order) % 2 == 1)
-    fixed = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True).over(order)
-    states = {case: F.coalesce(fixed, F.lit(start)) != flipped for case, start in zip(_CASES, (False, True))}
-    return counted.withColumns(states).drop("flipped")
+
+    # Defined here, the function travels to the executors by value, and they need not have this package.
+    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, carried = None, {}
+        for batch in batches:
+            files, splits = batch["file"].dictionary_encode().indices.to_numpy(), batch["split"].to_numpy()
+            cuts = (np.flatnonzero(np.diff(files) | np.diff(splits)) + 1).tolist()
+            for part in (batch[start:end] for start, end in zip([0, *cuts], [*cuts, len(batch)])):
+                if (split := (part["file"][0], part["split"][0])) != current:
+                    current, carried = split, dict(zip(_CASES, [(False, 0), (True, 0)]))
+                # A piece either ends the same way in both cases, which fixes the state, or keeps it, or flips it.
+                outside, inside = (part[case].to_numpy(zero_copy_only=False) for case in _CASES)
+                flipped = np.logical_xor.accumulate(outside & ~inside)
+                last_fix = np.maximum.accumulate(np.where(outside == inside, np.arange(len(part)), -1))
+                columns = dict(zip(part.column_names, part.columns))
+                for case, (was_open, n_ends) in list(carried.items()):
+                    is_open = np.append(outside ^ flipped, was_open)[last_fix] ^ flipped
+                    ends = np.cumsum(np.append(n_ends, ~is_open))
+                    follows = np.append(was_open, is_open[:-1])
+                    columns |= {case: is_open, f"ends_{case}": ends[:-1], f"follows_{case}": follows}
+                    carried[case] = is_open[-1], ends[-1]
+                yield pa.record_batch(columns).select(_PIECES.split()[::2])
+
+    text = F.col("value")
+    scanned = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        text.cast("binary").alias("piece"),
+        ends_in_quotes(text, separator).alias("from_outside"),
+        ends_in_quotes(F.concat(F.lit('"'), text), separator).alias("from_inside"),
+    )
+    return scanned.mapInArrow(chain, _PIECES)
 
 
-def _split_starts(chained: DataFrame) -> DataFrame:
+def _split_starts(pieces: DataFrame) -> DataFrame:
     """For each split whether it ``starts_inside`` quotes, and the ``first_line_no`` in it."""
-    splits = chained.groupBy(*_SPLIT).agg(
+    splits = pieces.groupBy(*_SPLIT).agg(
         *[F.max_by(case, "place").alias(case) for case in _CASES],
-        *[F.count_if(~F.col(case)).alias(f"ends_{case}") for case in _CASES],
+        *[F.count_if(~F.col(case)).alias(f"n_ends_{case}") for case in _CASES],
     )
+    # Splits are chained as the pieces within one are.
     in_file = Window.partitionBy("file").orderBy("split")
-    n_ends = F.expr("if(starts_inside, ends_from_inside, ends_from_outside)")
-    file_start = (F.dense_rank().over(Window.orderBy("file")) - 1) * _LINES_PER_FILE
+    outside, inside, flipped = map(F.col, (*_CASES, "flipped"))
+    fixed = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True).over(in_file)
+    n_ends = F.expr("if(starts_inside, n_ends_from_inside, n_ends_from_outside)")
+    file_start = (F.dense_rank().over(Window.orderBy("file")).cast("bigint") - 1) * _LINES_PER_FILE
     starts = materialise(
-        _chained(splits, in_file)
-        .withColumn("starts_inside", F.lag("from_outside", default=False).over(in_file))
+        splits.withColumn("flipped", F.count_if(outside & ~inside).over(in_file) % 2 == 1)
+        .withColumn("ends_inside", F.coalesce(fixed, F.lit(False)) != flipped)
+        .withColumn("starts_inside", F.lag("ends_inside", default=False).over(in_file))
         .select(
             *_SPLIT,
             "starts_inside",
             (file_start + F.sum(n_ends).over(in_file) - n_ends).alias("first_line_no"),
-            (F.col("from_outside") & F.lead("split").over(in_file).isNull()).alias("cut_off"),
+            (F.col("ends_inside") & F.lead("split").over(in_file).isNull()).alias("cut_off"),
         )
     )
     if cut_off := starts.where("cut_off").first():

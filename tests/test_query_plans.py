@@ -1,10 +1,12 @@
 import re
+from pathlib import Path
 
 import pytest
 
-from grantline.operators import messages
+from grantline.operators import messages, quality
 from grantline.plans import reports, snapshots
 from grantline.plans.registry import all_jobs
+from grantline.sources.csv_files import read_lines
 from grantline.sources.tables import read_table
 
 
@@ -32,6 +34,24 @@ def test_a_message_is_parsed_once_however_many_fields_are_tested(spark, odd, pla
     assert plan_of(records.where("acteur != '' AND total_autorise > 0")).count("from_json") == 1
 
 
+def test_dropping_replays_neither_sorts_nor_shuffles_the_rows(spark, odd, plan_of):
+    plan = plan_of(quality.drop_replays(read_table(spark, odd.dir, "fundings")))
+    assert not re.search("Sort|hashpartitioning", plan)
+
+
+def test_cutting_a_file_shuffles_only_the_pieces_of_lines_with_breaks(spark, tmp_path, plan_of):
+    (tmp_path / "list.csv").write_text('acteur\n"A\nB"\n')
+    assert re.findall(r"hashpartitioning\((\w+)", plan_of(read_lines(spark, str(tmp_path)))) == ["line_no"]
+
+
+@pytest.mark.parametrize("name", ["actor_influence", "partner_communities", "description_topics"])
+def test_a_loop_leaves_no_table_of_its_steps_behind(spark, odd, name):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("grantline-*"))
+    all_jobs()[name](spark, odd.dir)
+    assert len(set(shared.glob("grantline-*")) - before) <= 2
+
+
 @pytest.mark.parametrize(
     "name",
     ["funding_within_radius", "actor_name_matches", "repeat_partners", "interregional_links", "region_specialisation"],
