@@ -20,6 +20,7 @@ from grantline.sources.folders import Folder
 from grantline.sources.log import open_log, wait_until_reachable
 from grantline.streaming import consumer, producer
 from grantline.streaming.delivery import CATCH_UP, SERVICE
+from grantline.streaming.file_producer import publish_large_file
 
 _DECODERS = {"strict": messages.decode_strictly, "lenient": messages.decode_leniently}
 
@@ -40,6 +41,12 @@ def produce(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"{producer.ingest(spark, args.data, args.log, args.state, args.mode, args.delivery)} messages sent")
 
 
+def produce_file(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish one semicolon file of any size to the log, without landing it first."""
+    report = publish_large_file(args.path, open_log(spark, args.log), Folder(spark, args.report))
+    print(f"{report.n_sent} messages sent, {report.defects.count()} defects found")
+
+
 def consume(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the log's messages in the table."""
     log, table = open_log(spark, args.log), _stored_table(spark, args)
@@ -102,6 +109,11 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--state", required=True, help="where the producer keeps its progress and saved snapshot")
     options.add_argument("--mode", choices=producer.MODES, default=messages.REALTIME)
 
+    options = command(produce_file)
+    options.add_argument("path", help="the file")
+    options.add_argument("--log", required=True, help="a folder, or kafka://host:port/topic")
+    options.add_argument("--report", required=True, help="where the defects of a rejected file are listed")
+
     options = command(consume, log, table)
     options.add_argument("--typing", choices=_DECODERS, default="lenient", help='strict drops "84" and 84.0 as ints')
 

@@ -1,5 +1,7 @@
 """Reading delivered flat files: semicolon CSV, each with a header of its own."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,10 +80,10 @@ def defects(judged: DataFrame) -> DataFrame:
     )
 
 
-def clean_records(judged: DataFrame) -> DataFrame:
+def clean_records(judged: DataFrame, keep: Sequence[str] = RECORD_KEY) -> DataFrame:
     """Of judged files, the typed records: headings normalised, short lines padded, over-long ones skipped."""
     lines = _data_lines(computed_once(_blocks(judged.where("defect IS NULL")), "positions", field_positions()))
-    return typed_records(lines.where("size(cells) <= size(headings)"), RECORD_KEY)
+    return typed_records(lines.where("size(cells) <= size(headings)"), keep)
 
 
 def lines_as_json(judged: DataFrame) -> DataFrame:
@@ -93,6 +95,21 @@ def lines_as_json(judged: DataFrame) -> DataFrame:
     return lines.select(*DELIVERY, "record_no", F.to_json(cells).alias("json"))
 
 
+def line_defects(body: DataFrame, headings: Sequence[str]) -> DataFrame:
+    """Like ``defects``, for the ready-cut data lines of one file. ``record_no`` is their ``line_no``."""
+    lines = computed_once(body, "cells", split_cells(F.col("line_text"), SEPARATOR))
+    defect = F.when(F.col("cells").isNull(), "broken").when(F.size("cells") > len(headings), "over_long")
+    judged = lines.withColumns({"record_no": F.col("line_no"), "defect": defect})
+    return judged.where("defect IS NOT NULL").select(*FILE_DEFECTS.names)
+
+
+def body_as_json(body: DataFrame, headings: Sequence[str]) -> DataFrame:
+    """Like ``lines_as_json``, for the ready-cut data lines of one file."""
+    positions = {heading: place for place, heading in enumerate(headings, start=1)}
+    cells = F.map_from_arrays(F.lit(list(positions)), cells_at(F.col("cells"), F.lit(list(positions.values()))))
+    return computed_once(body, "cells", split_cells(F.col("line_text"), SEPARATOR)).withColumn("json", F.to_json(cells))
+
+
 def _blocks(judged: DataFrame) -> DataFrame:
     """Deal the files' lines out in blocks, so that a huge file is parsed by many tasks."""
     starts = F.sequence(F.lit(0), F.size("body"), F.lit(_LINES_PER_BLOCK))

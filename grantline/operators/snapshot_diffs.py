@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from grantline.operators.joins import fits_broadcast, lookup
 from grantline.operators.snapshots import LINE_KEY, fingerprinted_records, newest_poll_ids, of_polls, poll_headings
 from grantline.schema import LONG, TEXT, layout
+from grantline.sources.batch_tables import BatchTable
+from grantline.sources.folders import scratch_folder
 from grantline.sources.tables import small_table
 
 POLLS_PER_STEP = 32
@@ -61,9 +63,10 @@ def decide_polls(prints: DataFrame, step: Sequence[Row], saved_poll_id: int | No
     ``prints`` holds poll_id and fingerprint of the records of the step and of the saved snapshot. What a
     poll is compared with depends on the polls before it. Instead of one job per poll, a single job
     counts each poll's new records against every possible predecessor, and the sequence is then read off
-    that small table.
+    that small table. A poll that is no newer than the saved snapshot is ``late``, and is compared with nothing.
     """
-    candidates = [poll.poll_id for poll in step if poll.good]
+    late = {poll.poll_id for poll in step if saved_poll_id is not None and poll.poll_id <= saved_poll_id}
+    candidates = [poll.poll_id for poll in step if poll.good and poll.poll_id not in late]
     if saved_poll_id is not None:
         candidates.insert(0, saved_poll_id)
     tallies = _tally_new_records(prints, candidates) if candidates else {}
@@ -76,7 +79,7 @@ def decide_polls(prints: DataFrame, step: Sequence[Row], saved_poll_id: int | No
             n_sent = tally.n_new[candidates.index(compared_with)]
         if n_sent:
             saved_poll_id = poll.poll_id
-        outcome = "sent" if n_sent else "nothing_new" if poll.good else "failed"
+        outcome = "sent" if n_sent else "late" if poll.poll_id in late else "nothing_new" if poll.good else "failed"
         n_saved = 0 if saved_poll_id is None else tallies[saved_poll_id].n_distinct
         outcomes.append(PollOutcome(poll.poll_id, outcome, n_records, n_sent, compared_with, saved_poll_id, n_saved))
     return outcomes
@@ -119,13 +122,15 @@ def new_lines(lines: DataFrame, prints: DataFrame, outcomes: Sequence[PollOutcom
 def poll_accounts(polls: DataFrame, lines: DataFrame, polls_per_step: int = POLLS_PER_STEP) -> DataFrame:
     """For every poll: lines fetched, records read and sent, and the saved snapshot after it."""
     prints = fingerprinted_records(polls, lines)
-    outcomes: list[PollOutcome] = []
-    for step in poll_steps(polls, polls_per_step):
-        saved_poll_id = outcomes[-1].saved_poll_id if outcomes else None
+    table, saved_poll_id = BatchTable(scratch_folder(polls.sparkSession), OUTCOMES), None
+    table.create()
+    for number, step in enumerate(poll_steps(polls, polls_per_step)):
         involved = [poll.poll_id for poll in step] + ([] if saved_poll_id is None else [saved_poll_id])
-        outcomes += decide_polls(of_polls(prints, involved), step, saved_poll_id)
+        outcomes = decide_polls(of_polls(prints, involved), step, saved_poll_id)
+        table.append(outcome_table(polls.sparkSession, outcomes).coalesce(1), number)
+        saved_poll_id = outcomes[-1].saved_poll_id
 
-    decided = outcome_table(polls.sparkSession, outcomes)
+    decided = table.read()
     accounts = decided.join(lines.groupBy("poll_id").count(), "poll_id", "left")
     n_lines = F.coalesce("count", F.lit(0)).alias("n_lines")
     return accounts.select("poll_id", "outcome", n_lines, "n_records", "n_sent", "saved_poll_id", "n_saved")

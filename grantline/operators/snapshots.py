@@ -82,9 +82,9 @@ def read_records(polls: DataFrame, lines: DataFrame, keep: Sequence[str] = LINE_
     return typed_records(_kept_lines(polls, lines), keep)
 
 
-def fingerprinted_records(polls: DataFrame, lines: DataFrame) -> DataFrame:
+def fingerprinted_records(polls: DataFrame, lines: DataFrame, keep: Sequence[str] = LINE_KEY) -> DataFrame:
     """The records with a binary ``fingerprint`` of their typed fields, which no layout or spelling affects."""
-    return computed_once(read_records(polls, lines), "fingerprint", F.unhex(fingerprint()))
+    return computed_once(read_records(polls, lines, keep), "fingerprint", F.unhex(fingerprint()))
 
 
 def bad_lines(polls: DataFrame, lines: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from grantline.sources.folders import output_folder
 from grantline.sources.log import FileLog
 from grantline.sources.tables import read_table, stream_table
 from grantline.streaming.consumer import CONSUMED, consume_log, consume_validated, load_flat_files
-from grantline.streaming.producer import MODES, ingest, publish_files, republish_table
+from grantline.streaming.producer import MODES, ingest, republish_table
 
 logger = logging.getLogger(__name__)
 
@@ -35,7 +35,7 @@ def flat_file_publish(spark: SparkSession, data_dir: str, output_dir: str | None
     """Publish every line of the sound flat files as written; one row per cell of each message."""
     home = output_folder(spark, output_dir)
     log = FileLog(home / "log")
-    publish_files(read_table(spark, data_dir, "flat_files"), log, home / "rejected_files")
+    ingest(spark, data_dir, log.folder.path, (home / "state").path, messages.BATCH)
     origin = [header(name, "bigint") for name in flat_files.RECORD_KEY]
     sent = log.read().select(*origin, header("source_type"), "msg_value")
     cells = F.explode(F.from_json(F.col("msg_value").cast("string"), "map<string, string>"))

@@ -50,16 +50,24 @@ def _write_body(lines: DataFrame, folder: Folder) -> str | None:
     return seen.get["one"]
 
 
-def land_flat_files(spark: SparkSession, path: str, data_dir: str) -> int:
-    """Add the files at a path to ``flat_files``, except those it has by name and time; return how many."""
-    table = table_folder(spark, data_dir, "flat_files")
-    table.create()
-    delivered = spark.read.load(path, format="binaryFile").select(
+def deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """The files at a path as rows of ``flat_files``. A file is read only if its ``file_text`` is used."""
+    return spark.read.load(path, format="binaryFile").select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
         F.col("path").alias("file_name"),
         in_utc(F.col("modificationTime")).alias("received_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
     )
-    new = delivered.join(read_table(spark, data_dir, "flat_files"), ["file_name", "received_at"], "left_anti")
+
+
+def land_flat_files(spark: SparkSession, path: str, data_dir: str) -> int:
+    """Add the files at a path to ``flat_files``, except those it has by name and time; return how many.
+
+    Each file becomes one value, which a task must hold. ``publish_large_file`` takes a file of any size.
+    """
+    table = table_folder(spark, data_dir, "flat_files")
+    table.create()
+    known = read_table(spark, data_dir, "flat_files")
+    new = deliveries(spark, path).join(known, ["file_name", "received_at"], "left_anti")
     with table.commit(f"delivery-{(table.highest('delivery-') or 0) + 1}") as staging:
         return write_counted(new, staging.write)

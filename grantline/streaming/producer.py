@@ -3,7 +3,6 @@
 import logging
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,6 @@ from grantline.functions.dates import in_utc
 from grantline.functions.identity import derived_uuid
 from grantline.functions.json import record_json
 from grantline.functions.markers import without_markers
-from grantline.operators import flat_files
 from grantline.operators.evaluation import persisted, spread
 from grantline.operators.messages import BATCH, REALTIME, encode
 from grantline.operators.snapshot_diffs import (
@@ -32,10 +30,12 @@ from grantline.sources.folders import Folder
 from grantline.sources.log import MessageLog, open_log
 from grantline.sources.tables import read_table, stream_table
 from grantline.streaming.delivery import CATCH_UP, Delivery
+from grantline.streaming.file_producer import FileProducer
 
 logger = logging.getLogger(__name__)
 
 MODES = (REALTIME, BATCH)
+_ORIGIN = (*LINE_KEY, "fetched_at")
 
 
 class SavedSnapshot:
@@ -66,7 +66,8 @@ class SnapshotProducer:
     The ``polls`` table is read as a stream. A poll's row announces that its lines are complete, so it
     must be written after them. Messages are published before the snapshot is saved: a crash in between
     repeats the same append under the same name instead of losing its records. ``reports`` keeps one row
-    per poll with the number of records it sent.
+    per poll with the number of records it sent. A poll older than the saved snapshot is ``late``: the list has
+    moved on since, so it sends nothing.
     """
 
     def __init__(self, data_dir: str, log: MessageLog, saved: SavedSnapshot, polls_per_step: int = POLLS_PER_STEP):
@@ -96,17 +97,22 @@ class SnapshotProducer:
     def _publish_step(self, polls: DataFrame, step: Sequence[Row]) -> list[PollOutcome]:
         saved_id = self.saved.poll_id()
         pending = [poll for poll in step if saved_id is None or poll.poll_id > saved_id]
-        if len(pending) < len(step):
-            logger.warning("polls up to %d are skipped: they were handled before, or came too late", saved_id)
         all_lines = read_table(polls.sparkSession, self.data_dir, "snapshot_lines")
-        lines = spread(of_polls(all_lines, [poll.poll_id for poll in pending if poll.good]))
-        with persisted(fingerprinted_records(polls, lines).select(*LINE_KEY, "fingerprint")) as prints:
+        good_ids = [poll.poll_id for poll in pending if poll.good]
+        lines = spread(of_polls(all_lines, good_ids))
+        # The very first poll sends all it has, so its messages are made while it is parsed anyway.
+        opening = good_ids[:1] if saved_id is None else []
+        json = F.when(F.col("poll_id").isin(opening), record_json()).alias("json")
+        with persisted(fingerprinted_records(polls, lines, _ORIGIN).select(*_ORIGIN, "fingerprint", json)) as parsed:
+            prints = parsed.select(*LINE_KEY, "fingerprint")
             if saved_id is not None:
                 prints = prints.unionByName(self.saved.read(saved_id), allowMissingColumns=True)
-            outcomes = decide_polls(prints, pending, saved_id)
+            outcomes = decide_polls(prints, step, saved_id)
             sending = [outcome.poll_id for outcome in outcomes if outcome.n_sent]
             if sending:
-                records = read_records(polls, new_lines(lines, prints, outcomes), keep=(*LINE_KEY, "fetched_at"))
+                later = new_lines(lines, prints, [outcome for outcome in outcomes if outcome.poll_id not in opening])
+                records = read_records(polls, later, _ORIGIN).select(*_ORIGIN, record_json().alias("json"))
+                records = records.unionByName(of_polls(parsed, opening).drop("fingerprint"))
                 self.n_sent += self.log.append(f"polls-{sending[0]}-{sending[-1]}", _poll_messages(records))
             self.reports.append(outcome_table(self.spark, outcomes).coalesce(1), step[0].poll_id)
             if sending:
@@ -115,34 +121,8 @@ class SnapshotProducer:
 
 
 def _poll_messages(records: DataFrame) -> DataFrame:
-    key = derived_uuid(*LINE_KEY, "fetched_at")
-    return encode(records, value=record_json(), key=key, time=F.col("fetched_at"), source_type=REALTIME, trace=LINE_KEY)
-
-
-@dataclass(frozen=True)
-class FileReport:
-    """How many lines were sent, and the defects for which files were held back."""
-
-    n_sent: int
-    defects: DataFrame
-
-
-def publish_files(files: DataFrame, log: MessageLog, report: Folder) -> FileReport:
-    """Send every line of the sound flat files as it is written; a file with any defect sends nothing."""
-    log.check_reachable()
-    judged = flat_files.judge_files(spread(files))
-    defects = report.publish(flat_files.defects(judged))
-    messages = encode(
-        flat_files.lines_as_json(judged),
-        value=F.col("json"),
-        key=derived_uuid(*flat_files.DELIVERY, "record_no"),
-        time=F.col("received_at"),
-        source_type=BATCH,
-        trace=flat_files.RECORD_KEY,
-    )
-    n_sent = log.append(f"files-{uuid.uuid4().hex}", messages)
-    logger.info("flat files: %d lines sent; absent and rejected files are listed in %s", n_sent, report.path)
-    return FileReport(n_sent, defects)
+    key, time = derived_uuid(*_ORIGIN), F.col("fetched_at")
+    return encode(records, value=F.col("json"), key=key, time=time, source_type=REALTIME, trace=LINE_KEY)
 
 
 def republish_table(stored: DataFrame, log: MessageLog) -> int:
@@ -168,5 +148,5 @@ def ingest(
         raise ValueError(f"unknown ingestion mode {mode!r}: use one of {', '.join(MODES)}")
     log, state = open_log(spark, log_location), Folder(spark, state_dir)
     if mode == BATCH:
-        return publish_files(read_table(spark, data_dir, "flat_files"), log, state / "rejected_files").n_sent
+        return FileProducer(log, state / "files").run(stream_table(spark, data_dir, "flat_files"), delivery).n_sent
     return SnapshotProducer(data_dir, log, SavedSnapshot(state)).run(delivery)

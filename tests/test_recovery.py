@@ -107,6 +107,17 @@ def test_a_restored_record_is_sent_again_only_if_the_snapshot_moved_meanwhile(fo
     assert len((folder / "log").names("polls-")) == 4
 
 
+def test_a_poll_that_arrives_after_a_newer_one_is_reported_as_late(folder, tmp_path):
+    tables = Tables.write(tmp_path / "in")
+    producer = SnapshotProducer(tables.dir, FileLog(folder / "log"), SavedSnapshot(folder / "state"))
+    for poll_id in (5, 4):
+        tables.add("snapshot_lines", made_up.lines_of(poll_id, [f"P{poll_id}"]))
+        tables.add("polls", [made_up.poll(poll_id, "code_projet")])
+        producer.run()
+    reports = producer.reports.read().select("poll_id", "outcome", "n_sent", "saved_poll_id")
+    assert sorted(reports.collect()) == [(4, "late", 0, 5), (5, "sent", 1, 5)]
+
+
 def test_keyed_writes_survive_retries_and_a_batch_that_stops_the_stream(spark, odd, folder, tmp_path):
     outcomes = iter(["fails", "fails", "works", "fails", "fails", "fails", "works"])
 
