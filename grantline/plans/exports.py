@@ -11,6 +11,7 @@ from grantline.functions.text import folder_name
 from grantline.operators.evaluation import spread
 from grantline.operators.star import Star, split_into_star
 from grantline.schema import FIELD_TYPES, INT, TEXT, layout
+from grantline.sources.change_export import ChangeExport
 from grantline.sources.csv_export import export_table, read_csv, read_export, write_csv
 from grantline.sources.folders import Folder, output_folder
 from grantline.sources.tables import read_table
@@ -31,6 +32,13 @@ def table_export_csv(
     return read_export(folder).withColumn("exported_rows", F.lit(n_exported).cast("bigint"))
 
 
+def export_changes_by_batch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the stored table once, then only the rows that each batch of keyed writes changed; those as read back."""
+    export = ChangeExport(output_folder(spark, output_dir))
+    export.update(read_table(spark, data_dir, "fundings"), read_table(spark, data_dir, "funding_writes"))
+    return export.changes()
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the stored table and replace the dashboard's five report tables, all at once, from the export."""
     home = output_folder(spark, output_dir)

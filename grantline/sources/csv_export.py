@@ -2,10 +2,11 @@
 
 import logging
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
-from grantline.schema import DOUBLE, STORED
+from grantline.schema import DOUBLE, STORED, TEXT
 from grantline.sources.counting import write_counted
 from grantline.sources.folders import Folder
 
@@ -28,7 +29,9 @@ _DIALECT = {
 _ROWS_PER_FILE = 500_000
 
 
-def write_csv(rows: DataFrame, folder: Folder, *partition_by: str, single_file: bool = False) -> int:
+def write_csv(
+    rows: DataFrame, folder: Folder, *partition_by: str, single_file: bool = False, separator: str = ","
+) -> int:
     """Write rows as CSV files with a header, and return their number.
 
     Nulls, NaN and empty texts become empty cells. ``single_file`` is for tools that open one file only;
@@ -38,7 +41,7 @@ def write_csv(rows: DataFrame, folder: Folder, *partition_by: str, single_file:
     options = {**_DIALECT, "emptyValue": "", "maxRecordsPerFile": 0 if single_file else _ROWS_PER_FILE}
     return write_counted(
         cells.coalesce(1) if single_file else cells,
-        lambda counted: counted.write.options(**options).partitionBy(*partition_by).csv(folder.path),
+        lambda counted: counted.write.options(**options).partitionBy(*partition_by).csv(folder.path, sep=separator),
     )
 
 
@@ -47,6 +50,13 @@ def _without_nan(column: StructField) -> str:
     return f"nanvl({name}, NULL) AS {name}" if column.dataType == DOUBLE else name
 
 
+def as_exported(value: Column, kind: DataType) -> Column:
+    """A value as it comes back from an export."""
+    if kind == TEXT:
+        return F.when(value != "", value)
+    return F.when(~F.isnan(value), value) if kind == DOUBLE else value
+
+
 def read_csv(folder: Folder, schema: StructType = STORED) -> DataFrame:
     """Read what ``write_csv`` wrote. A line that does not fit the schema is an error."""
     reader = folder.spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST")
