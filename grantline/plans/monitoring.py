@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from grantline.operators import log_audit, log_recovery, messages
+from grantline.operators.delivery_trace import trace_deliveries
 from grantline.operators.evaluation import spread
 from grantline.sources.folders import Folder, output_folder
 from grantline.sources.tables import read_table, stream_table
@@ -39,6 +40,13 @@ def log_table_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_audit.reconcile(_log(spark, data_dir), read_table(spark, data_dir, "fundings"))
 
 
+def source_delivery_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each participation in polls and flat files through the log to the table, to find those that got lost."""
+    polls, stored = (read_table(spark, data_dir, name) for name in ("polls", "fundings"))
+    lines, files = (spread(read_table(spark, data_dir, name)) for name in ("snapshot_lines", "flat_files"))
+    return trace_deliveries(polls, lines, files, _log(spark, data_dir), stored)
+
+
 def log_field_recovery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the full records of the messages whose values the consumer ignores for their misspelled keys."""
     return output_folder(spark, output_dir).publish(log_recovery.recover_misnamed_fields(_log(spark, data_dir)))
