@@ -112,7 +112,8 @@ def parcels(block: Block, buckets: np.ndarray, records: np.ndarray) -> pa.Record
     """One parcel for each bucket, from records that are in the order of their buckets."""
     firsts = np.flatnonzero(run_starts(buckets))
     payloads = binary_array(records, np.append(firsts, len(records)))
-    return pa.record_batch({"block": np.full(len(firsts), block.number), "bucket": buckets[firsts], "payload": payloads})
+    senders = np.full(len(firsts), block.number)
+    return pa.record_batch({"block": senders, "bucket": buckets[firsts], "payload": payloads})
 
 
 def note_to_self(block: Block, records: np.ndarray) -> pa.RecordBatch:

@@ -125,6 +125,7 @@ def _merged_spans(hits: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("doc").orderBy("start")
     longest = hits.groupBy("doc", "start").agg(F.max(F.col("start") + F.col("length")).alias("end"))
     covered = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = longest.withColumn("opens", F.col("start") > covered).withColumn("span", F.count_if("opens").over(in_order))
+    marked = longest.withColumn("opens", F.col("start") > covered)
+    numbered = marked.withColumn("span", F.count_if("opens").over(in_order))
     spans = numbered.groupBy("doc", "span").agg(F.min("start").alias("start"), F.max("end").alias("end"))
     return spans.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))

@@ -60,7 +60,8 @@ def near_duplicate_vectors(
         sequence = sequence.withColumn("block", F.expr(f"node div {block_rows}"))
 
         pairs = near_blocks(sequence, math.ceil(vectors.count() / block_rows), n_axes + 1, epsilon, scratch)
-        blocks = sequence.groupBy("block").agg(F.collect_list(F.struct("node", "n_copies", "point", "embedding")).alias("rows"))
+        members = F.collect_list(F.struct("node", "n_copies", "point", "embedding"))
+        blocks = sequence.groupBy("block").agg(members.alias("rows"))
         met = pairs.withColumn("block", F.explode(F.array_distinct(F.array("one", "other")))).join(blocks, "block")
         found = scratch.store(
             met.groupBy("one", "other").applyInArrow(
@@ -69,7 +70,8 @@ def near_duplicate_vectors(
         )
 
         nodes = sequence.join(found.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
-        nodes = nodes.selectExpr("embedding", "vec_id", "node AS component", "nvl(n_links, 0) + n_copies - 1 AS n_links")
+        with_copies = "nvl(n_links, 0) + n_copies - 1 AS n_links"
+        nodes = nodes.selectExpr("embedding", "vec_id", "node AS component", with_copies)
         nodes = with_components(nodes.where("n_links > 0"), found.where("node != root").select("node", "root"))
         linked = materialise(with_smallest_id(scratch.store(nodes), "vec_id").drop("vec_id", "component"))
 
@@ -116,8 +118,9 @@ def near_blocks(sequence: DataFrame, n_blocks: int, n_coordinates: int, epsilon:
     coordinates = range(n_coordinates)
 
     def boxes_by(rows: DataFrame, interval: str, low: str, high: str) -> DataFrame:
-        corners = [F.array(*[F.expr(f"{edge}({of}[{n}])") for n in coordinates]) for edge, of in (("min", low), ("max", high))]
-        return rows.groupBy(F.expr(interval)).agg(*corners).toDF("interval", "low", "high")
+        lows = F.array(*[F.min(F.col(low)[n]) for n in coordinates])
+        highs = F.array(*[F.max(F.col(high)[n]) for n in coordinates])
+        return rows.groupBy(F.expr(interval)).agg(lows, highs).toDF("interval", "low", "high")
 
     blocks = scratch.store(boxes_by(sequence, "block", "point", "point"))
     gaps = [f"greatest(one_low[{n}] - other_high[{n}], other_low[{n}] - one_high[{n}], 0)" for n in coordinates]

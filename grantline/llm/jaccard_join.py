@@ -83,8 +83,8 @@ def drop_similar(docs: DataFrame, n_words: int = N_WORDS, threshold: float = THR
 
     def one_of_each(rows: DataFrame, first: Column) -> DataFrame:
         copy = unused_name(rows)
-        copies = Window.partitionBy(first).orderBy("doc_id")
-        return rows.where(first.isNotNull()).withColumn(copy, F.row_number().over(copies)).where(f"{copy} = 1").drop(copy)
+        number = F.row_number().over(Window.partitionBy(first).orderBy("doc_id"))
+        return rows.where(first.isNotNull()).withColumn(copy, number).where(f"{copy} = 1").drop(copy)
 
     return with_findings(docs, firsts, one_of_each).unionAll(docs.where(~_takes_part()))
 
@@ -146,7 +146,8 @@ class _VerticalJoin:
         with Scratch() as while_reading:
             blocks = TextBlocks(docs.where(_takes_part()), while_reading, block_bytes)
             frequencies = while_reading.store(blocks.frequencies(partial(_ngrams, n_words)))
-            self.sets = scratch.store(blocks.apply(frequencies, partial(_ordered_sets, n_words, self._threshold), _SETS))
+            ordered_sets = partial(_ordered_sets, n_words, self._threshold)
+            self.sets = scratch.store(blocks.apply(frequencies, ordered_sets, _SETS))
             self.texts = scratch.store(blocks.texts())
         self._contenders = self.sets.where(F.size("shared") > 0)
         self._segments = self._cut_into_segments(n_fragments)

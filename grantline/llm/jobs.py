@@ -50,7 +50,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = _texts(spark, data_dir), _in_fold(1, 3)
     model = train_quality_model(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
-    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted, "focus_start", "focus_end")
+    scored = score_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "focus_start", "focus_end")
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +63,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language by a model that has not seen a fifth of them."""
     held_out = _in_fold(0, 5)
     model = train_language_model(read_corpus_table(spark, data_dir, "documents").where(~held_out))
-    return identify_languages(_texts(spark, data_dir), model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    identified = identify_languages(_texts(spark, data_dir), model)
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:

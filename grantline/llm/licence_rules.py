@@ -39,7 +39,11 @@ TERMS = ("non_commercial", "no_derivatives", "copyleft", "permissive", "public_d
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
 _OR_LATER = "or (?:at your option )?(?:any )?later(?: version)?"
-_GNU_FAMILIES = (("AGPL", "affero ", ("3.0",)), ("LGPL", "(?:lesser|library) ", ("2.1", "3.0")), ("GPL", "", ("2.0", "3.0")))
+_GNU_FAMILIES = (
+    ("AGPL", "affero ", ("3.0",)),
+    ("LGPL", "(?:lesser|library) ", ("2.1", "3.0")),
+    ("GPL", "", ("2.0", "3.0")),
+)
 _CC_ELEMENTS = {"BY": "attribution", "NC": "non ?commercial", "ND": "no ?deriv(?:ative)?s", "SA": "share ?alike"}
 _CC_KINDS = {
     "BY": "permissive",
@@ -61,7 +65,8 @@ def _gnu_licences() -> list[Licence]:
             f"{family}-{version}-{scope}",
             "copyleft",
             f"(?:gnu )?(?:{family.lower()}|{adjective}general public license)"
-            f"(?: as published by the free software foundation)?(?: either)? {_spoken(version)}(?: of the license)?{ending}",
+            "(?: as published by the free software foundation)?(?: either)? "
+            f"{_spoken(version)}(?: of the license)?{ending}",
         )
         for family, adjective, versions in _GNU_FAMILIES
         for version in versions
@@ -125,7 +130,7 @@ SENTENCES = {
     "bsd_endorsement": "neither the name of ... without specific prior written permission",
     "apache_copy": "you may obtain a copy of the license at(?: apache org licenses license 2)?",
     "apache_as_is": "unless required by applicable law or agreed to in writing ... either express or implied",
-    "gnu_no_warranty": "(?:this|the) \\w+ is distributed in the hope that it will be useful but without any warranty ... purpose",
+    "gnu_no_warranty": "(?:this|the) \\w+ is distributed in the hope that it will be useful but without ... purpose",
     "gnu_details": "see the gnu (?:\\w+ )?general public license for more details",
     "mpl_notice": "this source code form is subject to the terms of the mozilla public license 2",
     "unlicense_release": "this is free and unencumbered software released into the public domain",

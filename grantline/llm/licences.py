@@ -37,7 +37,8 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     ``licences`` are the distinct SPDX identifiers that the rules found, sorted. ``licence_terms`` is the most
     restrictive of their terms; without any it is ``unknown`` if some sentence has a legal word, and else ``none``.
     ``licence_sentences`` lists the identifiers of those sentences in order, with ``unknown`` for any that a person
-    should read. A null or empty text gives two empty lists and ``none``. Only ``text`` is read, and every row is returned.
+    should read. A null or empty text gives two empty lists and ``none``. Only ``text`` is read, and every row is
+    returned.
     """
     pieces = F.when(_is_legal(F.col("text")), F.split("text", _SENTENCE_END)).otherwise(F.array())
     # The numbers and letters that mark the items of a list are no sentences.
@@ -62,8 +63,12 @@ def _regex(pattern: str) -> str:
 
 def _identify(sentence: Column) -> Column:
     """The identifiers of the known sentences that fill lines of this one."""
-    grants = {licence.identifier: f"(?:{known.GRANT})(?:{licence.names}){known.AFTER_NAME}" for licence in known.LICENCES}
-    any_grant = f"(?:{known.GRANT})(?:{'|'.join(licence.names for licence in known.LICENCES)}){known.AFTER_NAME}"
+
+    def grant(names: str) -> str:
+        return f"(?:{known.GRANT})(?:{names}){known.AFTER_NAME}"
+
+    grants = {licence.identifier: grant(licence.names) for licence in known.LICENCES}
+    any_grant = grant("|".join(licence.names for licence in known.LICENCES))
     any_known = "|".join(map(_regex, [any_grant, *known.SENTENCES.values()]))
 
     def identifier(lines: Column) -> Column:
@@ -81,7 +86,8 @@ def _conclude(identifiers: Column) -> Column:
         return "".join(f"(?:<{re.escape(name.rstrip('?'))}>){'?' * name.endswith('?')}" for name in rule.sentences)
 
     sequence = F.concat(F.lit("<"), F.array_join(identifiers, "><"), F.lit(">"))
-    concluded = reduce(lambda text, rule: F.regexp_replace(text, pattern(rule), f"[{rule.licence}]"), known.RULES, sequence)
+    for rule in known.RULES:
+        sequence = F.regexp_replace(sequence, pattern(rule), f"[{rule.licence}]")
     legal = F.array_remove(identifiers, _OTHER)
     terms_of = {licence.identifier: licence.terms for licence in known.LICENCES} | {known.RESERVED: "reserved"}
 
@@ -91,4 +97,4 @@ def _conclude(identifiers: Column) -> Column:
         terms = F.coalesce(*strictest, F.when(F.size(legal) > 0, UNKNOWN).otherwise("none"))
         return F.struct(licences.alias("licences"), terms.alias("licence_terms"), legal.alias("licence_sentences"))
 
-    return using(F.sort_array(F.array_distinct(F.regexp_extract_all(concluded, F.lit(r"\[(.*?)\]")))), result)
+    return using(F.sort_array(F.array_distinct(F.regexp_extract_all(sequence, F.lit(r"\[(.*?)\]")))), result)

@@ -168,7 +168,8 @@ def rank_strings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> n
 
         before, differs = keys >> 8 * step, run_starts(keys)
         places = np.arange(len(tied), dtype=np.uint64)
-        ranks[tied] = before + np.maximum.accumulate(places * differs) - np.maximum.accumulate(places * run_starts(before))
+        new_first, old_first = (np.maximum.accumulate(places * opens) for opens in (differs, run_starts(before)))
+        ranks[tied] = before + new_first - old_first
         tied = tied[~(differs & np.append(differs[1:], True))]
         done, step = done + step, (64 - len(starts).bit_length()) // 8
     return ranks.view(np.int64)

@@ -55,7 +55,8 @@ def load_piece_model(path: str | None = None) -> PieceModel:
     The scores of a unigram model are log-probabilities. Those of a BPE model are whole numbers that only rank
     the pieces, and Zipf's law turns the ranks into probabilities. Executors need not have the file.
     """
-    model = sentencepiece.SentencePieceProcessor(model_file=path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
+    path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
     ids = list(range(model.get_piece_size()))
     fallback = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
     if not all(model.is_byte(fallback)):

@@ -65,7 +65,8 @@ def write_warc(pages: DataFrame, output_dir: str, captured_at: datetime, file_by
     n_files = math.ceil(n_bytes / file_bytes)
     # Repeated rows are counted and dealt over the files in turn, so that they cannot all land in one.
     counted = pages.groupBy("page_id", "url", F.col("html").cast("binary").alias("html")).count()
-    dealt = counted.withColumn("turn", F.explode(F.sequence(F.lit(0), F.least("count", F.lit(n_files)) - 1))).selectExpr(
+    turns = F.sequence(F.lit(0), F.least("count", F.lit(n_files)) - 1)
+    dealt = counted.withColumn("turn", F.explode(turns)).selectExpr(
         f"pmod(CAST(hash(page_id, url, html) AS long) + turn, {n_files}) AS file",
         "page_id",
         "url",
@@ -189,4 +190,6 @@ def _record_at(stream: BinaryIO, offset: int) -> Extent | None:
     headers = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
     content = rest[: -len(_BLANK_LINE)]
     is_whole = rest.endswith(_BLANK_LINE) and headers.get("content-length") == str(len(content))
-    return Extent(offset, length, digest.digest(), headers, content) if version.startswith("WARC/") and is_whole else None
+    if not (version.startswith("WARC/") and is_whole):
+        return None
+    return Extent(offset, length, digest.digest(), headers, content)

@@ -31,14 +31,16 @@ def assert_gradients_match_differences(weights, loss_and_gradients):
 
 def test_gradients_of_the_convolutional_network():
     random = np.random.default_rng(0)
-    weights = {name: value.astype(float) + 0.1 * name.endswith("bias") for name, value in language.initial_weights(random, 3).items()}
+    untrained = language.initial_weights(random, 3)
+    weights = {name: value.astype(float) + 0.1 * name.endswith("bias") for name, value in untrained.items()}
     windows, truth = random.integers(257, size=(6, 40)), random.integers(3, size=6)
     assert_gradients_match_differences(weights, lambda given: language.loss_and_gradients(given, windows, truth))
 
 
 def test_gradients_of_the_attention_network():
     random = np.random.default_rng(0)
-    weights = {name: random.standard_normal(value.shape) / 4 for name, value in quality.initial_weights(random, 5).items()}
+    untrained = quality.initial_weights(random, 5)
+    weights = {name: random.standard_normal(value.shape) / 4 for name, value in untrained.items()}
     features, bags, truth = random.standard_normal((9, 5)), np.array([0, 1, 4, 9]), np.array([1.0, 0.0, 1.0])
     assert_gradients_match_differences(weights, lambda given: quality.loss_and_gradients(given, features, bags, truth))
 
@@ -58,7 +60,8 @@ def test_languages_of_held_out_documents(spark, corpus_dir, documents):
 
 
 def test_the_whole_text_decides_its_language(docs_of, documents, language_model):
-    english, german = (" ".join(row.text for row in documents.where(F.col("lang") == lang).head(30)) for lang in ("en", "de"))
+    rows = documents.collect()
+    english, german = (" ".join(row.text for row in rows if row.lang == lang) for lang in ("en", "de"))
     mixed = docs_of([(1, english[:5_000] + german[:20_000]), (2, english[:500]), (3, "1234")])
     found = language.identify_languages(mixed, language_model).orderBy("doc_id").collect()
     assert [row.lang_pred for row in found] == ["de", "en", "und"] and 0.7 < found[0].score < 0.9
@@ -96,13 +99,15 @@ def test_attention_finds_the_one_passage_that_spoils_a_document(spark, docs_of,
     model = quality.train_quality_model(docs_of(enumerate(texts)), known)
 
     long_text = " ".join(row.text for row in clean[100:110])
-    spoiled, good = quality.score_quality(docs_of([(1, long_text + advertisement), (2, long_text)]), model).orderBy("doc_id").collect()
+    scored = quality.score_quality(docs_of([(1, long_text + advertisement), (2, long_text)]), model)
+    spoiled, good = scored.orderBy("doc_id").collect()
     assert spoiled.score < 0.5 < good.score and spoiled.focus_end > len(long_text.encode())
 
 
 def test_quality_of_odd_rows(spark, odd_docs):
     odd_labels = spark.createDataFrame(
-        [(1, 1), (1, 1), (3, 0), (4, 0), (6, 1), (7, 0), (7, 1), (8, None), (9, 0), (None, 1), (99, 0)], "doc_id long, quality int"
+        [(1, 1), (1, 1), (3, 0), (4, 0), (6, 1), (7, 0), (7, 1), (8, None), (9, 0), (None, 1), (99, 0)],
+        "doc_id long, quality int",
     )
     model = quality.train_quality_model(odd_docs, odd_labels, n_steps=100)
     found = quality.score_quality(odd_docs, model).collect()
@@ -111,4 +116,5 @@ def test_quality_of_odd_rows(spark, odd_docs):
     assert scores[3] == pytest.approx(scores[4]) and scores[3] < 0.5 < scores[6]
     untrained = quality.train_quality_model(odd_docs, odd_labels.limit(0))
     assert set(bag(quality.score_quality(odd_docs, untrained).select("score"))) == {(0.5,)}
-    assert quality.score_quality(odd_docs.limit(0), quality.train_quality_model(odd_docs.limit(0), odd_labels)).collect() == []
+    nothing = odd_docs.limit(0)
+    assert quality.score_quality(nothing, quality.train_quality_model(nothing, odd_labels)).collect() == []

@@ -64,6 +64,7 @@ def test_odd_rows_with_the_benchmark_whole_and_in_shares(odd_docs, items, broadc
 
 def test_dropping_and_empty_tables(odd_docs, items):
     results = brute_force.contamination([text for _, text in ODD_TEXTS], ITEMS)
-    assert bag(drop_contaminated(odd_docs, items)) == bag([row for row, (hit, _) in zip(ODD_ROWS, results) if not any(hit)])
+    clean = [row for row, (hit, _) in zip(ODD_ROWS, results) if not any(hit)]
+    assert bag(drop_contaminated(odd_docs, items)) == bag(clean)
     assert bag(drop_contaminated(odd_docs, items.limit(0))) == bag(odd_docs)
     assert mark_contamination(odd_docs.limit(0), items).collect() == []

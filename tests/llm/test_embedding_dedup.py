@@ -11,14 +11,16 @@ SCHEMA = "vec_id long, embedding array<double>"
 
 def test_the_job_matches_brute_force(spark, corpus_dir):
     ids, vectors = zip(*spark.read.parquet(f"{corpus_dir}/embeddings.parquet").select("vec_id", "embedding").collect())
-    assert bag(jobs.embedding_duplicates(spark, corpus_dir)) == bag(brute_force.vector_groups(ids, np.array(vectors), 0.9))
+    expected = brute_force.vector_groups(ids, np.array(vectors), 0.9)
+    assert bag(jobs.embedding_duplicates(spark, corpus_dir)) == bag(expected)
 
 
 @pytest.mark.parametrize("block_rows", [70, 4_096])
 def test_clusters_and_copies_match_brute_force(spark, block_rows):
     random = np.random.default_rng(0)
     centres = random.standard_normal((150, 24))[np.maximum(random.integers(-75, 150, 1_500), 0)]
-    vectors = centres + random.standard_normal(centres.shape) * random.choice([0, 0.2, 0.35, 0.5], (1_500, 1), p=[0.1, 0.3, 0.3, 0.3])
+    spreads = random.choice([0, 0.2, 0.35, 0.5], (1_500, 1), p=[0.1, 0.3, 0.3, 0.3])
+    vectors = centres + spreads * random.standard_normal(centres.shape)
     ids = random.permutation(1_500).tolist()
     found = near_duplicate_vectors(spark.createDataFrame(zip(ids, vectors.tolist()), SCHEMA), block_rows=block_rows)
     assert bag(found) == bag(brute_force.vector_groups(ids, vectors, 0.9))

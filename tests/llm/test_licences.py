@@ -33,6 +33,7 @@ GPL = """/* This program is free software: you can redistribute it and/or modify
  */"""
 APACHE = """# Licensed under the Apache License, Version 2.0 (the "License");
 # you may not use this file except in compliance with the License."""
+MPL = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy was not"
 
 CASES = {
     HEADING + BSD_GRANT + BSD_SOURCE + BSD_BINARY + BSD_ENDORSEMENT + AS_IS: (["BSD-3-Clause"], "permissive"),
@@ -43,7 +44,7 @@ CASES = {
     GPL: (["LGPL-2.1-or-later"], "copyleft"),
     APACHE: (["Apache-2.0"], "permissive"),
     "int x;\n// SPDX-License-Identifier: GPL-2.0+\nint y;": (["GPL-2.0-or-later"], "copyleft"),
-    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a": (["MPL-2.0"], "copyleft"),
+    MPL: (["MPL-2.0"], "copyleft"),
     "Text is available under the Creative Commons Attribution-ShareAlike 4.0 Licence.": (["CC-BY-SA-4.0"], "copyleft"),
     "Released under the MIT License. Licensed under CC BY-NC 4.0.": (["CC-BY-NC-4.0", "MIT"], "non_commercial"),
     "RELEASED UNDER GPLv3!\nReleased under GPLv3.": (["GPL-3.0-only"], "copyleft"),
@@ -59,7 +60,7 @@ CASES = {
 def test_notices_are_recognised_by_their_sentences_in_order(docs_of):
     found = scan_licences(docs_of(enumerate(CASES))).orderBy("doc_id").collect()
     assert [(row.licences, row.licence_terms) for row in found] == list(CASES.values())
-    assert found[1].licence_sentences == ["copyright", "rights_reserved", "bsd_grant", "bsd_source", "bsd_binary", "as_is"]
+    assert " ".join(found[1].licence_sentences) == "copyright rights_reserved bsd_grant bsd_source bsd_binary as_is"
 
 
 def test_the_job_finds_every_licence_line(spark, corpus_dir, documents):

@@ -29,7 +29,8 @@ def test_each_stage_does_its_job_on_what_the_last_one_kept(spark, corpus_dir, do
         assert cut.get(doc_id, "") == "".join(char for char in text if not all([next(repeats) for _ in char.encode()]))
     assert cut != distinct and tables[3].where("n_chars != length(text)").isEmpty()
 
-    hits = brute_force.contamination(list(cut.values()), spark.read.parquet(f"{corpus_dir}/benchmark.parquet").collect())
+    items = spark.read.parquet(f"{corpus_dir}/benchmark.parquet").collect()
+    hits = brute_force.contamination(list(cut.values()), items)
     assert clean == {doc_id: text for (doc_id, text), (hit, _) in zip(cut.items(), hits) if not any(hit)} != cut
 
     assert dict(decoded(tables[-1]).collect()) == clean
@@ -37,7 +38,8 @@ def test_each_stage_does_its_job_on_what_the_last_one_kept(spark, corpus_dir, do
 
 def test_a_run_over_odd_rows(spark, odd_docs, tmp_path):
     odd_docs.write.parquet(str(tmp_path / "documents.parquet"))
-    spark.createDataFrame([(1, ODD_ROWS[8][1])], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    benchmark = spark.createDataFrame([(1, ODD_ROWS[8][1])], "item_id long, text string")
+    benchmark.write.parquet(str(tmp_path / "benchmark.parquet"))
     expected = [ODD_ROWS[place][:2] for place in (0, 7, 9, 11, 12)]
     assert bag(decoded(corpus_pipeline.run(spark, str(tmp_path)))) == bag([*expected, ODD_ROWS[13][:2]])
 

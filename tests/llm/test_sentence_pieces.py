@@ -28,7 +28,8 @@ def segmentations(library, text):
     if not text:
         return [()]
     firsts = [(end, library.piece_to_id(text[:end])) for end in range(1, len(text) + 1)]
-    return [(first, *rest) for end, first in firsts if first != library.unk_id() for rest in segmentations(library, text[end:])]
+    known = [(end, first) for end, first in firsts if first != library.unk_id()]
+    return [(first, *rest) for end, first in known for rest in segmentations(library, text[end:])]
 
 
 @pytest.mark.parametrize("alpha", [0.0, 0.1, 0.5, 50.0])
@@ -60,7 +61,8 @@ def test_the_job_is_lossless_and_reproducible(spark, corpus_dir, documents, mode
         return dict(encoded.select("doc_id", "token_ids").collect())
 
     ids = ids_by_document(jobs.sampled_pieces(spark, corpus_dir).where("lossless AND n_tokens = size(token_ids)"))
-    assert {doc_id: library.decode(each) for doc_id, each in ids.items()} == dict(documents.select("doc_id", "text").collect())
+    texts = dict(documents.select("doc_id", "text").collect())
+    assert {doc_id: library.decode(each) for doc_id, each in ids.items()} == texts
     assert ids_by_document(encode_pieces(documents.repartition(3, "lang"), model)) == ids
     other_epoch = ids_by_document(encode_pieces(documents, model, seed=1))
     assert np.mean([other_epoch[doc_id] != ids[doc_id] for doc_id in ids]) > 0.9
@@ -76,6 +78,7 @@ def test_odd_rows(odd_docs, model):
 
 
 def test_decoding_reads_the_models_own_ids(spark, model, library):
-    rows = [([library.bos_id(), *library.encode("Two  spaces\n🙂"), None, library.eos_id()],), ([library.piece_to_id("<0xFF>")],)]
+    framed = [library.bos_id(), *library.encode("Two  spaces\n🙂"), None, library.eos_id()]
+    rows = [(framed,), ([library.piece_to_id("<0xFF>")],)]
     decoded = spark.createDataFrame(rows, "ids array<int>").select(decode_pieces(F.col("ids"), model)).collect()
     assert [text for (text,) in decoded] == ["Two  spaces\n🙂", "�"]

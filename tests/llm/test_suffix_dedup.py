@@ -13,7 +13,8 @@ from grantline.llm.suffix_dedup import remove_repeats, repeated_spans
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_TEXTS, bag, prose
 
-FEW_LETTERS = st.lists(st.sampled_from([b"a", b"b", b"\0", b"abab", b"\xff" * 9]), min_size=60, max_size=150).map(b"".join)
+REPETITIVE_PARTS = st.sampled_from([b"a", b"b", b"\0", b"abab", b"\xff" * 9])
+FEW_LETTERS = st.lists(REPETITIVE_PARTS, min_size=60, max_size=150).map(b"".join)
 
 
 def spans_of(found):

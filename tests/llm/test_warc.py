@@ -37,7 +37,8 @@ def records_in(path):
 def test_pages_come_back_from_the_archive(spark, pages, archive):
     assert bag(read_warc(spark, str(archive)).selectExpr("url", "string(content)")) == bag(pages.select("url", "html"))
     plain = gzip.decompress(next(archive.glob("*.warc.gz")).read_bytes())
-    assert plain.startswith(b"WARC/1.1\r\nWARC-Type: resource\r\n") and b"\r\nWARC-Date: 2024-05-06T07:08:09Z\r\n" in plain
+    assert plain.startswith(b"WARC/1.1\r\nWARC-Type: resource\r\n")
+    assert b"\r\nWARC-Date: 2024-05-06T07:08:09Z\r\n" in plain
 
 
 @settings(deadline=None, database=None)
@@ -69,10 +70,12 @@ def test_every_kind_of_damage_is_located(spark, archive, tree, tmp_path):
     def splice(path, start, end, inserted=b""):
         (replica / path.name).write_bytes(path.read_bytes()[:start] + inserted + path.read_bytes()[end:])
 
-    hit, last, old, (*_, gone, behind) = records_in(flipped)[3], records_in(cut)[-1], records_in(forged)[-1], records_in(shortened)
+    hit, last, old = records_in(flipped)[3], records_in(cut)[-1], records_in(forged)[-1]
+    *_, gone, behind = records_in(shortened)
+    forgery = record_bytes({"WARC-Record-ID": old.headers["warc-record-id"]}, b"new")
     splice(flipped, hit.offset + 40, hit.offset + 44, b"oops")
     splice(cut, last.offset + 30, last.offset + last.length)
-    splice(forged, old.offset, old.offset + old.length, record_bytes({"WARC-Record-ID": old.headers["warc-record-id"]}, b"new"))
+    splice(forged, old.offset, old.offset + old.length, forgery)
     splice(shortened, gone.offset, behind.offset)
     (replica / "extra.warc.gz").write_bytes(record_bytes({"WARC-Record-ID": "<extra>"}, b""))
 
@@ -95,14 +98,13 @@ def test_every_kind_of_damage_is_located(spark, archive, tree, tmp_path):
 
 def test_odd_rows(spark, tmp_path):
     stored_record = "WARC/1.1\r\nContent-Length: 0\r\n\r\n\r\n\r\n"
-    rows = [(1, "http://a.example/", "é")] * 5 + [(None, None, None), (2, "http://a.example/x y\r\nZ: 1", ""), (3, "", stored_record)]
-    rows += [(3, "http://long.example/", prose(0, 200_000))]
-    pages = spark.createDataFrame([(*row, "x", "y") for row in rows], "page_id long, url string, html string, file string, count string")
+    rows = [(1, "http://a.example/", "é")] * 5 + [(3, "http://long.example/", prose(0, 200_000))]
+    expected = [row[1:] for row in rows]
+    rows += [(None, None, None), (2, "http://a.example/x y\r\nZ: 1", ""), (3, "", stored_record)]
+    expected += [("about:blank", ""), ("http://a.example/x%20y%0D%0AZ:%201", ""), ("about:blank", stored_record)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").selectExpr("*", "1 file", "2 count")
     found = read_warc(spark, write_warc(pages, str(tmp_path), CAPTURED_AT, file_bytes=500_000))
-    assert bag(found.selectExpr("url", "string(content)")) == bag(
-        [("http://a.example/", "é")] * 5
-        + [("about:blank", ""), ("http://a.example/x%20y%0D%0AZ:%201", ""), ("about:blank", stored_record), rows[-1][1:]]
-    )
+    assert bag(found.selectExpr("url", "string(content)")) == bag(expected)
     assert found.select("record_id").distinct().count() == len(rows)
 
     empty = build_tree(spark, write_warc(pages.limit(0), str(tmp_path), CAPTURED_AT))
