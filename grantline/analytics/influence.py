@@ -61,7 +61,8 @@ def actor_influence(
             return scratch.store(links.groupBy(key).count().selectExpr(key, node))
 
         actors, projects = nodes("siren", "actor"), nodes("code_projet", "project")
-        links = scratch.store(lookup(lookup(links, actors, ["siren"]), projects, ["code_projet"]).select("actor", "project"))
+        with_ends = lookup(lookup(links, actors, ["siren"]), projects, ["code_projet"])
+        links = scratch.store(with_ends.select("actor", "project"))
         hot_actor, hot_project = links.selectExpr("any(actor.n_shards > 1)", "any(project.n_shards > 1)").first()
         to_projects = _Hop(links, "actor", "project", sharded=hot_actor, cleanup=cleanup)
         to_actors = _Hop(links, "project", "actor", sharded=hot_project, cleanup=cleanup)

@@ -41,8 +41,8 @@ def description_topics(
     """
     rows = without_markers(stored, "uuid", "code_projet", "description_courte", "thematique", "total_autorise")
     # Rows without a code are taken together where they have the same description and theme.
-    uncoded = F.when(F.col("code_projet").isNull(), F.sha2(F.to_json(F.struct("description_courte", "thematique")), 256))
-    project = F.struct("code_projet", uncoded.alias("uncoded"))
+    content = F.sha2(F.to_json(F.struct("description_courte", "thematique")), 256)
+    project = F.struct("code_projet", F.when(F.col("code_projet").isNull(), content).alias("content"))
     rows = rows.withColumns({"project": project, "thematique": F.nullif("thematique", F.lit(""))})
 
     with Scratch() as scratch:
@@ -70,7 +70,8 @@ def _word_uses(rows: DataFrame) -> DataFrame:
     texts = texts.selectExpr("project", "thematique", "words", "xxhash64(project, description_courte) AS text")
     return (
         texts.selectExpr("*", f"explode(sequence(0, size(words), {_PASSAGE_WORDS})) AS start")
-        .withColumns({"passage": F.xxhash64("text", "start"), "words": F.expr(f"slice(words, start + 1, {_PASSAGE_WORDS})")})
+        .withColumn("passage", F.xxhash64("text", "start"))
+        .withColumn("words", F.slice("words", F.col("start") + 1, _PASSAGE_WORDS))
         .selectExpr("project", "thematique", "passage", "size(words) AS length", "explode(words) AS word")
     )
 
@@ -105,7 +106,8 @@ def _likeliest_subjects(uses: DataFrame, telling: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_words"), F.sum("rarity").cast("decimal(20,6)").alias("weight"))
         .where("n_words > 1 OR NOT subject.cuts_across")
     )
-    return evidence.groupBy("project").agg(F.expr("max(struct(subject.cuts_across, weight, subject)).subject AS subject"))
+    strongest = F.max(F.struct("subject.cuts_across", "weight", "subject"))
+    return evidence.groupBy("project").agg(strongest["subject"].alias("subject"))
 
 
 def _top_words(telling: DataFrame) -> DataFrame:

@@ -46,8 +46,8 @@ def sign_of(**weights: int) -> Column:
     """The exact sign of a weighted sum of these columns of amounts ``in_parts``; null if any amount is."""
     # Scaling by a power of two changes no digit, and keeps the largest doubles from overflowing.
     scale = 2.0 ** -sum(map(abs, weights.values())).bit_length()
-    cents = sum(F.coalesce(f"{name}.cents", F.lit(0)) * weight for name, weight in weights.items())
-    vast = sum(F.nvl2(f"{name}.cents", F.lit(0.0), f"{name}.vast") * (weight * scale) for name, weight in weights.items())
+    cents = sum(F.coalesce(f"{name}.cents", F.lit(0)) * weights[name] for name in weights)
+    vast = sum(F.nvl2(f"{name}.cents", F.lit(0.0), f"{name}.vast") * (weights[name] * scale) for name in weights)
     return F.signum(vast + cents.cast("double") * scale)
 
 

@@ -107,10 +107,11 @@ def changes_by_batch(stored: DataFrame, writes: DataFrame, shown: Callable[[Colu
 
     Values are compared and returned as ``shown``, which is applied after the writes are merged.
     """
-    states = _states(stored, writes, FIELDS)
-    before, after = (
-        [shown(F.col(f"{state}.{name}"), FIELD_TYPES[name]).alias(name) for name in FIELDS] for state in ("before", "after")
-    )
+
+    def values(state: str) -> list[Column]:
+        return [shown(F.col(f"{state}.{name}"), kind).alias(name) for name, kind in FIELD_TYPES.items()]
+
+    states, before, after = _states(stored, writes, FIELDS), values("before"), values("after")
     changed = states.where(F.col("before").isNull() | ~F.struct(*before).eqNullSafe(F.struct(*after)))
     return changed.select("batch_id", "uuid", F.expr("if(before IS NULL, 'inserted', 'updated') AS change"), *after)
 

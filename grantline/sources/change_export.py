@@ -47,8 +47,8 @@ class ChangeExport:
         with self._changes.commit(f"{_UPDATE}{last}") as staging:
             changes = changes_by_batch(stored, writes, as_exported).where(is_new)
             n_rows = write_csv(changes.hint("rebalance", "batch_id"), staging, "batch_id")
-            written = read_csv(staging, _CHANGES).selectExpr("batch_id", "1L AS n_rows")
-            (staging / "_counts").write(written.unionAll(batches).groupBy("batch_id").agg(F.sum("n_rows").alias("n_rows")))
+            written = read_csv(staging, _CHANGES).selectExpr("batch_id", "1L AS n_rows").unionAll(batches)
+            (staging / "_counts").write(written.groupBy("batch_id").agg(F.sum("n_rows").alias("n_rows")))
         counts = self._changes / f"{_UPDATE}{last}" / "_counts"
         logger.info("%d changed rows exported; their number for each batch is in %s", n_rows, counts.path)
         return (counts / "*.parquet").read(_COUNTS)

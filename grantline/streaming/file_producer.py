@@ -100,8 +100,8 @@ def publish_large_file(path: str, log: MessageLog, report: Folder) -> FileReport
         return reject("broken")
 
     with persisted(spread(lines)) as lines:
-        first_line = lines.orderBy("line_no").limit(1)
-        header = first_line.select("line_no", split_cells(F.col("line_text"), flat_files.SEPARATOR).alias("cells")).first()
+        cells = split_cells(F.col("line_text"), flat_files.SEPARATOR).alias("cells")
+        header = lines.orderBy("line_no").limit(1).select("line_no", cells).first()
         if not header or not header.cells:
             return reject("broken" if header else "no_header")
         body = _of_file(lines.where(F.col("line_no") > header.line_no), file)
@@ -113,8 +113,12 @@ def publish_large_file(path: str, log: MessageLog, report: Folder) -> FileReport
 
 
 def _of_file(lines: DataFrame, file: Row) -> DataFrame:
-    received_at = F.lit(file.received_at.isoformat()).cast("timestamp_ntz")
-    return lines.withColumns({"file_id": F.expr(f"{file.file_id}L"), "file_name": F.lit(file.file_name), "received_at": received_at})
+    delivery = {
+        "file_id": F.lit(file.file_id).cast("bigint"),
+        "file_name": F.lit(file.file_name),
+        "received_at": F.lit(file.received_at.isoformat()).cast("timestamp_ntz"),
+    }
+    return lines.withColumns(delivery)
 
 
 def _messages(lines: DataFrame, number: str) -> DataFrame:

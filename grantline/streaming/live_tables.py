@@ -168,8 +168,8 @@ def amount_revisions(log: DataFrame, folder: Folder, delivery: Delivery = CATCH_
             history.append(batch, batch_id)
             touched = scratch.store(rows_for(history.read(), batch, PARTICIPATION))
             ordered = with_preceding(touched, PARTICIPATION, MESSAGE_ORDER, latest=["total_autorise"])
-            renamed = ordered.withColumnsRenamed({"previous_total_autorise": "old_total", "total_autorise": "new_total"})
-            changes = scratch.store(renamed.where("old_total != new_total").drop("n_before"))
+            steps = ordered.withColumnsRenamed({"previous_total_autorise": "old_total", "total_autorise": "new_total"})
+            changes = scratch.store(steps.where("old_total != new_total").drop("n_before"))
             numbers = {"revision_no": F.col("n_before") + 1, "as_of_batch": F.lit(batch_id).cast("bigint")}
             numbered = with_preceding(changes, PARTICIPATION, MESSAGE_ORDER).withColumns(numbers)
             revisions.append(numbered.select(*_REVISIONS.names), batch_id)

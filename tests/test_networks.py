@@ -142,5 +142,6 @@ def test_a_long_chain_of_choices_is_followed_to_its_end(spark):
     chain = [(node, node + 1) for node in range(40)] + [(40, 39)]
     alone, circle = [(50, 50)], [(60, 61), (61, 62), (62, 60)]
     with Scratch() as scratch:
-        found = dict(gathered(spark.createDataFrame(chain + alone + circle, "node long, choice long"), scratch).collect())
+        choices = spark.createDataFrame(chain + alone + circle, "node long, choice long")
+        found = dict(gathered(choices, scratch).collect())
     assert found == dict.fromkeys(range(41), 39) | {node: node for node in (50, 60, 61, 62)}

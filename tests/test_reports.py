@@ -8,6 +8,7 @@ from grantline.analytics import actors, geography, projects, schemes, timeline
 from grantline.operators import quality, upsert
 from grantline.schema import DECIDED, NOTIFIED, STORED, WRITES
 from grantline.sources.tables import small_table
+from tests.support import made_up
 from tests.support.tables import assert_same_rows
 
 
@@ -73,7 +74,8 @@ def test_territories_that_tie_share_a_rank_and_a_cent_decides_at_any_size(stored
 
 
 def test_actors_that_tie_are_placed_by_their_siren(stored):
-    rows = [("N", "2", "b", 0.1), ("N", "2", "a", 0.2), ("N", "10", None, 0.3), ("N", "3", "c", 0.6), ("N", None, "d", 9.0)]
+    rows = [("N", "2", "b", 0.1), ("N", "2", "a", 0.2), ("N", "10", None, 0.3), ("N", "3", "c", 0.6)]
+    rows += [("N", None, "d", 9.0)]
     assert_rows(
         actors.top_actors_per_region(stored("libelle_region siren acteur total_autorise", *rows)),
         "place siren actor_name region_share",
@@ -107,11 +109,14 @@ def test_years_without_funding_count_as_zero(stored):
 def test_undated_rows_stay_out_of_the_cumulative_sum(stored):
     table = stored(f"{NOTIFIED} total_autorise", ("2019-12-31", 1.0), ("2020-02-01", 2.0), ("01/02/2020", 4.0))
     months = timeline.time_evolution(table).where("milestone = 'notified'")
-    assert_rows(months, "year month authorised cumulative", (2019, 12, 1.0, 1.0), (2020, 2, 2.0, 3.0), (None, None, 4.0, None))
+    assert_rows(
+        months, "year month authorised cumulative", (2019, 12, 1.0, 1.0), (2020, 2, 2.0, 3.0), (None, None, 4.0, None)
+    )
 
 
 def test_funding_is_pending_until_the_month_of_its_notification(stored):
-    table = stored(f"{DECIDED} {NOTIFIED} total_autorise", ("2020-01-21", "2020-02-29", 1e37), ("2020-01-31", None, 0.005))
+    rows = [("2020-01-21", "2020-02-29", 1e37), ("2020-01-31", None, 0.005)]
+    table = stored(f"{DECIDED} {NOTIFIED} total_autorise", *rows)
     assert_rows(
         timeline.pending_backlog(table),
         "month_end n_pending pending_amount oldest_days",
@@ -137,12 +142,14 @@ def test_a_null_label_is_told_from_a_subtotal(stored):
     subtotals = schemes.programme_subtotals(table).where("depth < 2")
     assert_rows(subtotals, "depth programme share_of_parent", (0, None, None), (1, "P", 0.75), (1, None, 0.25))
     regions = geography.geo_spread(table).where("level != 'department'")
-    assert_rows(regions, "level libelle_region share", ("total", None, 1.0), ("region", "N", 0.75), ("region", None, 0.25))
+    assert_rows(
+        regions, "level libelle_region share", ("total", None, 1.0), ("region", "N", 0.75), ("region", None, 0.25)
+    )
 
 
 def test_a_vast_amount_that_is_corrected_leaves_the_totals_exact(spark, stored):
     writes = [
-        {"write_id": n, "batch_id": n, "written_at": datetime.datetime(2025, 1, n), "uuid": "0", "total_autorise": amount}
+        {"write_id": n, "batch_id": n, "written_at": made_up.START, "uuid": "0", "total_autorise": amount}
         for n, amount in ((1, 1e37), (2, 0.5))
     ]
     totals = upsert.region_totals_by_batch(stored("total_autorise", (1.0,), (0.01,)), small_table(spark, writes, WRITES))

@@ -28,8 +28,8 @@ def subjects_of(spark, tmp_path):
 
     def find(descriptions: list[list[str]]) -> dict[str, int]:
         rows = [
-            {"uuid": str(n), "code_projet": str(n), "thematique": THEMES[n % 6], "description_courte": " et ".join(words)}
-            for n, words in enumerate(descriptions)
+            {"uuid": str(n), "code_projet": str(n), "thematique": THEMES[n % 6], "description_courte": description}
+            for n, description in enumerate(map(" et ".join, descriptions))
         ]
         topics = description_topics(read_table(spark, Tables.write(tmp_path, fundings=rows).dir, "fundings"))
         found = topics.where("cuts_across").collect()
@@ -44,7 +44,8 @@ def test_topics_account_for_every_project_row_and_euro(spark, data):
     topics = rows_of(jobs.description_topics(spark, data.dir))
     assert sum(topic["n_projects"] for topic in topics) == len({row["code_projet"] for row in rows} - {None})
     assert sum(topic["n_rows"] for topic in topics) == len(rows)
-    assert sum(topic["authorised"] for topic in topics) == pytest.approx(sum(row["total_autorise"] or 0 for row in rows))
+    authorised = sum(row["total_autorise"] or 0 for row in rows)
+    assert sum(topic["authorised"] for topic in topics) == pytest.approx(authorised)
 
 
 def test_the_vocabularies_of_the_sample_themes_are_not_taken_to_cut_across_them(spark, sample):
