@@ -45,10 +45,11 @@ def with_findings(docs: DataFrame, findings: DataFrame, use: Callable[[DataFrame
     ``findings`` has at most one row for each ``doc_id`` and ``digest``. Rows that share an id are told apart by
     their texts, and copies of a text are spread by their ids.
     """
-    name = unused_name(docs)
+    digest, name = unused_name(docs, "digest"), unused_name(docs, "finding")
     finding = F.col(name)
-    matches = F.col("doc_id").eqNullSafe(finding["doc_id"]) & (text_digest() == finding["digest"])
-    return use(docs.join(findings.select(F.struct("*").alias(name)), matches, "left"), finding).drop(name)
+    matches = F.col("doc_id").eqNullSafe(finding["doc_id"]) & (F.col(digest) == finding["digest"])
+    joined = docs.withColumn(digest, text_digest()).join(findings.select(F.struct("*").alias(name)), matches, "left")
+    return use(joined.drop(digest), finding).drop(name)
 
 
 def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:

@@ -29,10 +29,10 @@ def _total_length(spans: str) -> Column:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word windows of the benchmark, and of which items."""
-    marked = mark_contamination(spread(_texts(spark, data_dir)), read_corpus_table(spark, data_dir, "benchmark"))
-    return marked.select(
+    docs = spread(_texts(spark, data_dir)).withColumn("n_words", word_count(F.col("text")))
+    return mark_contamination(docs, read_corpus_table(spark, data_dir, "benchmark")).select(
         "doc_id",
-        word_count(F.col("text")).alias("n_words"),
+        "n_words",
         _total_length("spans").alias("n_hit"),
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ","), 256).alias("items_sha256"),

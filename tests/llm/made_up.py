@@ -18,7 +18,7 @@ def prose(seed: int, n_words: int) -> str:
 
 
 # Columns with names that the operators use for their own work, and one that needs quoting.
-EXTRA_COLUMNS = ["_working_0", "_WORKING_1", "_spans_0", "digest", "words", "start", "block", "size", "draw", "a.b"]
+EXTRA_COLUMNS = "_working_0 _WORKING_1 _spans_0 _digest_0 _finding_0 digest words start block size draw a.b".split()
 ODD_SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(
     f"`{name}` string" for name in EXTRA_COLUMNS
 )
