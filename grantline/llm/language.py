@@ -70,8 +70,8 @@ def train_language_model(
     """
     room = F.greatest(F.length("text") - excerpt_characters, F.lit(0)) + 1
     excerpt = F.substring("text", F.pmod(F.hash("text"), room) + 1, excerpt_characters).cast("binary")
-    usable = docs.where(F.col("lang").isNotNull() & (F.col("text") != "")).select("doc_id", "lang", "text")
-    sample = balanced_sample(usable, "lang", max_rows, seed).select("lang", excerpt.alias("excerpt")).toArrow()
+    labelled = docs.where("lang IS NOT NULL").select("doc_id", "lang", excerpt.alias("excerpt"))
+    sample = balanced_sample(labelled, "lang", max_rows, seed).where("length(excerpt) > 0").toArrow()
     sample = sample.sort_by([("lang", "ascending"), ("excerpt", "ascending")])
     languages, firsts, n_rows = np.unique(sample["lang"].to_numpy(), return_index=True, return_counts=True)
     if not len(languages):
