@@ -4,7 +4,7 @@ Many strings or lists are held as one flat array and their ``bounds``: item i is
 """
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +40,11 @@ def portions(bounds: np.ndarray, size: int) -> Iterator[slice]:
     return itertools.starmap(slice, itertools.pairwise(cuts))
 
 
+def piecemeal(function: Callable[[np.ndarray], np.ndarray], items: np.ndarray, size: int = 2**15) -> np.ndarray:
+    """``function(items)``, computed for ``size`` items at a time so that its intermediate arrays stay small."""
+    return np.concatenate([function(items[first : first + size]) for first in range(0, len(items) or 1, size)])
+
+
 def bounds_of(counts: np.ndarray) -> np.ndarray:
     """The bounds of items of these sizes."""
     bounds = np.zeros(len(counts) + 1, np.int64)

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from grantline.llm.arrays import bounds_of, eight_bytes, hash_rows, owners, owners_at, ranges, run_starts
+from grantline.llm.arrays import bounds_of, eight_bytes, hash_rows, owners, owners_at, piecemeal, ranges, run_starts
 
 _HASHED_BYTES = 4
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -70,7 +70,8 @@ class PrefixFreeParser:
 
     def trigger_hashes(self, data: np.ndarray, phrases: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each phrase's closing trigger."""
-        return hash_rows(sliding_window_view(data, self.trigger_bytes)[phrases["at"]])
+        windows = sliding_window_view(data, self.trigger_bytes)
+        return piecemeal(lambda at: hash_rows(windows[at]), phrases["at"])
 
     def spell(self, data: np.ndarray, phrases: np.ndarray) -> np.ndarray:
         """The bytes that each phrase's suffixes cover to their full depth, aligned on the trigger amid zeros."""

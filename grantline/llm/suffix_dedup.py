@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantline.functions.reuse import using
-from grantline.llm.arrays import bounds_of, hash_rows, list_array, portions, run_starts
+from grantline.llm.arrays import bounds_of, hash_rows, list_array, piecemeal, portions, run_starts
 from grantline.llm.blocks import (
     BLOCK_BYTES,
     PARCELS,
@@ -120,17 +120,20 @@ def _send_entries(parser: PrefixFreeParser, n_buckets: int, block: Block, levels
     level = levels[np.unique(triggers, return_inverse=True)[1]]
     shared = (level > 0) & (level < _COMMON_LEVEL)
     phrases = np.concatenate([phrases[shared], single_suffixes(phrases[level >= _COMMON_LEVEL])])
-    spellings = parser.spell(block.data, phrases)
-    contents = hash_rows(spellings)
+    spell = partial(parser.spell, block.data)
+    contents = piecemeal(lambda some: hash_rows(spell(some)), phrases)
     routes = np.concatenate([triggers[shared], contents[shared.sum() :]])
     doc_ids = block.doc_ids[phrases["text"]]
 
-    order = np.lexsort((doc_ids, phrases["nearest"], phrases["farthest"], contents, routes))
-    phrases, spellings, routes, doc_ids = phrases[order], spellings[order], routes[order], doc_ids[order]
-    as_values = spellings.view(f"V{spellings.shape[1]}").ravel()
-    is_sent = run_starts(as_values, phrases["nearest"], phrases["farthest"])
+    order = np.lexsort((doc_ids, contents, routes))
+    phrases, routes, doc_ids = phrases[order], routes[order], doc_ids[order]
+    is_sent = run_starts(contents[order], phrases["nearest"], phrases["farthest"])
+    alike = np.flatnonzero(~is_sent)
+    is_sent[alike] = piecemeal(lambda some: (spell(phrases[some]) != spell(phrases[some - 1])).any(axis=1), alike)
+
     entries = np.empty(is_sent.sum(), parser.entry)
-    entries["doc_id"], entries["lot"], entries["spelling"] = doc_ids[is_sent], routes[is_sent], spellings[is_sent]
+    entries["doc_id"], entries["lot"] = doc_ids[is_sent], routes[is_sent]
+    entries["spelling"] = piecemeal(spell, phrases[is_sent])
     entries["nearest"], entries["farthest"] = phrases["nearest"][is_sent], phrases["farthest"][is_sent]
 
     entry = np.cumsum(is_sent) - 1

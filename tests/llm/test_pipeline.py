@@ -44,7 +44,17 @@ def test_a_run_over_odd_rows(spark, odd_docs, tmp_path):
     assert bag(decoded(corpus_pipeline.run(spark, str(tmp_path)))) == bag([*expected, ODD_ROWS[13][:2]])
 
 
-@pytest.mark.parametrize(("stage", "n_kept"), zip([stage for _, stage in corpus_pipeline.STAGES], [9, 13, 10, 15, 15]))
-def test_every_stage_takes_odd_rows_and_an_empty_table(spark, corpus_dir, odd_docs, stage, n_kept):
+@pytest.mark.parametrize(
+    "name, n_kept",
+    [
+        ("language_id", 9),
+        ("jaccard_join", 13),
+        ("suffix_array_dedup", 10),
+        ("decontamination", 15),
+        ("sentencepiece", 15),
+    ],
+)
+def test_every_stage_takes_odd_rows_and_an_empty_table(spark, corpus_dir, odd_docs, name, n_kept):
+    stage = dict(corpus_pipeline.STAGES)[name]
     assert len(stage(spark, odd_docs, corpus_dir).collect()) == n_kept
     assert stage(spark, odd_docs.limit(0), corpus_dir).collect() == []
