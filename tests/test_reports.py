@@ -152,7 +152,8 @@ def test_a_vast_amount_that_is_corrected_leaves_the_totals_exact(spark, stored):
         {"write_id": n, "batch_id": n, "written_at": made_up.START, "uuid": "0", "total_autorise": amount}
         for n, amount in ((1, 1e37), (2, 0.5))
     ]
-    totals = upsert.region_totals_by_batch(stored("total_autorise", (1.0,), (0.01,)), small_table(spark, writes, WRITES))
+    table = stored("total_autorise", (1.0,), (0.01,))
+    totals = upsert.region_totals_by_batch(table, small_table(spark, writes, WRITES))
     assert_rows(totals, "batch_id authorised", (1, 1e37), (2, 0.51))
 
 
