@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from grantline.analytics.measures import in_euros, n_rows, totals
 from grantline.functions.aggregates import heaviest
 from grantline.functions.markers import without_markers
-from grantline.functions.money import add_up, ratio
+from grantline.functions.money import add_up, ratio, to_the_cent
 from grantline.functions.text import words
 from grantline.operators.associations import associated_words
 from grantline.operators.communities import communities
@@ -133,5 +133,5 @@ def _across_themes(projects: DataFrame) -> DataFrame:
         heaviest("thematique").alias("main_theme"),
         ratio(F.max(themed), F.sum(themed)).alias("main_theme_share"),
         ratio(F.sum(themed) ** 2, F.sum(themed**2)).alias("theme_spread"),
-        (add_up("authorised")["euros"] - F.coalesce(in_main_theme, F.lit(0))).alias("authorised_elsewhere"),
+        to_the_cent(add_up("authorised")["euros"] - F.coalesce(in_main_theme, F.lit(0))).alias("authorised_elsewhere"),
     )

@@ -8,11 +8,14 @@ from grantline.operators.joins import lookup
 from grantline.operators.ordered import numbered
 from grantline.sources.folders import Scratch, materialise
 
+# Small groups go by density, which keeps hubs from drawing everything in. Later they go by the gain in modularity.
+_DENSITY_PASSES = 2
+
 
 def communities(edges: DataFrame, resolution: float = 1.0, min_gain: float = 0.005) -> DataFrame:
     """From undirected edges ``(node, neighbour)``, one row ``(node, component)`` that names its community.
 
-    In each pass every group chooses the neighbour it is most densely tied to, the choosers gather around
+    In each pass every group chooses the neighbour it is most closely tied to, the choosers gather around
     the pairs that chose each other, and the graph is contracted (as in Bateni et al., "Affinity
     clustering", 2017). Passes end when modularity rises by less than ``min_gain``; one that lowers it is
     undone. Communities are connected, and a higher ``resolution`` makes them smaller.
@@ -27,7 +30,7 @@ def communities(edges: DataFrame, resolution: float = 1.0, min_gain: float = 0.0
         graph = scratch.store(renamed_edges(edges, numbers).selectExpr(both_ways, "1L AS weight"))
         renamings, quality, gain = [numbers], -resolution, min_gain
         while gain >= min_gain:
-            choices = scratch.store(_choices(graph, total / resolution))
+            choices = scratch.store(_choices(graph, total / resolution, len(renamings) <= _DENSITY_PASSES))
             renaming = gathered(choices, scratch)
             merged = renamed_edges(graph, renaming).groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
             graph, larger_graph = scratch.store(merged), graph
@@ -40,15 +43,17 @@ def communities(edges: DataFrame, resolution: float = 1.0, min_gain: float = 0.0
         return materialise(named.selectExpr("node", "name AS component"))
 
 
-def _choices(graph: DataFrame, scale: float) -> DataFrame:
-    """Each node's ``choice``: its densest tie, if merging would raise modularity, else itself."""
-    volumes = graph.groupBy(F.col("node").alias("neighbour")).agg(F.sum("weight").alias("their_volume"))
-    # Both ends of an edge break ties alike, so choices cannot run in a circle.
+def _choices(graph: DataFrame, scale: float, by_density: bool) -> DataFrame:
+    """Each node's ``choice``: its best tie, if merging would raise modularity, else itself."""
+    volumes = graph.groupBy("node").agg(F.sum("weight").cast("double"))
+    for end in ("node", "neighbour"):
+        graph = lookup(graph, volumes.toDF(end, f"{end}_volume"), [end])
+    weight, by_chance = F.col("weight"), F.col("node_volume") * F.col("neighbour_volume") / scale
+    # Both ends of an edge rate it and break ties alike, so choices cannot run in a circle.
     tie = F.xxhash64(F.least("node", "neighbour"), F.greatest("node", "neighbour"))
-    offer = F.struct(F.expr("weight / their_volume AS pull"), tie, "neighbour")
-    best = F.max(F.when(F.col("node") != F.col("neighbour"), offer))
-    choice = F.when(best["pull"] * scale > F.sum("weight"), best["neighbour"]).otherwise(F.col("node"))
-    return lookup(graph, volumes, ["neighbour"]).groupBy("node").agg(choice.alias("choice"))
+    offer = F.struct(weight / by_chance if by_density else weight - by_chance, tie, "neighbour")
+    best = F.max(F.when((F.col("node") != F.col("neighbour")) & (weight > by_chance), offer))
+    return graph.groupBy("node").agg(F.coalesce(best["neighbour"], "node").alias("choice"))
 
 
 def gathered(choices: DataFrame, scratch: Scratch) -> DataFrame:
@@ -62,7 +67,7 @@ def gathered(choices: DataFrame, scratch: Scratch) -> DataFrame:
         walks, shorter_walks = scratch.store(doubled.selectExpr("node", "onward AS here", "arrived")), walks
         scratch.release(shorter_walks)
         n_walking, n_before = walks.where("NOT arrived").count(), n_walking
-        # If no walk has ended, the rest run in a circle, which rounding could cause. They stay as they are.
+        # If no walk has ended, the rest run in a circle. They stay as they are.
         if n_walking in (0, n_before):
             return walks.selectExpr("node", "if(arrived, here, node) AS component")
 

@@ -6,13 +6,13 @@ from collections import Counter
 import pytest
 
 from grantline.analytics.influence import actor_influence
-from grantline.analytics.partners import repeat_partners
-from grantline.operators.communities import gathered
+from grantline.analytics.partners import actor_links, repeat_partners
+from grantline.operators.communities import communities, gathered
 from grantline.operators.components import connected_components
 from grantline.plans import discovery as jobs
 from grantline.plans.sql import statement
 from grantline.schema import COMMUNE_NAME
-from grantline.sources.folders import Scratch
+from grantline.sources.folders import Scratch, materialise
 from grantline.sources.tables import read_table
 from tests.support import by_hand
 from tests.support.tables import Tables, assert_same_rows, rows_of
@@ -145,3 +145,13 @@ def test_a_long_chain_of_choices_is_followed_to_its_end(spark):
         choices = spark.createDataFrame(chain + alone + circle, "node long, choice long")
         found = dict(gathered(choices, scratch).collect())
     assert found == dict.fromkeys(range(41), 39) | {node: node for node in (50, 60, 61, 62)}
+
+
+def test_the_communities_of_the_largest_sample_have_a_high_modularity(spark, sample_folders):
+    links = actor_links(read_table(spark, str(sample_folders / "sf0.1"), "fundings"))
+    edges = materialise(links.selectExpr("'actor:' || siren AS node", "'project:' || code_projet AS neighbour"))
+    community_of = dict(communities(edges).collect())
+    ends = [(community_of[one], community_of[other]) for one, other in edges.collect()]
+    volumes = Counter(community for both in ends for community in both)
+    inside = sum(one == other for one, other in ends) / len(ends)
+    assert inside - sum((volume / volumes.total()) ** 2 for volume in volumes.values()) >= 0.806
