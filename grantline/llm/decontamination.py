@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from grantline.functions.reuse import using
 from grantline.llm.corpus import spread, text_digest, with_findings
+from grantline.operators.evaluation import computed_once
 from grantline.sources.folders import Scratch, materialise
 
 WINDOW_WORDS = 10
@@ -22,8 +23,9 @@ WINDOW_WORDS = 10
 # A benchmark whose windows take more than this is broadcast in shares, with one scan of the documents for each.
 BROADCAST_BYTES = 128 * 2**20
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-_WORD = f"[^{_SEPARATORS}]+"
+# Java tries the ranges of a class in turn, so the commonest comes first.
+_IN_WORD = r"a-z\x{80}-\x{10FFFF}0-9A-Z"
+_WORD, _GAP = f"[{_IN_WORD}]+", f"[^{_IN_WORD}]*"
 _ROW_BYTES = 64
 
 
@@ -65,8 +67,8 @@ def remove_contaminated_spans(docs: DataFrame, benchmark: DataFrame, window_word
             ends = F.concat(found["spans"]["start"], F.array(F.size(words)))
             return F.flatten(F.zip_with(starts, ends, lambda start, end: F.slice(words, start + 1, end - start)))
 
-        opening = F.regexp_extract("text", f"^[{_SEPARATORS}]*", 0)
-        kept = using(F.regexp_extract_all("text", F.lit(f"{_WORD}[{_SEPARATORS}]*"), 0), between_spans)
+        opening = F.regexp_extract("text", f"^{_GAP}", 0)
+        kept = using(F.regexp_extract_all("text", F.lit(_WORD + _GAP), 0), between_spans)
         cleaned = F.when(found.isNull(), F.col("text")).otherwise(F.concat(opening, F.array_join(kept, "")))
         return rows.withColumn("text", cleaned)
 
@@ -78,13 +80,17 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(_WORD)), F.lit(0)).cast("long")
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.translate(text, string.ascii_uppercase, string.ascii_lowercase), F.lit(_WORD), 0)
+def _with_words(texts: DataFrame) -> DataFrame:
+    """Add the ``words`` of each text and their ``hashes``."""
+    is_ascii = F.octet_length("text") == F.length("text")
+    translated = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    words = F.regexp_extract_all(F.when(is_ascii, F.lower("text")).otherwise(translated), F.lit(_WORD), 0)
+    return computed_once(computed_once(texts, "words", words), "hashes", F.expr("transform(words, w -> xxhash64(w))"))
 
 
 def _window_hash(lengths: list[int]) -> Column:
-    """The hash of ``length`` of the ``words`` from ``start`` on. No slice is copied, and the code is generated."""
-    hashes = {length: F.xxhash64(*[F.expr(f"words[start + {n}]") for n in range(length)]) for length in lengths}
+    """The hash of ``length`` words from ``start`` on. No slice is copied, and the code is generated."""
+    hashes = {length: F.xxhash64(*[F.expr(f"hashes[start + {n}]") for n in range(length)]) for length in lengths}
     return F.coalesce(*[F.when(F.col("length") == length, hashed) for length, hashed in hashes.items()])
 
 
@@ -95,16 +101,14 @@ def _findings(docs: DataFrame, benchmark: DataFrame, window_words: int, broadcas
     starts = F.explode(F.expr("sequence(0, size(words) - length)")).alias("start")
     phrase = F.expr("array_join(slice(words, start + 1, length), ' ')")
     with Scratch() as scratch:
-        items = benchmark.select("item_id", _words(F.col("text")).alias("words")).where(F.size("words") > 0)
+        items = _with_words(benchmark.select("item_id", "text")).where(F.size("words") > 0)
         items = items.withColumn("length", F.least(F.size("words"), F.lit(window_words))).select("*", starts)
         lengths, n_bytes = items.agg(F.collect_set("length"), F.sum(F.octet_length(phrase) + _ROW_BYTES)).first()
         lengths, n_shares = sorted(lengths) or [window_words], math.ceil((n_bytes or 1) / broadcast_bytes)
         windows = items.select("item_id", _window_hash(lengths).alias("hash"), phrase.alias("phrase"))
 
-        # Produced by a generator, the words are computed once and not again in each condition on them.
-        texts = spread(docs).select("doc_id", "text", F.explode(F.array(_words(F.col("text")))).alias("words"))
+        texts = _with_words(spread(docs).select("doc_id", "text", text_digest().alias("digest")))
         texts = texts.withColumn("length", F.explode(F.lit(lengths))).where("size(words) >= length")
-        texts = texts.select("doc_id", text_digest().alias("digest"), "words", "length")
         scanned = texts.select("*", starts).withColumn("hash", _window_hash(lengths))
 
         def verified_hits(share: int) -> DataFrame:
