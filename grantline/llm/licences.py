@@ -20,7 +20,6 @@ _OTHER = "other"
 
 # A sentence ends at a blank line, at a colon that ends a line, or at a stop that follows no usual abbreviation.
 _SENTENCE_END = r"(?i)[.!?](?<!\bv\.|\binc\.|\bltd\.|\bco\.)[\"')]*\s+|:[ \t\r]*\n|\n[ \t\r#*/;-]*\n"
-_LEGAL = "|".join(map(re.escape, known.LEGAL_STEMS))
 
 # A gap between words becomes a space or a line break. A negation stays on the line of what it negates.
 _GAPS = (
@@ -48,7 +47,7 @@ def scan_licences(docs: DataFrame) -> DataFrame:
 
 
 def _is_legal(text: Column) -> Column:
-    return F.lower(text).rlike(_LEGAL)
+    return using(F.lower(text), lambda lowered: F.exists(F.lit(list(known.LEGAL_STEMS)), lowered.contains))
 
 
 def _normalise(sentence: Column) -> Column:
