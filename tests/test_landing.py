@@ -22,6 +22,8 @@ def test_lines_are_the_same_wherever_the_file_is_split(spark, configure, tmp_pat
     lines = [made_up.csv_line(rng.choices(cells, k=3), quote_all=rng.random() < 0.3) for _ in range(60)]
     lines = rng.sample(lines + ["", 'a"b,c', '"a"b,"c', 'x,y"'], k=64)
     (tmp_path / "list.csv").write_bytes("".join(line + rng.choice(["\n", "\r\n"]) for line in lines).encode())
+    # A task reads several splits, and a split reaches it in several batches.
+    configure({"spark.sql.files.maxPartitionNum": "8", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     configure({"spark.sql.files.maxPartitionBytes": split_bytes})
     assert texts_in(spark, tmp_path / "list.csv") == lines
 
