@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from grantline.sources.folders import Folder
+from grantline.sources.folders import Folder, Scratch
 
 SUFFIX = ".warc.gz"
 FILE_BYTES = 2**30
 
+_PAGE = ("page_id", "url", "html")
+_HEADER_BYTES = 256
 _EXTENTS = "file string, offset long, length long, sha256 binary, record_id string, record_type string, url string"
 _MEMBER_START = b"\x1f\x8b\x08"
 _GZIP = 31
@@ -61,27 +63,35 @@ def write_warc(pages: DataFrame, output_dir: str, captured_at: datetime, file_by
     content, and a null URL ``about:blank``. A file holds about ``file_bytes`` before compression. The same rows
     give the same bytes, so a task that is run again replaces its files with equal ones.
     """
-    n_bytes = pages.agg(F.sum(F.coalesce(F.octet_length("html"), F.lit(0)) + 256)).first()[0] or 1
-    n_files = math.ceil(n_bytes / file_bytes)
-    # Repeated rows are counted and dealt over the files in turn, so that they cannot all land in one.
-    counted = pages.groupBy("page_id", "url", F.col("html").cast("binary").alias("html")).count()
-    turns = F.sequence(F.lit(0), F.least("count", F.lit(n_files)) - 1)
-    dealt = counted.withColumn("turn", F.explode(turns)).selectExpr(
-        f"pmod(CAST(hash(page_id, url, html) AS long) + turn, {n_files}) AS file",
-        "page_id",
-        "url",
-        "html",
-        f"(count - turn - 1) div {n_files} + 1 AS n_copies",
-    )
     folder = Folder(pages.sparkSession, output_dir)
-    with folder.new_version() as staging:
+    with Scratch() as scratch, folder.new_version() as staging:
         staging.create()
         path, date = staging.absolute_path(), f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
-        in_files = dealt.repartition("file").sortWithinPartitions("file", "page_id", "url", "html")
-        in_files.mapInArrow(lambda batches: _write_files(batches, path, date), "file string").count()
+        in_files = _dealt_to_files(pages, file_bytes, scratch).repartition("file").sortWithinPartitions("file", *_PAGE)
+        scratch.store(in_files.mapInArrow(lambda batches: _write_files(batches, path, date), "file string"))
     return folder.current_version().path
 
 
+def _dealt_to_files(pages: DataFrame, file_bytes: int, scratch: Scratch) -> DataFrame:
+    """The pages with the number of their ``file`` and their ``n_copies`` in it.
+
+    A row that is repeated often enough to overfill a file is counted, and dealt over the files in turn.
+    """
+    pages = pages.select("page_id", "url", F.col("html").cast("binary"), F.xxhash64(*_PAGE).alias("hash"))
+    n_bytes = F.sum(F.coalesce(F.length("html"), F.lit(0)) + _HEADER_BYTES).alias("n_bytes")
+    sizes = scratch.store(pages.groupBy("hash").agg(n_bytes))
+    n_files = math.ceil((sizes.agg(F.sum("n_bytes")).first()[0] or 1) / file_bytes)
+    counted = pages.withColumn("count", F.lit(1))
+    # There are fewer of these than files.
+    overfilling = F.broadcast(sizes.where(F.col("n_bytes") > file_bytes))
+    if not overfilling.isEmpty():
+        repeated = pages.join(overfilling, "hash", "left_semi").groupBy(*pages.columns).count()
+        counted = counted.join(overfilling, "hash", "left_anti").unionByName(repeated)
+    return counted.selectExpr("*", f"explode(sequence(0, least(count, {n_files}) - 1)) AS turn").selectExpr(
+        *_PAGE, f"pmod(hash % {n_files} + turn, {n_files}) AS file", f"(count - turn - 1) div {n_files} + 1 AS n_copies"
+    )
+
+
 def _write_files(batches: Iterator[pa.RecordBatch], folder: str, date: str) -> Iterator[pa.RecordBatch]:
     files, folder = file_system(folder)
     pages = (page for batch in batches for page in batch.to_pylist())

@@ -109,3 +109,10 @@ def test_odd_rows(spark, tmp_path):
 
     empty = build_tree(spark, write_warc(pages.limit(0), str(tmp_path), CAPTURED_AT))
     assert empty.root() is None and audit(empty, empty).collect() == []
+
+
+def test_a_mass_of_equal_rows_is_dealt_over_all_files(spark, tmp_path):
+    pages = spark.range(1_000).selectExpr("greatest(id, 899) AS page_id", "string(page_id) AS url", "'same' AS html")
+    found = read_warc(spark, write_warc(pages, str(tmp_path), CAPTURED_AT, file_bytes=40_000)).collect()
+    assert bag([(record.url,) for record in found]) == bag(pages.select("url"))
+    assert set(bag([(record.file,) for record in found if record.url == "899"]).values()) == {128, 129}
