@@ -14,7 +14,7 @@ from grantline.functions.money import add_up, exact_sum, in_parts, sign_of, to_t
 from grantline.functions.numbers import is_finite, restore_code
 from grantline.functions.text import names_where
 from grantline.operators.csv_records import field_names
-from grantline.operators.evaluation import computed_once
+from grantline.operators.evaluation import spread
 from grantline.operators.joins import broadcast_if_small, lookup
 from grantline.schema import (
     AMOUNT_FIELDS,
@@ -29,7 +29,7 @@ from grantline.schema import (
     PARTICIPATION,
     TEXT_FIELDS,
 )
-from grantline.sources.folders import materialise
+from grantline.sources.folders import Scratch, materialise
 
 TERRITORY_FIELDS = ("code_departement", "libelle_departement", "code_region", "libelle_region", "code_epci")
 
@@ -39,10 +39,12 @@ def drop_replays(stored: DataFrame) -> DataFrame:
 
     Only fingerprints are grouped. The rows themselves stay where they are, unless many contents are repeated.
     """
-    rows = computed_once(without_markers(stored), "content", F.unhex(fingerprint()))
-    contents = rows.groupBy("content").agg(F.min("uuid").alias("kept"), F.count("*").alias("n_copies"))
-    repeated = broadcast_if_small(materialise(contents.where("n_copies > 1")))
-    kept = lookup(rows, repeated, ["content"]).where("kept IS NULL OR kept = uuid")
+    rows = without_markers(stored)
+    with Scratch() as scratch:
+        prints = scratch.store(spread(rows).select("uuid", F.unhex(fingerprint()).alias("content")))
+        contents = prints.groupBy("content").agg(F.min("uuid").alias("kept"), F.count("*").alias("n_copies"))
+        copies = materialise(lookup(prints, contents.where("n_copies > 1"), ["content"], "inner").drop("content"))
+    kept = rows.join(broadcast_if_small(copies), "uuid", "left").where("kept IS NULL OR kept = uuid")
     return kept.selectExpr("uuid", "nvl(n_copies, 1) AS n_copies", *FIELDS)
 
 
