@@ -7,14 +7,16 @@ independent *words*. Each distinct word is filtered once, and all words advance
 """
 
 import itertools
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from grantline.llm.arrays import GOLDEN, binary_array, bounds_of, flat_bytes, mix, owners, owners_at, ranges
+from grantline.llm.arrays import GOLDEN, binary_array, bounds_of, flat_bytes, mix, owners, owners_at, portions, ranges
 
 NO_PIECE = -1
 _DEAD, _ROOT = 0, 1
+_BYTES_PER_LATTICE = 2**21
 
 
 @dataclass(frozen=True)
@@ -112,24 +114,17 @@ def sample_pieces(
 
     Each random number is a hash of the text's seed and a position in it, so no result depends on other texts.
     """
-    if not len(data):
-        return np.empty(0, np.int32), bounds
     cuts = trie.word_bounds(data, bounds)
-    words = binary_array(data, cuts).dictionary_encode()
-    longest_first = np.argsort(-np.diff(flat_bytes(words.dictionary)[1]))
-    lattice = _filter_forward(trie, log_weights, *flat_bytes(words.dictionary.take(longest_first)))
-    last_node = np.empty_like(lattice.last_node)
-    last_node[longest_first] = lattice.last_node
-
-    nodes, ends = last_node.take(words.indices.to_numpy()), cuts[1:]
     streams = (seeds - bounds[:-1].astype(np.uint64) * GOLDEN).take(owners_at(cuts[:-1], bounds))
     piece_from = np.full(len(data), NO_PIECE, np.int32)
-    while len(nodes):
-        edges = _draw_edges(lattice, nodes, (mix(streams + ends.view(np.uint64) * GOLDEN) >> 11) * 2.0**-53)
-        nodes, ends = lattice.source.take(edges), ends - lattice.length.take(edges)
-        piece_from[ends] = lattice.piece.take(edges)
-        unfinished = np.flatnonzero(nodes >= len(last_node))
-        nodes, ends, streams = nodes.take(unfinished), ends.take(unfinished), streams.take(unfinished)
+    for part in portions(cuts, _BYTES_PER_LATTICE):
+        limits = cuts[part.start : part.stop + 1]
+        words = binary_array(data[limits[0] : limits[-1]], limits - limits[0]).dictionary_encode()
+        longest_first = np.argsort(-np.diff(flat_bytes(words.dictionary)[1]))
+        lattice = _filter_forward(trie, log_weights, *flat_bytes(words.dictionary.take(longest_first)))
+        nodes = lattice.last_node[np.argsort(longest_first)].take(words.indices.to_numpy())
+        for starts, ids in _sample_backward(lattice, nodes, limits[1:], streams[part]):
+            piece_from[starts] = ids
     starts = np.flatnonzero(piece_from != NO_PIECE)
     return piece_from.take(starts), np.searchsorted(starts, bounds)
 
@@ -170,6 +165,18 @@ def _filter_forward(trie: PieceTrie, log_weights: np.ndarray, data: np.ndarray,
     return _Lattice(node_after[bounds[1:] - 1], first_edge, source, piece, length, chance)
 
 
+def _sample_backward(
+    lattice: _Lattice, nodes: np.ndarray, ends: np.ndarray, streams: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Walk words back from the nodes and positions at which they end. Each step gives starts and ids of pieces."""
+    while len(nodes):
+        edges = _draw_edges(lattice, nodes, (mix(streams + ends.view(np.uint64) * GOLDEN) >> 11) * 2.0**-53)
+        nodes, ends = lattice.source.take(edges), ends - lattice.length.take(edges)
+        yield ends, lattice.piece.take(edges)
+        unfinished = np.flatnonzero(nodes >= len(lattice.last_node))
+        nodes, ends, streams = nodes.take(unfinished), ends.take(unfinished), streams.take(unfinished)
+
+
 def _draw_edges(lattice: _Lattice, nodes: np.ndarray, draws: np.ndarray) -> np.ndarray:
     """For each node, the edge to it on which a uniform draw from [0, 1) falls."""
     edges = lattice.first_edge.take(nodes)

@@ -9,9 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from grantline.llm import jobs
+from grantline.llm import jobs, piece_lattice
 from grantline.llm.sentence_pieces import DEFAULT_MODEL, decode_pieces, encode_pieces, load_piece_model
-from tests.llm.made_up import ODD_ROWS, bag
+from tests.llm.made_up import ODD_ROWS, bag, prose
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +56,13 @@ def test_any_text_decodes_exactly_and_ignores_its_neighbours(model, library, tex
     assert model.encode(encoded[-1:], np.array([seed], np.uint64), 0.1)[0] == ids[-1]
 
 
+def test_a_long_text_gets_the_same_ids_when_its_lattice_is_built_in_parts(model, monkeypatch):
+    text, seed = pa.array([prose(0, 2_000).encode()]), np.array([7], np.uint64)
+    at_once = model.encode(text, seed, 0.1)
+    monkeypatch.setattr(piece_lattice, "_BYTES_PER_LATTICE", 500)
+    assert model.encode(text, seed, 0.1) == at_once
+
+
 def test_the_job_is_lossless_and_reproducible(spark, corpus_dir, documents, model, library):
     def ids_by_document(encoded):
         return dict(encoded.select("doc_id", "token_ids").collect())
