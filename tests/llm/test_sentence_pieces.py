@@ -1,4 +1,5 @@
 import os
+import struct
 from collections import Counter
 
 import numpy as np
@@ -63,6 +64,43 @@ def test_a_long_text_gets_the_same_ids_when_its_lattice_is_built_in_parts(model,
     assert model.encode(text, seed, 0.1) == at_once
 
 
+def unigram_model_file(path, scores, with_bytes=True):
+    """Write a made-up vocabulary in SentencePiece's file format, a protocol buffer."""
+
+    def field(number, content):
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    def piece(text, score, kind):
+        return field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+
+    normal, unknown, byte, byte_fallback = 1, 2, 6, field(2, b"\x98\x02\x01")
+    pieces = [piece("<unk>", 0, unknown), *[piece(text, score, normal) for text, score in scores.items()]]
+    fallback = [*[piece(f"<0x{code:02X}>", 0, byte) for code in range(256)], byte_fallback]
+    path.write_bytes(b"".join(pieces + fallback * with_bytes))
+    return str(path)
+
+
+def test_a_unigram_model_is_sampled_by_its_own_scores(tmp_path):
+    scores = {"▁": -2.1, "a": -1.9, "b": -2.3, "ab": -3.1, "▁a": -3.3, "ba": -3.7, "▁aba": -6.2}
+    path, text, n_draws = unigram_model_file(tmp_path / "unigram.model", scores), "abab ba", 40_000
+    model, library = load_piece_model(path), sentencepiece.SentencePieceProcessor(model_file=path)
+    paths = library.nbest_encode_as_ids(text, 500)
+    weights = np.exp([sum(library.get_score(ids)) for ids in paths])
+
+    drawn = model.encode(pa.array([text.encode()] * n_draws), np.arange(n_draws, dtype=np.uint64), 1.0)
+
+    counts = Counter(map(tuple, drawn.to_pylist()))
+    assert counts.keys() == set(map(tuple, paths))
+    assert [counts[tuple(ids)] / n_draws for ids in paths] == pytest.approx(weights / weights.sum(), abs=0.01)
+    best = model.encode(pa.array(["abab é?ba".encode()]), np.zeros(1, np.uint64), 500.0)
+    assert best.to_pylist() == [library.encode("abab é?ba")]
+
+
+def test_a_model_without_byte_pieces_is_refused(tmp_path):
+    with pytest.raises(ValueError, match="byte pieces"):
+        load_piece_model(unigram_model_file(tmp_path / "lossy.model", {"a": -0.5}, with_bytes=False))
+
+
 def test_the_job_is_lossless_and_reproducible(spark, corpus_dir, documents, model, library):
     def ids_by_document(encoded):
         return dict(encoded.select("doc_id", "token_ids").collect())
