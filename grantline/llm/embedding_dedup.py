@@ -12,7 +12,6 @@ as with random vectors of many dimensions, most pairs of blocks remain and the w
 import math
 import sys
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,26 +25,27 @@ from grantline.sources.folders import Scratch, materialise
 
 THRESHOLD = 0.9
 N_AXES = 8
-BLOCK_ROWS = 4_096
+BLOCK_BYTES = 32 * 2**20
 
 # The axes are sought among this many first components. Any orthonormal axes give the same links.
 _AXIS_COMPONENTS = 1_024
 _FAN_OUT = 16
 _LEAF_ROWS = 512
+_PAIRS_PER_CORE = 2
 _ROUNDING = 1e-9
 
 
 def near_duplicate_vectors(
-    embeddings: DataFrame, threshold: float = THRESHOLD, n_axes: int = N_AXES, block_rows: int = BLOCK_ROWS
+    embeddings: DataFrame, threshold: float = THRESHOLD, n_axes: int = N_AXES, block_rows: int | None = None
 ) -> DataFrame:
     """For every row of ``vec_id`` and ``embedding``: ``n_links``, ``component_id`` and whether it is ``kept``.
 
     Two rows link if their cosine, in double precision, is at least ``threshold``. ``component_id`` is the smallest
     id that links lead to, and the row that has it is kept. Repeated rows link with each other. A vector that is null,
     empty or zero, or has a null or non-finite component, links with nothing; nor does a row without an id, and nor
-    do vectors of different lengths.
+    do vectors of different lengths. ``block_rows``, by default ``rows_per_block``, changes only how work is divided.
     """
-    if not -1 <= threshold <= 1 or n_axes < 1 or block_rows < 1:
+    if not -1 <= threshold <= 1 or n_axes < 1 or (block_rows is not None and block_rows < 1):
         raise ValueError("threshold must be a cosine, and n_axes and block_rows positive")
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) <= sys.float_info.max, F.lit(False)))
     usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
@@ -55,17 +55,21 @@ def near_duplicate_vectors(
     with Scratch() as scratch:
         copies = rows.where("embedding IS NOT NULL").groupBy("embedding")
         vectors = scratch.store(copies.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("n_copies")))
+        n_vectors, length = vectors.selectExpr("count(*)", "nvl(max(size(embedding)), 1)").first()
+        block_rows = block_rows or rows_per_block(n_vectors, length, rows.sparkSession.sparkContext.defaultParallelism)
+        axes = _principal_axes(vectors, min(length, _AXIS_COMPONENTS), n_axes)
         cells = F.transform("point", lambda coordinate: F.floor(coordinate / epsilon))
-        sequence = numbered(_with_points(vectors, n_axes), [cells, F.col("point")], "node", scratch.store)
+        sequence = numbered(_with_points(vectors, axes), [cells, F.col("point")], "node", scratch.store)
         sequence = sequence.withColumn("block", F.expr(f"node div {block_rows}"))
+        scratch.release(vectors)
 
-        pairs = near_blocks(sequence, math.ceil(vectors.count() / block_rows), n_axes + 1, epsilon, scratch)
-        members = F.collect_list(F.struct("node", "n_copies", "point", "embedding"))
-        blocks = sequence.groupBy("block").agg(members.alias("rows"))
-        met = pairs.withColumn("block", F.explode(F.array_distinct(F.array("one", "other")))).join(blocks, "block")
+        pairs = near_blocks(sequence, math.ceil(n_vectors / block_rows), n_axes + 1, epsilon, scratch)
+        members = F.collect_list(F.struct("node", "n_copies", "embedding")).alias("rows")
+        parts = sequence.groupBy("block", F.expr(f"node div {_LEAF_ROWS}")).agg(members).select("block", "rows")
+        met = pairs.withColumn("block", F.explode(F.array_distinct(F.array("one", "other")))).join(parts, "block")
         found = scratch.store(
             met.groupBy("one", "other").applyInArrow(
-                lambda pair: _join_blocks(pair, threshold, epsilon), "node long, n_links long, root long"
+                lambda pair: _join_blocks(pair, axes, threshold, epsilon), "node long, n_links long, root long"
             )
         )
 
@@ -84,9 +88,17 @@ def near_duplicate_vectors(
     )
 
 
-def _with_points(vectors: DataFrame, n_axes: int) -> DataFrame:
-    """Add ``point``: a coordinate that sets the lengths far apart, then those on the principal axes of all vectors."""
-    width = min(vectors.agg(F.max(F.size("embedding"))).first()[0] or 1, _AXIS_COMPONENTS)
+def rows_per_block(n_vectors: int, length: int, n_cores: int) -> int:
+    """The largest blocks whose pairs keep all cores busy, within ``BLOCK_BYTES`` but of one leaf at least.
+
+    A vector is shuffled once for each block that its own one meets, so fewer blocks mean fewer copies.
+    """
+    shared_out = math.ceil(n_vectors / math.isqrt(2 * _PAIRS_PER_CORE * n_cores))
+    return max(min(shared_out, BLOCK_BYTES // (8 * (length + N_AXES))), _LEAF_ROWS)
+
+
+def _principal_axes(vectors: DataFrame, width: int, n_axes: int) -> np.ndarray:
+    """As columns, the axes along which the first ``width`` components of all vectors spread most."""
 
     def sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((width + 1, width + 1))
@@ -100,12 +112,19 @@ def _with_points(vectors: DataFrame, n_axes: int) -> DataFrame:
     cell, total = (column.to_numpy() for column in sums.toArrow().columns)
     moments.flat[cell] = total
     scatter = moments[1:, 1:] - np.outer(moments[0, 1:], moments[0, 1:]) / max(moments[0, 0], 1)
-    axes = np.pad(np.linalg.eigh(scatter).eigenvectors[:, ::-1], [(0, 0), (0, n_axes)])[:, :n_axes]
+    return np.pad(np.linalg.eigh(scatter).eigenvectors[:, ::-1], [(0, 0), (0, n_axes)])[:, :n_axes]
+
+
+def _points(embeddings: pa.Array, axes: np.ndarray) -> np.ndarray:
+    """For each vector, a coordinate that sets the lengths far apart, and then those on the axes."""
+    return np.column_stack([4.0 * embeddings.value_lengths().to_numpy(), _directions(embeddings, len(axes)) @ axes])
+
 
+def _with_points(vectors: DataFrame, axes: np.ndarray) -> DataFrame:
     @F.arrow_udf("array<double>")
     def point(embeddings: pa.Array) -> pa.Array:
-        points = np.column_stack([4.0 * embeddings.value_lengths().to_numpy(), _directions(embeddings, width) @ axes])
-        return list_array(points.ravel(), np.arange(len(points) + 1) * (n_axes + 1))
+        points = _points(embeddings, axes)
+        return list_array(points.ravel(), np.arange(len(points) + 1) * points.shape[1])
 
     return vectors.withColumn("point", point("embedding"))
 
@@ -152,62 +171,63 @@ def _directions(embeddings: pa.Array, width: int) -> np.ndarray:
     return matrix / np.sqrt(np.add.reduceat(values**2, bounds[:-1]))[:, None]
 
 
-@dataclass(frozen=True)
-class _Vectors:
-    """Vectors of one length in grid order, and where they stand among the rows of a task."""
+class _Interval:
+    """Vectors of one length in grid order: their ``rows`` in a task, their box, and their halves down to leaves."""
 
-    rows: np.ndarray
-    points: np.ndarray
-    values: np.ndarray
+    def __init__(self, rows: np.ndarray, points: np.ndarray, values: np.ndarray):
+        self.rows, self.values, self.low, self.high = rows, values, points.min(axis=0), points.max(axis=0)
+        parts = [slice(len(rows) // 2), slice(len(rows) // 2, None)] if len(rows) > _LEAF_ROWS else []
+        self.halves = [_Interval(rows[part], points[part], values[part]) for part in parts]
+        if not self.halves:
+            self.squares = np.einsum("ij,ij->i", values, values)
+            self.directions = (values / np.sqrt(self.squares)[:, None]).astype(np.float32)
 
-    def halves(self) -> list["_Vectors"]:
-        middle = len(self.rows) // 2
-        parts = [slice(middle), slice(middle, None)] if len(self.rows) > _LEAF_ROWS else [slice(None)]
-        return [_Vectors(self.rows[part], self.points[part], self.values[part]) for part in parts]
+    def distance(self, other: "_Interval") -> float:
+        return np.linalg.norm(np.maximum(self.low - other.high, other.low - self.high).clip(0))
 
-    def distance(self, other: "_Vectors") -> float:
-        gaps = np.maximum(self.points.min(0) - other.points.max(0), other.points.min(0) - self.points.max(0))
-        return np.linalg.norm(np.maximum(gaps, 0))
+    def links(self, other: "_Interval", threshold: float) -> tuple[np.ndarray, np.ndarray]:
+        """The rows at both ends of every link from this leaf to a later row of the other.
 
-    def links(self, other: "_Vectors", threshold: float) -> tuple[np.ndarray, np.ndarray]:
-        """The rows at both ends of every link to a later row of the other vectors."""
-        squares = [np.einsum("ij,ij->i", side.values, side.values) for side in (self, other)]
-        cosines = (self.values / np.sqrt(squares[0])[:, None]) @ (other.values / np.sqrt(squares[1])[:, None]).T
-        mine, theirs = np.divmod(np.flatnonzero(cosines >= threshold - _ROUNDING), len(other.rows))
+        Single precision decides the pairs that are further from the threshold than twice the bound of its rounding
+        error. The others are computed in double precision.
+        """
+        cosines, doubt = self.directions @ other.directions.T, (self.values.shape[1] + 2) * 2.0**-23
+        mine, theirs = np.divmod(np.flatnonzero(cosines >= threshold - doubt), len(other.rows))
         is_link = self.rows[mine] < other.rows[theirs]
-        # A close call is computed on its own, so that it does not depend on how the matrix product is blocked.
-        close = np.flatnonzero(cosines[mine, theirs] < threshold + _ROUNDING)
-        for part in np.array_split(close, len(close) // _LEAF_ROWS + 1):
+        close = np.flatnonzero(is_link & (cosines[mine, theirs] < threshold + doubt))
+        for first in range(0, len(close), _LEAF_ROWS):
+            part = close[first : first + _LEAF_ROWS]
             products = (self.values[mine[part]] * other.values[theirs[part]]).sum(axis=1)
-            is_link[part] &= products / np.sqrt(squares[0][mine[part]] * squares[1][theirs[part]]) >= threshold
+            is_link[part] = products / np.sqrt(self.squares[mine[part]] * other.squares[theirs[part]]) >= threshold
         return self.rows[mine[is_link]], other.rows[theirs[is_link]]
 
 
-def _near_leaves(one: _Vectors, other: _Vectors, epsilon: float) -> Iterator[tuple[_Vectors, _Vectors]]:
+def _near_leaves(one: _Interval, other: _Interval, epsilon: float) -> Iterator[tuple[_Interval, _Interval]]:
     if one.rows[0] >= other.rows[-1] or one.distance(other) > epsilon:
         return
-    if max(len(one.rows), len(other.rows)) <= _LEAF_ROWS:
+    if not one.halves and not other.halves:
         yield one, other
         return
-    for left in one.halves():
-        for right in other.halves():
+    for left in one.halves or [one]:
+        for right in other.halves or [other]:
             yield from _near_leaves(left, right, epsilon)
 
 
-def _join_blocks(pair: pa.Table, threshold: float, epsilon: float) -> pa.Table:
+def _join_blocks(pair: pa.Table, axes: np.ndarray, threshold: float, epsilon: float) -> pa.Table:
     """Join two blocks, or one with itself. Each linked vector gives one row, however many links it has."""
-    blocks = [members.values.sort(by="node") for members in pair.sort_by("block")["rows"]]
-    node, n_copies, points, embeddings = pa.concat_arrays(blocks).flatten()
-    node, n_copies, points = node.to_numpy(), n_copies.to_numpy(), points.flatten().to_numpy().reshape(len(node), -1)
+    parts = pair["rows"].combine_chunks()
+    block = np.sort(np.repeat(pair["block"].to_numpy(), parts.value_lengths().to_numpy()))
+    node, n_copies, embeddings = parts.flatten().sort(by="node").flatten()
+    node, n_copies, points = node.to_numpy(), n_copies.to_numpy(), _points(embeddings, axes)
     lengths = embeddings.value_lengths().to_numpy()
-    sides = np.arange(len(blocks[0])), np.arange(len(node) - len(blocks[-1]), len(node))
+    sides = np.flatnonzero(block == block[0]), np.flatnonzero(block == block[-1])
 
-    def vectors_at(rows: np.ndarray) -> _Vectors:
-        return _Vectors(rows, points[rows], _scaled(embeddings.take(rows))[0].reshape(len(rows), -1))
+    def interval_of(rows: np.ndarray) -> _Interval:
+        return _Interval(rows, points[rows], _scaled(embeddings.take(rows))[0].reshape(len(rows), -1))
 
     n_links, root = np.zeros(len(node), np.int64), np.arange(len(node))
     for length in np.intersect1d(*[lengths[side] for side in sides]):
-        for one, other in _near_leaves(*[vectors_at(side[lengths[side] == length]) for side in sides], epsilon):
+        for one, other in _near_leaves(*[interval_of(side[lengths[side] == length]) for side in sides], epsilon):
             ends = np.stack(one.links(other, threshold))
             np.add.at(n_links, ends.ravel(), n_copies[ends[::-1].ravel()])
             root = _united(root, ends)

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from grantline.llm import embedding_dedup, jobs
-from grantline.llm.embedding_dedup import near_duplicate_vectors
+from grantline.llm.embedding_dedup import BLOCK_BYTES, near_duplicate_vectors, rows_per_block
 from tests.llm import brute_force
 from tests.llm.made_up import bag
 
@@ -15,7 +15,7 @@ def test_the_job_matches_brute_force(spark, corpus_dir):
     assert bag(jobs.embedding_duplicates(spark, corpus_dir)) == bag(expected)
 
 
-@pytest.mark.parametrize("block_rows", [70, 4_096])
+@pytest.mark.parametrize("block_rows", [70, 4_096, None])
 def test_clusters_and_copies_match_brute_force(spark, block_rows):
     random = np.random.default_rng(0)
     centres = random.standard_normal((150, 24))[np.maximum(random.integers(-75, 150, 1_500), 0)]
@@ -41,6 +41,21 @@ def test_distant_blocks_are_skipped_without_losing_links(spark, monkeypatch):
     assert n_pairs[0] < 0.2 * (100 * 101 / 2)
 
 
+def test_cosines_that_single_precision_cannot_tell_from_the_threshold_are_decided_exactly(spark):
+    random = np.random.default_rng(2)
+    planes = np.linalg.qr(random.standard_normal((200, 64, 2))).Q
+    cosines = 0.9 + random.choice([-1e-12, 1e-12], (200, 1))
+    vectors = np.concatenate([planes[..., 0], cosines * planes[..., 0] + np.sqrt(1 - cosines**2) * planes[..., 1]])
+    found = near_duplicate_vectors(spark.createDataFrame(enumerate(vectors.tolist()), SCHEMA))
+    assert [row.n_links for row in sorted(found.collect())] == (cosines > 0.9).ravel().tolist() * 2
+
+
+def test_more_vectors_give_larger_blocks_until_those_are_full():
+    assert 20_000 / rows_per_block(20_000, 64, 8) == 200_000 / rows_per_block(200_000, 64, 8)
+    for length in (64, 768, 4_096):
+        assert BLOCK_BYTES / 2 < 8 * length * rows_per_block(10**9, length, 8) <= BLOCK_BYTES
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0]] * 2
     cases = [
