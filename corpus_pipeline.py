@@ -13,7 +13,7 @@ from grantline.llm.jaccard_join import drop_similar
 from grantline.llm.language import keep_languages, train_language_model
 from grantline.llm.sentence_pieces import encode_pieces, load_piece_model
 from grantline.llm.suffix_dedup import remove_repeats
-from grantline.sources.folders import Scratch
+from grantline.sources.folders import Folder, Scratch
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,3 +68,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         docs, used = scratch.store(stage(spark, docs, sf_dir)), docs
         scratch.release(used)
     return docs
+
+
+def run_resumable(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like ``run``, but each result is committed to ``work_dir`` as ``<number>-<stage>`` and stays there.
+
+    A call after a failure goes on with the first stage that is not complete. A folder belongs to one input: take
+    a new one when the tables in ``sf_dir`` have changed.
+    """
+    docs, work = read_corpus_table(spark, sf_dir, "documents"), Folder(spark, work_dir)
+    for number, (name, stage) in enumerate(STAGES, 1):
+        entry = f"{number}-{name}"
+        if not (work / entry).exists():
+            with work.commit(entry) as staging:
+                staging.write(stage(spark, docs, sf_dir))
+        docs = spark.read.parquet((work / entry).path)
+    return docs

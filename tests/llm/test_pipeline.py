@@ -44,6 +44,30 @@ def test_a_run_over_odd_rows(spark, odd_docs, tmp_path):
     assert bag(decoded(corpus_pipeline.run(spark, str(tmp_path)))) == bag([*expected, ODD_ROWS[13][:2]])
 
 
+def test_a_resumed_run_repeats_only_the_stage_that_failed(spark, odd_docs, tmp_path, monkeypatch):
+    odd_docs.write.parquet(str(tmp_path / "documents.parquet"))
+    work, calls = tmp_path / "work", []
+
+    def with_text(spark, docs, sf_dir):
+        calls.append("with_text")
+        return docs.where("text IS NOT NULL")
+
+    def encode_at_second_try(spark, docs, sf_dir):
+        calls.append("encode")
+        failing = docs.withColumn("text", F.raise_error("made-up failure").cast("string"))
+        return failing if calls.count("encode") == 1 else corpus_pipeline.encode(spark, docs, sf_dir)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("with_text", with_text), ("encode", encode_at_second_try)])
+    with pytest.raises(Exception, match="made-up failure"):
+        corpus_pipeline.run_resumable(spark, str(tmp_path), str(work))
+    assert [entry.name for entry in work.glob("[0-9]*")] == ["1-with_text"]
+
+    for _ in range(2):
+        encoded = corpus_pipeline.run_resumable(spark, str(tmp_path), str(work))
+    assert bag(decoded(encoded)) == bag([row[:2] for row in ODD_ROWS if row[1] is not None])
+    assert calls == ["with_text", "encode", "encode"]
+
+
 @pytest.mark.parametrize(
     "name, n_kept",
     [
