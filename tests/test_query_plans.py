@@ -3,11 +3,18 @@ from pathlib import Path
 
 import pytest
 
+from grantline.analytics.influence import actor_influence
 from grantline.operators import messages, quality
+from grantline.operators.communities import communities
 from grantline.plans import reports, snapshots
 from grantline.plans.registry import all_jobs
 from grantline.sources.csv_files import read_lines
+from grantline.sources.folders import Scratch
+from grantline.sources.log import FileLog
 from grantline.sources.tables import read_table
+from grantline.streaming.producer import SavedSnapshot, SnapshotProducer
+from tests.support import made_up
+from tests.support.tables import Tables
 
 
 @pytest.fixture
@@ -34,6 +41,21 @@ def test_a_message_is_parsed_once_however_many_fields_are_tested(spark, odd, pla
     assert plan_of(records.where("acteur != '' AND total_autorise > 0")).count("from_json") == 1
 
 
+def test_a_first_poll_is_published_without_reading_its_lines_again(folder, tmp_path):
+    sources = []
+
+    class WatchedLog(FileLog):
+        def append(self, name, rows):
+            leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+            sources.extend(leaves.apply(place).nodeName() for place in range(leaves.size()))
+            return super().append(name, rows)
+
+    polls, lines = [made_up.poll(1, "code_projet")], made_up.lines_of(1, ["P1", "P2"])
+    tables = Tables.write(tmp_path / "in", polls=polls, snapshot_lines=lines)
+    assert SnapshotProducer(tables.dir, WatchedLog(folder / "log"), SavedSnapshot(folder / "state")).run() == 2
+    assert sources == ["InMemoryRelation"]
+
+
 def test_dropping_replays_neither_sorts_nor_shuffles_the_rows(spark, odd, plan_of):
     plan = plan_of(quality.drop_replays(read_table(spark, odd.dir, "fundings")))
     assert not re.search("Sort|hashpartitioning", plan)
@@ -52,6 +74,30 @@ def test_a_loop_leaves_no_table_of_its_steps_behind(spark, odd, name):
     assert len(set(shared.glob("grantline-*")) - before) <= 2
 
 
+@pytest.fixture
+def stored_tables(monkeypatch):
+    """The column types of each intermediate table that is written, in order."""
+    types, store = [], Scratch.store
+
+    def noted(scratch, rows, **options):
+        types.append(dict(rows.dtypes))
+        return store(scratch, rows, **options)
+
+    monkeypatch.setattr(Scratch, "store", noted)
+    return types
+
+
+def test_scores_travel_between_numbered_nodes(spark, odd, stored_tables):
+    actor_influence(read_table(spark, odd.dir, "fundings"), steps=1)
+    assert [table["node"] for table in stored_tables if {"node", "score"} <= table.keys()] == ["bigint"]
+
+
+def test_communities_are_merged_on_numbered_nodes(spark, stored_tables):
+    communities(spark.sql("SELECT * FROM VALUES ('a', 'b'), ('c', 'd') AS edges(node, neighbour)"), min_gain=2)
+    steps = [table for table in stored_tables if table.keys() & {"weight", "choice", "here"}]
+    assert len(steps) >= 4 and all("string" not in table.values() for table in steps)
+
+
 @pytest.mark.parametrize(
     "name",
     ["funding_within_radius", "actor_name_matches", "repeat_partners", "interregional_links", "region_specialisation"],
