@@ -1,6 +1,7 @@
 """Writing and reading WARC 1.1 files in which every record is a gzip member of its own (ISO 28500).
 
-Tasks stream whole files, and so hold only one record at a time. They reach the files through Arrow's file systems.
+Tasks stream whole files, and so hold only one record at a time, or only its headers if its content is not wanted.
+They reach the files through Arrow's file systems.
 """
 
 import hashlib
@@ -131,7 +132,7 @@ def read_warc(spark: SparkSession, archive_dir: str, with_content: bool = True)
     def rows_of(path: str, name: str) -> Iterator[dict]:
         files, path = file_system(path)
         with io.BufferedReader(files.open_input_file(path), 2**20) as stream:
-            for extent in extents(stream):
+            for extent in extents(stream, with_content):
                 header = extent.headers.get
                 named = {"record_id": header("warc-record-id"), "record_type": header("warc-type")}
                 yield vars(extent) | named | {"url": header("warc-target-uri"), "file": name}
@@ -157,11 +158,11 @@ def file_system(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe="/:@"))
 
 
-def extents(stream: BinaryIO) -> Iterator[Extent]:
+def extents(stream: BinaryIO, with_content: bool = True) -> Iterator[Extent]:
     """Cut a file into records. After damage, reading resumes at the next gzip member that is a whole record."""
     offset, size = 0, stream.seek(0, io.SEEK_END)
     while offset < size:
-        extent = _record_at(stream, offset)
+        extent = _record_at(stream, offset, with_content)
         if not extent:
             end = next((start for start in _member_starts(stream, offset + 1) if _record_at(stream, start)), size)
             digest = hashlib.sha256()
@@ -180,26 +181,30 @@ def _member_starts(stream: BinaryIO, offset: int) -> Iterator[int]:
         offset += 1 + (found if found >= 0 else len(ahead) - len(_MEMBER_START))
 
 
-def _record_at(stream: BinaryIO, offset: int) -> Extent | None:
+def _record_at(stream: BinaryIO, offset: int, with_content: bool = False) -> Extent | None:
     """The record that starts here, if its gzip checksum, its framing and its stated length are all right."""
-    inflater, digest, parts, length = zlib.decompressobj(_GZIP), hashlib.sha256(), [], 0
+    inflater, digest, plain, length, n_dropped = zlib.decompressobj(_GZIP), hashlib.sha256(), bytearray(), 0, 0
     stream.seek(offset)
     while not inflater.eof:
         if not (stored := stream.read(_READ_BYTES)):
             return None
         try:
-            parts.append(inflater.decompress(stored))
+            plain += inflater.decompress(stored)
         except zlib.error:
             return None
         n_used = len(stored) - len(inflater.unused_data)
         digest.update(stored[:n_used])
         length += n_used
+        if not with_content and (head_end := plain.find(_BLANK_LINE)) >= 0:
+            n_held = len(plain)
+            del plain[head_end + len(_BLANK_LINE) : -len(_BLANK_LINE)]
+            n_dropped += n_held - len(plain)
 
-    head, _, rest = b"".join(parts).partition(_BLANK_LINE)
+    head, _, rest = bytes(plain).partition(_BLANK_LINE)
     version, *lines = head.decode(errors="replace").split("\r\n")
     headers = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
     content = rest[: -len(_BLANK_LINE)]
-    is_whole = rest.endswith(_BLANK_LINE) and headers.get("content-length") == str(len(content))
+    is_whole = rest.endswith(_BLANK_LINE) and headers.get("content-length") == str(len(content) + n_dropped)
     if not (version.startswith("WARC/") and is_whole):
         return None
-    return Extent(offset, length, digest.digest(), headers, content)
+    return Extent(offset, length, digest.digest(), headers, content if with_content else None)

@@ -1,6 +1,8 @@
 import gzip
 import io
 import shutil
+import tracemalloc
+from dataclasses import replace
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -52,6 +54,24 @@ def test_any_flipped_bit_changes_exactly_the_extent_that_holds_it(data):
     assert [(extent.offset, extent.length) for extent in after] == [(extent.offset, extent.length) for extent in before]
     for old, new in zip(before, after):
         assert (old.sha256 != new.sha256) == (old.offset <= at < old.offset + old.length)
+    assert list(extents(io.BytesIO(damaged), with_content=False)) == [replace(each, content=None) for each in after]
+
+
+def test_a_huge_record_is_hashed_without_holding_its_content():
+    stream = io.BytesIO(record_bytes({"WARC-Record-ID": "<huge>"}, b"line\r\n\r\n" * 2**24))
+    tracemalloc.start()
+    [extent] = extents(stream, with_content=False)
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert extent.headers["content-length"] == str(2**27) and peak_bytes < 2**24
+
+
+@pytest.mark.parametrize("with_content", [True, False])
+@pytest.mark.parametrize("stated, body", [(4, b"abc\r\n\r\n"), (3, b"abc\r\n"), (0, b""), (0, b"a\r\n\r\n")])
+def test_a_record_with_a_wrong_length_or_ending_is_a_damaged_stretch(with_content, stated, body):
+    # The malformed records are made up for the test.
+    stored = gzip.compress(b"WARC/1.1\r\nContent-Length: %d\r\n\r\n%b" % (stated, body))
+    assert [(each.length, each.headers) for each in extents(io.BytesIO(stored), with_content)] == [(len(stored), {})]
 
 
 def test_equal_replicas_are_compared_by_their_roots_alone(spark, pages, tree, tmp_path, monkeypatch):
