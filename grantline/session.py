@@ -13,10 +13,12 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Split a hot join key even where that costs the next step a shuffle of its own.
+SPLIT_HOT_JOINS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # Split a hot join key even where that costs the next step a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **SPLIT_HOT_JOINS,
     # Beyond 2,000 partitions Spark reports shuffle blocks by their mean size, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     **STATE_ON_DISK,

@@ -17,7 +17,7 @@ from contextlib import AbstractContextManager, closing, contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from grantline.session import setting
+from grantline.session import SPLIT_HOT_JOINS, setting
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -188,11 +188,14 @@ class Scratch:
         self.release(*self._folders)
 
     def store(self, rows: DataFrame, **options: str | int) -> DataFrame:
-        """Write the rows, with these Parquet options, and read them back. Their shuffle files are freed at once."""
+        """Write the rows, with these Parquet options, and read them back. Their shuffle files are freed at once.
+
+        A hot key in their joins is split also in a session that did not come from ``build_session``.
+        """
         folder = scratch_folder(rows.sparkSession)
         files, path = folder._resolve()
         try:
-            with setting(rows.sparkSession, {_SHUFFLE_CLEANUP_SETTING: "true"}):
+            with setting(rows.sparkSession, SPLIT_HOT_JOINS | {_SHUFFLE_CLEANUP_SETTING: "true"}):
                 rows.write.options(**options).parquet(folder.path)
         finally:
             files.deleteOnExit(path)

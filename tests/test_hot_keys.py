@@ -9,6 +9,8 @@ from grantline.operators.evaluation import spread
 from grantline.operators.joins import broadcast_if_small, lookup
 from grantline.operators.ordered import value_ranks, with_preceding
 from grantline.plans.registry import all_jobs
+from grantline.session import SPLIT_HOT_JOINS
+from grantline.sources.folders import materialise
 from tests.support.tables import assert_same_rows, rows_of
 
 # Settings under which small tables are planned like very large ones.
@@ -39,6 +41,15 @@ def test_a_lookup_splits_a_hot_key_even_against_a_fresh_aggregate(skewed):
     assert joined.where("key IS NULL AND count = 20000").count() == 20_000
 
 
+def test_a_stored_step_splits_a_hot_key_in_a_session_with_default_settings(spark, skewed, configure):
+    configure(dict.fromkeys(SPLIT_HOT_JOINS, "false"))
+    joined = skewed.fillna(0).join(spark.range(5_000).selectExpr("id % 5000 AS key"), "key")
+    per_task = joined.withColumn("task", F.spark_partition_id()).groupBy("key", "task")
+    loads = per_task.agg(F.count("*").alias("n_rows"), F.max("id").alias("last_id"))
+    assert max(load.n_rows for load in materialise(loads).collect()) < 10_000
+    assert max(load.n_rows for load in loads.collect()) >= 20_000
+
+
 def test_looking_back_splits_a_hot_group(skewed):
     assert largest_task_share(with_preceding(skewed, ["key"], ["id"], slice_rows=300)) < 0.15
 
