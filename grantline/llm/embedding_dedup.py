@@ -5,6 +5,9 @@ on the leading principal axes. A grid with cells of that width is laid over thos
 by their cells. Intervals of this sequence are joined recursively, and a pair of intervals is skipped if their
 bounding boxes are more than epsilon apart. Spark recurses down to blocks, and a task goes on within two blocks.
 
+The boxes also bound distances from above. Two blocks that lie wholly within epsilon of each other link throughout,
+so a large group of near copies is counted from the sizes of its blocks, without shuffling or comparing its vectors.
+
 No link is missed. How much is skipped depends on the data: if no axis spreads the vectors over several cells,
 as with random vectors of many dimensions, most pairs of blocks remain and the work is quadratic.
 """
@@ -12,6 +15,7 @@ as with random vectors of many dimensions, most pairs of blocks remain and the w
 import math
 import sys
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +36,9 @@ _AXIS_COMPONENTS = 1_024
 _FAN_OUT = 16
 _LEAF_ROWS = 512
 _PAIRS_PER_CORE = 2
-_ROUNDING = 1e-9
+
+# Boxes decide only where a squared distance is further than this from its limit, which covers all rounding.
+_ROUNDING = 1e-5
 
 
 def near_duplicate_vectors(
@@ -50,7 +56,6 @@ def near_duplicate_vectors(
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) <= sys.float_info.max, F.lit(False)))
     usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
     rows = embeddings.select("vec_id", F.when(usable, F.col("embedding")).alias("embedding"))
-    epsilon = math.sqrt(2 - 2 * threshold + _ROUNDING)
 
     with Scratch() as scratch:
         copies = rows.where("embedding IS NOT NULL").groupBy("embedding")
@@ -58,20 +63,14 @@ def near_duplicate_vectors(
         n_vectors, length = vectors.selectExpr("count(*)", "nvl(max(size(embedding)), 1)").first()
         block_rows = block_rows or rows_per_block(n_vectors, length, rows.sparkSession.sparkContext.defaultParallelism)
         axes = _principal_axes(vectors, min(length, _AXIS_COMPONENTS), n_axes)
-        cells = F.transform("point", lambda coordinate: F.floor(coordinate / epsilon))
+        cells = F.transform("point", lambda coordinate: F.floor(coordinate / _epsilon(threshold)))
         sequence = numbered(_with_points(vectors, axes), [cells, F.col("point")], "node", scratch.store)
         sequence = sequence.withColumn("block", F.expr(f"node div {block_rows}"))
         scratch.release(vectors)
 
-        pairs = near_blocks(sequence, math.ceil(n_vectors / block_rows), n_axes + 1, epsilon, scratch)
-        members = F.collect_list(F.struct("node", "n_copies", "embedding")).alias("rows")
-        parts = sequence.groupBy("block", F.expr(f"node div {_LEAF_ROWS}")).agg(members).select("block", "rows")
-        met = pairs.withColumn("block", F.explode(F.array_distinct(F.array("one", "other")))).join(parts, "block")
-        found = scratch.store(
-            met.groupBy("one", "other").applyInArrow(
-                lambda pair: _join_blocks(pair, axes, threshold, epsilon), "node long, n_links long, root long"
-            )
-        )
+        pairs = scratch.store(near_blocks(sequence, math.ceil(n_vectors / block_rows), n_axes + 2, threshold, scratch))
+        found = _compared_links(pairs.where("NOT all_link"), sequence, axes, threshold)
+        found = scratch.store(found.unionAll(_counted_links(pairs.where("all_link"), sequence, block_rows)))
 
         nodes = sequence.join(found.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
         with_copies = "nvl(n_links, 0) + n_copies - 1 AS n_links"
@@ -97,8 +96,28 @@ def rows_per_block(n_vectors: int, length: int, n_cores: int) -> int:
     return max(min(shared_out, BLOCK_BYTES // (8 * (length + N_AXES))), _LEAF_ROWS)
 
 
-def _principal_axes(vectors: DataFrame, width: int, n_axes: int) -> np.ndarray:
-    """As columns, the axes along which the first ``width`` components of all vectors spread most."""
+def _epsilon(threshold: float) -> float:
+    return math.sqrt(2 - 2 * threshold + _ROUNDING)
+
+
+@dataclass(frozen=True)
+class _Axes:
+    """Orthonormal ``columns`` that start from the ``mean`` of the unit vectors."""
+
+    mean: np.ndarray
+    columns: np.ndarray
+
+    def points(self, embeddings: pa.Array) -> np.ndarray:
+        """For each vector: a coordinate that sets lengths far apart, those on the axes, and how far off it lies."""
+        directions = _directions(embeddings, len(self.mean))
+        on_axes = (directions - self.mean) @ self.columns
+        squares = 1 - 2 * directions @ self.mean + self.mean @ self.mean
+        off_axes = np.sqrt((squares - (on_axes**2).sum(axis=1)).clip(0))
+        return np.column_stack([4.0 * embeddings.value_lengths().to_numpy(), on_axes, off_axes])
+
+
+def _principal_axes(vectors: DataFrame, width: int, n_axes: int) -> _Axes:
+    """The axes along which the first ``width`` components of all vectors spread most."""
 
     def sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((width + 1, width + 1))
@@ -111,28 +130,27 @@ def _principal_axes(vectors: DataFrame, width: int, n_axes: int) -> np.ndarray:
     moments = np.zeros((width + 1, width + 1))
     cell, total = (column.to_numpy() for column in sums.toArrow().columns)
     moments.flat[cell] = total
-    scatter = moments[1:, 1:] - np.outer(moments[0, 1:], moments[0, 1:]) / max(moments[0, 0], 1)
-    return np.pad(np.linalg.eigh(scatter).eigenvectors[:, ::-1], [(0, 0), (0, n_axes)])[:, :n_axes]
+    mean = moments[0, 1:] / max(moments[0, 0], 1)
+    widest_first = np.linalg.eigh(moments[1:, 1:] - np.outer(moments[0, 1:], mean)).eigenvectors[:, ::-1]
+    return _Axes(mean, np.pad(widest_first, [(0, 0), (0, n_axes)])[:, :n_axes])
 
 
-def _points(embeddings: pa.Array, axes: np.ndarray) -> np.ndarray:
-    """For each vector, a coordinate that sets the lengths far apart, and then those on the axes."""
-    return np.column_stack([4.0 * embeddings.value_lengths().to_numpy(), _directions(embeddings, len(axes)) @ axes])
-
-
-def _with_points(vectors: DataFrame, axes: np.ndarray) -> DataFrame:
+def _with_points(vectors: DataFrame, axes: _Axes) -> DataFrame:
     @F.arrow_udf("array<double>")
     def point(embeddings: pa.Array) -> pa.Array:
-        points = _points(embeddings, axes)
+        points = axes.points(embeddings)
         return list_array(points.ravel(), np.arange(len(points) + 1) * points.shape[1])
 
     return vectors.withColumn("point", point("embedding"))
 
 
-def near_blocks(sequence: DataFrame, n_blocks: int, n_coordinates: int, epsilon: float, scratch: Scratch) -> DataFrame:
-    """The pairs of blocks ``one <= other`` whose boxes around ``point`` are within epsilon.
+def near_blocks(
+    sequence: DataFrame, n_blocks: int, n_coordinates: int, threshold: float, scratch: Scratch
+) -> DataFrame:
+    """The pairs of blocks ``one <= other`` whose boxes around ``point`` are within epsilon, and whether ``all_link``.
 
-    Starting from the whole sequence, each step splits the intervals of the pairs that are still near.
+    Starting from the whole sequence, each step splits the intervals of the pairs that are still near. What two
+    vectors have off the axes sets them apart by at least the difference of its lengths, and at most by their sum.
     """
     coordinates = range(n_coordinates)
 
@@ -143,7 +161,10 @@ def near_blocks(sequence: DataFrame, n_blocks: int, n_coordinates: int, epsilon:
 
     blocks = scratch.store(boxes_by(sequence, "block", "point", "point"))
     gaps = [f"greatest(one_low[{n}] - other_high[{n}], other_low[{n}] - one_high[{n}], 0)" for n in coordinates]
-    are_near = sum(F.expr(gap) ** 2 for gap in gaps) <= epsilon**2
+    are_near = sum(F.expr(gap) ** 2 for gap in gaps) <= _epsilon(threshold) ** 2
+    spans = [f"greatest(one_high[{n}] - other_low[{n}], other_high[{n}] - one_low[{n}])" for n in coordinates[:-1]]
+    spans.append(f"one_high[{coordinates[-1]}] + other_high[{coordinates[-1]}]")
+    all_link = sum(F.expr(span) ** 2 for span in spans) <= 2 - 2 * threshold - _ROUNDING
     pairs = sequence.sparkSession.range(1).selectExpr("id AS one", "id AS other")
     n_levels = next(level for level in range(1, 64) if _FAN_OUT**level >= n_blocks)
     for level in reversed(range(n_levels)):
@@ -151,10 +172,31 @@ def near_blocks(sequence: DataFrame, n_blocks: int, n_coordinates: int, epsilon:
         for end in ("one", "other"):
             parts = F.explode(F.sequence(F.col(end) * _FAN_OUT, F.col(end) * _FAN_OUT + _FAN_OUT - 1))
             pairs = pairs.withColumn(end, parts).join(boxes.toDF(end, f"{end}_low", f"{end}_high"), end)
-        pairs = pairs.where("one <= other").where(are_near).select("one", "other")
+        pairs = pairs.where("one <= other").where(are_near).select("one", "other", all_link.alias("all_link"))
     return pairs
 
 
+def _compared_links(pairs: DataFrame, sequence: DataFrame, axes: _Axes, threshold: float) -> DataFrame:
+    """For each pair of blocks and ``node`` with links in it: ``n_links``, and a ``root`` that those lead to."""
+    members = F.collect_list(F.struct("node", "n_copies", "embedding")).alias("rows")
+    parts = sequence.groupBy("block", F.expr(f"node div {_LEAF_ROWS}")).agg(members).select("block", "rows")
+    met = pairs.withColumn("block", F.explode(F.array_distinct(F.array("one", "other")))).join(parts, "block")
+    return met.groupBy("one", "other").applyInArrow(
+        lambda pair: _join_blocks(pair, axes, threshold), "node long, n_links long, root long"
+    )
+
+
+def _counted_links(pairs: DataFrame, sequence: DataFrame, block_rows: int) -> DataFrame:
+    """Like ``_compared_links``, for pairs that link throughout. A block's first node stands for all the others."""
+    ends = pairs.selectExpr("stack(2, one, other, other, one) AS (block, partner)").distinct()
+    sizes = sequence.groupBy("block").sum("n_copies").toDF("partner", "n_rows")
+    totals = F.sum("n_rows").alias("n_rows"), F.expr("bool_or(block = partner) AS with_itself")
+    members = sequence.join(ends.join(sizes, "partner").groupBy("block").agg(*totals), "block")
+    counted = members.selectExpr("node", "n_rows - if(with_itself, n_copies, 0)", f"block * {block_rows}")
+    bridges = pairs.selectExpr(f"one * {block_rows}", "0", f"other * {block_rows}")
+    return counted.unionAll(bridges).toDF("node", "n_links", "root")
+
+
 def _scaled(embeddings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Components and bounds. Each vector is scaled by a power of two, which is exact and keeps its squares finite."""
     sizes = embeddings.value_lengths().to_numpy()
@@ -186,20 +228,22 @@ class _Interval:
         return np.linalg.norm(np.maximum(self.low - other.high, other.low - self.high).clip(0))
 
     def links(self, other: "_Interval", threshold: float) -> tuple[np.ndarray, np.ndarray]:
-        """The rows at both ends of every link from this leaf to a later row of the other.
+        """The rows of this leaf that may link to a later row of the other, and a matrix of which ones they do.
 
         Single precision decides the pairs that are further from the threshold than twice the bound of its rounding
         error. The others are computed in double precision.
         """
         cosines, doubt = self.directions @ other.directions.T, (self.values.shape[1] + 2) * 2.0**-23
-        mine, theirs = np.divmod(np.flatnonzero(cosines >= threshold - doubt), len(other.rows))
-        is_link = self.rows[mine] < other.rows[theirs]
-        close = np.flatnonzero(is_link & (cosines[mine, theirs] < threshold + doubt))
+        near = np.flatnonzero(cosines.max(axis=1) >= threshold - doubt)
+        cosines = cosines[near]
+        is_link = (cosines >= threshold - doubt) & (self.rows[near, None] < other.rows)
+        close = np.flatnonzero(is_link & (cosines < threshold + doubt))
         for first in range(0, len(close), _LEAF_ROWS):
-            part = close[first : first + _LEAF_ROWS]
-            products = (self.values[mine[part]] * other.values[theirs[part]]).sum(axis=1)
-            is_link[part] = products / np.sqrt(self.squares[mine[part]] * other.squares[theirs[part]]) >= threshold
-        return self.rows[mine[is_link]], other.rows[theirs[is_link]]
+            places, theirs = np.divmod(close[first : first + _LEAF_ROWS], len(other.rows))
+            mine = near[places]
+            products = (self.values[mine] * other.values[theirs]).sum(axis=1)
+            is_link[places, theirs] = products / np.sqrt(self.squares[mine] * other.squares[theirs]) >= threshold
+        return self.rows[near], is_link
 
 
 def _near_leaves(one: _Interval, other: _Interval, epsilon: float) -> Iterator[tuple[_Interval, _Interval]]:
@@ -213,12 +257,12 @@ def _near_leaves(one: _Interval, other: _Interval, epsilon: float) -> Iterator[t
             yield from _near_leaves(left, right, epsilon)
 
 
-def _join_blocks(pair: pa.Table, axes: np.ndarray, threshold: float, epsilon: float) -> pa.Table:
+def _join_blocks(pair: pa.Table, axes: _Axes, threshold: float) -> pa.Table:
     """Join two blocks, or one with itself. Each linked vector gives one row, however many links it has."""
     parts = pair["rows"].combine_chunks()
     block = np.sort(np.repeat(pair["block"].to_numpy(), parts.value_lengths().to_numpy()))
     node, n_copies, embeddings = parts.flatten().sort(by="node").flatten()
-    node, n_copies, points = node.to_numpy(), n_copies.to_numpy(), _points(embeddings, axes)
+    node, n_copies, points = node.to_numpy(), n_copies.to_numpy(), axes.points(embeddings)
     lengths = embeddings.value_lengths().to_numpy()
     sides = np.flatnonzero(block == block[0]), np.flatnonzero(block == block[-1])
 
@@ -227,10 +271,15 @@ def _join_blocks(pair: pa.Table, axes: np.ndarray, threshold: float, epsilon: fl
 
     n_links, root = np.zeros(len(node), np.int64), np.arange(len(node))
     for length in np.intersect1d(*[lengths[side] for side in sides]):
-        for one, other in _near_leaves(*[interval_of(side[lengths[side] == length]) for side in sides], epsilon):
-            ends = np.stack(one.links(other, threshold))
-            np.add.at(n_links, ends.ravel(), n_copies[ends[::-1].ravel()])
-            root = _united(root, ends)
+        intervals = [interval_of(side[lengths[side] == length]) for side in sides]
+        for one, other in _near_leaves(*intervals, _epsilon(threshold)):
+            rows, is_link = one.links(other, threshold)
+            if is_link.any():
+                n_links[rows] += is_link @ n_copies[other.rows]
+                n_links[other.rows] += np.einsum("i,ij->j", n_copies[rows], is_link)
+                joining = np.flatnonzero(is_link & (root[rows, None] != root[other.rows]))
+                mine, theirs = np.divmod(joining, len(other.rows))
+                root = _united(root, np.stack([rows[mine], other.rows[theirs]]))
     return pa.table({"node": node, "n_links": n_links, "root": node[root]}).filter(n_links > 0)
 
 

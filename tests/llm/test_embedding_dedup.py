@@ -26,19 +26,45 @@ def test_clusters_and_copies_match_brute_force(spark, block_rows):
     assert bag(found) == bag(brute_force.vector_groups(ids, vectors, 0.9))
 
 
-def test_distant_blocks_are_skipped_without_losing_links(spark, monkeypatch):
-    random, n_pairs, near_blocks = np.random.default_rng(1), [], embedding_dedup.near_blocks
-    vectors = random.standard_normal((2_000, 3)) @ random.standard_normal((3, 32))
+@pytest.fixture
+def pairs_of_blocks(monkeypatch):
+    """Fills with the pairs of near blocks that a join finds."""
+    pairs, near_blocks = [], embedding_dedup.near_blocks
+
+    def noted(*arguments):
+        found = near_blocks(*arguments)
+        pairs.extend(found.collect())
+        return found
 
-    def counted(*arguments):
-        pairs = near_blocks(*arguments)
-        n_pairs.append(pairs.count())
-        return pairs
+    monkeypatch.setattr(embedding_dedup, "near_blocks", noted)
+    return pairs
 
-    monkeypatch.setattr(embedding_dedup, "near_blocks", counted)
+
+def test_distant_blocks_are_skipped_without_losing_links(spark, pairs_of_blocks):
+    random = np.random.default_rng(1)
+    vectors = random.standard_normal((2_000, 3)) @ random.standard_normal((3, 32))
     found = near_duplicate_vectors(spark.createDataFrame(enumerate(vectors.tolist()), SCHEMA), 0.999, block_rows=20)
     assert bag(found) == bag(brute_force.vector_groups(list(range(2_000)), vectors, 0.999))
-    assert n_pairs[0] < 0.2 * (100 * 101 / 2)
+    assert len(pairs_of_blocks) < 0.2 * (100 * 101 / 2)
+
+
+def test_a_third_of_the_rows_as_near_copies_is_counted_without_comparisons(spark, pairs_of_blocks):
+    random = np.random.default_rng(3)
+    vectors = random.standard_normal((1_800, 64))
+    vectors[:600] = vectors[0] + 0.05 * random.standard_normal((600, 64))
+    vectors = np.concatenate([vectors, vectors[::100]])
+    found = near_duplicate_vectors(spark.createDataFrame(enumerate(vectors.tolist()), SCHEMA), block_rows=100)
+    assert bag(found) == bag(brute_force.vector_groups(list(range(len(vectors))), vectors, 0.9))
+    assert sum(pair.all_link for pair in pairs_of_blocks) == 6 * 7 / 2
+
+
+def test_a_chain_is_followed_through_blocks_that_link_throughout(spark, pairs_of_blocks):
+    # Steps of 0.4 along a circle link, and one of 0.6 does not. The grid order jumps to and fro between the steps.
+    angles = np.cumsum([0.4] * 9 + [0.6] + [0.4] * 4)
+    vectors = np.column_stack([np.cos(angles), np.sin(angles)])
+    found = near_duplicate_vectors(spark.createDataFrame(enumerate(vectors.tolist()), SCHEMA), block_rows=1)
+    assert bag(found) == bag(brute_force.vector_groups(list(range(14)), vectors, 0.9))
+    assert all(pair.all_link for pair in pairs_of_blocks)
 
 
 def test_cosines_that_single_precision_cannot_tell_from_the_threshold_are_decided_exactly(spark):
