@@ -13,6 +13,10 @@ from grantline.operators.joins import lookup
 _SPREAD_BYTES_PER_CORE = 4 * 2**20
 _SMALLEST_SHARE_BYTES = 2**18
 
+# The Bloom filter of ids has at most this many rows of 64 bits, and an id sets some bits in one of them.
+_FILTER_WORDS = 2**21
+_BITS_PER_ID = 3
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The whole table ``<data_dir>/<name>.parquet``."""
@@ -52,6 +56,24 @@ def with_findings(docs: DataFrame, findings: DataFrame, use: Callable[[DataFrame
     return use(joined.drop(digest), finding).drop(name)
 
 
+def with_rare_findings(
+    docs: DataFrame, findings: DataFrame, use: Callable[[DataFrame, Column], DataFrame]
+) -> DataFrame:
+    """Like ``with_findings``, where most documents have none. Those are read twice instead of being shuffled.
+
+    A Bloom filter of bounded size is broadcast. With 15 million findings about 4 in 100 other documents pass it
+    and join in vain; more findings raise that share, but never change the result.
+    """
+    name = unused_name(docs, "filter")
+    word = F.pmod(F.shiftright(F.xxhash64("doc_id"), 6 * _BITS_PER_ID), F.lit(_FILTER_WORDS))
+    places = [f"int(shiftright(xxhash64(doc_id), {6 * n}) & 63)" for n in range(_BITS_PER_ID)]
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    bloom = findings.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")).select(F.struct("*").alias(name))
+    passes = (word == F.col(name)["word"]) & (bits.bitwiseAND(F.col(name)["bits"]) == bits)
+    suspects, others = (docs.join(F.broadcast(bloom), passes, how) for how in ("left_semi", "left_anti"))
+    return with_findings(suspects, findings, use).unionAll(with_findings(others, findings.limit(0), use))
+
+
 def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Replace each row's ``component`` by one name for all that the ``links`` (pairs of components) connect."""
     if links.isEmpty():

@@ -1,7 +1,7 @@
 """Finding and removing benchmark text in training documents, entirely with Spark's built-in functions.
 
 The hashes of all word windows of the benchmark are broadcast. Every window of every document is looked up where
-the document is read, and a hit is verified word for word. Only hits are shuffled.
+the document is read, and a hit is verified word for word. Hits and the documents that may have them are shuffled.
 
 A word is a run of ASCII letters, digits and non-ASCII characters, with A to Z in lower case.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantline.functions.reuse import using
-from grantline.llm.corpus import spread, text_digest, with_findings
+from grantline.llm.corpus import spread, text_digest, with_rare_findings
 from grantline.operators.evaluation import computed_once
 from grantline.sources.folders import Scratch, materialise
 
@@ -46,13 +46,13 @@ def mark_contamination(
     def add(rows: DataFrame, found: Column) -> DataFrame:
         return rows.withColumns({name: F.coalesce(found[name], F.array()) for name in ("spans", "item_ids")})
 
-    return with_findings(docs, findings, add)
+    return with_rare_findings(docs, findings, add)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """The rows in which ``mark_contamination`` finds nothing, unchanged."""
     findings = _findings(docs, benchmark, window_words, BROADCAST_BYTES).select("doc_id", "digest")
-    return with_findings(docs, findings, lambda rows, found: rows.where(found.isNull()))
+    return with_rare_findings(docs, findings, lambda rows, found: rows.where(found.isNull()))
 
 
 def remove_contaminated_spans(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -72,7 +72,7 @@ def remove_contaminated_spans(docs: DataFrame, benchmark: DataFrame, window_word
         cleaned = F.when(found.isNull(), F.col("text")).otherwise(F.concat(opening, F.array_join(kept, "")))
         return rows.withColumn("text", cleaned)
 
-    return with_findings(docs, _findings(docs, benchmark, window_words, BROADCAST_BYTES), cut)
+    return with_rare_findings(docs, _findings(docs, benchmark, window_words, BROADCAST_BYTES), cut)
 
 
 def word_count(text: Column) -> Column:

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from tests.llm.made_up import ODD_ROWS, ODD_SCHEMA
@@ -22,3 +24,22 @@ def odd_docs(spark):
 def docs_of(spark):
     """Makes a table of documents from (doc_id, text) pairs."""
     return lambda rows: spark.createDataFrame(list(rows), "doc_id long, text string").coalesce(3)
+
+
+@pytest.fixture
+def shuffled_texts(configure):
+    """Runs a query as if no table were small enough to broadcast. Gives the rows of each shuffle that has texts."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    def in_shuffles(step) -> list[int]:
+        children = [step.children().apply(place) for place in range(step.children().size())]
+        has_texts = step.nodeName() == "Exchange" and re.search(r"\btext#", step.output().toString())
+        own = [step.metrics().apply("shuffleRecordsWritten").value()] if has_texts else []
+        return own + [n_rows for child in children for n_rows in in_shuffles(child)]
+
+    def run(rows) -> list[int]:
+        configure({"spark.sql.adaptive.enabled": "false"})
+        rows.collect()
+        return in_shuffles(rows._jdf.queryExecution().executedPlan())
+
+    return run

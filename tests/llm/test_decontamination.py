@@ -1,6 +1,6 @@
 import pytest
 
-from grantline.llm import jobs
+from grantline.llm import corpus, jobs
 from grantline.llm.decontamination import drop_contaminated, mark_contamination, remove_contaminated_spans
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_ROWS, ODD_TEXTS, bag, prose, words
@@ -62,6 +62,17 @@ def test_odd_rows_with_the_benchmark_whole_and_in_shares(odd_docs, items, broadc
     assert bag([(*row[:-2], tuple(map(tuple, row.spans)), tuple(row.item_ids)) for row in found]) == bag(expected)
 
 
+@pytest.mark.parametrize(("filter_words", "n_shuffled"), [(2**21, 400), (1, 2_000)])
+def test_clean_documents_stay_where_they_are_unless_the_filter_is_full(
+    docs_of, items, shuffled_texts, monkeypatch, filter_words, n_shuffled
+):
+    monkeypatch.setattr(corpus, "_FILTER_WORDS", filter_words)
+    rows = [(doc_id, f"text {doc_id}" if doc_id % 5 else "a nameless item") for doc_id in range(2_000)]
+    clean = drop_contaminated(docs_of(rows), items)
+    assert shuffled_texts(clean) == [n_shuffled]
+    assert bag(clean) == bag([row for row in rows if row[0] % 5])
+
+
 def test_dropping_and_empty_tables(odd_docs, items):
     results = brute_force.contamination([text for _, text in ODD_TEXTS], ITEMS)
     clean = [row for row, (hit, _) in zip(ODD_ROWS, results) if not any(hit)]
