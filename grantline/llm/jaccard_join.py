@@ -28,8 +28,8 @@ from grantline.llm.arrays import (
     word_spans,
 )
 from grantline.llm.blocks import BLOCK_BYTES, Block, TextBlocks, text_numbers
-from grantline.llm.corpus import text_digest, with_components, with_findings, with_smallest_id
-from grantline.operators.evaluation import unused_name
+from grantline.llm.corpus import text_digest, with_components, with_smallest_id
+from grantline.operators.evaluation import computed_once, unused_name
 from grantline.operators.joins import lookup
 from grantline.sources.folders import Scratch, materialise
 
@@ -78,15 +78,14 @@ def similar_groups(docs: DataFrame, n_words: int = N_WORDS, threshold: float = T
 
 def drop_similar(docs: DataFrame, n_words: int = N_WORDS, threshold: float = THRESHOLD, **layout: int) -> DataFrame:
     """One row of each of the ``similar_groups``: that with the smallest id. Rows that take no part all stay."""
+    digest, first, copy = (unused_name(docs, stem) for stem in ("digest", "first", "copy"))
     groups = _grouped_texts(docs, n_words, threshold, layout)
-    firsts = groups.groupBy("component").agg(F.min(F.struct("doc_id", "digest")).alias("first")).select("first.*")
-
-    def one_of_each(rows: DataFrame, first: Column) -> DataFrame:
-        copy = unused_name(rows)
-        number = F.row_number().over(Window.partitionBy(first).orderBy("doc_id"))
-        return rows.where(first.isNotNull()).withColumn(copy, number).where(f"{copy} = 1").drop(copy)
-
-    return with_findings(docs, firsts, one_of_each).unionAll(docs.where(~_takes_part()))
+    firsts = groups.groupBy("component").agg(F.min(F.struct("doc_id", "digest")).alias(first)).select(first)
+    is_first = (F.col("doc_id") == F.col(first)["doc_id"]) & (F.col(digest) == F.col(first)["digest"])
+    kept = computed_once(docs, digest, text_digest()).join(firsts, is_first, "left_semi")
+    # Repeated rows are numbered by the keys of the join, so that one shuffle of the texts serves both.
+    number = F.row_number().over(Window.partitionBy("doc_id", digest).orderBy("doc_id"))
+    return kept.withColumn(copy, number).where(f"{copy} = 1").drop(digest, copy).unionAll(docs.where(~_takes_part()))
 
 
 def _takes_part() -> Column:

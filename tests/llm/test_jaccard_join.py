@@ -4,6 +4,7 @@ import pytest
 
 from grantline.llm import jaccard_join, jobs
 from grantline.llm.jaccard_join import drop_similar, similar_groups, similar_pairs
+from grantline.sources.folders import materialise
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_ROWS, ODD_TEXTS, bag, words
 
@@ -72,6 +73,12 @@ def test_a_large_group_of_near_copies_costs_few_comparisons(docs_of, monkeypatch
     assert sum(n_pairs) < 10 * 3_000
 
 
+def test_dropping_shuffles_the_documents_once_and_keeps_their_columns(odd_docs, shuffled_texts):
+    kept = drop_similar(materialise(odd_docs.select("text", "doc_id")))
+    assert len(shuffled_texts(kept)) == 1
+    assert bag(kept) == bag([(text, doc_id) for doc_id, text in [ODD_TEXTS[0], *ODD_TEXTS[3:]]])
+
+
 def test_odd_rows(odd_docs):
     with_ids = [row for row in ODD_TEXTS if row[0] is not None]
     assert bag(similar_groups(odd_docs)) == bag(brute_force.jaccard_groups(with_ids, 5, 0.8) + [(None, None, None)] * 2)
