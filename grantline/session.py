@@ -35,12 +35,15 @@ def build_session(name: str = "grantline", overrides: dict[str, str] | None = No
 
 @contextmanager
 def setting(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change settings of any session for the work that starts inside the block."""
-    before = {name: spark.conf.get(name) for name in values}
+    """Change settings of any session for the work that starts inside the block; unset ones are unset again."""
+    before = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
