@@ -119,7 +119,7 @@ def _parser() -> argparse.ArgumentParser:
 
     options = command(export, table)
     options.add_argument("--to", required=True, help="the folder of the exports")
-    options.add_argument("--single-file", action="store_true", help="one file, written by one task")
+    options.add_argument("--single-file", action="store_true", help="one file, joined from parts")
 
     options = command(run, data)
     options.add_argument("job", choices=all_jobs(), metavar="JOB")

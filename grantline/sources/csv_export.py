@@ -8,7 +8,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from grantline.schema import DOUBLE, STORED, TEXT
 from grantline.sources.counting import write_counted
-from grantline.sources.folders import Folder
+from grantline.sources.folders import FileParts, Folder
 
 logger = logging.getLogger(__name__)
 
@@ -34,17 +34,34 @@ def write_csv(
 ) -> int:
     """Write rows as CSV files with a header, and return their number.
 
-    Nulls, NaN and empty texts become empty cells. ``single_file`` is for tools that open one file only;
-    it makes one task do all the writing.
+    Nulls, NaN and empty texts become empty cells. ``single_file`` is for tools that open one file only:
+    many tasks write its parts, which are then joined. Only on a file system that cannot join them, or
+    together with ``partition_by``, does it make one task do all the writing.
     """
     cells = rows.selectExpr(*map(_without_nan, rows.schema))
     options = {**_DIALECT, "emptyValue": "", "maxRecordsPerFile": 0 if single_file else _ROWS_PER_FILE}
+    if single_file and not partition_by and (parts := FileParts(folder)).can_join():
+        return _write_joined(cells, parts, options | {"sep": separator})
     return write_counted(
         cells.coalesce(1) if single_file else cells,
         lambda counted: counted.write.options(**options).partitionBy(*partition_by).csv(folder.path, sep=separator),
     )
 
 
+def _write_joined(cells: DataFrame, parts: FileParts, options: dict) -> int:
+    """Write the header as one part and the rows as many, join them, and return the number of rows."""
+
+    def add(rows: DataFrame, header: bool = False) -> None:
+        rows.write.options(**options).csv(parts.folder.path, mode="append", header=header)
+
+    with parts:
+        add(cells.limit(0), header=True)
+        [first] = parts.names()
+        n_rows = write_counted(cells, add)
+        parts.join([first, *(name for name in parts.names() if name != first)])
+    return n_rows
+
+
 def _without_nan(column: StructField) -> str:
     name = f"`{column.name}`"
     return f"nanvl({name}, NULL) AS {name}" if column.dataType == DOUBLE else name

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import bisect
 import json
+import os
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +25,11 @@ _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _VERSION = "version-"
 
+_CONCAT_CAPABILITY = "fs.capability.paths.concat"
+
+# What one task copies of a joined file: whole pages, so that two machines never write to the same one.
+JOIN_BLOCK_BYTES = 32 * 2**20
+
 
 class Folder:
     """A path on any file system that Hadoop can reach."""
@@ -150,6 +157,97 @@ class Manifest:
                 stream.write(json.dumps(value).encode())
 
 
+class FileParts:
+    """A hidden ``folder`` in ``home`` for the parts of one large file, removed when the ``with`` block ends.
+
+    No process handles all of the file. On a mounted file system many tasks fill it, each at its own offset;
+    HDFS chains the blocks of the parts without copying them.
+    """
+
+    def __init__(self, home: Folder):
+        self.home = home
+        self.folder = home / f"_parts-{uuid.uuid4().hex}"
+
+    def __enter__(self) -> FileParts:
+        if self.home.exists():
+            raise FileExistsError(f"{self.home.path} already exists")
+        return self
+
+    def __exit__(self, *_) -> None:
+        files, path = self.folder._resolve()
+        files.delete(path, True)
+
+    def can_join(self) -> bool:
+        """Whether the file system allows either way. Object stores do not."""
+        files, path = _behind_mounts(self.home)
+        return _is_local(path) or files.hasPathCapability(path, _CONCAT_CAPABILITY)
+
+    def names(self) -> list[str]:
+        """The parts that Spark has written and that are not empty, in the order of their partitions."""
+        files, path = self.folder._resolve()
+        names = [entry.getPath().getName() for entry in files.listStatus(path) if entry.getLen()]
+        return sorted((name for name in names if name.startswith("part-")), key=lambda name: (len(name), name))
+
+    def join(self, names: Sequence[str]) -> None:
+        """Put these parts end to end. The file appears in ``home`` when it is whole, under the name of the first."""
+        files, path = _behind_mounts(self.folder)
+        joined, sources = path.suffix("/joined"), [path.suffix(f"/{name}") for name in names]
+        spark = self.home.spark
+        if _is_local(path):
+            _copy_in_blocks(spark, [source.toUri().getPath() for source in sources], joined.toUri().getPath())
+        else:
+            hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+            array = spark.sparkContext._gateway.new_array(hadoop_path, len(sources))
+            for place, source in enumerate(sources):
+                array[place] = source
+            files.create(joined).close()
+            files.concat(joined, array)
+        if not files.rename(joined, path.getParent().suffix(f"/{names[0]}")):
+            raise OSError(f"cannot commit {self.home.path}/{names[0]}")
+        files.create(path.getParent().suffix("/_SUCCESS")).close()
+
+
+def _behind_mounts(folder: Folder):
+    """The file system and path that really hold a folder, or else its nearest existing parent."""
+    files, path = folder._resolve()
+    path = files.makeQualified(path)
+    while not (path.isRoot() or files.exists(path)):
+        path = path.getParent()
+    path = files.resolvePath(path)
+    return path.getFileSystem(folder.spark._jsc.hadoopConfiguration()), path
+
+
+def _is_local(path) -> bool:
+    return path.toUri().getScheme() == "file"
+
+
+def _copy_in_blocks(spark: SparkSession, sources: Sequence[str], target: str) -> None:
+    """Copy files end to end into a new one, a block of it for each task. A repeated task writes the same bytes."""
+    blocks, n_bytes = defaultdict(list), 0
+    for source in sources:
+        start, size = 0, os.path.getsize(source)
+        while start < size:
+            block, filled = divmod(n_bytes, JOIN_BLOCK_BYTES)
+            length = min(size - start, JOIN_BLOCK_BYTES - filled)
+            blocks[block * JOIN_BLOCK_BYTES].append((source, start, length))
+            start, n_bytes = start + length, n_bytes + length
+    with open(target, "xb") as joined:
+        joined.truncate(n_bytes)
+
+    # Defined here, the function travels to the executors by value, and they need not have this package.
+    def fill(block: tuple[int, list[tuple[str, int, int]]]) -> None:
+        offset, stretches = block
+        with open(target, "r+b") as joined:
+            joined.seek(offset)
+            for source, start, length in stretches:
+                with open(source, "rb") as part:
+                    part.seek(start)
+                    if joined.write(part.read(length)) != length:
+                        raise OSError(f"{source} ends too early")
+
+    spark.sparkContext.parallelize(blocks.items(), len(blocks)).foreach(fill)
+
+
 def scratch_folder(spark: SparkSession) -> Folder:
     """An unused path in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
     shared = spark.conf.get(_SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()

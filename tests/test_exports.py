@@ -4,10 +4,15 @@ import math
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from grantline.operators.star import DIMENSIONS, BrokenStar, Star, split_into_star
 from grantline.plans import exports as jobs
 from grantline.schema import NOTIFIED, STORED, TEXT_FIELDS
+from grantline.sources import folders
+from grantline.sources.csv_export import write_csv
+from grantline.sources.folders import Folder
 from grantline.sources.tables import read_table
 from tests.support import by_hand
 from tests.support.tables import Tables, assert_same_rows, pick, rows_of
@@ -50,6 +55,63 @@ def test_a_single_file_on_request_is_plain_csv_for_other_tools(spark, odd, folde
     assert_same_rows([pick(row, *texts) for row in read_with_python(file)], expected)
 
 
+def single_file_of(rows, folder: Folder, path: Path | None = None) -> bytes:
+    assert write_csv(rows, folder, single_file=True, separator=";") == rows.count()
+    marker, file = sorted(entry for entry in Path(path or folder.path).iterdir() if entry.suffix != ".crc")
+    assert marker.name == "_SUCCESS" and file.match("part-*.csv")
+    return file.read_bytes()
+
+
+def test_a_single_file_is_written_by_many_tasks(spark, folder):
+    task = F.udf(lambda _: TaskContext.get().taskAttemptId(), "long")
+    _, *writers = single_file_of(spark.range(12, numPartitions=12).select(task("id").alias("task")), folder).split()
+    assert len(set(writers)) == 12
+
+
+@pytest.mark.parametrize("n_rows, block_bytes", [(0, 4), (3, 7), (200, 101), (200, 2**20)])
+def test_a_single_file_is_the_same_wherever_its_parts_and_blocks_end(spark, folder, monkeypatch, n_rows, block_bytes):
+    monkeypatch.setattr(folders, "JOIN_BLOCK_BYTES", block_bytes)
+    rows = spark.range(n_rows, numPartitions=11).select("id", F.lit('é;"\r\n').alias("a;b"))
+    expected = 'id;"a;b"\n' + "".join(f'{n};"é;""\r\n"\n' for n in range(n_rows))
+    assert single_file_of(rows, folder / "100% [é]") == expected.encode()
+
+
+def test_parts_are_joined_behind_a_mount_table(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.exports.link./data", tmp_path.as_uri())
+    mounted = Folder(spark, "viewfs://exports/data/new/out")
+    assert folders.FileParts(mounted).can_join()
+    assert single_file_of(spark.range(3, numPartitions=5), mounted, tmp_path / "new/out") == b"id\n0\n1\n2\n"
+
+
+@pytest.mark.parametrize("concatenates", [True, False])
+def test_a_single_file_where_tasks_cannot_write_at_offsets(spark, folder, monkeypatch, concatenates):
+    # Hadoop's local file system stands in for remote ones: it concatenates only without its checksums.
+    def remote(folder, resolve=folders._behind_mounts):
+        files, path = resolve(folder)
+        return files.getRawFileSystem() if concatenates else files, path
+
+    monkeypatch.setattr(folders, "_behind_mounts", remote)
+    monkeypatch.setattr(folders, "_is_local", lambda _: False)
+    assert folders.FileParts(folder).can_join() == concatenates
+    assert single_file_of(spark.range(3, numPartitions=5), folder) == b"id\n0\n1\n2\n"
+
+
+def test_a_single_file_appears_whole_or_not_at_all_and_replaces_nothing(spark, folder, monkeypatch):
+    def copy_and_crash(*arguments, copy=folders._copy_in_blocks):
+        copy(*arguments)
+        raise OSError("made-up outage")
+
+    with monkeypatch.context() as outage, pytest.raises(OSError, match="outage"):
+        outage.setattr(folders, "_copy_in_blocks", copy_and_crash)
+        write_csv(spark.range(3), folder / "failed", single_file=True)
+    assert not any(Path((folder / "failed").path).iterdir())
+
+    written = single_file_of(spark.range(3), folder / "done")
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(5), folder / "done", single_file=True)
+    assert [file.read_bytes() for file in Path((folder / "done").path).glob("*.csv")] == [written]
+
+
 def test_each_region_and_year_has_its_own_folder_even_where_case_is_ignored(spark, odd, folder):
     manifest = jobs.export_by_region_year(spark, odd.dir, folder.path)
     placed = [
