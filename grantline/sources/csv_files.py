@@ -2,7 +2,8 @@
 
 Spark reads such a file in a single task, because the middle of a file does not show whether it lies
 inside quotes. Here the task that reads a split works it out for both cases. One row per split then settles which
-case holds for each. Only those rows, and the pieces of lines that have breaks in them, are shuffled.
+case holds for each. Only those rows, and the pieces of lines that have breaks in them, are shuffled. The pieces are
+stored by kind, so that each later step reads only those it has a use for.
 """
 
 from collections.abc import Iterator
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grantline.functions.csv import ends_in_quotes
+from grantline.operators.evaluation import spread
 from grantline.operators.joins import broadcast_if_small
 from grantline.sources.folders import materialise
 
@@ -23,7 +25,8 @@ _SPLIT = ["file", "split"]
 _CASES = ("from_outside", "from_inside")
 _PIECES = (
     "file string, split long, place long, piece binary, from_outside boolean, from_inside boolean, "
-    "ends_from_outside long, ends_from_inside long, follows_from_outside boolean, follows_from_inside boolean"
+    "ends_from_outside long, ends_from_inside long, follows_from_outside boolean, follows_from_inside boolean, "
+    "is_tally boolean"
 )
 
 
@@ -31,33 +34,44 @@ class CutOffFile(ValueError):
     """A file ends inside a quoted cell."""
 
 
-def read_lines(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
+def read_lines(spark: SparkSession, path: str, separator: str = ",", *, spread_out: bool = False) -> DataFrame:
     """``line_no``, ``is_header`` and ``line_text`` of each line of a UTF-8 file, or of a folder of them.
 
-    Numbers rise through the files in the order of their names, with gaps between files.
+    Numbers rise through the files in the order of their names, with gaps between files. ``spread_out`` deals the
+    lines of a small file out to idle cores, for a caller that goes on to parse them.
     """
-    pieces = materialise(_pieces(spark, path, separator))
-    numbered = pieces.join(broadcast_if_small(_split_starts(pieces)), _SPLIT).selectExpr(
+    pieces = materialise(_pieces(spark, path, separator), "kind")
+    starts = broadcast_if_small(_split_starts(pieces.where("kind = 'tally'")))
+    maybe_whole = pieces.where("kind IN ('whole', 'either')")
+    whole = _numbered(spread(maybe_whole) if spread_out else maybe_whole, starts).where("NOT is_part")
+    parts = _numbered(pieces.where("kind IN ('part', 'either')"), starts).where("is_part")
+    in_order = F.sort_array(F.collect_list(F.struct("split", "place", "line_text")))["line_text"]
+    rejoined = parts.groupBy("line_no").agg(F.array_join(in_order, "\n").alias("line_text"))
+    return rejoined.unionByName(whole.select("line_no", "line_text")).select(
+        "line_no",
+        (F.col("line_no") % _LINES_PER_FILE == 0).alias("is_header"),
+        F.regexp_replace("line_text", r"\r\z", "").alias("line_text"),
+    )
+
+
+def _numbered(pieces: DataFrame, starts: DataFrame) -> DataFrame:
+    """Each piece with its ``line_no`` and whether it ``is_part`` of a longer line, given how its split starts."""
+    return pieces.join(starts, _SPLIT).selectExpr(
         "split",
         "place",
         "string(piece) AS line_text",
         "first_line_no + if(starts_inside, ends_from_inside, ends_from_outside) AS line_no",
         "if(starts_inside, from_inside OR follows_from_inside, from_outside OR follows_from_outside) AS is_part",
     )
-    parts = F.sort_array(F.collect_list(F.struct("split", "place", "line_text")))["line_text"]
-    rejoined = numbered.where("is_part").groupBy("line_no").agg(F.array_join(parts, "\n").alias("line_text"))
-    return rejoined.unionByName(numbered.where("NOT is_part").select("line_no", "line_text")).select(
-        "line_no",
-        (F.col("line_no") % _LINES_PER_FILE == 0).alias("is_header"),
-        F.regexp_replace("line_text", r"\r\z", "").alias("line_text"),
-    )
 
 
 def _pieces(spark: SparkSession, path: str, separator: str) -> DataFrame:
     """The text between each two line breaks, and its situation in both cases of how its split starts.
 
     ``<case>`` says whether it ends inside quotes, ``follows_<case>`` whether the piece before it does, and
-    ``ends_<case>`` how many lines end in the split before it.
+    ``ends_<case>`` how many lines end in the split before it. By ``kind`` it is a "whole" line, a "part" of one,
+    or "either", depending on the case. The last piece of each batch sums up its split so far, and comes once more
+    as a "tally".
     """
 
     # Defined here, the function travels to the executors by value, and they need not have this package.
@@ -80,7 +94,9 @@ def _pieces(spark: SparkSession, path: str, separator: str) -> DataFrame:
                     follows = np.append(was_open, is_open[:-1])
                     columns |= {case: is_open, f"ends_{case}": ends[:-1], f"follows_{case}": follows}
                     carried[case] = is_open[-1], ends[-1]
-                yield pa.record_batch(columns).select(_PIECES.split()[::2])
+                tally = {name: values[-1:] for name, values in columns.items()} | {"is_tally": [True]}
+                for rows in (columns | {"is_tally": np.full(len(part), False)}, tally):
+                    yield pa.record_batch(rows).select(_PIECES.split()[::2])
 
     text = F.col("value")
     scanned = spark.read.text(path, lineSep="\n").select(
@@ -91,14 +107,21 @@ def _pieces(spark: SparkSession, path: str, separator: str) -> DataFrame:
         ends_in_quotes(text, separator).alias("from_outside"),
         ends_in_quotes(F.concat(F.lit('"'), text), separator).alias("from_inside"),
     )
-    return scanned.mapInArrow(chain, _PIECES)
+    part_from_outside, part_from_inside = (F.col(case) | F.col(f"follows_{case}") for case in _CASES)
+    kind = (
+        F.when(F.col("is_tally"), "tally")
+        .when(part_from_outside != part_from_inside, "either")
+        .when(part_from_outside, "part")
+        .otherwise("whole")
+    )
+    return scanned.mapInArrow(chain, _PIECES).withColumn("kind", kind).drop("is_tally")
 
 
-def _split_starts(pieces: DataFrame) -> DataFrame:
+def _split_starts(tallies: DataFrame) -> DataFrame:
     """For each split whether it ``starts_inside`` quotes, and the ``first_line_no`` in it."""
-    splits = pieces.groupBy(*_SPLIT).agg(
+    splits = tallies.groupBy(*_SPLIT).agg(
         *[F.max_by(case, "place").alias(case) for case in _CASES],
-        *[F.count_if(~F.col(case)).alias(f"n_ends_{case}") for case in _CASES],
+        *[F.max(F.col(f"ends_{case}") + (~F.col(case)).cast("int")).alias(f"n_ends_{case}") for case in _CASES],
     )
     # Splits are chained as the pieces within one are.
     in_file = Window.partitionBy("file").orderBy("split")

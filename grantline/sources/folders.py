@@ -25,6 +25,9 @@ _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _VERSION = "version-"
 
+# A task keeps a file open for each of a few partitions, instead of sorting its rows by partition first.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 _CONCAT_CAPABILITY = "fs.capability.paths.concat"
 
 # What one task copies of a joined file: whole pages, so that two machines never write to the same one.
@@ -264,13 +267,13 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> Folder:
     return Folder(spark, output_dir) if output_dir else scratch_folder(spark)
 
 
-def materialise(rows: DataFrame) -> DataFrame:
+def materialise(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute the rows once, into a table in the shared folder that lasts until the application ends.
 
     This cuts the lineage in a way that survives the loss of executors. Later steps read only the columns
-    they need, and the planner chooses joins by the table's real size instead of an estimate.
+    and partitions they need, and the planner chooses joins by the table's real size instead of an estimate.
     """
-    return Scratch().store(rows)
+    return Scratch().store(rows, *partition_by)
 
 
 class Scratch:
@@ -285,16 +288,17 @@ class Scratch:
     def __exit__(self, *_) -> None:
         self.release(*self._folders)
 
-    def store(self, rows: DataFrame, **options: str | int) -> DataFrame:
+    def store(self, rows: DataFrame, *partition_by: str, **options: str | int) -> DataFrame:
         """Write the rows, with these Parquet options, and read them back. Their shuffle files are freed at once.
 
         A hot key in their joins is split also in a session that did not come from ``build_session``.
         """
         folder = scratch_folder(rows.sparkSession)
         files, path = folder._resolve()
+        writers = _UNSORTED_WRITES if partition_by else {}
         try:
-            with setting(rows.sparkSession, SPLIT_HOT_JOINS | {_SHUFFLE_CLEANUP_SETTING: "true"}):
-                rows.write.options(**options).parquet(folder.path)
+            with setting(rows.sparkSession, SPLIT_HOT_JOINS | writers | {_SHUFFLE_CLEANUP_SETTING: "true"}):
+                rows.write.options(**options).parquet(folder.path, partitionBy=partition_by or None)
         finally:
             files.deleteOnExit(path)
         table = folder.read(rows.schema)

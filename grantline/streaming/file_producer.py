@@ -95,11 +95,13 @@ def publish_large_file(path: str, log: MessageLog, report: Folder) -> FileReport
     if not Folder(spark, path).is_file():
         return reject("absent")
     try:
-        lines = read_lines(spark, path, flat_files.SEPARATOR).where(~is_blank(F.col("line_text")))
+        lines = read_lines(spark, path, flat_files.SEPARATOR, spread_out=True)
     except CutOffFile:
         return reject("broken")
 
-    with persisted(spread(lines)) as lines:
+    with persisted(lines) as cut:
+        # Beneath the cache, this filter would compute each line's text again for each of its tests.
+        lines = cut.where(~is_blank(F.col("line_text")))
         cells = split_cells(F.col("line_text"), flat_files.SEPARATOR).alias("cells")
         header = lines.orderBy("line_no").limit(1).select("line_no", cells).first()
         if not header or not header.cells:

@@ -1,4 +1,5 @@
 import os
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -66,6 +67,25 @@ def folder(spark, tmp_path):
     return Folder(spark, tmp_path / "out")
 
 
+@pytest.fixture
+def work_of(spark):
+    """Run a function and return what its tasks read and shuffled, by Spark's own counters."""
+    context = spark.sparkContext._jsc.sc()
+
+    def measure(run) -> Counter:
+        first = context.dagScheduler().nextStageId()
+        run()
+        context.listenerBus().waitUntilEmpty()
+        work = Counter()
+        for stage_id in range(first, context.dagScheduler().nextStageId()):
+            stage = context.statusStore().lastStageAttempt(stage_id)
+            work.update(rows_read=stage.inputRecords(), rows_shuffled=stage.shuffleWriteRecords())
+            work.update(bytes_shuffled=stage.shuffleWriteBytes())
+        return work
+
+    return measure
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings until the test ends."""

@@ -73,10 +73,36 @@ def test_a_file_of_many_splits_with_quoted_line_breaks_is_sent_once(configure, t
     assert [json.loads(value) for _, value in messages] == [by_hand.by_heading(headings, cells) for cells in rows]
 
 
+def test_a_large_file_and_its_stored_pieces_are_each_read_once(tmp_path, folder, log, work_of):
+    text = "acteur;volet\n" + "".join(f'A{n};"two\nlines"\nB{n};one\n' for n in range(1_000))
+    (tmp_path / "large.csv").write_text(text)
+    work = work_of(lambda: publish_large_file(str(tmp_path / "large.csv"), log, folder / "defects"))
+    assert log.read().count() == 2_000
+    assert work["rows_read"] < 2.1 * text.count("\n")
+
+
+@pytest.mark.parametrize("split_bytes", ["9", "128m"])
+def test_a_large_file_keeps_its_repeated_empty_and_undecodable_lines(configure, tmp_path, folder, log, split_bytes):
+    # Made up for the test: one line has a byte that is no UTF-8.
+    (tmp_path / "large.csv").write_bytes(b'\r\na;b\n1;2\n1;2\n \r\n;\n"x\n\n\ny";\n"x\n\n\ny";\n\xff;2')
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    publish_large_file(str(tmp_path / "large.csv"), log, folder / "defects")
+    messages = log.read().select(header("line_no", "bigint"), "msg_value").orderBy("line_no").collect()
+    assert [(line_no, *json.loads(value).values()) for line_no, value in messages] == [
+        (2, "1", "2"),
+        (3, "1", "2"),
+        (5, None, None),
+        (6, "x\n\n\ny", None),
+        (7, "x\n\n\ny", None),
+        (8, "\N{REPLACEMENT CHARACTER}", "2"),
+    ]
+
+
 @pytest.mark.parametrize(
     "text, defects",
     [
         (None, ["absent"]),
+        ("", ["no_header"]),
         (" \n", ["no_header"]),
         ('a;b\n1;"cut\noff', ["broken"]),
         ('a;b\n1;2\n"x"y;2\n1;2;\n', ["broken", "over_long"]),
