@@ -7,7 +7,7 @@ count and one old copy hides them all, so this is an anti join: neither EXCEPT n
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from grantline.operators.joins import fits_broadcast, lookup
@@ -57,10 +57,31 @@ def poll_steps(polls: DataFrame, size: int = POLLS_PER_STEP) -> Iterator[list[Ro
         step = waiting.where(F.col("poll_id") > step[-1].poll_id).take(size) if len(step) == size else []
 
 
-def decide_polls(prints: DataFrame, step: Sequence[Row], saved_poll_id: int | None) -> list[PollOutcome]:
+def count_copies(prints: DataFrame, poll_ids: Sequence[int]) -> DataFrame:
+    """One row per fingerprint, with a column for each of these polls that says how many copies it holds."""
+    counts = [F.count_if(F.col("poll_id") == poll_id).alias(_copies_in(poll_id)) for poll_id in sorted(set(poll_ids))]
+    return prints.groupBy("fingerprint").agg(*counts)
+
+
+def prints_of_poll(copies: DataFrame, poll_id: int) -> DataFrame:
+    """poll_id and fingerprint of the distinct records of one poll, from the result of ``count_copies``."""
+    held = copies.where(F.col(_copies_in(poll_id)) > 0)
+    return held.select(F.lit(poll_id).cast("bigint").alias("poll_id"), "fingerprint")
+
+
+def _copies_in(poll_id: int) -> str:
+    return f"in_poll_{poll_id}"
+
+
+def involved_polls(step: Sequence[Row], saved_poll_id: int | None) -> list[int]:
+    """The ids of the polls of a step and of the saved snapshot."""
+    return [poll.poll_id for poll in step] + ([] if saved_poll_id is None else [saved_poll_id])
+
+
+def decide_polls(copies: DataFrame, step: Sequence[Row], saved_poll_id: int | None) -> list[PollOutcome]:
     """Compare each poll of a step with the saved snapshot, which a poll replaces if it has a new record.
 
-    ``prints`` holds poll_id and fingerprint of the records of the step and of the saved snapshot. What a
+    ``copies`` comes from ``count_copies``, for the records of the step and of the saved snapshot. What a
     poll is compared with depends on the polls before it. Instead of one job per poll, a single job
     counts each poll's new records against every possible predecessor, and the sequence is then read off
     that small table. A poll that is no newer than the saved snapshot is ``late``, and is compared with nothing.
@@ -69,7 +90,7 @@ def decide_polls(prints: DataFrame, step: Sequence[Row], saved_poll_id: int | No
     candidates = [poll.poll_id for poll in step if poll.good and poll.poll_id not in late]
     if saved_poll_id is not None:
         candidates.insert(0, saved_poll_id)
-    tallies = _tally_new_records(prints, candidates) if candidates else {}
+    tallies = _tally_new_records(copies, candidates) if candidates else {}
 
     outcomes = []
     for poll in step:
@@ -85,13 +106,11 @@ def decide_polls(prints: DataFrame, step: Sequence[Row], saved_poll_id: int | No
     return outcomes
 
 
-def _tally_new_records(prints: DataFrame, poll_ids: Sequence[int]) -> dict[int, Row]:
+def _tally_new_records(copies: DataFrame, poll_ids: Sequence[int]) -> dict[int, Row]:
     """Per poll with records: n_records, n_distinct, and in ``n_new[i]`` how many the i-th poll lacks."""
-    copies = ", ".join(f"count_if(poll_id = {poll_id})" for poll_id in poll_ids)
     n_new = ", ".join(f"sum(if(copies[{other}] = 0, n, 0))" for other in range(len(poll_ids)))
     tallies = (
-        prints.groupBy("fingerprint")
-        .agg(F.expr(f"array({copies}) AS copies"))
+        copies.select(F.array(*map(_copies_in, poll_ids)).alias("copies"))
         .select("copies", F.posexplode("copies").alias("place", "n"))
         .where("n > 0")
         .groupBy("place")
@@ -100,7 +119,7 @@ def _tally_new_records(prints: DataFrame, poll_ids: Sequence[int]) -> dict[int,
     return {poll_ids[tally.place]: tally for tally in tallies.collect()}
 
 
-def new_lines(lines: DataFrame, prints: DataFrame, outcomes: Sequence[PollOutcome]) -> DataFrame:
+def new_lines(lines: DataFrame, prints: DataFrame, copies: DataFrame, outcomes: Sequence[PollOutcome]) -> DataFrame:
     """The lines whose records these polls send, found by their fingerprints. A first poll sends all it has."""
     sending = [outcome for outcome in outcomes if outcome.n_sent]
     first = of_polls(lines, [outcome.poll_id for outcome in sending if outcome.compared_with is None])
@@ -108,14 +127,17 @@ def new_lines(lines: DataFrame, prints: DataFrame, outcomes: Sequence[PollOutcom
     if not later:
         return first
 
-    # A snapshot is replaced by the poll that differs from it, so it is the baseline of one at most.
-    baselines, poll_ids = [outcome.compared_with for outcome in later], [outcome.poll_id for outcome in later]
-    successor = F.map_from_arrays(F.lit(baselines), F.lit(poll_ids)).cast("map<bigint,bigint>")
-    known = of_polls(prints, baselines).select(successor[F.col("poll_id")].alias("poll_id"), "fingerprint")
-    fresh = lookup(of_polls(prints, poll_ids), known.distinct(), ["poll_id", "fingerprint"], "left_anti")
-    wanted = fresh.select(*LINE_KEY)
-    if fits_broadcast(sum(outcome.n_sent for outcome in later)):
-        wanted = F.broadcast(wanted)
+    def poll_if_new(outcome: PollOutcome) -> Column:
+        now, before = F.col(_copies_in(outcome.poll_id)), F.col(_copies_in(outcome.compared_with))
+        return F.when((now > 0) & (before == 0), F.lit(outcome.poll_id).cast("bigint"))
+
+    def broadcast_if_few_are_sent(keys: DataFrame) -> DataFrame:
+        return F.broadcast(keys) if fits_broadcast(sum(outcome.n_sent for outcome in later)) else keys
+
+    poll_ids = [outcome.poll_id for outcome in later]
+    new = copies.select(F.explode(F.array(*map(poll_if_new, later))).alias("poll_id"), "fingerprint").dropna()
+    fresh = lookup(of_polls(prints, poll_ids), broadcast_if_few_are_sent(new), ["poll_id", "fingerprint"], "left_semi")
+    wanted = broadcast_if_few_are_sent(fresh.select(*LINE_KEY))
     return first.unionByName(of_polls(lines, poll_ids).join(wanted, list(LINE_KEY), "left_semi"))
 
 
@@ -125,8 +147,8 @@ def poll_accounts(polls: DataFrame, lines: DataFrame, polls_per_step: int = POLL
     table, saved_poll_id = BatchTable(scratch_folder(polls.sparkSession), OUTCOMES), None
     table.create()
     for number, step in enumerate(poll_steps(polls, polls_per_step)):
-        involved = [poll.poll_id for poll in step] + ([] if saved_poll_id is None else [saved_poll_id])
-        outcomes = decide_polls(of_polls(prints, involved), step, saved_poll_id)
+        involved = involved_polls(step, saved_poll_id)
+        outcomes = decide_polls(count_copies(of_polls(prints, involved), involved), step, saved_poll_id)
         table.append(outcome_table(polls.sparkSession, outcomes).coalesce(1), number)
         saved_poll_id = outcomes[-1].saved_poll_id
 

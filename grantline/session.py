@@ -16,6 +16,9 @@ STATE_ON_DISK = {
 # Split a hot join key even where that costs the next step a shuffle of its own.
 SPLIT_HOT_JOINS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
+# Let adaptive execution choose the partitions of a cached aggregate, as it does for one that is not cached.
+CACHE_SIZED_BY_DATA = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     **SPLIT_HOT_JOINS,

@@ -57,7 +57,8 @@ def unless_empty(write: BatchWriter) -> BatchWriter:
     """Skip empty micro-batches. For stateless streams only: looking first would update the state twice."""
 
     def guarded(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
+        # ``take`` stops at the first split that has a row, where ``isEmpty`` starts reading every split.
+        if batch.select().take(1):
             write(batch, batch_id)
 
     return guarded

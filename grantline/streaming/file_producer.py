@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from grantline.functions.csv import is_blank, split_cells
@@ -55,13 +55,12 @@ class FileProducer:
 
         def publish(batch: DataFrame, batch_id: int) -> None:
             new = self._not_done(batch)
-            n_files, digest = new.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(*flat_files.DELIVERY)))).first()
-            if not n_files:
-                return
-            judged = flat_files.judge_files(spread(new))
-            self.rejected.append(flat_files.defects(judged).withColumn("batch_id", F.expr(f"{batch_id}L")), batch_id)
-            messages = _messages(flat_files.lines_as_json(judged), "record_no")
-            n_sent[batch_id] = n_sent.get(batch_id, 0) + self.log.append(f"files-{n_files}-{digest}", messages)
+            with persisted(flat_files.judge_files(spread(new))) as judged:
+                n_files, digest = self._record_defects(judged, batch_id)
+                if not n_files:
+                    return
+                messages = _messages(flat_files.lines_as_json(judged), "record_no")
+                n_sent[batch_id] = n_sent.get(batch_id, 0) + self.log.append(f"files-{n_files}-{digest}", messages)
             logger.info("%d new flat files: %d lines sent", n_files, n_sent[batch_id])
             self.done.append(new.select("file_id"), batch_id)
 
@@ -70,6 +69,13 @@ class FileProducer:
         defects = self.rejected.read().where(F.col("batch_id") >= min(n_sent, default=None))
         return FileReport(sum(n_sent.values()), defects.drop("batch_id"))
 
+    def _record_defects(self, judged: DataFrame, batch_id: int) -> tuple[int, str | None]:
+        """Add the files' defects to ``rejected``; return the files' number and digest, taken in the same pass."""
+        seen, digest = Observation(), F.hex(F.bit_xor(F.xxhash64(*flat_files.DELIVERY)))
+        watched = judged.observe(seen, F.count("*").alias("n_files"), digest.alias("digest"))
+        self.rejected.append(flat_files.defects(watched).withColumn("batch_id", F.expr(f"{batch_id}L")), batch_id)
+        return seen.get["n_files"], seen.get["digest"]
+
     def _not_done(self, files: DataFrame) -> DataFrame:
         """The checkpoint knows only the table's own files, which a rewrite of the table would present again."""
         if not self.done.live_parts():

@@ -18,13 +18,17 @@ from grantline.operators.snapshot_diffs import (
     OUTCOMES,
     POLLS_PER_STEP,
     PollOutcome,
+    count_copies,
     decide_polls,
+    involved_polls,
     new_lines,
     outcome_table,
     poll_steps,
+    prints_of_poll,
 )
 from grantline.operators.snapshots import LINE_KEY, fingerprinted_records, of_polls, read_records
 from grantline.schema import BYTES, LONG, layout
+from grantline.session import CACHE_SIZED_BY_DATA, setting
 from grantline.sources.batch_tables import BatchTable
 from grantline.sources.folders import Folder
 from grantline.sources.log import MessageLog, open_log
@@ -107,16 +111,19 @@ class SnapshotProducer:
             prints = parsed.select(*LINE_KEY, "fingerprint")
             if saved_id is not None:
                 prints = prints.unionByName(self.saved.read(saved_id), allowMissingColumns=True)
-            outcomes = decide_polls(prints, step, saved_id)
-            sending = [outcome.poll_id for outcome in outcomes if outcome.n_sent]
-            if sending:
-                later = new_lines(lines, prints, [outcome for outcome in outcomes if outcome.poll_id not in opening])
-                records = read_records(polls, later, _ORIGIN).select(*_ORIGIN, record_json().alias("json"))
-                records = records.unionByName(of_polls(parsed, opening).drop("fingerprint"))
-                self.n_sent += self.log.append(f"polls-{sending[0]}-{sending[-1]}", _poll_messages(records))
-            self.reports.append(outcome_table(self.spark, outcomes).coalesce(1), step[0].poll_id)
-            if sending:
-                self.saved.replace(sending[-1], prints)
+            copies = count_copies(prints, involved_polls(step, saved_id))
+            with setting(copies.sparkSession, CACHE_SIZED_BY_DATA), persisted(copies):
+                outcomes = decide_polls(copies, step, saved_id)
+                sending = [outcome.poll_id for outcome in outcomes if outcome.n_sent]
+                if sending:
+                    compared = [outcome for outcome in outcomes if outcome.poll_id not in opening]
+                    later = new_lines(lines, prints, copies, compared)
+                    records = read_records(polls, later, _ORIGIN).select(*_ORIGIN, record_json().alias("json"))
+                    records = records.unionByName(of_polls(parsed, opening).drop("fingerprint"))
+                    self.n_sent += self.log.append(f"polls-{sending[0]}-{sending[-1]}", _poll_messages(records))
+                self.reports.append(outcome_table(self.spark, outcomes).coalesce(1), step[0].poll_id)
+                if sending:
+                    self.saved.replace(sending[-1], prints_of_poll(copies, sending[-1]))
         return outcomes
 
 

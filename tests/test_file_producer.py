@@ -59,6 +59,25 @@ def test_a_delivery_is_known_by_its_id_and_not_by_its_content(tmp_path, produce)
     assert produce(tables.dir).n_sent == 1
 
 
+def test_a_batch_of_known_deliveries_or_of_none_sends_and_reports_nothing(tmp_path, log, produce):
+    file = {"file_id": 1, "file_name": "a.csv", "received_at": made_up.START, "file_text": "acteur\nA"}
+    files = [file, file, file | {"file_id": 2, "file_text": None}, file | {"file_id": 3, "file_text": ""}]
+    tables = Tables.write(tmp_path / "data", flat_files=files)
+    first = produce(tables.dir)
+    assert (first.n_sent, sorted(row.defect for row in first.defects.collect())) == (2, ["absent", "no_header"])
+    for again in (files, []):
+        tables.add("flat_files", again)
+        report = produce(tables.dir)
+        assert (report.n_sent, report.defects.count(), log.read().count()) == (0, 0, 2)
+
+
+def test_deliveries_are_read_once_for_their_text_and_once_for_their_ids(tmp_path, log, produce, work_of):
+    file = {"file_name": "a.csv", "received_at": made_up.START, "file_text": "acteur\nA"}
+    tables = Tables.write(tmp_path / "data", flat_files=[file | {"file_id": n} for n in range(500)])
+    assert work_of(lambda: produce(tables.dir))["rows_read"] < 2.1 * 500
+    assert log.read().count() == 500
+
+
 def test_a_file_of_many_splits_with_quoted_line_breaks_is_sent_once(configure, tmp_path, folder, log):
     rng, headings = random.Random(0), ["Acteur", "volet", "x;y", "volet"]
     rows = [[f"A{n}", *rng.choices([*made_up.TEXTS, 'a\n"b";c\n', "\n;\n"], k=rng.randint(1, 3))] for n in range(80)]

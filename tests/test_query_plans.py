@@ -4,7 +4,8 @@ from pathlib import Path
 import pytest
 
 from grantline.analytics.influence import actor_influence
-from grantline.operators import messages, quality
+from grantline.functions.json import header
+from grantline.operators import joins, messages, quality
 from grantline.operators.communities import communities
 from grantline.plans import reports, snapshots
 from grantline.plans.registry import all_jobs
@@ -12,6 +13,7 @@ from grantline.sources.csv_files import read_lines
 from grantline.sources.folders import Scratch
 from grantline.sources.log import FileLog
 from grantline.sources.tables import read_table
+from grantline.streaming.delivery import unless_empty
 from grantline.streaming.producer import SavedSnapshot, SnapshotProducer
 from tests.support import made_up
 from tests.support.tables import Tables
@@ -56,6 +58,38 @@ def test_a_first_poll_is_published_without_reading_its_lines_again(folder, tmp_p
     assert sources == ["InMemoryRelation"]
 
 
+def test_the_fingerprints_of_polls_are_shuffled_once(folder, tmp_path, monkeypatch, work_of):
+    monkeypatch.setattr("grantline.streaming.producer.spread", lambda lines: lines)
+    polls = [made_up.poll(poll_id, "code_projet") for poll_id in range(3)]
+    lines = [line for n in range(3) for line in made_up.lines_of(n, [f"P{code}" for code in range(1_000 + n)])]
+    tables = Tables.write(tmp_path / "in", polls=polls, snapshot_lines=lines)
+    producer = SnapshotProducer(tables.dir, FileLog(folder / "log"), SavedSnapshot(folder / "state"))
+    assert work_of(producer.run)["rows_shuffled"] < 1_100
+    assert producer.n_sent == producer.saved.read(2).count() == 1_002
+
+
+@pytest.mark.parametrize("broadcast_rows", [joins.BROADCAST_ROWS, 0])
+def test_odd_lines_are_sent_alike_with_and_without_broadcasts(folder, tmp_path, monkeypatch, configure, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    texts = {-1: ["P1", "P1", None], 0: [], 1: ["P1", "NA", "", "P2", "P2"], 2**40: ["null", "P3"]}
+    polls = [made_up.poll(1, "code_projet") | {"poll_id": poll_id} for poll_id in texts]
+    lines = [line for poll_id in texts for line in made_up.lines_of(poll_id, texts[poll_id])]
+    tables, log = Tables.write(tmp_path / "in", polls=polls, snapshot_lines=lines + lines[-1:]), FileLog(folder / "log")
+    SnapshotProducer(tables.dir, log, SavedSnapshot(folder / "state")).run()
+    sent = log.read().select(header("poll_id", "bigint"), header("line_no", "bigint"))
+    assert sorted(sent.collect()) == [(-1, 1), (-1, 4), (1, 4), (1, 10), (1, 13), (2**40, 4), (2**40, 4)]
+
+
+def test_a_batch_is_known_to_have_rows_from_its_first_split(spark, work_of):
+    written = []
+    write = unless_empty(lambda _, batch_id: written.append(batch_id))
+    assert work_of(lambda: write(spark.range(16, numPartitions=16), 0))["rows_read"] == 1
+    for batch_id, condition in enumerate(["id = 15", "id = 16"], start=1):
+        write(spark.range(16, numPartitions=16).where(condition), batch_id)
+    assert written == [0, 1]
+
+
 def test_dropping_replays_neither_sorts_nor_shuffles_the_rows(spark, odd, plan_of):
     plan = plan_of(quality.drop_replays(read_table(spark, odd.dir, "fundings")))
     assert not re.search("Sort|hashpartitioning", plan)
