Compare fields only for participations whose rows differ

Symptom: table_version_conflicts shuffled 179 MB for 0.05 GB of input.
Evidence: Every version was shuffled with 32 field hashes (77 MB), then every participation with their minima and maxima (102 MB), although only 14,174 participations conflict.
Fix: Find the differing participations from one hash per row, and group only their rows by field. Their keys are broadcast up to 200,000 of them and joined by a shuffle beyond.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 316 -> 396 s, shuffle 1.79 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.89 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 369 -> 69 MB; at 6 GB of input CPU 918 -> 826 s, shuffle 10.79 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 2.67 -> 5.35 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 285 -> 185 MB; with hot keys, at 1 GB of input CPU 332 -> 270 s, shuffle 1.82 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.89 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 369 -> 71 MB.

@@ -52,13 +52,21 @@ def version_conflicts(stored: DataFrame) -> DataFrame:
     """The participations that are stored in differing versions: what differs, and how much it inflates totals.
 
     ``surplus`` is what the rows add up to beyond the largest of them. Fields are compared by 64-bit hashes, so that
-    no long text is shuffled.
+    no long text is shuffled. One hash per row first finds the participations whose rows differ at all, and only
+    those are compared field by field.
     """
     compared = [name for name in FIELDS if name not in PARTICIPATION]
-    versions = (
+    rows = (
         without_markers(stored, *FIELDS)
         .dropna(subset=list(PARTICIPATION))
         .select(*PARTICIPATION, F.col("total_autorise").alias("amount"), *[F.xxhash64(n).alias(n) for n in compared])
+        .withColumns({"pair": F.xxhash64(*PARTICIPATION), "version": F.xxhash64(*compared)})
+    )
+    pairs = rows.groupBy("pair").agg((F.min("version") != F.max("version")).alias("differs"))
+    differing = materialise(pairs.where("differs").select("pair"))
+    # A semi join would be moved ahead of the hashing, and shuffle the texts once the pairs are too many to broadcast.
+    versions = (
+        rows.join(broadcast_if_small(differing), "pair")
         .groupBy(*PARTICIPATION, "amount", *compared)
         .agg(F.count("*").alias("n_rows"), exact_sum("amount").alias("total"))
     )

@@ -1,3 +1,4 @@
+import random
 import re
 from pathlib import Path
 
@@ -95,6 +96,23 @@ def test_dropping_replays_neither_sorts_nor_shuffles_the_rows(spark, odd, plan_o
     assert not re.search("Sort|hashpartitioning", plan)
 
 
+@pytest.mark.parametrize("broadcast_rows, bytes_per_row", [(joins.BROADCAST_ROWS, 50), (0, 200)])
+def test_only_participations_that_differ_are_grouped_by_all_their_fields(
+    spark, tmp_path, monkeypatch, configure, work_of, broadcast_rows, bytes_per_row
+):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rng, texts = random.Random(0), ("libelle_projet", "description_courte", "action", "programme", "volet", "siret")
+    fundings = [
+        {"uuid": str(n), "code_projet": f"P{n % 1_990}", "acteur": "A"} | {t: rng.randbytes(50).hex() for t in texts}
+        for n in range(2_000)
+    ]
+    stored, found = read_table(spark, Tables.write(tmp_path / "in", fundings=fundings).dir, "fundings"), []
+    work = work_of(lambda: found.extend(quality.version_conflicts(stored).collect()))
+    assert sorted(row.code_projet for row in found) == [f"P{n}" for n in range(10)]
+    assert work["bytes_shuffled"] < bytes_per_row * len(fundings)
+
+
 def test_cutting_a_file_shuffles_only_the_pieces_of_lines_with_breaks(spark, tmp_path, plan_of):
     (tmp_path / "list.csv").write_text('acteur\n"A\nB"\n')
     assert re.findall(r"hashpartitioning\((\w+)", plan_of(read_lines(spark, str(tmp_path)))) == ["line_no"]

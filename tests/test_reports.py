@@ -171,3 +171,15 @@ def test_versions_differ_in_any_field_and_inflate_the_total(stored):
         ("revised", 4, 3, "total_autorise", 0.11, 0.2, 0.42, 0.22),
         ("emptied", 2, 2, "volet", None, None, None, None),
     )
+
+
+def test_moved_values_empty_keys_and_repeated_rows_count_in_version_conflicts(stored):
+    table = stored(
+        "code_projet acteur action volet",
+        *[(code, "", *values) for code in ("", None, '"NaN"') for values in (("x", None), (None, "x"))],
+        ("ab", "c", "x", "x"),
+        ("a", "bc", "y", "y"),
+    )
+    conflicts = quality.version_conflicts(table.union(table))
+    assert_rows(conflicts, "code_projet acteur n_rows n_versions differing_fields", ("", "", 4, 2, "action,volet"))
+    assert quality.version_conflicts(table.limit(0)).isEmpty()
